@@ -1,5 +1,7 @@
 """Trimming, folding, cleaning and tokenising text. White space always means Unicode's."""
 
+import json
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,6 +23,11 @@ _NON_WORD_RUN = r"[^\p{L}\p{N}+#.]+"
 _TOKEN = r"(?<!\.)[\p{L}\p{N}+#.]*[\p{L}\p{N}+#]"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts, which may be empty. It is one literal however many there are."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without outer white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

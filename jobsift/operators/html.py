@@ -35,16 +35,18 @@ _ENDS = {
     "td": ("td", "th"),
     "th": ("td", "th"),
 }
-_MARKUP = re.compile(
-    r"""</([a-z][^\s/>]*)[^>]*>?
-      | <((script|style)(?=[\s/>])|[a-z][^\s/>]*)
-        ((?:[^>=]++|=\s*"[^"]*+"?|=\s*'[^']*+'?|=)*+)(>?)(?(3).*?(?=</\3[\s/>]|\Z))
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <[!?/][^>]*>?""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+# Text, then what ends it: an end tag, a start tag (with a script's or style's content), a comment or the like.
+_TEXT_AND_MARKUP = re.compile(
+    r"""([^<]*+(?:<(?![A-Za-z!?/])[^<]*+)*+)
+      (?: </([A-Za-z][^\s/>]*+)[^>]*+>?
+        | <( (?:((?i:script|style))(?=[\s/>])|[A-Za-z]) [^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>? )
+           (?(4).*?(?=</(?i:\4)[\s/>]|\Z))
+        | <!--(?:-?>|.*?(?:--!?>|\Z))
+        | <[^>]*+>? | \Z)""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+_SELF_CLOSING = re.compile(r"""(?:^[^=]*|[\s"'])/>\Z""")
 _ENTITY = re.compile(r"&#?\w{1,32};?")
 # In an attribute a name without its semicolon stays as written, as in '?a=1&copy=2'.
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w{1,32};?|&\w{1,32};")
@@ -54,6 +56,7 @@ _SELECTOR_PART = re.compile(
       | :(?:first|nth)-(?P<among>child|of-type)(?:\((?P<place>\d+)\))?""",
     re.VERBOSE,
 )
+_TEXT_JOINERS = {"text": "", "lines": "\n"}
 _PASSES = {
     "=": lambda value, wanted: value == wanted,
     "*=": lambda value, wanted: wanted != "" and wanted in value,
@@ -76,7 +79,10 @@ class _Step:
     child_only: bool = False
     tag: str | None = None
     attributes: list[tuple[str, str, str]] = field(default_factory=list)
-    places: list[tuple[str, int]] = field(default_factory=list)
+    places: set[tuple[str, int]] = field(default_factory=set)
+
+    def accepts(self, values: dict[str, str]) -> bool:
+        return all(name in values and _PASSES[test](values[name], wanted) for name, test, wanted in self.attributes)
 
 
 def _steps(selector: str) -> list[_Step]:
@@ -97,7 +103,7 @@ def _steps(selector: str) -> list[_Step]:
         elif part["name"]:
             steps[-1].attributes.append((part["name"].lower(), part["test"], part["value"]))
         else:
-            steps[-1].places.append((part["among"], int(part["place"] or 1)))
+            steps[-1].places.add((part["among"], int(part["place"] or 1)))
     return steps
 
 
@@ -105,7 +111,7 @@ def _decoded(text: str, entity: re.Pattern = _ENTITY) -> str:
     return entity.sub(lambda found: unescape(found[0]), text) if "&" in text else text
 
 
-class _PageReader:
+class PageReader:
     """Finds each selector's first match. Sets of steps are bit masks, a selector's steps adjacent bits."""
 
     def __init__(self, selectors: Sequence[Selector]):
@@ -117,66 +123,67 @@ class _PageReader:
             for step in _steps(selector.selector):
                 self.steps[1 << len(self.steps)] = step
             self.selector_ending_at[max(self.steps)] = selector
-        self.last_steps = sum(self.selector_ending_at)
-        self.child_steps = sum(bit for bit, step in self.steps.items() if step.child_only)
-        self.places = [(bit, *place) for bit, step in self.steps.items() for place in step.places]
+        # Pages of one site repeat the same tags in the same places, so both of these are mostly lookups.
         self.inspect = lru_cache(maxsize=1 << 14)(self._inspect)
+        self.advance = lru_cache(maxsize=1 << 14)(self._advance)
 
-    def _inspect(self, tag: str, attribute_text: str) -> tuple[str, dict[str, str], int, bool]:
+    def _inspect(self, start_tag: str) -> tuple[str, dict[str, str], int, bool]:
         """A start tag's name and attributes, the steps it fits wherever it stands, and if it stays open."""
-        tag, values, fits = tag.lower(), {}, 0
-        for name, *spellings in _ATTRIBUTE.findall(attribute_text):
-            values.setdefault(name.lower(), _decoded("".join(spellings), _ATTRIBUTE_ENTITY))
+        (tag, *_), *attributes = _ATTRIBUTE.findall(start_tag[:-1])
+        tag = tag.lower()
+        values = {name.lower(): _decoded("".join(value), _ATTRIBUTE_ENTITY) for name, *value in reversed(attributes)}
+        fits = sum(bit for bit, step in self.steps.items() if step.tag in (None, tag) and step.accepts(values))
+        return tag, values, fits, tag not in _CHILDLESS and not _SELF_CLOSING.search(start_tag)
+
+    def _advance(self, candidates: int, child_no: int, no_of_type: int) -> tuple[list[Selector], int, int]:
+        """The selectors that an element completes, and the steps it opens to descendants and to children."""
+        completed, for_descendants, for_children = [], 0, 0
+        places = {("child", child_no), ("of-type", no_of_type)}
         for bit, step in self.steps.items():
-            if step.tag in (None, tag):
-                for name, test, wanted in step.attributes:
-                    if name not in values or not _PASSES[test](values[name], wanted):
-                        break
+            if candidates & bit and step.places <= places:
+                if bit in self.selector_ending_at:
+                    completed.append(self.selector_ending_at[bit])
+                elif self.steps[bit << 1].child_only:
+                    for_children |= bit << 1
                 else:
-                    fits |= bit
-        return tag, values, fits, tag not in _CHILDLESS and not _SELF_CLOSING.search(attribute_text)
+                    for_descendants |= bit << 1
+        return completed, for_descendants, for_children
 
     def read(self, page: str) -> dict[str, str | None]:
         """The value of every field whose selector matches an element."""
-        found, texts, text_start = {}, {}, 0
-        # Per open element: its tag, the steps open to its descendants and to its children alone, how many
-        # children it has had in all ('') and by tag, and the lists that gather the text inside it.
-        stack = [("", self.first_steps, 0, {}, ())]
-        for markup in _MARKUP.finditer(page + "<!"):
-            end_tag, start_tag, _, attribute_text, complete = markup.groups()
-            if stack[-1][4] and (text := _decoded(page[text_start : markup.start()]).strip(WHITE_SPACE)):
-                for pieces in stack[-1][4]:
+        found, texts, ancestors = {}, {}, []
+        # The innermost open element: its tag, the steps open to its descendants and to its children alone,
+        # its children so far, counted by tag and in all (''), and the lists that gather the text inside it.
+        parent, for_descendants, for_children, children, gatherers = "", self.first_steps, 0, {}, ()
+        for text, end_tag, start_tag, _ in _TEXT_AND_MARKUP.findall(page):
+            if gatherers and text and (text := _decoded(text).strip(WHITE_SPACE)):
+                for pieces in gatherers:
                     pieces.append(text)
-            text_start = markup.end()
             if end_tag:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == end_tag.lower():
-                        del stack[depth:]
-                        break
-            elif complete:
-                tag, values, fits, stays_open = self.inspect(start_tag, attribute_text)
-                while stack[-1][0] in _ENDS.get(tag, ()):
-                    stack.pop()
-                _, below, next_below, children, gatherers = stack[-1]
-                children[""] = children.get("", 0) + 1
-                children[tag] = children.get(tag, 0) + 1
-                matched = fits & (below | next_below)
-                if matched:
-                    for bit, among, place in self.places:
-                        if children["" if among == "child" else tag] != place:
-                            matched &= ~bit
-                    for bit, selector in self.selector_ending_at.items():
-                        if matched & bit and selector.field not in found:
+                end_tag = end_tag.lower()
+                if parent == end_tag or any(ancestor[0] == end_tag for ancestor in ancestors):
+                    while parent != end_tag:
+                        parent = ancestors.pop()[0]
+                    parent, for_descendants, for_children, children, gatherers = ancestors.pop()
+            elif start_tag.endswith(">"):
+                tag, values, fits, stays_open = self.inspect(start_tag)
+                while tag in _ENDS and parent in _ENDS[tag]:
+                    parent, for_descendants, for_children, children, gatherers = ancestors.pop()
+                child_no = children[""] = children.get("", 0) + 1
+                no_of_type = children[tag] = children.get(tag, 0) + 1
+                opens_below, opens_next, inside = 0, 0, gatherers
+                if candidates := fits & (for_descendants | for_children):
+                    completed, opens_below, opens_next = self.advance(candidates, child_no, no_of_type)
+                    for selector in completed:
+                        if selector.field not in found:
                             found[selector.field] = values.get(selector.read_as)
-                            if selector.read_as in ("text", "lines"):
-                                gatherers += (texts.setdefault(selector, []),)
+                            if selector.read_as in _TEXT_JOINERS:
+                                inside += (texts.setdefault(selector, []),)
                 if stays_open:
-                    opened = (matched & ~self.last_steps) << 1
-                    next_below = opened & self.child_steps
-                    stack.append((tag, below | (opened ^ next_below), next_below, {}, gatherers))
-        for selector, pieces in texts.items():
-            found[selector.field] = ("\n" if selector.read_as == "lines" else "").join(pieces)
-        return found
+                    ancestors.append((parent, for_descendants, for_children, children, gatherers))
+                    parent, for_children, children, gatherers = tag, opens_next, {}, inside
+                    for_descendants |= opens_below
+        return found | {each.field: _TEXT_JOINERS[each.read_as].join(pieces) for each, pieces in texts.items()}
 
 
 def extract_fields(pages: DataFrame, selectors: Sequence[Selector], html: str = "html") -> DataFrame:
@@ -186,11 +193,11 @@ def extract_fields(pages: DataFrame, selectors: Sequence[Selector], html: str =
     trimmed. Comments, scripts and styles hold neither text nor elements, and whatever is still open ends
     with the page. A null page matches nothing. An unsupported selector fails here, before any job runs.
     """
-    _PageReader(selectors)
+    PageReader(selectors)
     fields = [selector.field for selector in selectors]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _PageReader(selectors)
+        reader = PageReader(selectors)
         for batch in batches:
             text = batch.schema.field(html).type
             records = [reader.read(page.as_py() or "") for page in batch[html]]

@@ -1,10 +1,14 @@
 """Keeping work evenly spread over the cluster."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_CONCURRENT_ACTIONS = 8
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a scan's rows out by a unique key if it would fill at most half the cores; else leave it alone.
@@ -15,6 +19,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
+
+    Returns their results in order. All of them have ended before any failure is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows among which one key may be very common with a table that has one row per key.
 

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import tokens
+from jobsift.operators.parallel import lookup
 
 
 def find_phrases(texts: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
     """One row per occurrence of a phrase: the other columns of both sides and the first word's `position`.
 
     A phrase occurs where all its tokens stand in a row, whatever their case and whatever separates them.
-    Each word of a text meets only the phrases that start with it, and brings along no more of the text
-    than the longest phrase needs. Spark broadcasts the phrases if they are small enough.
+    Each word of a text first looks up the lengths of the phrases that start with it, and then the stretch
+    of each such length is looked up whole. So many phrases with one first word cost no more than a few.
     """
-    wanted = phrases.withColumn("wanted", tokens(phrase)).drop(phrase).where(F.size("wanted") > 0)
-    longest = wanted.agg(F.max(F.size("wanted"))).scalar()
+    wanted = phrases.withColumn("stretch", tokens(phrase)).drop(phrase).where(F.size("stretch") > 0)
+    lengths = wanted.groupBy(F.col("stretch")[0].alias("word")).agg(F.collect_set(F.size("stretch")).alias("lengths"))
+    # Should the phrases be too many to broadcast, a word takes only this much of its text into the shuffle.
+    longest = wanted.agg(F.max(F.size("stretch"))).scalar()
     words = (
         texts.withColumn("words", tokens(text))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("ahead", F.slice("words", F.col("position") + 1, longest))
         .drop(text, "words")
     )
-    starts_here = F.col("word") == F.get("wanted", 0)
-    goes_on = F.slice("ahead", 1, F.size("wanted")) == F.col("wanted")
-    return words.join(wanted, starts_here & goes_on).drop("word", "ahead", "wanted")
+    stretches = (
+        lookup(words, lengths, "word")
+        .withColumn("length", F.explode("lengths"))
+        .withColumn("stretch", F.slice("ahead", 1, F.col("length")))
+    )
+    return stretches.join(wanted, "stretch").drop("word", "ahead", "lengths", "length", "stretch")

@@ -57,5 +57,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = (
             F.sum("size").over(whole_group).alias("group_rows"),
         )
     )
+    if not groups:
+        # One row per shuffle partition.
+        shifts = F.broadcast(shifts)
     row_no = (F.col("serial") + F.col("shift")).alias("row_no")
     return sliced.join(shifts, [*groups, "slice_no"]).select(*rows.columns, row_no, "group_rows")

@@ -1,11 +1,11 @@
 """The nested label as long tables of values, skills and roles."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import folded, has_text
+from jobsift.functions.text import folded, has_text, text_array
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import with_id
 from jobsift.schemas import LEAF_BY_NAME, SKILL_LISTS, Leaf
@@ -21,21 +21,22 @@ def as_texts(field: Leaf) -> Column:
     return F.col(field.path) if field.is_list else F.array(F.col(field.path).cast("string"))
 
 
-def named_items(rows: DataFrame, lists: Mapping[str, Column], *keep: Column | str) -> DataFrame:
-    """The non-null items of several lists in one pass: `keep`, the list's name as `field`, and `item`."""
-    if not lists:
-        nothing = F.lit(None).cast("string")
-        return rows.select(*keep, nothing.alias("field"), nothing.alias("item")).limit(0)
-    kept = rows.select(*keep).columns
-    per_list = rows.select(*keep, F.posexplode(F.array(*lists.values())).alias("list_no", "items"))
-    field = F.get(F.lit(list(lists)), "list_no")
-    items = per_list.select(*kept, field.alias("field"), F.explode("items").alias("item"))
-    return items.where(F.col("item").isNotNull())
+def numbered_items(rows: DataFrame, lists: Sequence[Column], *keep: str) -> DataFrame:
+    """The non-null items of several lists in one pass: `keep`, the list's `list_no` from 0, and `item`."""
+    all_lists = F.array(*lists).cast("array<array<string>>")
+    per_list = rows.select(*keep, F.posexplode(all_lists).alias("list_no", "items"))
+    return per_list.selectExpr(*keep, "list_no", "explode(items) AS item").where("item IS NOT NULL")
+
+
+def list_name(names: Iterable[str]) -> Column:
+    """The name that belongs to `list_no`."""
+    return F.get(text_array(names), "list_no")
 
 
 def leaf_items(labels: DataFrame, leaves: Sequence[Leaf]) -> DataFrame:
     """job_id, field and item for every non-null value of the leaves, as stored, repeats included."""
-    return named_items(labels, {field.name: as_texts(field) for field in leaves}, "job_id")
+    items = numbered_items(labels, list(map(as_texts, leaves)), "job_id")
+    return items.select("job_id", list_name(field.name for field in leaves).alias("field"), "item")
 
 
 def skill_terms(labels: DataFrame) -> DataFrame:

@@ -56,14 +56,13 @@ FROM found
 
 WORK_MODELS_SQL = f"""
 WITH standard AS (
-    SELECT job_id, location_and_work_model AS model,
-           location_and_work_model.remote_status
-               IN ('Fully Remote', 'Remote (Region Specific)', 'Hybrid', 'Office-based') AS stays,
+    SELECT job_id, model,
+           model.remote_status IN ('Fully Remote', 'Remote (Region Specific)', 'Hybrid', 'Office-based') AS stays,
            list_sort(list_distinct([
                array_to_string([upper(substr(word, 1, 1)) || lower(substr(word, 2))
                                 FOR word IN regexp_split_to_array({trimmed("place")}, '{SPACE}+')], ' ')
                FOR place IN coalesce(model.locations, []) IF {has_text("place")}])) AS places
-    FROM posting_labels)
+    FROM (SELECT job_id, location_and_work_model AS model FROM posting_labels))
 SELECT job_id, places AS locations, CASE WHEN stays THEN model.remote_status ELSE 'Not Specified' END AS remote_status,
        CASE WHEN stays OR len(places) > 0 THEN 'Specific Location / Remote Status Identified'
             ELSE 'Not Specified' END AS specification_level,

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.dates import week_start
@@ -11,8 +11,8 @@ from jobsift.functions.text import capitalised
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import labelled, newest_rows, rows_per_posting, with_id
 from jobsift.operators.ranking import top_per_group
-from jobsift.operators.skills import as_texts, named_items, postings_per
-from jobsift.schemas import LEAVES, STAGING_COLUMNS
+from jobsift.operators.skills import as_texts, list_name, numbered_items, postings_per
+from jobsift.schemas import LEAVES, STAGING_COLUMNS, Leaf
 from jobsift.sources.dataset import read_tables, settings_rows
 from jobsift.sources.workspace import materialise
 
@@ -29,23 +29,37 @@ _TABLES = ("staged_postings", "posting_labels", "chart_catalogue")
 
 
 class Charts(NamedTuple):
-    """A catalogue checked against the schemas: where each chart's items are, and the greatest top_n."""
+    """A catalogue checked against the schemas, and its greatest top_n.
 
-    of_postings: dict[str, Column]
-    of_labels: dict[str, Column]
+    Items are counted under their chart's number, which is cheaper to shuffle than its path.
+    """
+
+    columns: list[str]
+    leaves: list[Leaf]
     unknown: list[str]
     depth: int
 
+    def posting_items(self, staged: DataFrame, *keep: str) -> DataFrame:
+        return numbered_items(staged, [F.array(F.col(name).cast("string")) for name in self.columns], *keep)
+
+    def label_items(self, labels: DataFrame, *keep: str) -> DataFrame:
+        items = numbered_items(labels, list(map(as_texts, self.leaves)), *keep)
+        return items.withColumn("list_no", F.col("list_no") + len(self.columns))
+
+    def with_paths(self, counts: DataFrame) -> DataFrame:
+        paths = list_name([*self.columns, *(field.path for field in self.leaves)])
+        return counts.withColumn("chart_path", paths).drop("list_no")
+
 
 def resolve(catalogue: DataFrame) -> Charts:
     """Find each chart's column or leaf. A path that is neither is reported and otherwise ignored."""
     top_n = dict(settings_rows(catalogue.select("chart_path", "top_n")))
-    of_postings = {name: F.array(F.col(name).cast("string")) for name in STAGING_COLUMNS if name in top_n}
-    of_labels = {field.path: as_texts(field) for field in LEAVES if field.path in top_n}
-    unknown = sorted(top_n.keys() - of_postings.keys() - of_labels.keys())
+    columns = [name for name in STAGING_COLUMNS if name in top_n]
+    leaves = [field for field in LEAVES if field.path in top_n]
+    unknown = sorted(top_n.keys() - {*columns, *(field.path for field in leaves)})
     for path in unknown:
         log.warning("Chart %s names neither a posting column nor a label field", path)
-    return Charts(of_postings, of_labels, unknown, max(top_n.values(), default=0))
+    return Charts(columns, leaves, unknown, max(top_n.values(), default=0))
 
 
 def placed(catalogue: DataFrame) -> DataFrame:
@@ -67,8 +81,7 @@ def _weighted_items(staged: DataFrame, labels: DataFrame, charts: Charts) -> Dat
     newest = newest_rows(staged)
     posting_side = lookup(newest, rows_per_posting(labels, "weight"), "job_id")
     label_side = lookup(labels, rows_per_posting(newest, "weight"), "job_id")
-    items = named_items(posting_side, charts.of_postings, "weight")
-    return items.union(named_items(label_side, charts.of_labels, "weight")).withColumnRenamed("field", "chart_path")
+    return charts.posting_items(posting_side, "weight").union(charts.label_items(label_side, "weight"))
 
 
 def _leading(counts: DataFrame, count: str, groups: list[str], catalogue: DataFrame, depth: int) -> DataFrame:
@@ -80,7 +93,7 @@ def top_items(staged: DataFrame, labels: DataFrame, catalogue: DataFrame) -> Dat
     """Each chart's most frequent items on the newest date, ties in alphabetical order, with its placing."""
     charts = resolve(catalogue)
     items = _weighted_items(staged, labels, charts)
-    counts = items.groupBy("chart_path", "item").agg(F.sum("weight").alias("frequency"))
+    counts = charts.with_paths(items.groupBy("list_no", "item").agg(F.sum("weight").alias("frequency")))
     return _leading(counts, "frequency", ["chart_path"], placed(catalogue), charts.depth)
 
 
@@ -106,7 +119,8 @@ def chart_bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout(staged: DataFrame, labels: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every chart with its tab and title, and whether it has anything to show."""
     charts = resolve(catalogue)
-    sizes = _weighted_items(staged, labels, charts).groupBy("chart_path").agg(F.sum("weight").alias("items"))
+    items = _weighted_items(staged, labels, charts)
+    sizes = charts.with_paths(items.groupBy("list_no").agg(F.sum("weight").alias("items")))
     state = (
         F.when(F.col("chart_path").isin(charts.unknown), "unknown_path")
         .when(F.col("items").isNull(), "no_data")
@@ -124,10 +138,10 @@ def chart_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weekly_counts(staged: DataFrame, labels: DataFrame, charts: Charts) -> DataFrame:
     weekly = staged.withColumn("week_start", week_start("ingestion_date"))
-    of_postings = labelled(named_items(weekly, charts.of_postings, "job_id", "week_start").distinct(), labels)
-    of_labels = named_items(with_id(labels), charts.of_labels, "job_id").distinct()
+    of_postings = labelled(charts.posting_items(weekly, "job_id", "week_start").distinct(), labels)
+    of_labels = charts.label_items(with_id(labels), "job_id").distinct()
     items = of_labels.join(weekly.select("job_id", "week_start").distinct(), "job_id").unionByName(of_postings)
-    return postings_per(items.withColumnRenamed("field", "chart_path"), "week_start", "chart_path", "item")
+    return charts.with_paths(postings_per(items, "week_start", "list_no", "item"))
 
 
 def weekly_movers(staged: DataFrame, labels: DataFrame, catalogue: DataFrame) -> DataFrame:

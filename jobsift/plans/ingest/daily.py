@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import moment
 from jobsift.operators.gate import keyed, keyless, not_staged
 from jobsift.operators.html import Selector
-from jobsift.operators.parallel import spread
+from jobsift.operators.parallel import spread, together
 from jobsift.plans.dashboard.snapshot import publish_snapshot
 from jobsift.plans.ingest.parsing import parse_and_land, read_selectors
 from jobsift.plans.labelling.job import label_postings
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
-from jobsift.schemas import RECORD_SCHEMA
 from jobsift.sources.dataset import read_tables
-from jobsift.sources.filesystem import literal_path
+from jobsift.sources.landing import read_conformed
 from jobsift.sources.warehouse import Warehouse
 
 
@@ -44,17 +43,16 @@ def _run_stages(
     run_at: datetime,
     token: str,
 ) -> DataFrame:
-    staging = warehouse.staging.open()
     parsed = parse_and_land(pages, selectors, warehouse.landing_folder)
-    warehouse.skipped_pages.open().append(parsed.skipped, token)
-
-    appended = 0
-    for day, path in parsed.landed_files.items():
-        records = warehouse.spark.read.schema(RECORD_SCHEMA).parquet(literal_path(path))
-        records = records.withColumns({"landing_path": F.lit(path), "ingestion_date": F.lit(day)})
-        warehouse.rejected_records.open().append(keyless(records), token)
-        appended += staging.append(not_staged(keyed(records), staging.read([day])), token).count()
-
+    landed = read_conformed(warehouse.spark, parsed.landed_files.values())
+    records = landed.withColumnRenamed("file_path", "landing_path").withColumn("ingestion_date", F.lit(run_at.date()))
+    staging = warehouse.staging.open()
+    appended, *_ = together(
+        warehouse.spark,
+        lambda: staging.append(not_staged(keyed(records), staging.read([run_at.date()])), token).count(),
+        lambda: warehouse.rejected_records.open().append(keyless(records), token),
+        lambda: warehouse.skipped_pages.open().append(parsed.skipped, token),
+    )
     labelling = label_postings(warehouse, labeller, token)
     published = publish_snapshot(staging.read(), warehouse.labels.read(), warehouse.snapshot)
     return published.rows.agg(

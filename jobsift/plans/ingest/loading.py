@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.names import LANDING_PREFIX
 from jobsift.operators.gate import first_suppliers, keyed, keyless, not_staged, supplied_by
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, together
 from jobsift.schemas import STAGING_SCHEMA
 from jobsift.sources.dataset import read_table
 from jobsift.sources.landing import LandedTable, LandingFolder, LandingZone
@@ -62,19 +62,24 @@ def load_newest(
 
     staging.open(create)
     records = zone.records(newest.path).withColumn("ingestion_date", F.lit(newest.day))
-    record_count, with_id = records.agg(F.count("*"), F.count("job_id")).first()
-    if with_id < record_count:
-        set_aside(records, quarantine)
-    if overwrite:
-        rows = staging.replace(keyed(records))
-    else:
-        rows = staging.append(not_staged(keyed(records), staging.read([newest.day])))
-
-    written, table_rows = rows.count(), staging.read().count()
-    report = LoadReport(*newest, record_count - with_id, with_id - written, written, table_rows, rows)
+
+    def reject() -> tuple[int, int]:
+        record_count, with_id = records.agg(F.count("*"), F.count("job_id")).first()
+        if with_id < record_count:
+            set_aside(records, quarantine)
+        return record_count - with_id, with_id
+
+    def write() -> DataFrame:
+        if overwrite:
+            return staging.replace(keyed(records))
+        return staging.append(not_staged(keyed(records), staging.read([newest.day])))
+
+    (without_id, with_id), rows = together(staging.spark, reject, write)
+    written, table_rows = together(staging.spark, rows.count, staging.read().count)
+    report = LoadReport(*newest, without_id, with_id - written, written, table_rows, rows)
     log.info(
         "%s: %d records without id, %d staged already, %d written; the table now has %d rows",
-        *(newest.path, report.without_id, report.already_staged, written, table_rows),
+        *(newest.path, without_id, report.already_staged, written, table_rows),
     )
     return report
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import moment
 from jobsift.functions.names import landing_name, link_id
 from jobsift.operators.html import Selector, extract_fields
-from jobsift.operators.parallel import spread
-from jobsift.schemas import RECORD_COLUMNS
+from jobsift.operators.parallel import spread, together
+from jobsift.schemas import RECORD_COLUMNS, RECORD_SCHEMA
 from jobsift.sources.dataset import read_tables, settings_rows
 from jobsift.sources.folders import read_text_files
 from jobsift.sources.workspace import materialise, new_folder
@@ -79,10 +80,12 @@ def parse_and_land(
         if kept:
             last_runs[run_at.date()] = max(run_at, last_runs.get(run_at.date(), run_at))
     landed = {day: f"{landing_folder}/{landing_name(day)}" for day in last_runs}
-    for day, run_at in last_runs.items():
-        of_run = records.where(F.col("run_at") == moment(run_at)).select(*RECORD_COLUMNS)
+
+    def land(day: date) -> None:
+        of_run = records.where(F.col("run_at") == moment(last_runs[day])).to(RECORD_SCHEMA)
         of_run.write.parquet(landed[day], mode="overwrite", compression="snappy")
 
+    together(pages.sparkSession, *(partial(land, day) for day in landed))
     return ParseResult(
         records=records,
         skipped=parsed.where(F.col("reason").isNotNull()).select("run_at", "source_file", "reason"),

@@ -1,31 +1,31 @@
 """Setting up the staging and label tables, moving history into them, and naming them in the catalog."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.gate import keyed, keyless
+from jobsift.operators.parallel import together
 from jobsift.sources.dataset import read_tables
 from jobsift.sources.filesystem import FileSystem
 from jobsift.sources.table import Table
 from jobsift.sources.warehouse import Warehouse
 from jobsift.sources.workspace import new_folder
 
-_HISTORY = "history"
-
 
 def create_tables(warehouse: Warehouse, staged: DataFrame | None = None, labels: DataFrame | None = None) -> None:
     """Create the two tables where they are absent, and copy existing history into them exactly once.
 
     Staged rows without an id or a date are refused and go to the quarantine.
     """
-    warehouse.staging.open()
-    warehouse.labels.open()
+    history = {warehouse.staging.open(): None, warehouse.labels.open(): labels}
     if staged is not None:
-        refused = keyless(staged).withColumn("landing_path", F.lit(None))
-        warehouse.rejected_records.open().append(refused, _HISTORY)
-        warehouse.staging.append(keyed(staged), _HISTORY)
-    if labels is not None:
-        warehouse.labels.append(labels, _HISTORY)
+        history[warehouse.staging] = keyed(staged)
+        history[warehouse.rejected_records.open()] = keyless(staged).withColumn("landing_path", F.lit(None))
+    copies = (partial(table.append, rows, "history") for table, rows in history.items() if rows is not None)
+    together(warehouse.spark, *copies)
 
 
 def _quoted(text: str) -> str:
@@ -37,24 +37,31 @@ def register(table: Table, name: str) -> None:
 
     The entry is created only if it is absent. Call this again after a write to bring it up to date.
     """
-    spark, layout = table.spark, table.layout
-    location = _quoted(FileSystem(spark, table.path).qualified(table.location()))
+    spark, layout, files = table.spark, table.layout, FileSystem(table.spark, table.path)
+    if spark.catalog.tableExists(name):
+        details = spark.sql(f"DESCRIBE EXTENDED {name}").where(F.col("col_name") == "Location")
+        if details.first().data_type in map(files.qualified, table.superseded()):
+            # This forgets an entry for a replaced version. It is external, so its files stay.
+            spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
     clustering = f"TBLPROPERTIES ('clustered_by' = '{layout.cluster_by}')" if layout.cluster_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {location} COMMENT {_quoted(layout.description)} {clustering}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) USING parquet {partitioning} {clustering} "
+        f"LOCATION {_quoted(files.qualified(table.location()))} COMMENT {_quoted(layout.description)}"
     )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     if layout.partition_by:
-        # Known partitions may point into a replaced version. Dropping them leaves an external table's files.
-        known = [row.partition.replace("=", "='") + "'" for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-        if known and table.version() > 0:
-            spark.sql(f"ALTER TABLE {name} DROP {', '.join(f'PARTITION ({spec})' for spec in known)}")
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
+def register_tables(warehouse: Warehouse, database: str) -> None:
+    """Name the two tables `<database>.staging` and `<database>.labels`."""
+    location = FileSystem(warehouse.spark, warehouse.root).qualified(f"{warehouse.root}/catalog")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+    register(warehouse.staging, f"{database}.staging")
+    register(warehouse.labels, f"{database}.labels")
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Rows and ids per day of the staging table, and of the label table as a whole."""
     sizes = (
@@ -71,4 +78,5 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the data set's staged postings and labels into a new warehouse, and count what arrived."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     create_tables(warehouse, *read_tables(spark, data_dir, "staged_postings", "posting_labels"))
+    register_tables(warehouse, f"jobsift_{uuid.uuid4().hex}")
     return table_sizes(warehouse)

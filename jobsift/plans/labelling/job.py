@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.json import document_verdict, with_document
 from jobsift.functions.text import has_text
+from jobsift.operators.parallel import together
 from jobsift.operators.skills import leaf
 from jobsift.operators.template import fits_template, with_filled_label
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
@@ -56,8 +57,8 @@ def judge_answers(answers: DataFrame) -> DataFrame:
 
 def finish_interrupted(warehouse: Warehouse) -> None:
     """Open the label tables, creating missing ones, and pass on outcomes that a stopped run left behind."""
-    warehouse.labels.open()
-    for token in sorted(warehouse.label_attempts.open().tokens() - warehouse.failed_labels.open().tokens()):
+    delivered = warehouse.labels.open().tokens() & warehouse.failed_labels.open().tokens()
+    for token in sorted(warehouse.label_attempts.open().tokens() - delivered):
         _deliver(warehouse, warehouse.label_attempts.appended(token), token)
 
 
@@ -70,9 +71,12 @@ def store_outcomes(warehouse: Warehouse, outcomes: DataFrame, token: str | None
 
 
 def _deliver(warehouse: Warehouse, attempts: DataFrame, token: str) -> None:
-    warehouse.labels.append(attempts.where(F.col("status") == LOADED), token)
     failures = attempts.where(F.col("status").isin(*FAILURES)).withColumnRenamed("status", "reason")
-    warehouse.failed_labels.append(failures, token)
+    together(
+        warehouse.spark,
+        lambda: warehouse.labels.append(attempts.where(F.col("status") == LOADED), token),
+        lambda: warehouse.failed_labels.append(failures, token),
+    )
 
 
 def label_postings(warehouse: Warehouse, labeller: Labeller, token: str | None = None) -> LabelReport:

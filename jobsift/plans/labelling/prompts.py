@@ -10,6 +10,7 @@ from jobsift.operators.postings import current_rows, unlabelled
 from jobsift.operators.ranking import number_rows
 from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, TEXT, TEXTS
 from jobsift.sources.dataset import read_tables
+from jobsift.sources.workspace import materialise
 
 INSTRUCTION = "Parse the job description into JSON."
 PREAMBLE = INSTRUCTION + "\n"
@@ -35,8 +36,16 @@ def response_schema(part: DataType = LABEL_TEMPLATE) -> dict:
 
 
 def unlabelled_descriptions(staged: DataFrame, labels: DataFrame) -> DataFrame:
-    """job_id and current job_description of each posting without a label."""
-    return unlabelled(current_rows(staged, "job_description"), labels).select("job_id", "job_description")
+    """job_id and current job_description of each posting without a label.
+
+    These are few in a large table, so they are found by their keys alone. Descriptions are then read only
+    for their dates and shuffled only for their rows.
+    """
+    row_key = ["job_id", "ingestion_date", "source_file"]
+    wanted = materialise(unlabelled(current_rows(staged), labels).select(row_key), "unlabelled-postings")
+    on_their_dates = F.array_contains(wanted.agg(F.collect_set("ingestion_date")).scalar(), F.col("ingestion_date"))
+    copies = staged.where(on_their_dates).join(wanted, row_key, "left_semi")
+    return copies.groupBy("job_id").agg(F.max("job_description").alias("job_description"))
 
 
 def request_queue(

@@ -7,10 +7,9 @@ table of cues that people can read, and applying it is a join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.numbers import total
 from jobsift.operators.parallel import lookup
-from jobsift.plans.learning.examples import with_phrases
-from jobsift.sources.workspace import materialise
+from jobsift.operators.postings import row_count
+from jobsift.operators.skills import postings_per
 
 # A phrase must have met its target in this many postings, and chance is allowed for by this many deviations.
 MIN_SUPPORT = 3
@@ -24,35 +23,37 @@ def sure_share(hits: Column, trials: Column) -> Column:
 
 
 def learn_cues(examples: DataFrame) -> DataFrame:
-    """phrase, target and confidence, from rows of job_description and a short array of distinct `targets`.
+    """phrase, target and confidence, from stored rows of distinct `phrases` and a few distinct `targets`.
 
     A cue must lift its target's share at least halfway from the share among all postings to certainty.
+    Meetings of phrase and target, by far the most numerous, are counted under 64-bit hashes.
     """
-    # A null phrase and a null target stand for any, so one aggregation gives the totals too.
-    met = (
-        with_phrases(examples, "job_description")
-        .select(F.explode(F.array_append("phrases", F.lit(None).cast("string"))).alias("phrase"), "targets")
-        .select("phrase", F.explode(F.concat("targets", F.array(F.lit(None)))).alias("target"))
+
+    def postings_with(name: str) -> DataFrame:
+        counts = postings_per(examples.select(F.explode(f"{name}s").alias(name)), name, name=f"with_{name}")
+        return counts.where(F.col(f"with_{name}") >= MIN_SUPPORT).withColumn(f"{name}_key", F.xxhash64(name))
+
+    meetings = (
+        examples.withColumn("target_keys", F.transform("targets", lambda target: F.xxhash64(target)))
+        .select(F.explode("phrases").alias("phrase"), "target_keys")
+        .withColumn("phrase_key", F.xxhash64("phrase"))
+        .select("phrase_key", F.explode_outer("target_keys").alias("target_key"))
     )
-    counts = met.groupBy("phrase", "target").agg(F.count("*").alias("postings"))
-    counts = materialise(counts.where(F.col("postings") >= MIN_SUPPORT), "phrase-counts")
-    any_phrase, any_target = F.col("phrase").isNull(), F.col("target").isNull()
-    everyone = counts.agg(total("postings", any_phrase & any_target)).scalar()
-    with_phrase = counts.where(any_target).select("phrase", F.col("postings").alias("with_phrase"))
-    with_target = counts.where(any_phrase).select("target", (F.col("postings") / everyone).alias("base_share"))
     return (
-        counts.join(with_phrase, "phrase")
-        .join(with_target, "target")
+        postings_per(meetings, "phrase_key", "target_key")
+        .where(F.col("postings") >= MIN_SUPPORT)
+        .join(postings_with("phrase"), "phrase_key")
         .withColumn("confidence", sure_share(F.col("postings"), F.col("with_phrase")))
-        .where(F.col("confidence") >= (1 + F.col("base_share")) / 2)
+        .transform(lookup, postings_with("target"), "target_key")
+        .where(F.col("confidence") >= (1 + F.col("with_target") / row_count(examples)) / 2)
         .select("phrase", "target", "confidence")
     )
 
 
-def apply_cues(descriptions: DataFrame, cues: DataFrame) -> DataFrame:
-    """job_id, target and the confidence of its best cue, for every target that a description has a cue for."""
-    phrases = with_phrases(descriptions, "job_description").select("job_id", F.explode_outer("phrases").alias("phrase"))
-    return lookup(phrases, cues, "phrase").groupBy("job_id", "target").agg(F.max("confidence").alias("confidence"))
+def apply_cues(examples: DataFrame, cues: DataFrame) -> DataFrame:
+    """job_id, target and the confidence of its best cue, for every target with a cue among a row's `phrases`."""
+    phrases = examples.select("job_id", F.explode_outer("phrases").alias("phrase"))
+    return phrases.join(cues, "phrase").groupBy("job_id", "target").agg(F.max("confidence").alias("confidence"))
 
 
 def f1_score(predicted: Column, true: Column) -> Column:

@@ -18,7 +18,7 @@ from jobsift.operators.skills import leaf_items, postings_per
 from jobsift.operators.template import as_answers
 from jobsift.plans.labelling.labellers import without_errors
 from jobsift.plans.learning.cues import apply_cues, learn_cues
-from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings
+from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
 from jobsift.schemas import LEAVES
 from jobsift.sources.dataset import read_tables
 from jobsift.sources.filesystem import literal_path
@@ -75,13 +75,15 @@ class DistilledExtractor:
         # Labels that disagree on a field teach nothing about it.
         agreed = values.where(implied).groupBy("job_id", "field").agg(F.min("item").alias("item"), F.count("*").alias("items"))
         targets = agreed.where(F.col("items") == 1).groupBy("job_id").agg(F.collect_list(F.struct(*_VALUE)).alias("targets"))
-        write_parquet(learn_cues(descriptions.join(targets, "job_id")), f"{folder}/cues")
+        examples = materialise(with_phrases(descriptions, "job_description").join(targets, "job_id"), "cue-examples")
+        write_parquet(learn_cues(examples), f"{folder}/cues")
         return cls(descriptions.sparkSession, folder)
 
     def values(self, descriptions: DataFrame) -> DataFrame:
         """job_id, field and item of every extracted value: all items of a list, the surest of a scalar."""
         copied = _occurrences(descriptions, self.lexicon).select("job_id", *_VALUE, "confidence")
-        implied = apply_cues(descriptions, self.cues).select("job_id", "target.*", "confidence")
+        cued = apply_cues(with_phrases(descriptions, "job_description"), self.cues)
+        implied = cued.select("job_id", "target.*", "confidence")
         slot = F.when(F.col("field").isin([field.name for field in LEAVES if field.is_list]), F.col("item"))
         candidates = copied.union(implied).withColumn("slot", slot)
         best = top_per_group(candidates, ["job_id", "field", "slot"], [F.desc("confidence"), "item"], 1, "choice")

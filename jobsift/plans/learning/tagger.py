@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.postings import current_rows, posting_ids
 from jobsift.operators.skills import postings_per, skill_sets
 from jobsift.plans.learning.cues import apply_cues, f1_score, learn_cues
-from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings
+from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
 from jobsift.sources.dataset import read_tables
 from jobsift.sources.workspace import materialise, new_folder, write_parquet
 
@@ -22,8 +22,8 @@ def tag_common_skills(staged: DataFrame, labels: DataFrame, model_folder: str, t
     """
     skills = posting_ids(labels).join(skill_sets(labels), "job_id", "left")
     skills = skills.withColumn("skills", F.coalesce("skills", F.array()))
-    postings = current_rows(staged, "job_description").select("job_id", "job_description").join(skills, "job_id", "left")
-    examples = split_postings(postings, F.col("skills").isNotNull())
+    postings = with_phrases(current_rows(staged, "job_description"), "job_description").select("job_id", "phrases")
+    examples = split_postings(postings.join(skills, "job_id", "left"), F.col("skills").isNotNull())
 
     train = part(examples, TRAIN)
     demand = postings_per(train.select(F.explode("skills").alias("skill")), "skill")
@@ -33,7 +33,7 @@ def tag_common_skills(staged: DataFrame, labels: DataFrame, model_folder: str, t
     cues = write_parquet(cues, f"{model_folder}/cues")
 
     found = apply_cues(examples, cues).groupBy("job_id").agg(F.collect_list("target").alias("found"))
-    tagged = examples.drop("job_description").join(found, "job_id", "left")
+    tagged = examples.drop("phrases").join(found, "job_id", "left")
     tagged = materialise(tagged.withColumn("found", F.coalesce("found", F.array())), "tagged-postings")
     (score,) = part(tagged, TEST).agg(f1_score(F.col("found"), F.array_intersect("skills", targets))).first()
     log.info("Held-out F1 score over %d skills: %s", len(commonest), score)

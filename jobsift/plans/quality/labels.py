@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.numbers import ratio
-from jobsift.functions.text import category, has_text
+from jobsift.functions.text import category, has_text, text_array
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import current_rows, rows_per_posting
 from jobsift.operators.skills import leaf
@@ -18,27 +18,20 @@ SHARED_TOPICS = {
 }
 
 
-def _tally_leaves(rows: DataFrame, outcomes: list[Column], **conditions: Column) -> DataFrame:
-    """For each leaf_path, even without rows, count the rows whose `outcome` there meets each condition."""
-    exploded = rows.select(F.posexplode(F.array(*outcomes)).alias("id", "outcome"))
-    counts = exploded.groupBy("id").agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
-    path = F.get(F.lit([field.path for field in LEAVES]), F.col("id").cast("int")).alias("leaf_path")
-    every_leaf = rows.sparkSession.range(len(LEAVES), numPartitions=1)
-    return every_leaf.join(counts, "id", "left").select(path, *conditions).fillna(0)
+def _tally_leaves(rows: DataFrame, values: list[Column], outcome: Column, **conditions: Column) -> DataFrame:
+    """For each leaf_path, even without rows, count the rows in which its `value`'s outcome meets each condition."""
+    outcomes = rows.select(F.posexplode(F.array(*values)).alias("list_no", "value")).withColumn("outcome", outcome)
+    counts = outcomes.groupBy("list_no").agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
+    paths = F.posexplode(text_array(field.path for field in LEAVES)).alias("list_no", "leaf_path")
+    every_leaf = rows.sparkSession.range(1, numPartitions=1).select(paths)
+    return every_leaf.join(counts, "list_no", "left").drop("list_no").fillna(0)
 
 
 def field_coverage(labels: DataFrame) -> DataFrame:
     """For each leaf, the rows in which it is null, empty or filled."""
-
-    def is_filled(field: Leaf) -> Column:
-        value = F.col(field.path)
-        text = F.array_join(value, "") if field.is_list else value.cast("string")
-        return F.when(value.isNotNull(), has_text(text))
-
-    filled = F.col("outcome")
-    counts = _tally_leaves(
-        labels, list(map(is_filled, LEAVES)), null_rows=filled.isNull(), empty_rows=~filled, filled_rows=filled
-    )
+    texts = [F.expr(f"array_join({field.path}, '')" if field.is_list else f"string({field.path})") for field in LEAVES]
+    outcome, filled = F.when(F.col("value").isNotNull(), has_text("value")), F.col("outcome")
+    counts = _tally_leaves(labels, texts, outcome, null_rows=filled.isNull(), empty_rows=~filled, filled_rows=filled)
     all_rows = F.col("null_rows") + F.col("empty_rows") + F.col("filled_rows")
     return counts.withColumn("fill_rate", ratio("filled_rows", all_rows))
 
@@ -58,8 +51,8 @@ def agreement(labels: DataFrame) -> DataFrame:
 
     repeated = rows_per_posting(labels, "label_rows").where(F.col("label_rows") > 1)
     postings = lookup(labels, repeated, "job_id", "left_semi").groupBy("job_id").agg(*map(is_unanimous, LEAVES))
-    outcomes = [F.col(field.name) for field in LEAVES]
-    counts = _tally_leaves(postings, outcomes, postings=F.lit(True), agreeing=F.col("outcome"))
+    verdicts = [F.col(field.name) for field in LEAVES]
+    counts = _tally_leaves(postings, verdicts, F.col("value"), postings=F.lit(True), agreeing=F.col("outcome"))
     return counts.withColumn("agreement_rate", ratio("agreeing", "postings"))
 
 

@@ -17,22 +17,27 @@ def _decoded(uri: Column | str) -> Column:
 def read_text_files(spark: SparkSession, folder: str, text: str) -> DataFrame:
     """`source_file` and, in column `text`, the whole content of each file directly in the folder.
 
-    The content is null if it isn't UTF-8. A missing folder is empty. Names that start with '_' or '.'
-    are hidden, as everywhere in Spark.
+    The content is null if it can't be read or isn't UTF-8. A missing folder is empty. Names that start
+    with '_' or '.' are hidden, as everywhere in Spark.
     """
-    files = FileSystem(spark, str(folder))
-    if not files.exists(str(folder)):
+    folder = str(folder)
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
         return no_rows(spark, struct(source_file=TEXT, **{text: TEXT}))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.load(literal_path(folder))
-    depth = len([part for part in files.qualified(str(folder)).split("/") if part]) + 1
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    scan = spark.read.load(literal_path(folder), "binaryFile", **options)
+    depth = len([part for part in files.qualified(folder).split("/") if part]) + 1
 
-    def in_folder(rows: DataFrame, uri: str, content: Column) -> DataFrame:
+    def in_folder(rows: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
         direct = rows.where(F.size(F.split(uri, "/+")) == depth)
-        return direct.select(_decoded(base_name(uri)).alias("source_file"), content.alias(text))
+        return direct.select(_decoded(base_name(uri)).alias("source_file"), *columns)
 
-    filled = in_folder(scan, "_metadata.file_path", F.try_validate_utf8(F.col("content").cast("string")))
-    # The scan passes over files without bytes, but its listing has them.
+    # The scan passes over files that are empty or fail to read, so the listing says which files there are.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = in_folder(listing, "uri", F.lit("")).join(filled, "source_file", "left_anti")
-    return filled.unionByName(empty)
+    content = F.when(F.col("length").isNull(), "").otherwise(F.try_validate_utf8(F.col("content").cast("string")))
+    return (
+        in_folder(listing, "uri")
+        .join(in_folder(scan, "_metadata.file_path", "length"), "source_file", "left")
+        .join(in_folder(scan, "_metadata.file_path", "content"), "source_file", "left")
+        .select("source_file", content.alias(text))
+    )

@@ -45,7 +45,7 @@ class Layout:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.sql("SELECT 1 LIMIT 0").to(schema)
 
 
 def write_laid_out(rows: DataFrame, path: str, layout: Layout, only_own_dates: bool = False) -> None:
@@ -54,14 +54,12 @@ def write_laid_out(rows: DataFrame, path: str, layout: Layout, only_own_dates: b
     Rebalancing gives a small date one file and splits a large one over many tasks.
     """
 
-    def stored(field: StructField) -> Column:
-        value = F.col(field.name)
-        if field.name in layout.required:
-            value = F.coalesce(value, F.raise_error(F.lit(f"{field.name} must not be null")))
-        return value.cast(field.dataType).alias(field.name, metadata=field.metadata)
+    def checked(name: str) -> str:
+        refuse = f"raise_error('{name} must not be null')"
+        return f"coalesce({name}, {refuse}) AS {name}" if name in layout.required else name
 
     partitions = [layout.partition_by] if layout.partition_by else []
-    rows = rows.select([stored(field) for field in layout.schema])
+    rows = rows.selectExpr(*map(checked, layout.schema.names)).to(layout.schema)
     if partitions:
         rows = rows.hint("rebalance", *partitions)
     if layout.cluster_by:
@@ -112,7 +110,7 @@ class Table:
         folders = [location] if dates is None else [f"{location}/{column}={day}" for day in set(dates)]
         rows = self._scan(location, [folder for folder in folders if self._files.exists(folder)])
         if self._history is not None and location == self._folder(0):
-            rows = rows.unionByName(self._history.select(*self.layout.schema.names))
+            rows = rows.unionByName(self._history.selectExpr(*self.layout.schema.names))
         return rows if dates is None else rows.where(F.col(column).isin(list(dates)))
 
     def tokens(self) -> set[str]:
@@ -165,7 +163,7 @@ class Table:
         if not paths:
             return no_rows(self.spark, self.layout.schema)
         reader = self.spark.read.schema(self.layout.schema).option("basePath", location)
-        return reader.parquet(*map(literal_path, paths)).select(*self.layout.schema.names)
+        return reader.parquet(*map(literal_path, paths)).selectExpr(*self.layout.schema.names)
 
     def _data_files(self, folder: str, prefix: str = "") -> Iterator[str]:
         for name, is_folder in self._files.entries(folder):

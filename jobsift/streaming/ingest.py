@@ -11,13 +11,12 @@ from jobsift.functions.text import has_text
 from jobsift.operators.gate import first_suppliers, not_staged, supplied_by
 from jobsift.operators.html import Selector
 from jobsift.operators.parallel import spread
-from jobsift.operators.postings import rows_per_posting
+from jobsift.operators.postings import current_rows, rows_per_posting, unlabelled
 from jobsift.operators.skills import leaf
 from jobsift.plans.ingest.loading import set_aside
 from jobsift.plans.ingest.parsing import parse_pages, read_selectors
 from jobsift.plans.labelling.job import LOADED, SKIPPED, finish_interrupted, judge_answers, store_outcomes
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
-from jobsift.plans.labelling.prompts import unlabelled_descriptions
 from jobsift.schemas import BIGINT, DATE, RECORD_SCHEMA, STAGING_KEY, TEXT, joined, struct
 from jobsift.sources.dataset import read_table, stream_table
 from jobsift.sources.filesystem import literal_path
@@ -139,7 +138,8 @@ def start_labelling(
         finish_interrupted(warehouse)
         attempts = warehouse.label_attempts.read().where(F.col("status") != SKIPPED)
         settled = warehouse.labels.read().select("job_id").union(attempts.select("job_id"))
-        requests = unlabelled_descriptions(batch.where(has_text("job_description")), settled)
+        described = current_rows(batch.where(has_text("job_description")), "job_description")
+        requests = unlabelled(described, settled).select("job_id", "job_description")
         store_outcomes(warehouse, judge_answers(labeller(requests)))
 
     finish_interrupted(warehouse)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.sources.table import Table
+from jobsift.sources.workspace import write_parquet
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,12 +31,8 @@ def start_stateful(stream: DataFrame, handle: BatchHandler, folder: str, every:
     """Like `start`, for an aggregation. Its state is kept off the heap unless the session says otherwise."""
 
     def handle_whole(batch: DataFrame, batch_id: int) -> None:
-        # State is committed as the batch is read, so it must be read in full even if `handle` skips it.
-        try:
-            batch.persist().write.format("noop").mode("append").save()
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # State is committed as the batch is read, so it must be read once and in full, whatever `handle` does.
+        handle(write_parquet(batch, f"{folder}/last_batch"), batch_id)
 
     settings = stream.sparkSession.conf
     if settings.get(_STATE_STORE, None):
