@@ -13,8 +13,19 @@ from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import newest_rows, rows_per_posting, with_id
 from jobsift.operators.ranking import commonest
 from jobsift.operators.skills import leaf
+from jobsift.plans.dashboard.views import NOT_AVAILABLE
 from jobsift.sources.dataset import read_tables
 
+# The cards at the top of the dashboard: caption, figure and unit.
+CARDS = (
+    ("Total Jobs Analyzed", "total_jobs", ""),
+    ("Unique Companies", "unique_companies", ""),
+    ("Avg Min Experience", "avg_min_exp", " Years"),
+    ("Most Common Role", "common_role", ""),
+    ("Most Common Location", "common_location", ""),
+    ("% Remote Friendly", "remote_percentage", "%"),
+)
+
 
 def _board_tallies(staged: DataFrame, labels: DataFrame) -> DataFrame:
     """Sums per date and company, and the same per date and location."""
@@ -86,3 +97,21 @@ def headline_figures(staged: DataFrame, labels: DataFrame) -> DataFrame:
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for the data set's newest day."""
     return headline_figures(*read_tables(spark, data_dir, "staged_postings", "posting_labels"))
+
+
+def figure_cards(figures: DataFrame) -> DataFrame:
+    """The `headline_figures` as captioned cards, with units, and 'N/A' for a figure that can't be given."""
+    cards = (
+        F.struct(
+            F.lit(number).alias("card_order"),
+            F.lit(caption).alias("caption"),
+            F.coalesce(F.concat(F.col(name).cast("string"), F.lit(unit)), F.lit(NOT_AVAILABLE)).alias("shown_value"),
+        )
+        for number, (caption, name, unit) in enumerate(CARDS, start=1)
+    )
+    return figures.select(F.inline(F.array(*cards)), "latest_ingestion_date")
+
+
+def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data set's headline figures as the dashboard shows them."""
+    return figure_cards(dashboard_kpis(spark, data_dir))

@@ -64,6 +64,16 @@ SELECT coalesce(total_jobs, 0) AS total_jobs, coalesce(unique_companies, 0) AS u
 FROM (SELECT {NEWEST_DATE} AS ingestion_date) LEFT JOIN ({FIGURES_PER_DATE_SQL}) USING (ingestion_date)
 """
 
+FIGURE_CARDS_SQL = f"""
+SELECT unnest([1, 2, 3, 4, 5, 6]) AS card_order,
+       unnest(['Total Jobs Analyzed', 'Unique Companies', 'Avg Min Experience', 'Most Common Role',
+               'Most Common Location', '% Remote Friendly']) AS caption,
+       unnest([coalesce(shown, 'N/A') FOR shown IN [total_jobs::VARCHAR, unique_companies::VARCHAR,
+               avg_min_exp || ' Years', common_role, common_location, remote_percentage || '%']]) AS shown_value,
+       latest_ingestion_date
+FROM ({HEADLINE_FIGURES_SQL})
+"""
+
 TOP_ITEMS_SQL = f"""
 WITH {SNAPSHOT}, {_chart_items("snapshot")}
 SELECT {_TAB} AS tab, chart_path,

@@ -23,7 +23,7 @@ MAX_KEYS = 20_000
 _PLAIN_TYPES = ("STRING", "BOOLEAN", "BIGINT")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
     """Add to source_file and body the parsed `document` and the `reason` to skip the file, null if none."""
     reason = (
         F.when(~F.col("source_file").endswith(".json"), "other_file")
@@ -35,7 +35,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 def skipped_files(files: DataFrame) -> DataFrame:
     """Every file that is not a .json file with exactly one strict JSON object, with the reason."""
-    skipped = judge_files(files).where(F.col("reason").isNotNull())
+    skipped = check_files(files).where(F.col("reason").isNotNull())
     return skipped.select("source_file", "reason", F.length("body").cast("bigint").alias("body_chars"))
 
 
@@ -89,10 +89,10 @@ def compile_files(files: DataFrame, folder: str) -> Compiled:
     metadata holds its exact key.
     """
     kept = F.col("reason").isNull()
-    judged = judge_files(files).select("source_file", "reason", F.when(kept, _top_level()).alias("fields"))
-    judged = materialise(judged, "json-documents")
-    skipped = judged.where(~kept).select("source_file", "reason")
-    records = judged.where(kept)
+    checked = check_files(files).select("source_file", "reason", F.when(kept, _top_level()).alias("fields"))
+    checked = materialise(checked, "json-documents")
+    skipped = checked.where(~kept).select("source_file", "reason")
+    records = checked.where(kept)
     types = _key_types(records)
 
     def column(key: str, name: str) -> Column:

@@ -33,7 +33,7 @@ POSTING_VERSIONS = Layout(
 
 def rows_after(staged: DataFrame, last_processed: date) -> DataFrame:
     """The rows of later dates, each with `is_new`: whether its posting was unknown until then."""
-    processed = F.col("ingestion_date") <= F.lit(last_processed)
+    processed = F.col("ingestion_date") <= F.lit(last_processed.isoformat()).cast("date")
     known = posting_ids(staged.where(processed)).withColumn("is_new", F.lit(False))
     return lookup(staged.where(~processed).select(*_EXTRACTED), known, "job_id", "left").fillna({"is_new": True})
 

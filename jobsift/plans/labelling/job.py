@@ -8,6 +8,7 @@ import logging
 import uuid
 from collections import Counter
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from jobsift.plans.labelling.replies import raw_head
 from jobsift.schemas import SKILL_LISTS
 from jobsift.sources.dataset import read_table
 from jobsift.sources.warehouse import Warehouse
+from jobsift.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ class LabelReport:
     attempts: DataFrame
 
 
-def judge_answers(answers: DataFrame) -> DataFrame:
+def check_answers(answers: DataFrame) -> DataFrame:
     """Give each answer its status and filled label, and keep the start of one that can't be loaded."""
     status = (
         F.when(~has_text("raw_json"), "no_reply")
@@ -50,9 +52,9 @@ def judge_answers(answers: DataFrame) -> DataFrame:
         .when(fits_template(), LOADED)
         .otherwise("schema_mismatch")
     )
-    judged = with_document(answers, "raw_json").withColumn("status", status)
-    judged = judged.withColumn("raw_head", F.when(F.col("status") != LOADED, raw_head("raw_json")))
-    return with_filled_label(judged).drop("document", "raw_json")
+    checked = with_document(answers, "raw_json").withColumn("status", status)
+    checked = checked.withColumn("raw_head", F.when(F.col("status") != LOADED, raw_head("raw_json")))
+    return with_filled_label(checked).drop("document", "raw_json")
 
 
 def finish_interrupted(warehouse: Warehouse) -> None:
@@ -63,7 +65,7 @@ def finish_interrupted(warehouse: Warehouse) -> None:
 
 
 def store_outcomes(warehouse: Warehouse, outcomes: DataFrame, token: str | None = None) -> DataFrame:
-    """Record judged answers, then add the labels to the label table and the failures to the quarantine."""
+    """Record checked answers, then add the labels to the label table and the failures to the quarantine."""
     token = token or uuid.uuid4().hex
     attempts = warehouse.label_attempts.append(outcomes, token)
     _deliver(warehouse, attempts, token)
@@ -79,15 +81,8 @@ def _deliver(warehouse: Warehouse, attempts: DataFrame, token: str) -> None:
     )
 
 
-def label_postings(warehouse: Warehouse, labeller: Labeller, token: str | None = None) -> LabelReport:
-    """Label the staged postings that the label table lacks. Blank descriptions are skipped, not sent.
-
-    A missing label table counts as empty; any other read error fails the job. A posting whose answer
-    failed is tried again by the next run. Repeating a `token` reports that run again and asks nothing.
-    """
-    finish_interrupted(warehouse)
-    pending = unlabelled_descriptions(warehouse.staging.read(), warehouse.labels.read())
-    answered = judge_answers(labeller(pending.where(has_text("job_description"))))
+def _label(warehouse: Warehouse, labeller: Labeller, pending: DataFrame, token: str | None = None) -> LabelReport:
+    answered = check_answers(labeller(pending.where(has_text("job_description"))))
     blank = pending.where(~has_text("job_description")).select("job_id", F.lit(SKIPPED).alias("status"))
     attempts = store_outcomes(warehouse, answered.unionByName(blank, allowMissingColumns=True), token)
 
@@ -97,6 +92,31 @@ def label_postings(warehouse: Warehouse, labeller: Labeller, token: str | None =
     return LabelReport(*counts, attempts)
 
 
+def _pending(warehouse: Warehouse) -> DataFrame:
+    finish_interrupted(warehouse)
+    return unlabelled_descriptions(warehouse.staging.read(), warehouse.labels.read())
+
+
+def label_postings(warehouse: Warehouse, labeller: Labeller, token: str | None = None) -> LabelReport:
+    """Label the staged postings that the label table lacks. Blank descriptions are skipped, not sent.
+
+    A missing label table counts as empty; any other read error fails the job. A posting whose answer
+    failed is tried again by the next run. Repeating a `token` reports that run again and asks nothing.
+    """
+    return _label(warehouse, labeller, _pending(warehouse), token)
+
+
+def label_in_waves(warehouse: Warehouse, labeller: Labeller, wave_size: int) -> list[LabelReport]:
+    """The same in waves of about `wave_size` postings, each stored before the next is sent.
+
+    Under a rate limit a backlog takes days. This way a lost executor or a stop costs one wave's answers.
+    """
+    pending = materialise(_pending(warehouse), "label-backlog")
+    waves = ceil(pending.count() / wave_size)
+    wave = F.pmod(F.xxhash64("job_id"), waves)
+    return [_label(warehouse, labeller, pending.where(wave == number)) for number in range(waves)]
+
+
 def label_new_postings(spark: SparkSession, data_dir: str, labeller: Labeller | None = None) -> DataFrame:
     """Label the data set's new postings, by default from its recorded replies; return each one's outcome."""
     warehouse = Warehouse.on_top_of(spark, data_dir, "staged_postings", "posting_labels")

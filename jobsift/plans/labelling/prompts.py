@@ -1,5 +1,7 @@
 """What is sent to the model, and the queue in which it waits."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -8,8 +10,8 @@ from jobsift.functions.postings import LONG_DESCRIPTION
 from jobsift.functions.text import has_text
 from jobsift.operators.postings import current_rows, unlabelled
 from jobsift.operators.ranking import number_rows
-from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, TEXT, TEXTS
-from jobsift.sources.dataset import read_tables
+from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAVES, TEXT, TEXTS
+from jobsift.sources.dataset import read_tables, settings_rows
 from jobsift.sources.workspace import materialise
 
 INSTRUCTION = "Parse the job description into JSON."
@@ -25,6 +27,16 @@ def prompt(description: Column | str, preamble: str = PREAMBLE) -> Column:
     return F.concat(F.lit(preamble), description)
 
 
+def guided_preamble(vocabulary: DataFrame) -> str:
+    """A preamble that also tells the model each field's standard names, so that it keeps to them."""
+    names = sorted(settings_rows(vocabulary.select("field", "canonical").distinct()))
+    lines = [INSTRUCTION, "Give null or [] where the text says nothing. Where one of these names fits, use it:"]
+    for leaf in LEAVES:
+        if allowed := [canonical for field, canonical in names if field == leaf.name]:
+            lines.append(f"{leaf.path}: {json.dumps(allowed, ensure_ascii=False)}")
+    return "\n".join([*lines, "", "The description:", ""])
+
+
 def response_schema(part: DataType = LABEL_TEMPLATE) -> dict:
     """The label template as a JSON Schema, for models that can be held to one."""
     if isinstance(part, StructType):

@@ -41,7 +41,7 @@ _RECORD_DESCRIPTIONS = {
     "job_title": "Title as the employer wrote it",
     "company_name": "Name of the employer",
     "location": "City, region and country, or fewer of them",
-    "employment_type": "Full-time, contract and so on",
+    "employment_type": "Full-time, part-time and so on",
     "experience_level": "Career level as the board states it",
     "workplace_type": "Remote, hybrid or on-site",
     "applicant_count": "The board's wording of how many have applied",

@@ -15,7 +15,7 @@ from jobsift.operators.postings import current_rows, rows_per_posting, unlabelle
 from jobsift.operators.skills import leaf
 from jobsift.plans.ingest.loading import set_aside
 from jobsift.plans.ingest.parsing import parse_pages, read_selectors
-from jobsift.plans.labelling.job import LOADED, SKIPPED, finish_interrupted, judge_answers, store_outcomes
+from jobsift.plans.labelling.job import LOADED, SKIPPED, check_answers, finish_interrupted, store_outcomes
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
 from jobsift.schemas import BIGINT, DATE, RECORD_SCHEMA, STAGING_KEY, TEXT, joined, struct
 from jobsift.sources.dataset import read_table, stream_table
@@ -140,7 +140,7 @@ def start_labelling(
         settled = warehouse.labels.read().select("job_id").union(attempts.select("job_id"))
         described = current_rows(batch.where(has_text("job_description")), "job_description")
         requests = unlabelled(described, settled).select("job_id", "job_description")
-        store_outcomes(warehouse, judge_answers(labeller(requests)))
+        store_outcomes(warehouse, check_answers(labeller(requests)))
 
     finish_interrupted(warehouse)
     needed = arrivals.select(*STAGING_KEY, "source_file", "job_description")

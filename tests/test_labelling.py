@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsift.operators.skills import leaf
-from jobsift.plans.labelling.job import judge_answers, label_new_postings, label_postings
+from jobsift.plans.labelling.job import check_answers, label_in_waves, label_new_postings, label_postings
 from jobsift.plans.labelling.labellers import RecordedReplies
-from jobsift.plans.labelling.prompts import response_schema
+from jobsift.plans.labelling.prompts import guided_preamble, response_schema
 from jobsift.plans.labelling.remote import CallPolicy, ChatEndpoint, RemoteLabeller, RequestRefused
 from jobsift.plans.labelling.replies import (
     REJECTED_REPLIES,
@@ -27,6 +27,7 @@ from jobsift.plans.labelling.replies import (
     triage,
 )
 from jobsift.schemas import LABEL_TEMPLATE, SKILL_LISTS
+from jobsift.sources.dataset import read_table
 from jobsift.sources.table import Table
 from jobsift.sources.warehouse import Warehouse
 from tests import plain
@@ -50,7 +51,7 @@ def test_status_of_every_odd_answer(spark):
     texts = dict(enumerate(BROKEN_JSON + ODD_OBJECTS))
     answers = frame(spark, "label_replies", [{"reply_id": n, "raw_json": text} for n, text in texts.items()])
     expected = [(n, plain.answer_status(text)) for n, text in texts.items()]
-    assert_rows(judge_answers(answers).select("reply_id", "status"), expected)
+    assert_rows(check_answers(answers).select("reply_id", "status"), expected)
 
 
 def test_outcomes_equal_those_of_plain_python(spark, data_dir):
@@ -144,6 +145,18 @@ def test_restart_keeps_the_answers_that_were_already_given(spark, warehouse):
     assert_rows(titles(warehouse.labels), [("good", "Engineer")])
 
 
+def test_waves_cover_every_posting_once(spark, warehouse):
+    reports = label_in_waves(warehouse, RecordedReplies(replies(spark, good=ANSWER)), wave_size=2)
+    assert len(reports) == 2
+    assert_rows(warehouse.label_attempts.read().select("job_id"), [("good",), ("bad",), ("silent",), (" ",)])
+
+
+def test_preamble_names_each_fields_standard_values(spark, awkward_dir):
+    preamble = guided_preamble(read_table(spark, awkward_dir, "label_vocabulary"))
+    assert 'job_summary.role_seniority: ["Junior", "Senior"]' in preamble.splitlines()
+    assert "no_such_leaf" not in preamble
+
+
 def test_unreadable_label_table_fails_the_job(spark, warehouse):
     Path(warehouse.labels.open().location(), "part-0.parquet").write_text("made-up damage, no Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -7,7 +7,7 @@ from jobsift.plans.cleansing.postings import cleanse_postings, experience_years_
 from jobsift.plans.cleansing.work_model import standardise_work_model
 from jobsift.plans.dashboard import sql as dashboard_sql
 from jobsift.plans.dashboard.charts import chart_bar_series, chart_layout, dashboard_top_items, weekly_chart_movers
-from jobsift.plans.dashboard.figures import daily_kpi_history, dashboard_kpis
+from jobsift.plans.dashboard.figures import daily_kpi_history, dashboard_kpi_cards, dashboard_kpis
 from jobsift.plans.dashboard.snapshot import latest_snapshot
 from jobsift.plans.dashboard.views import job_detail_lookup, job_detail_view, job_list_view
 from jobsift.plans.documents import sql as documents_sql
@@ -74,6 +74,7 @@ STATEMENTS = {
     weekly_chart_movers: dashboard_sql.WEEKLY_MOVERS_SQL,
     daily_kpi_history: dashboard_sql.FIGURES_PER_DATE_SQL,
     dashboard_kpis: dashboard_sql.HEADLINE_FIGURES_SQL,
+    dashboard_kpi_cards: dashboard_sql.FIGURE_CARDS_SQL,
     latest_snapshot: dashboard_sql.SNAPSHOT_OVERVIEW_SQL,
     job_list_view: dashboard_sql.POSTING_LIST_SQL,
     job_detail_view: dashboard_sql.DETAIL_SHEETS_SQL,
