@@ -24,7 +24,7 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def to_one_decimal(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of two whole numbers, rounded half-even; null unless the divisor is positive.
 
-    Rounding a floating-point quotient would misjudge ties such as 0.15, which has no binary form.
+    Rounding a floating-point quotient would miss ties such as 0.15, which has no binary form.
     """
     scaled, divisor = exact(numerator) * 10, exact(F.when(denominator > 0, denominator))
     remainder = F.pmod(scaled, divisor)

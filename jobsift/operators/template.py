@@ -3,18 +3,41 @@
 The expressions are generated from the template's schema and work on the VARIANT column `document`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from jobsift.functions.json import MEMBERS
-from jobsift.schemas import BIGINT, LABEL_TEMPLATE, LEAVES, TEXTS
+from jobsift.functions.text import text_array
+from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, TEXT, TEXTS, Leaf
 
 # Earlier prompts called these two lists by other names.
 FORMER_NAMES = {"database_technologies": "databases", "other_benefits_keywords": "other_benefits"}
 
+# How a `value` of a reply becomes a leaf of each type.
+_CONVERSIONS = {
+    TEXT: "CASE WHEN schema_of_variant(value) = 'STRING' THEN value::string END",
+    BOOLEAN: "CASE WHEN schema_of_variant(value) = 'BOOLEAN' THEN value::boolean END",
+    BIGINT: r"""CASE schema_of_variant(value) WHEN 'BIGINT' THEN value::bigint
+        WHEN 'STRING' THEN try_cast(regexp_extract(value::string, r'^[0-9]+\z', 0) AS bigint) END""",
+    TEXTS: """CASE WHEN size(value) > 0
+        THEN filter(value, item -> schema_of_variant(item) = 'STRING')::array<string> ELSE array() END""",
+}
+_LEAVES_BY_TYPE = {kind: [leaf for leaf in LEAVES if leaf.data_type == kind] for kind in _CONVERSIONS}
+
+
+def _nested(leaf_value: Callable[[Leaf], str], node: StructType = LABEL_TEMPLATE) -> list[str]:
+    """SQL for the seven label structs, given the SQL for each leaf."""
+
+    def value(field: StructField) -> str:
+        if isinstance(field.dataType, StructType):
+            return f"struct({', '.join(_nested(leaf_value, field.dataType))})"
+        return leaf_value(LEAF_BY_NAME[field.name])
+
+    return [f"{value(field)} AS {field.name}" for field in node]
+
 
 def _unchecked_type(node: StructType) -> str:
     """The template's nesting with VARIANT leaves, so that one cast takes a document apart."""
@@ -29,26 +52,11 @@ def _unchecked_type(node: StructType) -> str:
     return f"struct<{', '.join(map(members, node))}>"
 
 
-def _integer(value: str) -> str:
-    return (
-        f"CASE schema_of_variant({value}) WHEN 'BIGINT' THEN {value}::bigint WHEN 'STRING' THEN "
-        rf"try_cast(regexp_extract({value}::string, r'^[0-9]+\z', 0) AS bigint) END"
-    )
-
-
-def _filled(parent: str, field: StructField) -> str:
-    value = f"{parent}.{field.name}"
-    if isinstance(field.dataType, StructType):
-        return f"struct({', '.join(f'{_filled(value, child)} AS {child.name}' for child in field.dataType)})"
-    if field.dataType == TEXTS:
-        if field.name in FORMER_NAMES:
-            value = f"try_cast(coalesce({value}, {parent}.{FORMER_NAMES[field.name]}) AS array<variant>)"
-        strings = f"filter({value}, item -> schema_of_variant(item) = 'STRING')"
-        return f"coalesce(transform({strings}, item -> item::string), array())"
-    if field.dataType == BIGINT:
-        return _integer(value)
-    type_name = field.dataType.simpleString().upper()
-    return f"CASE WHEN schema_of_variant({value}) = '{type_name}' THEN {value}::{type_name} END"
+def _unchecked_value(leaf: Leaf) -> str:
+    value = f"unchecked.{leaf.path}"
+    if leaf.name not in FORMER_NAMES:
+        return value
+    return f"try_cast(coalesce({value}, {value.replace(leaf.name, FORMER_NAMES[leaf.name])}) AS array<variant>)"
 
 
 def with_filled_label(documents: DataFrame) -> DataFrame:
@@ -56,22 +64,35 @@ def with_filled_label(documents: DataFrame) -> DataFrame:
 
     A missing, null or wrongly typed value takes its default: an empty list, a null scalar or a struct of
     defaults. Digit strings become integers. List items other than strings and unknown keys are dropped.
+    All leaves of a type are converted as one array, which keeps the plan small.
     """
-    unchecked = F.try_variant_get("document", "$", _unchecked_type(LABEL_TEMPLATE))
-    sections = [f"{_filled('unchecked', section)} AS {section.name}" for section in LABEL_TEMPLATE]
-    return documents.withColumn("unchecked", unchecked).selectExpr(*documents.columns, *sections)
+
+    def conversion(kind: DataType) -> str:
+        values = ", ".join(map(_unchecked_value, _LEAVES_BY_TYPE[kind]))
+        return f"transform(array({values}), value -> {_CONVERSIONS[kind]}) AS {kind.typeName()}_leaves"
+
+    def converted(leaf: Leaf) -> str:
+        return f"{leaf.data_type.typeName()}_leaves[{_LEAVES_BY_TYPE[leaf.data_type].index(leaf)}]"
+
+    return (
+        documents.withColumn("unchecked", F.try_variant_get("document", "$", _unchecked_type(LABEL_TEMPLATE)))
+        .selectExpr("*", *map(conversion, _CONVERSIONS))
+        .selectExpr(*documents.columns, *_nested(converted))
+    )
+
+
+def _type_name(data_type: DataType) -> str:
+    """How `schema_of_variant` starts for a value of this type."""
+    return "OBJECT" if isinstance(data_type, StructType) else data_type.simpleString().upper()
 
 
 def _allowed_shape(data_type: DataType) -> str:
-    """A pattern for what `schema_of_variant` may print for a value of this part of the template."""
+    """A pattern for all that `schema_of_variant` may print for a value of this part of the template."""
     if isinstance(data_type, StructType):
         known = "|".join(f"{field.name}: {_allowed_shape(field.dataType)}" for field in data_type)
         return f"(?:VOID|OBJECT<(?:(?:{known})(?:, )?)*>)"
-    if data_type == TEXTS:
-        return "(?:VOID|ARRAY<VOID>|ARRAY<STRING>)"
-    if data_type == BIGINT:
-        return "(?:VOID|BIGINT|STRING)"
-    return f"(?:VOID|{data_type.simpleString().upper()})"
+    also = {TEXTS: "|ARRAY<VOID>", BIGINT: "|STRING"}.get(data_type, "")
+    return f"(?:VOID|{_type_name(data_type)}{also})"
 
 
 def fits_template() -> Column:
@@ -81,46 +102,35 @@ def fits_template() -> Column:
     """
     without_id = f"to_variant_object(map_filter(try_cast(document AS {MEMBERS}), (key, _) -> key != 'job_id'))"
     body = F.expr(f"if(try_variant_get(document, '$.job_id') IS NULL, document, {without_id})")
-    fits = F.schema_of_variant(body).rlike(rf"^{_allowed_shape(LABEL_TEMPLATE)}\z")
-    for leaf in LEAVES:
-        if leaf.data_type == BIGINT:
-            value = f"try_variant_get(document, '$.{leaf.path}')"
-            fits &= F.expr(f"{value}::string IS NULL OR {_integer(value)} IS NOT NULL")
-    return fits
-
-
-def _objects(node: StructType, prefix: str = "") -> Iterator[tuple[str, StructType]]:
-    yield prefix, node
+    integers = ", ".join(f"try_variant_get(document, '$.{leaf.path}')" for leaf in _LEAVES_BY_TYPE[BIGINT])
+    convert = f"forall(array({integers}), value -> value::string IS NULL OR {_CONVERSIONS[BIGINT]} IS NOT NULL)"
+    return F.schema_of_variant(body).rlike(rf"^{_allowed_shape(LABEL_TEMPLATE)}\z") & F.expr(convert)
+
+
+def _key_checks(node: StructType, keys: tuple[str, ...] = ()) -> Iterator[str]:
+    """For each object of the template, SQL for the key_path and problem of its keys and the document's."""
+    wanted = ", ".join(f"'{field.name}', '{_type_name(field.dataType)}'" for field in node)
+    path, prefix = ".".join(["$", *keys]), ".".join([*keys, ""])
+    yield f"""coalesce(map_values(map_zip_with(
+        map({wanted}),
+        try_variant_get(document, '{path}', '{MEMBERS}'),
+        (key, wanted, value) -> struct('{prefix}' || key AS key_path, CASE
+            WHEN wanted IS NULL THEN 'unknown'
+            WHEN value IS NULL THEN 'missing'
+            WHEN is_variant_null(value) THEN 'null'
+            WHEN NOT startswith(replace(schema_of_variant(value), 'VOID', 'STRING'), wanted) THEN 'wrong_type'
+        END AS problem))), array())"""
     for field in node:
         if isinstance(field.dataType, StructType):
-            yield from _objects(field.dataType, f"{prefix}{field.name}.")
+            yield from _key_checks(field.dataType, (*keys, field.name))
 
 
 def template_problems() -> Column:
     """The document's distinct (key_path, problem) pairs: 'missing', 'null', 'wrong_type' or 'unknown'.
 
-    Types are judged strictly, so "3" is no integer. Nothing below a problem is looked at.
+    Types are taken strictly, so "3" is no integer. Nothing below a problem is looked at.
     """
-
-    def problems(prefix: str, node: StructType) -> Column:
-        wanted = ", ".join(
-            f"'{f.name}', '{'OBJECT' if isinstance(f.dataType, StructType) else f.dataType.simpleString().upper()}'"
-            for f in node
-        )
-        return F.expr(f"""
-            coalesce(map_values(map_zip_with(
-                map({wanted}),
-                try_variant_get(document, '{f"$.{prefix}".rstrip(".")}', '{MEMBERS}'),
-                (key, wanted, value) -> struct('{prefix}' || key AS key_path, CASE
-                    WHEN wanted IS NULL THEN 'unknown'
-                    WHEN value IS NULL THEN 'missing'
-                    WHEN is_variant_null(value) THEN 'null'
-                    WHEN NOT startswith(replace(schema_of_variant(value), 'VOID', 'STRING'), wanted)
-                        THEN 'wrong_type'
-                END AS problem)
-            )), array())""")
-
-    checks = F.concat(*(problems(prefix, node) for prefix, node in _objects(LABEL_TEMPLATE)))
+    checks = F.concat(*map(F.expr, _key_checks(LABEL_TEMPLATE)))
     return F.array_distinct(F.filter(checks, lambda check: check["problem"].isNotNull()))
 
 
@@ -130,13 +140,16 @@ def as_answers(postings: DataFrame, items: DataFrame) -> DataFrame:
     A list gets its field's items in alphabetical order, and a scalar the first of them.
     """
 
-    def gathered(field: StructField) -> str:
-        if isinstance(field.dataType, StructType):
-            return f"struct({', '.join(map(gathered, field.dataType))}) AS {field.name}"
-        own = f"filter(items, entry -> entry.field = '{field.name}').item"
-        value = own if field.dataType == TEXTS else f"try_cast(get({own}, 0) AS {field.dataType.simpleString()})"
-        return f"{value} AS {field.name}"
-
-    per_posting = items.groupBy("job_id").agg(F.sort_array(F.collect_set(F.struct("field", "item"))).alias("items"))
-    label = F.expr(f"struct({', '.join(map(gathered, LABEL_TEMPLATE))})")
-    return postings.join(per_posting, "job_id", "left").select(*postings.columns, F.to_json(label).alias("raw_json"))
+    def gathered(leaf: Leaf) -> str:
+        own = f"by_leaf[{LEAVES.index(leaf)}]"
+        return own if leaf.is_list else f"try_cast(get({own}, 0) AS {leaf.data_type.simpleString()})"
+
+    entries = items.groupBy("job_id").agg(F.sort_array(F.collect_set(F.struct("field", "item"))).alias("entries"))
+    by_leaf = F.transform(
+        text_array(LEAF_BY_NAME), lambda name: F.filter("entries", lambda entry: entry["field"] == name)["item"]
+    )
+    return (
+        postings.join(entries, "job_id", "left")
+        .withColumn("by_leaf", by_leaf)
+        .selectExpr(*postings.columns, f"to_json(struct({', '.join(_nested(gathered))})) AS raw_json")
+    )

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.json import compact_json, document_verdict, json_type, members, with_document
-from jobsift.operators.parallel import spread
+from jobsift.operators.parallel import spread, together
 from jobsift.sources.dataset import read_table
 from jobsift.sources.folders import read_text_files
 from jobsift.sources.workspace import materialise, new_folder, write_parquet
@@ -101,8 +102,11 @@ def compile_files(files: DataFrame, folder: str) -> Compiled:
 
     table = records.select("source_file", *map(column, types, _column_names(types)))
     if types or not records.isEmpty():
-        table = write_parquet(table, f"{folder}/compiled.parquet")
-        skipped = write_parquet(skipped, f"{folder}/skipped.parquet")
+        table, skipped = together(
+            files.sparkSession,
+            partial(write_parquet, table, f"{folder}/compiled.parquet"),
+            partial(write_parquet, skipped, f"{folder}/skipped.parquet"),
+        )
     first = table.orderBy("source_file").limit(PREVIEW_RECORDS).select(compact_json(F.struct("*")))
     preview = [record for (record,) in first.collect()]
     log.info("Compiled %d keys. The first records:\n%s", len(types), "\n".join(preview))
@@ -121,7 +125,8 @@ def long_form(table: DataFrame) -> DataFrame:
     values = F.array(*(F.col(name).cast("variant") for name in numbered.columns[1:])).cast("array<variant>")
     cells = numbered.select("source_file", F.posexplode(values).alias("index", "value"))
     value, kind = F.col("value"), F.col("value_type")
-    member_count = F.when(kind == "array", F.size(value.cast("array<variant>"))).when(kind == "object", F.size(members(value)))
+    items, entries = value.cast("array<variant>"), members(value)
+    member_count = F.when(kind == "array", F.size(items)).when(kind == "object", F.size(entries))
     return cells.withColumn("value_type", json_type(value)).select(
         "source_file",
         F.get(F.lit(keys).cast("array<string>"), "index").alias("key_name"),

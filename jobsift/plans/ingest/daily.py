@@ -15,35 +15,39 @@ from jobsift.operators.gate import keyed, keyless, not_staged
 from jobsift.operators.html import Selector
 from jobsift.operators.parallel import spread, together
 from jobsift.plans.dashboard.snapshot import publish_snapshot
-from jobsift.plans.ingest.parsing import parse_and_land, read_selectors
+from jobsift.plans.ingest.parsing import ParseResult, land_records, parse_pages, read_selectors
 from jobsift.plans.labelling.job import label_postings
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
 from jobsift.sources.dataset import read_tables
 from jobsift.sources.landing import read_conformed
 from jobsift.sources.warehouse import Warehouse
+from jobsift.sources.workspace import materialise
+
+
+def _token(run_at: datetime) -> str:
+    return f"run-{run_at:%Y%m%dT%H%M%S.%f}"
 
 
 def run_chain(warehouse: Warehouse, pages: DataFrame, selectors: Sequence[Selector], labeller: Labeller) -> DataFrame:
-    """Take every scrape run among the pages through all stages, oldest first; return the run log."""
+    """Take every unfinished scrape run among the pages through all stages, oldest first; return the run log.
+
+    Parsing doesn't depend on earlier runs, so it is done for all of them in one pass.
+    """
     run_log = warehouse.run_log.open()
-    for (run_at,) in sorted(pages.select("run_at").distinct().collect()):
-        token = f"run-{run_at:%Y%m%dT%H%M%S.%f}"
-        if not run_log.has_appended(token):
-            of_run = pages.where(F.col("run_at") == moment(run_at)).select("run_at", "source_file", "html")
-            figures = _run_stages(warehouse, spread(of_run, "source_file"), selectors, labeller, run_at, token)
-            run_log.append(figures, token)
+    runs = sorted(run_at for (run_at,) in pages.select("run_at").distinct().collect())
+    if waiting := [run_at for run_at in runs if not run_log.has_appended(_token(run_at))]:
+        pages = pages.where(F.col("run_at").isin(*map(moment, waiting))).select("run_at", "source_file", "html")
+        parsed = materialise(parse_pages(pages, selectors), "parsed-pages")
+        for run_at in waiting:
+            landed = land_records(parsed.where(F.col("run_at") == moment(run_at)), warehouse.landing_folder)
+            run_log.append(_load_label_and_publish(warehouse, landed, labeller, run_at), _token(run_at))
     return run_log.read()
 
 
-def _run_stages(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    selectors: Sequence[Selector],
-    labeller: Labeller,
-    run_at: datetime,
-    token: str,
+def _load_label_and_publish(
+    warehouse: Warehouse, parsed: ParseResult, labeller: Labeller, run_at: datetime
 ) -> DataFrame:
-    parsed = parse_and_land(pages, selectors, warehouse.landing_folder)
+    token = _token(run_at)
     landed = read_conformed(warehouse.spark, parsed.landed_files.values())
     records = landed.withColumnRenamed("file_path", "landing_path").withColumn("ingestion_date", F.lit(run_at.date()))
     staging = warehouse.staging.open()
@@ -70,4 +74,4 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain for the data set's saved pages on top of its tables, with its recorded replies."""
     pages, selectors, replies = read_tables(spark, data_dir, "job_pages", "page_selectors", "label_replies")
     warehouse = Warehouse.on_top_of(spark, data_dir, "staged_postings", "posting_labels")
-    return run_chain(warehouse, pages, read_selectors(selectors), RecordedReplies(replies))
+    return run_chain(warehouse, spread(pages, "page_id"), read_selectors(selectors), RecordedReplies(replies))

@@ -40,14 +40,15 @@ def skip_reason() -> Column:
 def parse_pages(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """Replace html by the record columns and `reason`, which is null unless the file had to be skipped.
 
-    A field without a selector stays null.
+    A record column without a selector stays null. Fields of further selectors follow the record columns.
     """
     kept = [name for name in pages.columns if name not in ("html", "source_file")]
-    judged = pages.withColumn("reason", skip_reason())
+    extras = [selector.field for selector in selectors if selector.field not in RECORD_COLUMNS]
     usable_html = F.when(F.col("reason").isNull(), F.make_valid_utf8("html"))
-    fields = extract_fields(judged.withColumn("html", usable_html), selectors)
+    fields = extract_fields(pages.withColumn("reason", skip_reason()).withColumn("html", usable_html), selectors)
     absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in fields.columns}
-    return fields.withColumns(absent).withColumn("job_id", link_id("job_link")).select(*kept, *RECORD_COLUMNS, "reason")
+    records = fields.withColumns(absent | {"job_id": link_id("job_link")})
+    return records.select(*kept, *RECORD_COLUMNS, *extras, "reason")
 
 
 @dataclass(frozen=True)
@@ -61,14 +62,11 @@ class ParseResult:
     landed_files: dict[date, str]
 
 
-def parse_and_land(
-    pages: DataFrame, selectors: Sequence[Selector], landing_folder: str, keep_without_id: bool = True
-) -> ParseResult:
-    """Parse rows of run_at, source_file and html, and land the records of each UTC date's last run.
+def land_records(parsed: DataFrame, landing_folder: str, keep_without_id: bool = True) -> ParseResult:
+    """Land the records of each UTC date's last run, from stored rows of `parse_pages` that have run_at.
 
-    Pages are parsed once, whatever the number of runs. A run without records writes and replaces nothing.
+    A run without records writes and replaces nothing.
     """
-    parsed = materialise(parse_pages(pages, selectors), "parsed-pages")
     is_record = F.col("reason").isNull() & (F.col("job_id").isNotNull() | F.lit(keep_without_id))
     records = parsed.where(is_record).drop("reason")
     tallies = parsed.groupBy("run_at", "reason").agg(F.count("*"), F.count_if(is_record)).collect()
@@ -85,7 +83,7 @@ def parse_and_land(
         of_run = records.where(F.col("run_at") == moment(last_runs[day])).to(RECORD_SCHEMA)
         of_run.write.parquet(landed[day], mode="overwrite", compression="snappy")
 
-    together(pages.sparkSession, *(partial(land, day) for day in landed))
+    together(parsed.sparkSession, *(partial(land, day) for day in landed))
     return ParseResult(
         records=records,
         skipped=parsed.where(F.col("reason").isNotNull()).select("run_at", "source_file", "reason"),
@@ -95,6 +93,13 @@ def parse_and_land(
     )
 
 
+def parse_and_land(
+    pages: DataFrame, selectors: Sequence[Selector], landing_folder: str, keep_without_id: bool = True
+) -> ParseResult:
+    """Parse rows of run_at, source_file and html once, whatever the number of runs, and land the records."""
+    return land_records(materialise(parse_pages(pages, selectors), "parsed-pages"), landing_folder, keep_without_id)
+
+
 def read_page_folder(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:
     """The files of one scrape run's folder as pages. `run_at` is in UTC, and now if not given."""
     return read_text_files(spark, folder, "html").withColumn("run_at", moment(run_at or datetime.now(UTC)))

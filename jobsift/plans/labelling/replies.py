@@ -42,14 +42,14 @@ def usable_replies(replies: DataFrame) -> DataFrame:
 def triage(replies: DataFrame, quarantine_path: str) -> DataFrame:
     """Quarantine the unusable replies; give every reply its verdict and attempt, and say who needs a retry."""
     answered = has_text("raw_json")
-    judged = with_document(replies, "raw_json").select(
+    verdicts = with_document(replies, "raw_json").select(
         "reply_id",
         "job_id",
         F.when(answered, document_verdict("raw_json")).otherwise("empty").alias("reason"),
         F.when(answered, raw_head("raw_json")).alias("raw_head"),
     )
     quarantine = Table(replies.sparkSession, quarantine_path, REJECTED_REPLIES)
-    rejected = quarantine.replace(judged.where(F.col("reason") != "object")).drop("job_id")
+    rejected = quarantine.replace(verdicts.where(F.col("reason") != "object")).drop("job_id")
 
     numbered = number_rows(replies.select("reply_id", "job_id"), order=["reply_id"], groups=["job_id"])
     return numbered.join(rejected, "reply_id", "left").select(

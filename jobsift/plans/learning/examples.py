@@ -44,4 +44,5 @@ def with_phrases(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column by `phrases`: its distinct words and pairs of adjacent words."""
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda first, second: F.concat_ws(" ", first, second))
-    return rows.withColumn("words", words(text)).withColumn("phrases", F.array_union("words", pairs)).drop(text, "words")
+    tokenised = rows.withColumn("words", words(text))
+    return tokenised.withColumn("phrases", F.array_union("words", pairs)).drop(text, "words")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import has_text
+from jobsift.operators.parallel import together
 from jobsift.operators.phrases import find_phrases
 from jobsift.operators.postings import current_rows, posting_ids, with_id
 from jobsift.operators.ranking import top_per_group
@@ -58,6 +59,18 @@ def _learn_lexicon(descriptions: DataFrame, values: DataFrame) -> DataFrame:
     return shares.where(F.col("confidence") >= 0.5)
 
 
+def _learn_implied(descriptions: DataFrame, values: DataFrame) -> DataFrame:
+    """Cues for the values. Labels that disagree on a field teach nothing about it."""
+    targets = (
+        values.groupBy("job_id", "field")
+        .agg(F.min("item").alias("item"), F.count("*").alias("items"))
+        .where(F.col("items") == 1)
+        .groupBy("job_id")
+        .agg(F.collect_list(F.struct(*_VALUE)).alias("targets"))
+    )
+    return learn_cues(materialise(with_phrases(descriptions.join(targets, "job_id"), "job_description"), "examples"))
+
+
 class DistilledExtractor:
     """A saved extractor. It is a labeller, so the label job can use it in place of the large model."""
 
@@ -70,13 +83,11 @@ class DistilledExtractor:
         """Learn from rows of job_id and job_description and their labels, save the result and load it."""
         values = materialise(_label_values(labels).join(descriptions, "job_id", "left_semi"), "label-values")
         implied = F.col("field").isin(IMPLIED_FIELDS)
-        write_parquet(_learn_lexicon(descriptions, values.where(~implied)), f"{folder}/lexicon")
-
-        # Labels that disagree on a field teach nothing about it.
-        agreed = values.where(implied).groupBy("job_id", "field").agg(F.min("item").alias("item"), F.count("*").alias("items"))
-        targets = agreed.where(F.col("items") == 1).groupBy("job_id").agg(F.collect_list(F.struct(*_VALUE)).alias("targets"))
-        examples = materialise(with_phrases(descriptions, "job_description").join(targets, "job_id"), "cue-examples")
-        write_parquet(learn_cues(examples), f"{folder}/cues")
+        together(
+            descriptions.sparkSession,
+            lambda: write_parquet(_learn_lexicon(descriptions, values.where(~implied)), f"{folder}/lexicon"),
+            lambda: write_parquet(_learn_implied(descriptions, values.where(implied)), f"{folder}/cues"),
+        )
         return cls(descriptions.sparkSession, folder)
 
     def values(self, descriptions: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # The models weigh this many of the commonest terms, which bounds their size whatever the data's.
 MODEL_TERMS = 1 << 15
+# Terms are not scaled to equal variance, so that the penalty holds rare ones back the most.
+_FIT = {"standardization": False, "maxIter": 30}
 
 
 def posting_terms(staged: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def classify_seniority(staged: DataFrame, labels: DataFrame, vocabulary: DataFra
 
     levels = StringIndexer(inputCol="label", outputCol="level").fit(train)
     stages = [
-        LogisticRegression(labelCol="level", family="multinomial", regParam=1e-3, standardization=False, maxIter=30),
+        LogisticRegression(labelCol="level", family="multinomial", regParam=1e-3, **_FIT),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=levels.labels),
     ]
     predictions = _fit_and_predict(examples, levels.transform(train), stages, model_folder).select(*shown, "predicted")
@@ -93,9 +95,7 @@ def estimate_experience(staged: DataFrame, labels: DataFrame, model_folder: str)
     if train_mean is None:
         return Scored(examples.select(*shown, F.lit(None).cast("double").alias("predicted_years")))
 
-    ridge = LinearRegression(
-        labelCol="label_years", predictionCol="predicted", solver="l-bfgs", regParam=0.01, standardization=False, maxIter=30
-    )
+    ridge = LinearRegression(labelCol="label_years", predictionCol="predicted", solver="l-bfgs", regParam=0.01, **_FIT)
     predicted = _fit_and_predict(examples, train, [ridge], model_folder)
     predictions = predicted.select(*shown, F.greatest("predicted", F.lit(0.0)).alias("predicted_years"))
 

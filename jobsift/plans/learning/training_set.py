@@ -21,8 +21,9 @@ log = logging.getLogger(__name__)
 # The fine-tuned model's context window, and the rule of thumb by which text is measured against it.
 TOKEN_LIMIT = 5120
 CHARS_PER_TOKEN = 4
-# The user's turn, around the description.
-USER_TURN = "Job Description:\n%s\n\nExtract the structured data into the specified JSON format."
+# What the user's turn says before and after the description.
+USER_OPENING = "Job Description:\n"
+USER_CLOSING = "\n\nExtract the structured data into the specified JSON format."
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,8 @@ def write_training_set(
     has_section = F.expr(" OR ".join(f"{section} IS NOT NULL" for section in LABEL_SECTIONS))
     answer = compact_json(F.struct(*LABEL_SECTIONS))
     answers = labels.select("job_id", answer.alias("answer"), has_section.alias("has_section")).distinct()
-    example = chatml(
-        system=F.lit(system_text), user=F.format_string(USER_TURN, "job_description"), assistant=F.col("answer")
-    )
+    request = F.concat(F.lit(USER_OPENING), "job_description", F.lit(USER_CLOSING))
+    example = chatml(system=F.lit(system_text), user=request, assistant=F.col("answer"))
     examples = (
         lookup(answers, current_rows(staged, "job_description"), "job_id")
         .withColumn("example", example)

@@ -7,7 +7,7 @@ from jobsift.functions.numbers import exact
 from jobsift.functions.text import folded_or_unknown
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import posting_ids, row_count, with_id
-from jobsift.operators.ranking import top_per_group
+from jobsift.operators.ranking import commonest, top_per_group
 from jobsift.operators.skills import leaf, posting_roles, posting_skills, postings_per, skill_counts, skill_sets
 from jobsift.sources.dataset import read_table
 from jobsift.sources.workspace import materialise
@@ -74,9 +74,10 @@ def expected_experience(labels: DataFrame) -> DataFrame:
 
     The percentiles are exact. Spark keeps one counter per distinct number of years for them, not the rows.
     """
-    group = (folded_or_unknown(leaf("role_title")).alias("role"), folded_or_unknown(leaf("role_seniority")).alias("seniority"))
+    role = folded_or_unknown(leaf("role_title")).alias("role")
+    seniority = folded_or_unknown(leaf("role_seniority")).alias("seniority")
     stated = with_id(labels).where(leaf("experience_years_min").isNotNull())
-    postings = stated.groupBy(*group, "job_id").agg(F.min(leaf("experience_years_min")).alias("years"))
+    postings = stated.groupBy(role, seniority, "job_id").agg(F.min(leaf("experience_years_min")).alias("years"))
     return postings.groupBy("role", "seniority").agg(
         F.count("*").alias("postings"),
         F.min("years").alias("min_years"),
@@ -101,11 +102,13 @@ def _next_skills(baskets: DataFrame, paths: DataFrame) -> DataFrame:
         .groupBy("role", "skill")
         .agg(F.sum("weight").alias("postings"))
     )
-    best = counts.groupBy("role").agg(F.min(F.struct((-F.col("postings")).alias("order"), "skill", "postings")).alias("best"))
+    best = counts.groupBy("role").agg(
+        commonest(F.col("skill"), F.col("postings")).alias("skill"), F.max("postings").alias("postings")
+    )
     return paths.join(best, "role", "left").select(
         "role",
-        F.array_compact(F.array_append("learnt", F.col("best.skill"))).alias("learnt"),
-        F.array_compact(F.array_append("helped", F.col("best.postings"))).alias("helped"),
+        F.array_compact(F.array_append("learnt", F.col("skill"))).alias("learnt"),
+        F.array_compact(F.array_append("helped", F.col("postings"))).alias("helped"),
     )
 
 
@@ -122,10 +125,11 @@ def greedy_paths(labels: DataFrame, steps: int = 10) -> DataFrame:
     for _ in range(steps):
         paths = materialise(_next_skills(baskets, paths), "learning-paths")
 
-    known = F.size(F.array_intersect("skills", F.slice("learnt", 1, F.col("step") + 1)))
+    step_no = F.col("step") + 1
+    known = F.size(F.array_intersect("skills", F.slice("learnt", 1, step_no)))
     return (
         baskets.join(paths.select("*", F.posexplode("learnt").alias("step", "skill")), "role")
-        .groupBy("role", (F.col("step") + 1).alias("step_no"), "skill", F.get("helped", "step").alias("helped_postings"))
+        .groupBy("role", step_no.alias("step_no"), "skill", F.get("helped", "step").alias("helped_postings"))
         .agg(F.sum(F.when(known * 2 >= F.size("skills"), F.col("weight")).otherwise(0)).alias("in_reach"))
     )
 

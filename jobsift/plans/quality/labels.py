@@ -7,7 +7,7 @@ from jobsift.functions.numbers import ratio
 from jobsift.functions.text import category, has_text, text_array
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import current_rows, rows_per_posting
-from jobsift.operators.skills import leaf
+from jobsift.operators.skills import as_texts, leaf
 from jobsift.schemas import LEAVES, Leaf
 from jobsift.sources.dataset import read_table, read_tables
 
@@ -29,8 +29,8 @@ def _tally_leaves(rows: DataFrame, values: list[Column], outcome: Column, **cond
 
 def field_coverage(labels: DataFrame) -> DataFrame:
     """For each leaf, the rows in which it is null, empty or filled."""
-    texts = [F.expr(f"array_join({field.path}, '')" if field.is_list else f"string({field.path})") for field in LEAVES]
-    outcome, filled = F.when(F.col("value").isNotNull(), has_text("value")), F.col("outcome")
+    texts = [as_texts(field) if field.is_list else F.when(F.isnotnull(field.path), as_texts(field)) for field in LEAVES]
+    outcome, filled = F.when(F.isnotnull("value"), has_text(F.array_join("value", ""))), F.col("outcome")
     counts = _tally_leaves(labels, texts, outcome, null_rows=filled.isNull(), empty_rows=~filled, filled_rows=filled)
     all_rows = F.col("null_rows") + F.col("empty_rows") + F.col("filled_rows")
     return counts.withColumn("fill_rate", ratio("filled_rows", all_rows))

@@ -25,7 +25,8 @@ def profile_columns(staged: DataFrame) -> DataFrame:
     )
     values = (
         staged.unpivot("ingestion_date", list(RECORD_COLUMNS), "column_name", "value")
-        .groupBy("ingestion_date", "column_name", state.alias("state"), F.length(value).alias("chars"), fingerprint(value))
+        .withColumns({"state": state, "chars": F.length(value)})
+        .groupBy("ingestion_date", "column_name", "state", "chars", fingerprint(value))
         .agg(F.count("*").alias("copies"))
     )
     return values.groupBy("ingestion_date", "column_name").agg(

@@ -55,9 +55,9 @@ def unknown_terms(labels: DataFrame, vocabulary: DataFrame, max_edits: int = 2)
     known = spellings(vocabulary)
     unknown = _postings_per_term(lookup(skill_terms(labels), known, TERM, "left_anti"))
     near_lengths = F.sequence(F.length("term") - max_edits, F.length("term") + max_edits)
-    aliases = known.select("field", F.col("term").alias("alias"), "canonical", F.explode(near_lengths).alias("chars"))
+    aliases = known.withColumn("chars", F.explode(near_lengths)).toDF("field", "alias", "suggestion", "chars")
     edits = F.levenshtein("term", "alias")
-    candidate = F.when(edits <= max_edits, F.struct(edits.alias("edit_distance"), F.col("canonical").alias("suggestion")))
+    candidate = F.when(edits <= max_edits, F.struct(edits.alias("edit_distance"), "suggestion"))
     return (
         unknown.withColumn("chars", F.length("term"))
         .join(aliases, ["field", "chars"], "left")

@@ -11,26 +11,26 @@ def _tokens(text: str) -> str:
 _SKILL_FIELDS = [leaf.name for leaf in SKILL_LISTS]
 _SPELLINGS = f"""spellings AS (
     SELECT field, {folded("alias")} AS term, min(canonical) AS canonical FROM label_vocabulary GROUP BY 1, 2)"""
-_JUDGED_VALUES = f"""{label_items(leaf for leaf in LEAVES if leaf.data_type in (TEXT, TEXTS))}, {_SPELLINGS},
-judged AS (
+_CHECKED_VALUES = f"""{label_items(leaf for leaf in LEAVES if leaf.data_type in (TEXT, TEXTS))}, {_SPELLINGS},
+checked AS (
     SELECT *, EXISTS (FROM label_vocabulary v WHERE v.field = i.field AND v.canonical = i.item) AS conforms,
            EXISTS (FROM spellings s WHERE s.field = i.field AND s.term = {folded("i.item")}) AS has_alias
     FROM label_items i WHERE field IN (SELECT field FROM label_vocabulary))"""
 
 VIOLATIONS_SQL = f"""
-WITH {_JUDGED_VALUES}
-SELECT job_id, field, item AS bad_value, count(*) AS occurrences FROM judged
+WITH {_CHECKED_VALUES}
+SELECT job_id, field, item AS bad_value, count(*) AS occurrences FROM checked
 WHERE job_id IS NOT NULL AND NOT conforms GROUP BY ALL
 """
 
 CONFORMANCE_SQL = f"""
-WITH {_JUDGED_VALUES}
+WITH {_CHECKED_VALUES}
 SELECT field, count(item) AS value_count, count(item) FILTER (conforms) AS conforming,
        count(item) FILTER (NOT conforms AND has_alias) AS fixable, value_count - conforming - fixable AS unmatched,
        (fixable + unmatched) / nullif(value_count, 0) AS violation_rate
 FROM (SELECT DISTINCT field FROM label_vocabulary
       WHERE field IN {[leaf.name for leaf in LEAVES if leaf.data_type in (TEXT, TEXTS)]})
-LEFT JOIN judged USING (field) GROUP BY field
+LEFT JOIN checked USING (field) GROUP BY field
 """
 
 STANDARD_SKILLS_SQL = f"""

@@ -67,7 +67,7 @@ class DictionaryLabeller:
         self._vocabulary = vocabulary
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        skills = tag_descriptions(requests, self._vocabulary).select("job_id", "field", F.col("canonical").alias("item"))
+        skills = tag_descriptions(requests, self._vocabulary).drop("mentions").withColumnRenamed("canonical", "item")
         bounds = [F.col(f"years_{end}").cast("string").alias(f"experience_years_{end}") for end in ("min", "max")]
         years = required_years(requests).unpivot("job_id", bounds, "field", "item").dropna()
         return without_errors(as_answers(requests, skills.union(years)))

@@ -16,13 +16,21 @@ SETTINGS = {
     # The daily chain and the streams run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# On one machine inputs are small and files cheap to open and list, so work is cut finer.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
 
 
 def build_session(
     app_name: str = "jobsift", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch the session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **local, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -27,6 +27,9 @@ from jobsift.sources.filesystem import FileSystem, literal_path
 class MissingTableError(FileNotFoundError):
     """The table was never created."""
 
+    def __init__(self, path: str):
+        super().__init__(f"There is no table at {path}")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -92,16 +95,17 @@ class Table:
         """The folder with the current rows, which any Parquet reader can open."""
         version = self.version()
         if version is None:
-            raise MissingTableError(f"There is no table at {self.path}")
+            raise MissingTableError(self.path)
         return self._folder(version)
 
     def open(self, create: bool = True) -> "Table":
         """Get ready to write: create the table if absent and allowed, and finish an interrupted append."""
-        if create and not self.exists():
+        if not self.exists():
+            if not create:
+                raise MissingTableError(self.path)
             self._files.write_text(f"{self._folder(0)}/_READY")
-        location = self.location()
         for token, _ in self._files.entries(f"{self.path}/_pending"):
-            self._move_in(token, location)
+            self._move_in(token)
         return self
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
@@ -113,6 +117,11 @@ class Table:
             rows = rows.unionByName(self._history.selectExpr(*self.layout.schema.names))
         return rows if dates is None else rows.where(F.col(column).isin(list(dates)))
 
+    def stream(self) -> DataFrame:
+        """The rows stored in the current version as a stream, those appended later included."""
+        reader = self.spark.readStream.schema(self.layout.schema).option("basePath", self.location())
+        return reader.parquet(literal_path(self.location()))
+
     def tokens(self) -> set[str]:
         """The tokens of all finished appends."""
         return {name for name, _ in self._files.entries(f"{self.path}/_appended")}
@@ -122,19 +131,19 @@ class Table:
 
     def appended(self, token: str) -> DataFrame:
         """The rows that one append added."""
-        version, *names = self._files.read_text(f"{self.path}/_appended/{token}").splitlines()
-        return self._scan(f"{self.path}/{version}", [f"{self.path}/{version}/{name}" for name in names])
+        folder, names = self._file_list(f"_appended/{token}")
+        return self._scan(folder, [f"{folder}/{name}" for name in names])
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add all the rows or none, and return them as stored. A token used before adds nothing."""
         token = token or uuid.uuid4().hex
         if not self.open(create=False).has_appended(token):
-            incoming, location = f"{self.path}/_incoming/{token}", self.location()
+            incoming = f"{self.path}/_incoming/{token}"
             write_laid_out(rows, incoming, self.layout)
-            listing = [location.rpartition("/")[2], *self._data_files(incoming)]
+            listing = [str(self.version()), *self._data_files(incoming)]
             self._files.write_text(f"{incoming}/_FILES", "\n".join(listing))
             self._files.move(f"{incoming}/_FILES", f"{self.path}/_pending/{token}")
-            self._move_in(token, location)
+            self._move_in(token)
         return self.appended(token)
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
@@ -174,8 +183,12 @@ class Table:
             else:
                 yield prefix + name
 
-    def _move_in(self, token: str, location: str) -> None:
-        incoming = f"{self.path}/_incoming/{token}"
+    def _file_list(self, name: str) -> tuple[str, list[str]]:
+        version, *names = self._files.read_text(f"{self.path}/{name}").splitlines()
+        return self._folder(int(version)), names
+
+    def _move_in(self, token: str) -> None:
+        incoming, (folder, _) = f"{self.path}/_incoming/{token}", self._file_list(f"_pending/{token}")
         for name in self._data_files(incoming):
-            self._files.move(f"{incoming}/{name}", f"{location}/{name}")
+            self._files.move(f"{incoming}/{name}", f"{folder}/{name}")
         self._files.move(f"{self.path}/_pending/{token}", f"{self.path}/_appended/{token}")

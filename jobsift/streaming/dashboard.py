@@ -30,10 +30,11 @@ class DailySkillDemand:
         self.counts = Table(spark, f"{folder}/counts", DAILY_DEMAND).open()
 
     def start(self, arrivals: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
+        key, summed = ["ingestion_date", "skill"], F.sum("postings").alias("postings")
+
         def count(new_keys: DataFrame, batch_id: int) -> None:
-            gains = new_keys.join(posting_skills(labels), "job_id").select("ingestion_date", "skill", F.lit(1))
-            summed = F.sum("postings").alias("postings")
-            fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy("ingestion_date", "skill").agg(summed))
+            gains = new_keys.join(posting_skills(labels), "job_id").select(*key, F.lit(1))
+            fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy(key).agg(summed))
 
         return start_stateful(first_arrivals(arrivals.select(*STAGING_KEY)), count, self.folder, every)
 

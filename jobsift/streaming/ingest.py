@@ -10,7 +10,7 @@ from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX
 from jobsift.functions.text import has_text
 from jobsift.operators.gate import first_suppliers, not_staged, supplied_by
 from jobsift.operators.html import Selector
-from jobsift.operators.parallel import spread
+from jobsift.operators.parallel import spread, together
 from jobsift.operators.postings import current_rows, rows_per_posting, unlabelled
 from jobsift.operators.skills import leaf
 from jobsift.plans.ingest.loading import set_aside
@@ -65,7 +65,8 @@ class PageParser:
             F.length("job_description").cast("bigint").alias("description_chars"),
         )
         status = F.when(F.col("reason") == "other_file", "other_file").otherwise("not_html").alias("status")
-        return parsed.unionByName(self.skipped.read().select("page_id", "scrape_date", status), allowMissingColumns=True)
+        skipped = self.skipped.read().select("page_id", "scrape_date", status)
+        return parsed.unionByName(skipped, allowMissingColumns=True)
 
 
 def stream_parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,10 @@ def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     The parts of a folder named like a landing file are one file. So that they arrive in one batch, such a
     folder should be written elsewhere and moved in.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}")
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    records = reader.parquet(literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}")
     landing_path = F.regexp_replace("_metadata.file_path", rf"(?<=\Q{LANDING_SUFFIX}\E)/part-[^/]*\z", "")
-    return reader.parquet(literal_path(folder)).withColumn("landing_path", landing_path)
+    return records.withColumn("landing_path", landing_path)
 
 
 class FileLoader:
@@ -100,10 +102,16 @@ class FileLoader:
         return start(landed, self._load, self.folder, every)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
-        zone, token = LandedTable(batch, self._prefix), batch_token(batch_id)
+        zone = LandedTable(batch, self._prefix)
+        together(
+            batch.sparkSession,
+            lambda: set_aside(zone.records(), self._warehouse.rejected_records),
+            lambda: self._append_new_keys(zone, batch_token(batch_id)),
+        )
+
+    def _append_new_keys(self, zone: LandedTable, token: str) -> None:
         records, staging = zone.records(), self._warehouse.staging.open(create=False)
         staged = staging.read(zone.dates())
-        set_aside(records, self._warehouse.rejected_records)
         if self.suppliers.has_appended(token):
             # A replayed batch: its keys were decided before the stop, and may have been loaded too.
             suppliers = not_staged(self.suppliers.appended(token), staged)

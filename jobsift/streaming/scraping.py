@@ -19,7 +19,12 @@ FIRST_SIGHTINGS = Layout(
 )
 HOURLY_PROGRESS = Layout(
     struct(
-        hour_start=TIMESTAMP, search_location=TEXT, sightings=BIGINT, without_id=BIGINT, searches=BIGINT, deepest_page=INT
+        hour_start=TIMESTAMP,
+        search_location=TEXT,
+        sightings=BIGINT,
+        without_id=BIGINT,
+        searches=BIGINT,
+        deepest_page=INT,
     )
 )
 

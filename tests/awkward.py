@@ -24,8 +24,9 @@ DESCRIPTIONS = [
     "long " * 2500 + "ruby on",
     "longer " * 3500 + "12 years",
 ]
-LINKS = [None, "a title", "/jobs/view/12345678/", "/x/1234567890123?y=1", "/a-12345678-b/9876543210", "/x?id=1234567890",
-         "/x/1234567?next=/postings/87654321", "/Jobs/12345678", "/view/1234567/n99999999"]
+LINKS = [None, "a title", "/jobs/view/12345678/", "/x/1234567890123?y=1", "/a-12345678-b/9876543210",
+         "/x?id=1234567890", "/x/1234567?next=/postings/87654321", "/Jobs/12345678", "/view/1234567/n99999999"]
+ODD_ROUTES = [None, "", "/jobs", "/jobs/", "/jobs//1", f"/Jobs/{IDS[0]}", f"/jobs/{IDS[0]}/x", f"x\n/jobs/{IDS[0]}"]
 
 SELECTORS = [
     Selector("job_title", ".top h1 a", "text"),
@@ -46,11 +47,12 @@ PAGE_PARTS = [
     '<ul><b>x</b><li class="pill">Remote<style>li {}</style></li><li class="pill"></li></ul>',
     '<a title="a > b" aria-label="Firm logo"><p><img alt="" src="/l.png?w=1&amp;h=2"/></p></a>',
     '<a aria-label="logo"><img></a>',
-    '<div id="details"><p><em class="copy">no</em></p><div class="copy">1 < 2<p>one<br>two &#8211; 😀</p>\n<p> </p></div></div>',
+    '<div id="details"><p><em class="copy">no</em></p>'
+    '<div class="copy">1 < 2<p>one<br>two &#8211; 😀</p>\n<p> </p></div></div>',
 ]
-BROKEN_JSON = [None, "", f" \n{NO_BREAK}", '{"a": 1', "{'a': 1}", '{"a": 1} done', '{"a": 1}]', '{"a": 1}{"b": 2}', "1, 2",
+BROKEN_JSON = [None, "", f" \n{NO_BREAK}", '{"a": 1', "{'a': 1}", '{"a": 1} done', '{"a": 1}]', '{"a": 1}{"b": 2}',
                '```json\n{}\n```', '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "{}" + NO_BREAK,
-               "[{}]", "null", "42", '"text"', "true"]
+               "1, 2", "[{}]", "null", "42", '"text"', "true"]
 ODD_OBJECTS = [
     " {}\n",
     '{"job_id": {"any": ["thing"]}, "job_summary": {"role_title": "Kept"}}',
@@ -87,9 +89,11 @@ def _record(pick):
         "employment_type": pick(["Full-time", "full-time ", *NOTHINGS[:5]]),
         "experience_level": pick(["Associate", *NOTHINGS]),
         "workplace_type": pick(["Remote", "partly REMOTE", "Hybrid", *NOTHINGS[:3]]),
-        "applicant_count": pick(["1,204 applicants", "Over 100 of 200", "0", "1234567890 or 5", "007", "٣", *NOTHINGS[:2]]),
-        "reposted_info": pick(["Reposted 2 weeks ago", "reposted1 month ago ", "5 hours ago", "1000 days ago", "3  days ago",
-                               "2025-02-30", "2024-02-29", "31/01/2025", "Reposted 2025-01-01", "1/1/2025", None]),
+        "applicant_count": pick(["1,204 applicants", "Over 100 of 200", "0", "1234567890 or 5", "007", "٣",
+                                 *NOTHINGS[:2]]),
+        "reposted_info": pick(["Reposted 2 weeks ago", "reposted1 month ago ", "5 hours ago", "1000 days ago",
+                               "3  days ago", "2025-02-30", "2024-02-29", "31/01/2025", "Reposted 2025-01-01",
+                               "1/1/2025", None]),
         "job_description": pick(DESCRIPTIONS + NOTHINGS[:4]),
         "job_link": pick(LINKS),
     }
@@ -111,7 +115,8 @@ def _label_part(chance, name, data_type):
         "remote_status": ["Hybrid", "hybrid", "Fully Remote", "Not Specified", ""],
         "specification_level": ["Not Specified", "Specific Location / Remote Status Identified"],
     }
-    return chance.choice({BIGINT: [0, 1, 2, 5, -1], BOOLEAN: [True, False]}.get(data_type) or pools.get(name, ["Shop", "shop ", "é\"\n", " "]))
+    texts = pools.get(name, ["Shop", "shop ", 'é"\n', " "])
+    return chance.choice({BIGINT: [0, 1, 2, 5, -1], BOOLEAN: [True, False]}.get(data_type, texts))
 
 
 def _spoilt(chance, value):
@@ -149,28 +154,31 @@ def awkward_tables(seed):
         cut = whole[: pick([index for index, char in enumerate(whole) if whole.startswith("</span>", index)])]
         return pick([whole, whole, whole, whole.replace("</html>", "</HTML>"), cut, None, "", "429 slow down"])
 
-    paths = ["s://b/postings_2025-02-10.parquet", "s://b/old/postings_2025-02-10.parquet", "postings_2025-01-07.parquet",
-             "s://b/postings_2025-01-20.parquet", "s://b/old/postings_2025-02-30.parquet", "s://b/postings_0.parquet",
-             "s://b/Postings_2025-02-11.parquet", "s://b/postings_2025-02-11.parquet.tmp", "s:///postings_.parquet",
-             "s://b/", "s://b/xpostings_2025-02-11.parquet"]
+    paths = ["s://b/postings_2025-02-10.parquet", "s://b/old/postings_2025-02-10.parquet",
+             "postings_2025-01-07.parquet", "s://b/postings_2025-01-20.parquet",
+             "s://b/old/postings_2025-02-30.parquet", "s://b/postings_0.parquet",
+             "s://b/Postings_2025-02-11.parquet", "s://b/postings_2025-02-11.parquet.tmp",
+             "s:///postings_.parquet", "s://b/", "s://b/xpostings_2025-02-11.parquet"]
     landed = [{"landing_path": pick(paths[:3] + paths), "job_id": pick([None] * 4 + IDS), "experiments": "x",
                "source_file": pick([None, "a", "bb", "😀😀😀"]), **_record(pick)} for _ in range(200)]
     sightings = [
-        {"sighting_id": number, "search_id": pick([1, 2, 3]), "seen_at": pick(moments) + timedelta(minutes=pick([0, 29, 30])),
+        {"sighting_id": number, "search_id": pick([1, 2, 3]),
+         "seen_at": pick(moments) + timedelta(minutes=pick([0, 29, 30])),
          "keywords": pick(["data", "Data "]), "search_location": pick(["Land", ""]), "page_num": pick([1, 2, 110]),
          "scroll_pass": pick([1, 2, 3]), "job_id": pick([None, "", "new", *IDS[18:30]])}
         for number in range(150)
     ]
-    aliases = [("Ruby", "Ruby"), ("Ruby", "Ruby"), (" RUBY", "ruby"), ("ruby on rails", "Ruby"), ("K", "K"), ("K++", "K++"),
-               ("k++", "K"), (".Orv", ".Orv"), ("Older Name", "Old Name"), ("old name", "RUBY "), ("Ping", "Pong"),
-               ("Pong", "Ping"), ("Émber", "Unlisted"), ("...", "Dots"), (" ", "Blank")]
+    aliases = [("Ruby", "Ruby"), ("Ruby", "Ruby"), (" RUBY", "ruby"), ("ruby on rails", "Ruby"), ("K", "K"),
+               ("K++", "K++"), ("k++", "K"), (".Orv", ".Orv"), ("Older Name", "Old Name"), ("old name", "RUBY "),
+               ("Ping", "Pong"), ("Pong", "Ping"), ("Émber", "Unlisted"), ("...", "Dots"), (" ", "Blank")]
     return {
         "staged_postings": staged + chance.choices(staged, k=30),
         "posting_labels": labels + chance.choices(labels, k=8),
         "landed_records": landed + chance.choices(landed, k=20),
         "card_sightings": sightings + chance.choices(sightings, k=30),
         "job_pages": [
-            {"page_id": number, "run_at": pick(moments), "html": html(), "card_job_id": pick([None, "1", "1", "2", "2"]),
+            {"page_id": number, "run_at": pick(moments), "html": html(),
+             "card_job_id": pick([None, "1", "1", "2", "2"]),
              "keywords": pick([None, f'_K#/.ORV{NO_BREAK} "sénior"\t', "?" * 49 + "😀 cut", "..."]),
              "search_location": pick([None, *["Évo Land"] * 5]), "page_num": pick([None, 3, 3, 120]),
              "source_file": f"{number}{pick(['.html'] * 5 + ['.htm', '.HTML', '.txt'])}"}
@@ -184,8 +192,7 @@ def awkward_tables(seed):
         + [{"source_file": "a.JSON", "body": "{}"}, {"source_file": "b.txt", "body": None}],
         "detail_requests": [
             {"request_id": number, "requested_at": moments[0], "pathname": path}
-            for number, path in enumerate([None, "", "/jobs", "/jobs/", "/jobs//1", f"/Jobs/{IDS[0]}", f"/jobs/{IDS[0]}/x",
-                                           f"x\n/jobs/{IDS[0]}", *(f"/jobs/{job_id}" for job_id in IDS)])
+            for number, path in enumerate(ODD_ROUTES + [f"/jobs/{job_id}" for job_id in IDS])
         ],
         "label_vocabulary": [
             {"field": field, "alias": alias, "canonical": canonical}

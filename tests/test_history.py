@@ -38,7 +38,8 @@ def test_current_postings_ignore_the_order_and_repeats_of_loads(spark, tmp_path)
 
 def test_cleansing_replaces_its_table_and_changes_nothing_the_second_time(spark, tmp_path):
     def titles(on, title):
-        return cleanse(frame(spark, "staged_postings", [posting("a", on, job_title=title)]), str(tmp_path))[["job_title"]]
+        staged = frame(spark, "staged_postings", [posting("a", on, job_title=title)])
+        return cleanse(staged, str(tmp_path)).select("job_title")
 
     assert_rows(titles(1, "K++ / K# & .ORV!"), [("k++ k# .orv",)])
     assert_rows(titles(2, "k++ k# .orv"), [("k++ k# .orv",)])

@@ -56,7 +56,8 @@ def test_status_of_every_odd_answer(spark):
 
 def test_outcomes_equal_those_of_plain_python(spark, data_dir):
     known = {row["job_id"] for row in table_rows(data_dir, "posting_labels")}
-    outcomes = plain.label_outcomes(table_rows(data_dir, "staged_postings"), known, table_rows(data_dir, "label_replies"))
+    staged, recorded = table_rows(data_dir, "staged_postings"), table_rows(data_dir, "label_replies")
+    outcomes = plain.label_outcomes(staged, known, recorded)
     expected = [
         (
             job_id,

@@ -73,7 +73,8 @@ def squared_distances(baskets):
 
 
 def test_clusters_are_tight_and_decided_by_skills(spark, data_dir):
-    skills = {key: held for key, held in plain.skills_by_posting(table_rows(data_dir, "posting_labels")).items() if held}
+    labels = table_rows(data_dir, "posting_labels")
+    skills = {job_id: held for job_id, held in plain.skills_by_posting(labels).items() if held}
     rows, clusters = career_path_clusters(spark, data_dir).collect(), defaultdict(list)
     assert sorted(row[:2] for row in rows) == sorted((job_id, len(held)) for job_id, held in skills.items())
     for row in rows:
@@ -98,11 +99,12 @@ def test_extractor_reproduces_labels_and_serves_the_label_job(spark, sample_dir,
 def test_models_cope_with_one_textless_example_or_none(spark, tmp_path, job, trained):
     known = {"role_seniority": "Senior", "experience_years_min": 4, "query": ["x"]}
     unseen = {"role_seniority": "Junior", "experience_years_min": 0, "query": ["y"]}
+    levels = [{"field": "role_seniority", "alias": name, "canonical": name} for name in ("Junior", "Senior")]
     data_dir = write_dataset(
         tmp_path,
         staged_postings=[posting("1"), posting("5", job_title="é", job_description="y"), posting("7")],
         posting_labels=[label("1", **known)] * trained + [label("5", **unseen), label(None, **unseen)],
-        label_vocabulary=[{"field": "role_seniority", "alias": name, "canonical": name} for name in ("Junior", "Senior")],
+        label_vocabulary=levels,
     )
     held_out = [row[-1] for row in job(spark, data_dir).collect() if row.split == "test"]
     expected = {
@@ -118,9 +120,9 @@ def test_models_cope_with_one_textless_example_or_none(spark, tmp_path, job, tra
 
 def test_training_set_reports_what_it_dropped(spark, tmp_path):
     # The system text and the descriptions are made up for the test.
-    texts = {"fits": "é", "blank": " ", "long": "x" * 2000, "unlabelled sections": "text"}
+    texts = {"fits": "é", "blank": " ", "long": "x" * 2000, "bare": "text"}
     staged = frame(spark, "staged_postings", [posting(job_id, job_description=text) for job_id, text in texts.items()])
-    labels = [label(job_id, role_title="T") for job_id in ("fits", "fits", "blank", "long")] + [label("unlabelled sections")]
+    labels = [label(job_id, role_title="T") for job_id in ("fits", "fits", "blank", "long")] + [label("bare")]
     result = write_training_set(staged, frame(spark, "posting_labels", labels), str(tmp_path), "Be brief.", 400)
     assert (result.dropped_empty, result.dropped_too_long) == (2, 1)
     (line,) = "".join(part.read_text("utf-8") for part in tmp_path.glob("examples.jsonl/part-*")).splitlines()

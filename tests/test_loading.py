@@ -76,7 +76,8 @@ def test_undated_newest_file_of_a_data_set_is_logged(spark, tmp_path, caplog):
 
 
 def test_stopped_backfill_neither_loses_nor_doubles_rows(spark, warehouse):
-    first, second, third = "old/postings_2025-03-01.parquet", "postings_2025-03-01.parquet", "postings_2025-03-02.parquet"
+    second, third = "postings_2025-03-01.parquet", "postings_2025-03-02.parquet"
+    first = f"old/{second}"
     land(warehouse, first, "1", "1")
     land(warehouse, second, "1", "2", None, None)
     land(warehouse, third, "1")

@@ -127,4 +127,5 @@ def test_length_quantiles_are_within_their_bounds(spark, data_dir):
         assert (count, over_limit, longest) == (len(lengths), sum(n > 10_000 for n in lengths), lengths[-1])
         for share, length in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             assert length in lengths
-            assert bisect_left(lengths, length) / count - 0.005 <= share <= bisect_right(lengths, length) / count + 0.005
+            assert bisect_left(lengths, length) / count <= share + 0.005
+            assert bisect_right(lengths, length) / count >= share - 0.005

@@ -38,7 +38,8 @@ def test_hit_rates_equal_those_of_a_tree_parser(spark, data_dir):
         for field, _, _ in selectors:
             hits = sum(field in fields for fields in found)
             rate = hits / len(found)
-            expected.append((run_at, field, len(found), hits, rate, rate - previous[field] if field in previous else None))
+            change = rate - previous[field] if field in previous else None
+            expected.append((run_at, field, len(found), hits, rate, change))
             previous[field] = rate
     assert_rows(selector_hit_rates(spark, data_dir), expected)
 
@@ -57,10 +58,11 @@ MARKUP = st.recursive(
 COMPOUNDS = st.sampled_from(
     ["div", "span", ".a", "#x", "[class*='b']", "div:first-child", "span:nth-child(2)", "div:nth-of-type(2)"]
 )
+FURTHER_STEPS = st.lists(st.tuples(st.sampled_from([" ", " > "]), COMPOUNDS), max_size=2)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
-@given(st.lists(MARKUP, max_size=3), COMPOUNDS, st.lists(st.tuples(st.sampled_from([" ", " > "]), COMPOUNDS), max_size=2))
+@given(st.lists(MARKUP, max_size=3), COMPOUNDS, FURTHER_STEPS)
 def test_any_selector_finds_what_a_tree_parser_finds(pieces, first, further):
     html, selector = "".join(pieces), first + "".join(map("".join, further))
     selectors = [Selector("lines", selector, "lines"), Selector("classes", selector, "class")]
@@ -109,10 +111,12 @@ def test_folder_is_parsed_and_bad_files_are_reported(spark, tmp_path):
 
     result = parse_folder(spark, pages, tmp_path / "landing", SELECTORS, late_in_the_west, keep_without_id=False)
 
-    assert_rows(
-        result.skipped.select("source_file", "reason"),
-        [("empty.html", "empty"), ("notes.txt", "other_file"), ("latin.html", "unreadable"), ("damaged.html", "unreadable")],
-    )
+    assert dict(result.skipped.select("source_file", "reason").collect()) == {
+        "empty.html": "empty",
+        "notes.txt": "other_file",
+        "latin.html": "unreadable",
+        "damaged.html": "unreadable",
+    }
     landed = pq.read_table(tmp_path / "landing" / "postings_2025-03-02.parquet")
     assert landed.column_names == list(RECORD_COLUMNS)
     assert landed.select(["job_id", "job_title", "source_file"]).to_pylist() == [

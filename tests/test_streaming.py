@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from functools import partial
 
 import pytest
 
@@ -129,12 +130,13 @@ def test_labelling_asks_once_for_each_posting(spark, awkward_dir, tmp_path, run_
     old_labels = read_table(spark, awkward_dir, "posting_labels")
     warehouse = Warehouse(spark, tmp_path / "out", posting_labels=old_labels)
     labeller = RecordedReplies(read_table(spark, awkward_dir, "label_replies"))
-    folder = f"{warehouse.root}/streams/labelling"
-    run_roughly("staged_postings", lambda rows: start_labelling(warehouse, rows, labeller), folder, "out/labels/_pend", 2)
+    start = partial(start_labelling, warehouse, labeller=labeller)
+    run_roughly("staged_postings", start, f"{warehouse.root}/streams/labelling", "out/labels/_pending", 2)
 
     expected = list(label_outcomes(awkward_dir))
     assert_rows(warehouse.label_attempts.read().select("job_id", "status"), [row[:2] for row in expected])
-    assert_rows(warehouse.failed_labels.read()[["job_id", "reason"]], [row[:2] for row in expected if row[1] != "loaded"])
+    failures = warehouse.failed_labels.read().select("job_id", "reason")
+    assert_rows(failures, [row[:2] for row in expected if row[1] != "loaded"])
     new_labels = warehouse.labels.read().exceptAll(old_labels).select("job_id", leaf("role_title"))
     assert_rows(new_labels, [(row[0], row[2]) for row in expected if row[1] == "loaded"])
 

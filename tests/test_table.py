@@ -8,6 +8,7 @@ import pytest
 from jobsift.sources.table import MissingTableError, Table
 from jobsift.sources.warehouse import STAGING
 from jobsift.sources.workspace import shared_folder
+from jobsift.streaming.runner import start
 from tests.support import assert_rows, day, frame, posting, stopped_at
 
 
@@ -86,6 +87,13 @@ def test_history_counts_until_the_table_is_replaced(spark, tmp_path, rows):
     assert_rows(table.replace(table.read()), table.read().collect())
 
 
+def test_appended_rows_can_be_streamed_with_their_dates(table, rows, tmp_path):
+    table.append(rows)
+    seen = []
+    start(table.stream(), lambda batch, _: seen.extend(batch.collect()), str(tmp_path)).awaitTermination()
+    assert_rows(rows, seen)
+
+
 def session(master, **settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

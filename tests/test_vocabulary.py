@@ -54,7 +54,8 @@ def test_labels_are_rewritten_with_todays_names(spark):
     words = vocabulary(spark, "query", ("rqx", "RQX"), ("old", "rqx"), ("s3", "S3"), ("s", "S"))
     words = words.union(vocabulary(spark, "role_seniority", ("sr", "Senior")))
     spellings = [" Old", "RQX3", "rqx 3.x", "s3", "s v2.1", " Other 2 ", " ", None]
-    labels = frame(spark, "posting_labels", [label("1", query=spellings, role_seniority="SR", role_title=" x"), label("2")])
+    rows = [label("1", query=spellings, role_seniority="SR", role_title=" x"), label("2")]
+    labels = frame(spark, "posting_labels", rows)
     rewritten = with_standard_names(labels, words)
     assert rewritten.dtypes == labels.dtypes
     assert_rows(
