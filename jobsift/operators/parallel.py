@@ -2,21 +2,31 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.sources.filesystem import FileSystem
+
 MAX_CONCURRENT_ACTIONS = 8
+# An input within both of these limits is small: Spark, which sizes tasks by bytes, would leave cores idle.
+SMALL_INPUT_FILES = 256
+SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan's rows out by a unique key if it would fill at most half the cores; else leave it alone.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before work that is costly per row, deal a small input out over all cores by a unique key.
 
-    For inputs that are small on disk but costly per row.
+    A large input has enough tasks already and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, files))
+    is_small = 0 < len(files) <= SMALL_INPUT_FILES and sum(sizes) < cores * SMALL_INPUT_BYTES_PER_CORE
+    # By the key itself, Spark could reuse an earlier shuffle and then merge its small partitions again.
+    return rows.repartition(cores, F.xxhash64(key)) if is_small else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

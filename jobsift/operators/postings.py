@@ -6,7 +6,7 @@ All of them aggregate before they shuffle, so a posting with very many rows cost
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, spread
 
 
 def current_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:
@@ -22,6 +22,11 @@ def current_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def current_descriptions(staged: DataFrame) -> DataFrame:
+    """job_id and current job_description, spread over the cores for work on the text."""
+    return spread(current_rows(staged, "job_description").select("job_id", "job_description"), "job_id")
+
+
 def daily_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per posting and date: that of the greatest source_file, and the number of `merged_rows`."""
     last = F.max(F.struct("source_file", *columns))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from jobsift.functions.json import MEMBERS
-from jobsift.functions.text import text_array
 from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, TEXT, TEXTS, Leaf
 
 # Earlier prompts called these two lists by other names.
@@ -141,15 +140,16 @@ def as_answers(postings: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def gathered(leaf: Leaf) -> str:
-        own = f"by_leaf[{LEAVES.index(leaf)}]"
-        return own if leaf.is_list else f"try_cast(get({own}, 0) AS {leaf.data_type.simpleString()})"
-
-    entries = items.groupBy("job_id").agg(F.sort_array(F.collect_set(F.struct("field", "item"))).alias("entries"))
-    by_leaf = F.transform(
-        text_array(LEAF_BY_NAME), lambda name: F.filter("entries", lambda entry: entry["field"] == name)["item"]
-    )
-    return (
-        postings.join(entries, "job_id", "left")
-        .withColumn("by_leaf", by_leaf)
-        .selectExpr(*postings.columns, f"to_json(struct({', '.join(_nested(gathered))})) AS raw_json")
+        own = f"by_field['{leaf.name}']"
+        if leaf.is_list:
+            return f"coalesce({own}, array())"
+        return f"try_cast({own}[0] AS {leaf.data_type.simpleString()})"
+
+    per_posting = (
+        items.groupBy("job_id", "field")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("job_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("field", "items"))).alias("by_field"))
     )
+    label = f"to_json(struct({', '.join(_nested(gathered))}), map('ignoreNullFields', 'false')) AS raw_json"
+    return postings.join(per_posting, "job_id", "left").selectExpr(*postings.columns, label)

@@ -47,7 +47,7 @@ def parse_pages(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     usable_html = F.when(F.col("reason").isNull(), F.make_valid_utf8("html"))
     fields = extract_fields(pages.withColumn("reason", skip_reason()).withColumn("html", usable_html), selectors)
     absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in fields.columns}
-    records = fields.withColumns(absent | {"job_id": link_id("job_link")})
+    records = fields.withColumns(absent).withColumn("job_id", link_id("job_link"))
     return records.select(*kept, *RECORD_COLUMNS, *extras, "reason")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.json import document_verdict, with_document
 from jobsift.functions.text import has_text
-from jobsift.operators.parallel import together
+from jobsift.operators.parallel import spread, together
 from jobsift.operators.skills import leaf
 from jobsift.operators.template import fits_template, with_filled_label
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
@@ -47,14 +47,15 @@ class LabelReport:
 def check_answers(answers: DataFrame) -> DataFrame:
     """Give each answer its status and filled label, and keep the start of one that can't be loaded."""
     status = (
-        F.when(~has_text("raw_json"), "no_reply")
+        F.when(F.col("job_description").isNull(), SKIPPED)
+        .when(~has_text("raw_json"), "no_reply")
         .when(document_verdict("raw_json") != "object", "bad_json")
         .when(fits_template(), LOADED)
         .otherwise("schema_mismatch")
     )
     checked = with_document(answers, "raw_json").withColumn("status", status)
-    checked = checked.withColumn("raw_head", F.when(F.col("status") != LOADED, raw_head("raw_json")))
-    return with_filled_label(checked).drop("document", "raw_json")
+    head = F.when(F.col("status").isin(*FAILURES), raw_head("raw_json"))
+    return with_filled_label(checked.withColumn("raw_head", head))
 
 
 def finish_interrupted(warehouse: Warehouse) -> None:
@@ -82,10 +83,8 @@ def _deliver(warehouse: Warehouse, attempts: DataFrame, token: str) -> None:
 
 
 def _label(warehouse: Warehouse, labeller: Labeller, pending: DataFrame, token: str | None = None) -> LabelReport:
-    answered = check_answers(labeller(pending.where(has_text("job_description"))))
-    blank = pending.where(~has_text("job_description")).select("job_id", F.lit(SKIPPED).alias("status"))
-    attempts = store_outcomes(warehouse, answered.unionByName(blank, allowMissingColumns=True), token)
-
+    requests = pending.withColumn("job_description", F.when(has_text("job_description"), F.col("job_description")))
+    attempts = store_outcomes(warehouse, check_answers(spread(labeller(requests), "job_id")), token)
     tally = Counter(dict(attempts.groupBy("status").count().collect()))
     counts = (tally.total(), tally[LOADED], tally[SKIPPED], sum(tally[status] for status in FAILURES))
     log.info("%d new postings: %d loaded, %d skipped, %d failed", *counts)

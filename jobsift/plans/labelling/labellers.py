@@ -10,9 +10,10 @@ class Labeller(Protocol):
     """A source of answers. See also `RemoteLabeller`, `DictionaryLabeller` and `DistilledExtractor`."""
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        """Turn each row of job_id and job_description into one of job_id, raw_json and error.
+        """Add raw_json and error to rows of job_id and job_description, one per posting.
 
-        raw_json is null where there is no answer; error may then say why.
+        raw_json is null where there is no answer; error may then say why. Rows whose description is null
+        only pass through: nothing is asked for them, and any answer is ignored.
         """
 
 
@@ -27,5 +28,5 @@ class RecordedReplies:
 
 
 def without_errors(answers: DataFrame) -> DataFrame:
-    """Rows of job_id and raw_json as the result of a labeller that can't fail."""
-    return answers.select("job_id", "raw_json", F.lit(None).cast("string").alias("error"))
+    """Answered requests as the result of a labeller that can't fail."""
+    return answers.withColumn("error", F.lit(None).cast("string"))

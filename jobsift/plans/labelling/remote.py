@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
-from jobsift.plans.labelling.prompts import PAUSE_SECONDS, PREAMBLE, prompt, response_schema
+from jobsift.plans.labelling.prompts import PAUSE_SECONDS, PREAMBLE, response_schema
+from jobsift.schemas import TEXT, joined, struct
 
 # Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -102,13 +103,16 @@ class RemoteLabeller:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         lanes = self.lanes or requests.sparkSession.sparkContext.defaultParallelism
-        model, policy, schema = self.model, self.policy, response_schema()
+        model, policy, preamble, schema = self.model, self.policy, self.preamble, response_schema()
 
         def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             lane = TaskContext.get().partitionId() % lanes
             for batch in batches:
-                outcomes = [policy.ask(partial(model, text, schema), lane, lanes) for text in batch["prompt"]]
-                yield pd.DataFrame(outcomes, columns=["raw_json", "error"]).assign(job_id=batch["job_id"].values)
-
-        prompts = requests.select("job_id", prompt("job_description", self.preamble).alias("prompt"))
-        return prompts.repartition(lanes, "job_id").mapInPandas(answer, "job_id string, raw_json string, error string")
+                outcomes = [
+                    (None, None) if pd.isna(text) else policy.ask(partial(model, preamble + text, schema), lane, lanes)
+                    for text in batch["job_description"]
+                ]
+                yield batch.join(pd.DataFrame(outcomes, batch.index, ["raw_json", "error"]))
+
+        answered = joined(requests.schema, struct(raw_json=TEXT, error=TEXT))
+        return requests.repartition(lanes, "job_id").mapInPandas(answer, answered)

@@ -103,7 +103,7 @@ def merge_replies(labels: Table, replies: DataFrame) -> Merge:
     """Make each posting's newest usable reply its only label. Readers see the old table until all is done."""
     before = labels.open().read()
     newest = usable_replies(replies).groupBy("job_id").agg(F.max_by("document", "reply_id").alias("document"))
-    fresh = materialise(with_filled_label(newest).drop("document"), "fresh-labels")
+    fresh = materialise(with_filled_label(spread(newest, "job_id")).drop("document"), "fresh-labels")
     after = labels.replace(before.join(fresh, "job_id", "left_anti").unionByName(fresh))
     known = posting_ids(before).withColumn("action", F.lit("replaced"))
     return Merge(after, fresh.select("job_id").join(known, "job_id", "left").fillna({"action": "inserted"}))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import has_text
 from jobsift.operators.parallel import together
 from jobsift.operators.phrases import find_phrases
-from jobsift.operators.postings import current_rows, posting_ids, with_id
+from jobsift.operators.postings import current_descriptions, posting_ids, with_id
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import leaf_items, postings_per
 from jobsift.operators.template import as_answers
@@ -107,8 +107,8 @@ class DistilledExtractor:
 def distil(staged: DataFrame, labels: DataFrame, model_folder: str) -> Scored:
     """Train an extractor and give every posting a label_json. The score is the F1 score over all values."""
     has_label = posting_ids(labels).withColumn("has_label", F.lit(True))
-    postings = current_rows(staged, "job_description").select("job_id", "job_description")
-    examples = split_postings(postings.join(has_label, "job_id", "left"), F.col("has_label").isNotNull())
+    postings = current_descriptions(staged).join(has_label, "job_id", "left")
+    examples = split_postings(postings, F.col("has_label").isNotNull())
     extractor = DistilledExtractor.train(part(examples, TRAIN), labels, model_folder)
     extracted = materialise(extractor.values(examples), "extracted-values")
 

@@ -42,13 +42,13 @@ def _fit_and_predict(
 ) -> DataFrame:
     """Fit the stages on term vectors, save the pipeline, and apply the saved one to all examples."""
     vectors = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True)
-    Pipeline(stages=[vectors, *stages]).fit(train).write().overwrite().save(f"{folder}/pipeline")
+    Pipeline(stages=[vectors, *stages]).fit(train).write().overwrite().save(f"{folder}/model")
     return load_model(folder).transform(examples)
 
 
 def load_model(folder: str) -> PipelineModel:
     """A saved model, which adds `predicted` to the rows of `posting_terms`."""
-    return PipelineModel.load(f"{folder}/pipeline")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _unanimous_seniority(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators.postings import current_rows, posting_ids
+from jobsift.operators.postings import current_descriptions, posting_ids
 from jobsift.operators.skills import postings_per, skill_sets
 from jobsift.plans.learning.cues import apply_cues, f1_score, learn_cues
 from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
@@ -22,7 +22,7 @@ def tag_common_skills(staged: DataFrame, labels: DataFrame, model_folder: str, t
     """
     skills = posting_ids(labels).join(skill_sets(labels), "job_id", "left")
     skills = skills.withColumn("skills", F.coalesce("skills", F.array()))
-    postings = with_phrases(current_rows(staged, "job_description"), "job_description").select("job_id", "phrases")
+    postings = with_phrases(current_descriptions(staged), "job_description")
     examples = split_postings(postings.join(skills, "job_id", "left"), F.col("skills").isNotNull())
 
     train = part(examples, TRAIN)

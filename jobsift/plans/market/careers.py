@@ -102,14 +102,9 @@ def _next_skills(baskets: DataFrame, paths: DataFrame) -> DataFrame:
         .groupBy("role", "skill")
         .agg(F.sum("weight").alias("postings"))
     )
-    best = counts.groupBy("role").agg(
-        commonest(F.col("skill"), F.col("postings")).alias("skill"), F.max("postings").alias("postings")
-    )
-    return paths.join(best, "role", "left").select(
-        "role",
-        F.array_compact(F.array_append("learnt", F.col("skill"))).alias("learnt"),
-        F.array_compact(F.array_append("helped", F.col("postings"))).alias("helped"),
-    )
+    steps = {"learnt": commonest(F.col("skill"), F.col("postings")), "helped": F.max("postings")}
+    extended = (F.array_compact(F.array_append(F.max(name), step)).alias(name) for name, step in steps.items())
+    return counts.unionByName(paths, allowMissingColumns=True).groupBy("role").agg(*extended)
 
 
 def greedy_paths(labels: DataFrame, steps: int = 10) -> DataFrame:

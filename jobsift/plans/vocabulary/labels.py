@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobsift.functions.json import compact_json
-from jobsift.functions.text import folded, trimmed
+from jobsift.functions.text import folded, trimmed, without_blanks
+from jobsift.operators.skills import as_texts
+from jobsift.plans.vocabulary.conformance import controlled_leaves
 from jobsift.plans.vocabulary.names import final_names
-from jobsift.schemas import LABEL_SECTIONS, LABEL_TEMPLATE, TEXT, TEXTS
+from jobsift.schemas import LABEL_SECTIONS, LABEL_TEMPLATE
 from jobsift.sources.dataset import read_tables, settings_rows
 
 # A version at the end of a folded name, as in 'name3', 'name 3.x' or 'name v2.1'.
 _VERSION = r"(?: v| )?[0-9]+(?:\.[0-9x]+)*\z"
 
 
-def _standard_name(item: Column, names: Column) -> Column:
-    term = folded(item)
-    known = (F.try_element_at(names, key) for key in (term, F.regexp_replace(term, _VERSION, "")))
-    return F.when(term != "", F.coalesce(*known, trimmed(item)))
+def _standard_names(items: Column, names: Column) -> Column:
+    def standard(item: Column) -> Column:
+        term = folded(item)
+        known = (F.try_element_at(names, key) for key in (term, F.regexp_replace(term, _VERSION, "")))
+        return F.coalesce(*known, trimmed(item))
+
+    return F.array_distinct(F.transform(without_blanks(items), standard))
 
 
 def with_standard_names(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -30,23 +35,24 @@ def with_standard_names(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     values are only trimmed. Blank values go, and so do repeats in a list. The vocabulary travels in the
     plan as a constant, so the labels are not shuffled.
     """
-    names = defaultdict(dict)
+    leaves, names = controlled_leaves(vocabulary), defaultdict(dict)
     for field, term, final_name, _ in settings_rows(final_names(vocabulary)):
         names[field][term] = final_name
-
-    def rewritten(path: str, field: StructField) -> Column:
-        value = F.col(path)
-        if isinstance(field.dataType, StructType):
-            parts = (rewritten(f"{path}.{child.name}", child).alias(child.name) for child in field.dataType)
-            return F.when(value.isNotNull(), F.struct(*parts))
-        if field.name not in names or field.dataType not in (TEXT, TEXTS):
-            return value
-        by_term = F.from_json(F.lit(json.dumps(names[field.name])), "map<string,string>")
-        if field.dataType == TEXT:
-            return _standard_name(value, by_term)
-        return F.array_distinct(F.array_compact(F.transform(value, lambda item: _standard_name(item, by_term))))
-
-    return labels.withColumns({section.name: rewritten(section.name, section) for section in LABEL_TEMPLATE})
+    by_leaf = F.from_json(F.lit(json.dumps([names[field.name] for field in leaves])), "array<map<string,string>>")
+    standard = F.zip_with(F.array(*map(as_texts, leaves)).cast("array<array<string>>"), by_leaf, _standard_names)
+    replacements = {
+        field.path: f"standard[{index}]" if field.is_list else f"get(standard[{index}], 0)"
+        for index, field in enumerate(leaves)
+    }
+
+    def rewritten(path: str, field: StructField) -> str:
+        if not isinstance(field.dataType, StructType):
+            return f"{replacements.get(path, path)} AS {field.name}"
+        parts = ", ".join(rewritten(f"{path}.{child.name}", child) for child in field.dataType)
+        return f"if({path} IS NULL, NULL, struct({parts})) AS {field.name}"
+
+    sections = (rewritten(section.name, section) for section in LABEL_TEMPLATE)
+    return labels.withColumn("standard", standard).selectExpr("job_id", *sections)
 
 
 def standardise_labels(spark: SparkSession, data_dir: str) -> DataFrame:

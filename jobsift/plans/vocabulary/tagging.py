@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.numbers import ratio
 from jobsift.operators.phrases import find_phrases
-from jobsift.operators.postings import current_rows, labelled, posting_ids
+from jobsift.operators.postings import current_descriptions, labelled, posting_ids
 from jobsift.operators.template import as_answers
 from jobsift.plans.cleansing.postings import required_years
 from jobsift.plans.labelling.job import label_new_postings
@@ -27,12 +27,12 @@ def tag_descriptions(descriptions: DataFrame, vocabulary: DataFrame) -> DataFram
 def dictionary_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag the current description of each of the data set's postings with the vocabulary's skills."""
     staged, vocabulary = read_tables(spark, data_dir, "staged_postings", "label_vocabulary")
-    return tag_descriptions(current_rows(staged, "job_description"), vocabulary)
+    return tag_descriptions(current_descriptions(staged), vocabulary)
 
 
 def score_tagger(staged: DataFrame, labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per skill list, the tags' precision and recall against the model's standardised labels."""
-    predicted = tag_descriptions(labelled(current_rows(staged, "job_description"), labels), vocabulary)
+    predicted = tag_descriptions(labelled(current_descriptions(staged), labels), vocabulary)
     true = standard_skills(labels, vocabulary).join(posting_ids(staged), "job_id", "left_semi")
     sides = predicted.select("job_id", "field", "canonical", F.lit(True).alias("tagged")).union(
         true.select("job_id", "field", "term", F.lit(False))

@@ -29,6 +29,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getLen()
+
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
@@ -40,8 +43,12 @@ class FileSystem:
         children = self._hadoop.listStatus(self._path(folder))
         return sorted(Entry(child.getPath().getName(), child.isDirectory()) for child in children)
 
+    def visible_entries(self, folder: str) -> list[Entry]:
+        """The same without the names that Spark takes for bookkeeping."""
+        return [entry for entry in self.entries(folder) if not entry.name.startswith(("_", "."))]
+
     def move(self, source: str, target: str) -> None:
-        """Rename a file, making the target's folder if need be."""
+        """Rename a file or folder, making the target's folder if need be."""
         target_path = self._path(target)
         self._hadoop.mkdirs(target_path.getParent())
         if not self._hadoop.rename(self._path(source), target_path):

@@ -115,9 +115,7 @@ class LandingFolder(LandingZone):
         return rows.withColumnRenamed("file_path", "landing_path")
 
     def _walk(self, folder: str) -> Iterator[str]:
-        for name, is_folder in self._files.entries(folder):
-            if name.startswith(("_", ".")):
-                continue
+        for name, is_folder in self._files.visible_entries(folder):
             if name.endswith(LANDING_SUFFIX):
                 yield f"{folder}/{name}"
             elif is_folder:

@@ -175,9 +175,7 @@ class Table:
         return reader.parquet(*map(literal_path, paths)).selectExpr(*self.layout.schema.names)
 
     def _data_files(self, folder: str, prefix: str = "") -> Iterator[str]:
-        for name, is_folder in self._files.entries(folder):
-            if name.startswith(("_", ".")):
-                continue
+        for name, is_folder in self._files.visible_entries(folder):
             if is_folder:
                 yield from self._data_files(f"{folder}/{name}", f"{prefix}{name}/")
             else:
@@ -188,7 +186,14 @@ class Table:
         return self._folder(int(version)), names
 
     def _move_in(self, token: str) -> None:
-        incoming, (folder, _) = f"{self.path}/_incoming/{token}", self._file_list(f"_pending/{token}")
-        for name in self._data_files(incoming):
-            self._files.move(f"{incoming}/{name}", f"{folder}/{name}")
+        folder, _ = self._file_list(f"_pending/{token}")
+        self._merge_folder(f"{self.path}/_incoming/{token}", folder)
         self._files.move(f"{self.path}/_pending/{token}", f"{self.path}/_appended/{token}")
+
+    def _merge_folder(self, source: str, target: str) -> None:
+        """A new date takes one rename, however many files it has."""
+        for name, is_folder in self._files.visible_entries(source):
+            if is_folder and self._files.exists(f"{target}/{name}"):
+                self._merge_folder(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self._files.move(f"{source}/{name}", f"{target}/{name}")

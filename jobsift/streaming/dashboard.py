@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.functions.numbers import total
 from jobsift.operators.parallel import lookup
-from jobsift.operators.postings import newest_rows, rows_per_posting
+from jobsift.operators.postings import newest_rows, posting_ids, rows_per_posting
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import posting_skills
 from jobsift.schemas import BIGINT, DATE, INT, STAGING_KEY, TEXT, struct
@@ -22,6 +22,11 @@ COMPANY_CHART = Layout(
 )
 
 
+def _labels_of(batch: DataFrame, labels: DataFrame) -> DataFrame:
+    """Only the labels that a batch needs, so that a small batch never shuffles the whole label table."""
+    return lookup(labels, posting_ids(batch), "job_id", "left_semi")
+
+
 class DailySkillDemand:
     """Keeps the number of distinct postings per date and skill in table `counts`."""
 
@@ -33,7 +38,8 @@ class DailySkillDemand:
         key, summed = ["ingestion_date", "skill"], F.sum("postings").alias("postings")
 
         def count(new_keys: DataFrame, batch_id: int) -> None:
-            gains = new_keys.join(posting_skills(labels), "job_id").select(*key, F.lit(1))
+            skills = posting_skills(_labels_of(new_keys, labels))
+            gains = new_keys.join(skills, "job_id").select(*key, F.lit(1))
             fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy(key).agg(summed))
 
         return start_stateful(first_arrivals(arrivals.select(*STAGING_KEY)), count, self.folder, every)
@@ -61,7 +67,7 @@ class TopCompanies:
 
     def start(self, arrivals: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
         def refresh(batch: DataFrame, batch_id: int) -> None:
-            weighted = lookup(batch, rows_per_posting(labels, "frequency"), "job_id", "left")
+            weighted = lookup(batch, rows_per_posting(_labels_of(batch, labels), "frequency"), "job_id", "left")
 
             def add_batch(counts: DataFrame) -> DataFrame:
                 rows = newest_rows(counts.unionByName(weighted.drop("job_id")))

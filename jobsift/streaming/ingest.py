@@ -10,7 +10,7 @@ from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX
 from jobsift.functions.text import has_text
 from jobsift.operators.gate import first_suppliers, not_staged, supplied_by
 from jobsift.operators.html import Selector
-from jobsift.operators.parallel import spread, together
+from jobsift.operators.parallel import together
 from jobsift.operators.postings import current_rows, rows_per_posting, unlabelled
 from jobsift.operators.skills import leaf
 from jobsift.plans.ingest.loading import set_aside
@@ -42,7 +42,10 @@ class PageParser:
 
     def start(self, pages: DataFrame, selectors: Sequence[Selector], every: str | None = None) -> StreamingQuery:
         def parse(batch: DataFrame, batch_id: int) -> None:
-            parsed = parse_pages(spread(batch, "page_id"), selectors).persist()
+            cores = batch.sparkSession.sparkContext.defaultParallelism
+            if batch.rdd.getNumPartitions() < cores:
+                batch = batch.repartition(cores, "page_id")
+            parsed = parse_pages(batch, selectors).persist()
             try:
                 self.records.append(parsed.where(F.col("reason").isNull()), batch_token(batch_id))
                 self.skipped.append(parsed.where(F.col("reason").isNotNull()), batch_token(batch_id))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobsift.sources.filesystem import literal_path
 from jobsift.sources.table import Table
-from jobsift.sources.workspace import write_parquet
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +32,9 @@ def start_stateful(stream: DataFrame, handle: BatchHandler, folder: str, every:
 
     def handle_whole(batch: DataFrame, batch_id: int) -> None:
         # State is committed as the batch is read, so it must be read once and in full, whatever `handle` does.
-        handle(write_parquet(batch, f"{folder}/last_batch"), batch_id)
+        batch.write.parquet(f"{folder}/last_batch", mode="overwrite")
+        # The batch's own session has adaptive execution switched off.
+        handle(stream.sparkSession.read.schema(batch.schema).parquet(literal_path(f"{folder}/last_batch")), batch_id)
 
     settings = stream.sparkSession.conf
     if settings.get(_STATE_STORE, None):

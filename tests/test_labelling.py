@@ -50,6 +50,7 @@ def usable(data_dir):
 def test_status_of_every_odd_answer(spark):
     texts = dict(enumerate(BROKEN_JSON + ODD_OBJECTS))
     answers = frame(spark, "label_replies", [{"reply_id": n, "raw_json": text} for n, text in texts.items()])
+    answers = answers.withColumn("job_description", F.lit("text"))
     expected = [(n, plain.answer_status(text)) for n, text in texts.items()]
     assert_rows(check_answers(answers).select("reply_id", "status"), expected)
 
