@@ -140,6 +140,7 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="jobsift", description=__doc__)
+    parser.add_argument("--master", help="where Spark runs, such as 'local[8]'; not needed with spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *folders: str, parents: Sequence = ()) -> argparse.ArgumentParser:
@@ -200,7 +201,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobsift").setLevel(logging.INFO)
     try:
-        options.action(build_session(), options)
+        options.action(build_session(master=options.master), options)
     except (MissingTableError, UndatedFileError) as error:
         log.error("%s", error)
         return 1

@@ -49,3 +49,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return rows.join(per_key.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
+
+
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark a join side that was exploded from lists or texts.
+
+    Spark's size estimate takes every list for one item, and would broadcast a hundred times its limit.
+    """
+    return exploded.hint("merge")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import folded, has_text, text_array
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, never_broadcast
 from jobsift.operators.postings import with_id
 from jobsift.schemas import LEAF_BY_NAME, SKILL_LISTS, Leaf
 
@@ -61,12 +61,22 @@ def posting_roles(labels: DataFrame, *columns: Column) -> DataFrame:
     return titled.select("job_id", folded(leaf("role_title")).alias("role"), *columns).distinct()
 
 
+def with_skills(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row once for every `skill` of its posting."""
+    return postings.join(never_broadcast(posting_skills(labels)), "job_id")
+
+
+def with_skill_set(postings: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Each row with the `skills` of its posting."""
+    return postings.join(never_broadcast(skill_sets(labels)), "job_id", how)
+
+
 def postings_per(members: DataFrame, *keys: str, name: str = "postings") -> DataFrame:
     """The size of each group of distinct postings."""
     return members.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def skill_counts(members: DataFrame, skills: DataFrame, *keys: str) -> DataFrame:
+def skill_counts(members: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
     """For each group of postings and each skill, how many `postings` of its `group_postings` have it."""
-    counts = postings_per(members.join(skills, "job_id"), *keys, "skill")
+    counts = postings_per(with_skills(members, labels), *keys, "skill")
     return lookup(counts, postings_per(members, *keys, name="group_postings"), keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from jobsift.functions.json import MEMBERS
+from jobsift.operators.parallel import never_broadcast
 from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, TEXT, TEXTS, Leaf
 
 # Earlier prompts called these two lists by other names.
@@ -152,4 +153,4 @@ def as_answers(postings: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "items"))).alias("by_field"))
     )
     label = f"to_json(struct({', '.join(_nested(gathered))}), map('ignoreNullFields', 'false')) AS raw_json"
-    return postings.join(per_posting, "job_id", "left").selectExpr(*postings.columns, label)
+    return postings.join(never_broadcast(per_posting), "job_id", "left").selectExpr(*postings.columns, label)

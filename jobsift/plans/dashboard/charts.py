@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.dates import week_start
 from jobsift.functions.text import capitalised
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, never_broadcast
 from jobsift.operators.postings import labelled, newest_rows, rows_per_posting, with_id
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import as_texts, list_name, numbered_items, postings_per
@@ -139,7 +139,7 @@ def chart_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weekly_counts(staged: DataFrame, labels: DataFrame, charts: Charts) -> DataFrame:
     weekly = staged.withColumn("week_start", week_start("ingestion_date"))
     of_postings = labelled(charts.posting_items(weekly, "job_id", "week_start").distinct(), labels)
-    of_labels = charts.label_items(with_id(labels), "job_id").distinct()
+    of_labels = never_broadcast(charts.label_items(with_id(labels), "job_id").distinct())
     items = of_labels.join(weekly.select("job_id", "week_start").distinct(), "job_id").unionByName(of_postings)
     return charts.with_paths(postings_per(items, "week_start", "list_no", "item"))
 

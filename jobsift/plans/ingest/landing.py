@@ -9,7 +9,6 @@ from jobsift.functions.names import base_name, bucket_and_key, is_landing_name,
 from jobsift.functions.numbers import total
 from jobsift.functions.text import null_if_empty, trimmed
 from jobsift.operators.gate import keyed
-from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import row_count, rows_per_posting
 from jobsift.schemas import DATE, RECORD_COLUMNS, RECORD_SCHEMA, STAGING_KEY, joined, struct
 from jobsift.sources.dataset import read_table, read_tables
@@ -105,7 +104,8 @@ def upload_dated_files(zone: LandingZone, store: str) -> DataFrame:
         .agg(F.max("landing_path").alias("landing_path"), F.count("*").alias("uploads"))
         .dropna(subset="scrape_date")
     )
-    stored = upload(lookup(zone.records(), uploads, "landing_path"), store)
+    # There is one row per day, however large the files.
+    stored = upload(zone.records().join(F.broadcast(uploads), "landing_path"), store)
     held = stored.groupBy("scrape_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("job_id").alias("distinct_ids"),

@@ -7,7 +7,7 @@ table of cues that people can read, and applying it is a join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, never_broadcast
 from jobsift.operators.postings import row_count
 from jobsift.operators.skills import postings_per
 
@@ -42,7 +42,7 @@ def learn_cues(examples: DataFrame) -> DataFrame:
     return (
         postings_per(meetings, "phrase_key", "target_key")
         .where(F.col("postings") >= MIN_SUPPORT)
-        .join(postings_with("phrase"), "phrase_key")
+        .join(never_broadcast(postings_with("phrase")), "phrase_key")
         .withColumn("confidence", sure_share(F.col("postings"), F.col("with_phrase")))
         .transform(lookup, postings_with("target"), "target_key")
         .where(F.col("confidence") >= (1 + F.col("with_target") / row_count(examples)) / 2)

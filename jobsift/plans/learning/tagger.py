@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.postings import current_descriptions, posting_ids
-from jobsift.operators.skills import postings_per, skill_sets
+from jobsift.operators.skills import postings_per, with_skill_set
 from jobsift.plans.learning.cues import apply_cues, f1_score, learn_cues
 from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
 from jobsift.sources.dataset import read_tables
@@ -20,7 +20,7 @@ def tag_common_skills(staged: DataFrame, labels: DataFrame, model_folder: str, t
 
     The model is the table `cues` in its folder. The score is the F1 score over all held-out rows.
     """
-    skills = posting_ids(labels).join(skill_sets(labels), "job_id", "left")
+    skills = with_skill_set(posting_ids(labels), labels, "left")
     skills = skills.withColumn("skills", F.coalesce("skills", F.array()))
     postings = with_phrases(current_descriptions(staged), "job_description")
     examples = split_postings(postings.join(skills, "job_id", "left"), F.col("skills").isNotNull())

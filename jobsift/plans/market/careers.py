@@ -8,7 +8,15 @@ from jobsift.functions.text import folded_or_unknown
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import posting_ids, row_count, with_id
 from jobsift.operators.ranking import commonest, top_per_group
-from jobsift.operators.skills import leaf, posting_roles, posting_skills, postings_per, skill_counts, skill_sets
+from jobsift.operators.skills import (
+    leaf,
+    posting_roles,
+    posting_skills,
+    postings_per,
+    skill_counts,
+    with_skill_set,
+    with_skills,
+)
 from jobsift.sources.dataset import read_table
 from jobsift.sources.workspace import materialise
 
@@ -20,12 +28,12 @@ MIN_LEVEL_POSTINGS = 3
 
 def typical_skills(labels: DataFrame, top_n: int = 10) -> DataFrame:
     """Each role's most asked-for skills, with their share in the role and its lift over all postings."""
-    skills = posting_skills(labels)
-    counts = skill_counts(posting_roles(labels), skills, "role").where(F.col("group_postings") >= MIN_ROLE_POSTINGS)
+    everywhere = postings_per(posting_skills(labels), "skill", name="everywhere")
+    counts = skill_counts(posting_roles(labels), labels, "role").where(F.col("group_postings") >= MIN_ROLE_POSTINGS)
     leaders = top_per_group(counts, ["role"], [F.desc("postings"), "skill"], top_n, "skill_rank")
     share = F.col("postings") / F.col("group_postings")
     share_everywhere = F.col("everywhere") / row_count(posting_ids(labels))
-    return lookup(leaders, postings_per(skills, "skill", name="everywhere"), "skill").select(
+    return lookup(leaders, everywhere, "skill").select(
         "role", "skill_rank", "skill", "postings", share.alias("role_share"), (share / share_everywhere).alias("lift")
     )
 
@@ -45,7 +53,7 @@ def next_level_skills(labels: DataFrame, top_n: int = 5) -> DataFrame:
         return counts.withColumn(f"{name}_below", F.zeroifnull(F.sum(name).over(below)))
 
     sizes = with_rung_below(postings_per(members, "role", "rung", name="size"), "size", "role")
-    counts = postings_per(members.join(posting_skills(labels), "job_id"), "role", "rung", "skill")
+    counts = postings_per(with_skills(members, labels), "role", "rung", "skill")
     steps = lookup(
         with_rung_below(counts, "postings", "role", "skill"),
         sizes.where(F.least("size", "size_below") >= MIN_LEVEL_POSTINGS),
@@ -113,7 +121,7 @@ def greedy_paths(labels: DataFrame, steps: int = 10) -> DataFrame:
     All roles advance together, one distributed pass per step, so a role of any size is spread over the
     cluster. Between passes only each role's path so far is stored.
     """
-    postings = posting_roles(labels).join(skill_sets(labels), "job_id")
+    postings = with_skill_set(posting_roles(labels), labels)
     baskets = materialise(postings_per(postings, "role", "skills", name="weight"), "role-baskets")
     roles = baskets.groupBy("role").agg(F.sum("weight").alias("size")).where(F.col("size") >= MIN_ROLE_POSTINGS)
     paths = roles.selectExpr("role", "array()::array<string> AS learnt", "array()::array<bigint> AS helped")

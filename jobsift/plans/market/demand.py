@@ -15,7 +15,7 @@ from jobsift.functions.postings import country
 from jobsift.operators.itemsets import frequent_pairs, frequent_sets
 from jobsift.operators.postings import current_rows, labelled, newest_date, posting_ids, row_count
 from jobsift.operators.ranking import rank_by_count
-from jobsift.operators.skills import posting_skills, postings_per, skill_counts
+from jobsift.operators.skills import posting_skills, postings_per, skill_counts, with_skills
 from jobsift.sources.dataset import read_table, read_tables
 
 # Fewer postings than this say nothing about a skill or a combination of skills.
@@ -38,7 +38,7 @@ def weekly_demand(staged: DataFrame, labels: DataFrame) -> DataFrame:
     """Per week and skill: the active postings with it, their share, and their number a week earlier."""
     active = labelled(staged.select("job_id", week_start("ingestion_date").alias("week_start")).distinct(), labels)
     week_before = Window.partitionBy("skill").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    return skill_counts(active, posting_skills(labels), "week_start").select(
+    return skill_counts(active, labels, "week_start").select(
         "week_start",
         "skill",
         "postings",
@@ -58,7 +58,7 @@ def regional_demand(staged: DataFrame, labels: DataFrame) -> DataFrame:
     located = labelled(current_rows(staged, "location"), labels).select("job_id", country("location").alias("country"))
     share = F.col("postings") / F.col("group_postings")
     share_everywhere = F.sum("postings").over(Window.partitionBy("skill")) / row_count(located)
-    return skill_counts(located, posting_skills(labels), "country").select(
+    return skill_counts(located, labels, "country").select(
         "country",
         "skill",
         "postings",
@@ -83,7 +83,7 @@ def skill_trends(
     first_seen = labelled(staged.groupBy("job_id").agg(F.min("ingestion_date").alias("first_seen")), labels)
     postings = first_seen.withColumn("recent", F.datediff(newest_date(staged), "first_seen") < recent_days)
     by_period = (F.count_if("recent").alias("recent_postings"), F.count_if(~F.col("recent")).alias("earlier_postings"))
-    counts = postings.join(posting_skills(labels), "job_id").groupBy("skill").agg(*by_period)
+    counts = with_skills(postings, labels).groupBy("skill").agg(*by_period)
     counts = counts.withColumn("all", postings.agg(F.struct(*by_period)).scalar())
 
     recent, earlier = F.col("recent_postings"), F.col("earlier_postings")

@@ -15,7 +15,7 @@ from jobsift.functions.text import (
 )
 from jobsift.operators.postings import current_rows, newest_date, with_id
 from jobsift.operators.ranking import commonest
-from jobsift.operators.skills import leaf, skill_sets
+from jobsift.operators.skills import leaf, with_skill_set
 from jobsift.sources.dataset import read_table, read_tables
 
 ALL = "ALL"
@@ -38,7 +38,7 @@ def hiring_profiles(staged: DataFrame, labels: DataFrame) -> DataFrame:
     )
     once = F.col("once")
     per_skill = (
-        _per_item(postings.dropna(subset="company").join(skill_sets(labels), "job_id", "left"), "skills")
+        _per_item(with_skill_set(postings.dropna(subset="company"), labels, "left"), "skills")
         .groupBy("company", "item")
         .agg(
             F.count("item").alias("holders"),

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables are about ten times larger in memory than on disk; let broadcast decisions allow for it.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Recording the Python call site of every column makes the wide label expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The daily chain and the streams run the same plans again and again; keep their compiled code.

@@ -36,7 +36,7 @@ class Layout:
     """How a table stores its rows.
 
     Each date of `partition_by` has a folder. Files are sorted by `cluster_by`, so that Parquet's
-    statistics let a lookup skip most of them. A write with a null in a `required` column fails whole.
+    statistics let a lookup skip most of each. A write with a null in a `required` column fails whole.
     """
 
     schema: StructType

@@ -8,7 +8,7 @@ from jobsift.functions.numbers import total
 from jobsift.operators.parallel import lookup
 from jobsift.operators.postings import newest_rows, posting_ids, rows_per_posting
 from jobsift.operators.ranking import top_per_group
-from jobsift.operators.skills import posting_skills
+from jobsift.operators.skills import with_skills
 from jobsift.schemas import BIGINT, DATE, INT, STAGING_KEY, TEXT, struct
 from jobsift.sources.dataset import read_table, stream_table
 from jobsift.sources.table import Layout, Table
@@ -38,8 +38,7 @@ class DailySkillDemand:
         key, summed = ["ingestion_date", "skill"], F.sum("postings").alias("postings")
 
         def count(new_keys: DataFrame, batch_id: int) -> None:
-            skills = posting_skills(_labels_of(new_keys, labels))
-            gains = new_keys.join(skills, "job_id").select(*key, F.lit(1))
+            gains = with_skills(new_keys, _labels_of(new_keys, labels)).select(*key, F.lit(1))
             fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy(key).agg(summed))
 
         return start_stateful(first_arrivals(arrivals.select(*STAGING_KEY)), count, self.folder, every)
