@@ -39,6 +39,11 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def _derived_anew(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but Spark no longer knows them to be partitioned by the key."""
+    return rows.withColumn(key, F.explode(F.array(key)))
+
+
 def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows among which one key may be very common with a table that has one row per key.
 
@@ -48,7 +53,15 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how:
     the aggregated side again, and only when it is too large to broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(per_key.withColumn(keys[0], F.explode(F.array(keys[0]))), keys, how)
+    return rows.join(_derived_anew(per_key, keys[0]), keys, how)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with one of the distinct wanted keys, for aggregating by that key next.
+
+    Spark wouldn't split a hot key in the join if the aggregation could reuse the join's partitioning.
+    """
+    return _derived_anew(lookup(rows, wanted, key, "left_semi"), key)
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:

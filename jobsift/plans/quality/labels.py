@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.numbers import ratio
 from jobsift.functions.text import category, has_text, text_array
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import narrowed_to
 from jobsift.operators.postings import current_rows, rows_per_posting
 from jobsift.operators.skills import as_texts, leaf
 from jobsift.schemas import LEAVES, Leaf
@@ -50,7 +50,7 @@ def agreement(labels: DataFrame) -> DataFrame:
         return F.expr(f"min({comparable}) = max({comparable})").alias(field.name)
 
     repeated = rows_per_posting(labels, "label_rows").where(F.col("label_rows") > 1)
-    postings = lookup(labels, repeated, "job_id", "left_semi").groupBy("job_id").agg(*map(is_unanimous, LEAVES))
+    postings = narrowed_to(labels, repeated, "job_id").groupBy("job_id").agg(*map(is_unanimous, LEAVES))
     verdicts = [F.col(field.name) for field in LEAVES]
     counts = _tally_leaves(postings, verdicts, F.col("value"), postings=F.lit(True), agreeing=F.col("outcome"))
     return counts.withColumn("agreement_rate", ratio("agreeing", "postings"))
@@ -64,16 +64,18 @@ def repeat_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosscheck(staged: DataFrame, labels: DataFrame) -> DataFrame:
     """For each topic, how the postings with each of the board's values divide over the model's values."""
     board = current_rows(staged, *(column for column, _ in SHARED_TOPICS.values()))
+    inferred = labels.select("job_id", *(category(leaf(name)).alias(name) for _, name in SHARED_TOPICS.values()))
     statements = [
         F.struct(
             F.lit(topic).alias("topic"),
             category(column).alias("board_value"),
-            category(leaf(name)).alias("label_value"),
+            F.col(name).alias("label_value"),
         )
         for topic, (column, name) in SHARED_TOPICS.items()
     ]
     counts = (
-        lookup(labels, board, "job_id")
+        inferred.distinct()
+        .join(board, "job_id")
         .select("job_id", F.inline(F.array(*statements)))
         .groupBy("topic", "board_value", "label_value")
         .agg(F.count_distinct("job_id").alias("postings"))

@@ -67,7 +67,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Entry(f"{name}.parquet", is_folder=True) in FileSystem(spark, data_dir).entries(data_dir):
+    if Entry(f"{name}.parquet", is_folder=True) in FileSystem(spark, str(data_dir)).entries(str(data_dir)):
         return reader.parquet(literal_path(f"{data_dir}/{name}.parquet"))
     # A file stream refuses a plain path to a single file, but takes a pattern that matches one.
     return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")

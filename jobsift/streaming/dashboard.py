@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.functions.numbers import total
-from jobsift.operators.parallel import lookup
-from jobsift.operators.postings import newest_rows, posting_ids, rows_per_posting
+from jobsift.operators.parallel import lookup, narrowed_to
+from jobsift.operators.postings import posting_ids, rows_per_posting
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import with_skills
 from jobsift.schemas import BIGINT, DATE, INT, STAGING_KEY, TEXT, struct
@@ -24,7 +24,7 @@ COMPANY_CHART = Layout(
 
 def _labels_of(batch: DataFrame, labels: DataFrame) -> DataFrame:
     """Only the labels that a batch needs, so that a small batch never shuffles the whole label table."""
-    return lookup(labels, posting_ids(batch), "job_id", "left_semi")
+    return narrowed_to(labels, posting_ids(batch), "job_id")
 
 
 class DailySkillDemand:
@@ -66,16 +66,24 @@ class TopCompanies:
 
     def start(self, arrivals: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
         def refresh(batch: DataFrame, batch_id: int) -> None:
-            weighted = lookup(batch, rows_per_posting(_labels_of(batch, labels), "frequency"), "job_id", "left")
-
-            def add_batch(counts: DataFrame) -> DataFrame:
-                rows = newest_rows(counts.unionByName(weighted.drop("job_id")))
-                return rows.groupBy("ingestion_date", "company_name").agg(total("frequency").alias("frequency"))
-
-            self.chart.replace(self._ranked(fold_batch(self._counts, batch_id, add_batch)))
+            counts = fold_batch(self._counts, batch_id, lambda before: self._added(before, batch, labels))
+            self.chart.replace(self._ranked(counts))
 
         return start(arrivals.select(*STAGING_KEY, "company_name"), refresh, self.folder, every)
 
+    @staticmethod
+    def _added(counts: DataFrame, batch: DataFrame, labels: DataFrame) -> DataFrame:
+        dates = counts.select("ingestion_date").union(batch.select("ingestion_date"))
+        is_newest = F.col("ingestion_date") == F.lit(dates.agg(F.max("ingestion_date")).first()[0])
+        rows = batch.where(is_newest)
+        weighted = lookup(rows, rows_per_posting(_labels_of(rows, labels), "frequency"), "job_id", "left")
+        return (
+            counts.where(is_newest)
+            .unionByName(weighted.drop("job_id"))
+            .groupBy("ingestion_date", "company_name")
+            .agg(total("frequency").alias("frequency"))
+        )
+
     def _ranked(self, counts: DataFrame) -> DataFrame:
         named = counts.where(F.col("company_name").isNotNull() & (F.col("frequency") > 0))
         top = top_per_group(named, ["ingestion_date"], [F.desc("frequency"), "company_name"], self._top_n, "item_rank")

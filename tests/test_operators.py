@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.numbers import to_one_decimal
 from jobsift.functions.text import has_text, single_spaced
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, narrowed_to
 from jobsift.operators.postings import rows_per_posting
 from jobsift.operators.ranking import number_rows
 from jobsift.plans.dashboard.charts import top_items
@@ -72,12 +72,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, capsys):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with configured(spark, NO_BROADCASTS | small_partitions):
         assert "skew=true" not in executed_plan(rows.join(sizes, "job_id"), capsys)
         for how in ("inner", "left", "left_semi", "left_anti"):
             assert "skew=true" in executed_plan(lookup(rows, sizes, "job_id", how), capsys)
+        assert "skew=true" in executed_plan(narrowed_to(rows, sizes, "job_id").groupBy("job_id").max(), capsys)
 
 
 def test_figures_and_charts_never_form_the_pairs(spark):
