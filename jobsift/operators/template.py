@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from jobsift.functions.json import MEMBERS
+from jobsift.functions.text import text_array
 from jobsift.operators.parallel import never_broadcast
 from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, TEXT, TEXTS, Leaf
 
@@ -141,10 +142,8 @@ def as_answers(postings: DataFrame, items: DataFrame) -> DataFrame:
     """
 
     def gathered(leaf: Leaf) -> str:
-        own = f"by_field['{leaf.name}']"
-        if leaf.is_list:
-            return f"coalesce({own}, array())"
-        return f"try_cast({own}[0] AS {leaf.data_type.simpleString()})"
+        own = f"by_leaf[{LEAVES.index(leaf)}]"
+        return own if leaf.is_list else f"try_cast(get({own}, 0) AS {leaf.data_type.simpleString()})"
 
     per_posting = (
         items.groupBy("job_id", "field")
@@ -153,4 +152,6 @@ def as_answers(postings: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("field", "items"))).alias("by_field"))
     )
     label = f"to_json(struct({', '.join(_nested(gathered))}), map('ignoreNullFields', 'false')) AS raw_json"
-    return postings.join(never_broadcast(per_posting), "job_id", "left").selectExpr(*postings.columns, label)
+    by_leaf = F.transform(text_array(LEAF_BY_NAME), lambda name: F.coalesce(F.col("by_field")[name], F.array()))
+    joined = postings.join(never_broadcast(per_posting), "job_id", "left")
+    return joined.withColumn("by_leaf", by_leaf).selectExpr(*postings.columns, label)

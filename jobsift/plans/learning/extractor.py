@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import has_text
-from jobsift.operators.parallel import together
+from jobsift.operators.parallel import narrowed_to, together
 from jobsift.operators.phrases import find_phrases
-from jobsift.operators.postings import current_descriptions, posting_ids, with_id
+from jobsift.operators.postings import current_descriptions, posting_ids
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import leaf_items, postings_per
 from jobsift.operators.template import as_answers
@@ -41,8 +41,9 @@ IMPLIED_FIELDS = [
 _VALUE = ["field", "item"]
 
 
-def _label_values(labels: DataFrame) -> DataFrame:
-    return leaf_items(with_id(labels), LEAVES).where(has_text("item")).distinct()
+def _label_values(labels: DataFrame, postings: DataFrame) -> DataFrame:
+    """The distinct job_id, field and non-blank item of these postings' labels."""
+    return leaf_items(narrowed_to(labels, postings, "job_id"), LEAVES).where(has_text("item")).distinct()
 
 
 def _occurrences(descriptions: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _occurrences(descriptions: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def _learn_lexicon(descriptions: DataFrame, values: DataFrame) -> DataFrame:
     """The values seen more than once that are in the label of at least half the texts that hold them."""
-    candidates = postings_per(values, *_VALUE).where(F.col("postings") > 1).select(_VALUE)
+    candidates = materialise(postings_per(values, *_VALUE).where(F.col("postings") > 1).select(_VALUE), "candidates")
     in_text = _occurrences(descriptions, candidates).select("job_id", *_VALUE).distinct()
     outcomes = in_text.join(values.withColumn("copied", F.lit(1)), ["job_id", *_VALUE], "left")
     shares = outcomes.groupBy(_VALUE).agg((F.count("copied") / F.count("*")).alias("confidence"))
@@ -81,7 +82,7 @@ class DistilledExtractor:
     @classmethod
     def train(cls, descriptions: DataFrame, labels: DataFrame, folder: str) -> "DistilledExtractor":
         """Learn from rows of job_id and job_description and their labels, save the result and load it."""
-        values = materialise(_label_values(labels).join(descriptions, "job_id", "left_semi"), "label-values")
+        values = materialise(_label_values(labels, descriptions), "label-values")
         implied = F.col("field").isin(IMPLIED_FIELDS)
         together(
             descriptions.sparkSession,
@@ -112,7 +113,8 @@ def distil(staged: DataFrame, labels: DataFrame, model_folder: str) -> Scored:
     extractor = DistilledExtractor.train(part(examples, TRAIN), labels, model_folder)
     extracted = materialise(extractor.values(examples), "extracted-values")
 
-    both_sides = extracted.union(_label_values(labels)).join(part(examples, TEST), "job_id", "left_semi")
+    held_out = part(examples, TEST)
+    both_sides = extracted.join(held_out, "job_id", "left_semi").union(_label_values(labels, held_out))
     sides = postings_per(both_sides, "job_id", *_VALUE, name="sides")
     (score,) = sides.agg(2 * F.count_if(F.col("sides") == 2) / F.sum("sides")).first()
     log.info("Held-out F1 score over all label values: %s", score)

@@ -18,8 +18,9 @@ SETTINGS = {
     # The daily chain and the streams run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-# On one machine inputs are small and files cheap to open and list, so work is cut finer.
+# On one machine inputs are small, files are cheap to open and list, and a broadcast crosses no network.
 LOCAL_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",

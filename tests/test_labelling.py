@@ -204,7 +204,7 @@ def test_lanes_share_one_rate_limit(spark):
     requests = spark.range(9).select(F.col("id").cast("string").alias("job_id"), F.lit("text").alias("job_description"))
     labeller = RemoteLabeller(lambda prompt, schema: str(time.time()), CallPolicy(pause_seconds=0.3), lanes=3)
     calls = sorted(float(row.raw_json) for row in labeller(requests).collect())
-    assert len(calls) == 9
+    assert len(calls) == len({(call + 0.01) // 0.3 for call in calls}) == 9
     assert min(later - earlier for earlier, later in pairwise(calls)) > 0.15
 
 
