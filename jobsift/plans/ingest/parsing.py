@@ -13,9 +13,10 @@ from jobsift.functions.dates import moment
 from jobsift.functions.names import landing_name, link_id
 from jobsift.operators.html import Selector, extract_fields
 from jobsift.operators.parallel import spread, together
-from jobsift.schemas import RECORD_COLUMNS, RECORD_SCHEMA
+from jobsift.schemas import RECORD_COLUMNS
 from jobsift.sources.dataset import read_tables, settings_rows
 from jobsift.sources.folders import read_text_files
+from jobsift.sources.landing import land_file
 from jobsift.sources.workspace import materialise, new_folder
 
 log = logging.getLogger(__name__)
@@ -80,8 +81,7 @@ def land_records(parsed: DataFrame, landing_folder: str, keep_without_id: bool =
     landed = {day: f"{landing_folder}/{landing_name(day)}" for day in last_runs}
 
     def land(day: date) -> None:
-        of_run = records.where(F.col("run_at") == moment(last_runs[day])).to(RECORD_SCHEMA)
-        of_run.write.parquet(landed[day], mode="overwrite", compression="snappy")
+        land_file(records.where(F.col("run_at") == moment(last_runs[day])), landed[day])
 
     together(parsed.sparkSession, *(partial(land, day) for day in landed))
     return ParseResult(

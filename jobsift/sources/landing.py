@@ -1,6 +1,7 @@
 """The landing zone: dated Parquet files of parsed records, in a folder or gathered in one table."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX, is_landing_name, landing_date
-from jobsift.schemas import RECORD_COLUMNS, TEXT, struct
+from jobsift.schemas import RECORD_COLUMNS, RECORD_SCHEMA, TEXT, struct
 from jobsift.sources.filesystem import FileSystem, literal_path
 from jobsift.sources.table import no_rows
 
@@ -46,6 +47,19 @@ def read_conformed(
     return reduce(DataFrame.union, parts)
 
 
+def land_file(records: DataFrame, path: str) -> None:
+    """Write a landing file out of sight and then move it into place, so that no load sees a part of it.
+
+    An earlier file of that name stays until the new one is complete, and is then kept under `_replaced`.
+    """
+    folder, _, name = path.rpartition("/")
+    files, unique_name = FileSystem(records.sparkSession, path), f"{uuid.uuid4().hex}-{name}"
+    records.to(RECORD_SCHEMA).write.parquet(f"{folder}/_incoming/{unique_name}", compression="snappy")
+    if files.exists(path):
+        files.move(path, f"{folder}/_replaced/{unique_name}")
+    files.move(f"{folder}/_incoming/{unique_name}", path)
+
+
 class LandingFile(NamedTuple):
     """A file of the landing zone; `day` is None if its name holds no real date."""
 

@@ -35,11 +35,12 @@ class DailySkillDemand:
         self.counts = Table(spark, f"{folder}/counts", DAILY_DEMAND).open()
 
     def start(self, arrivals: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of staged rows. Each posting and date is counted in the batch that first holds it."""
         key, summed = ["ingestion_date", "skill"], F.sum("postings").alias("postings")
 
         def count(new_keys: DataFrame, batch_id: int) -> None:
-            gains = with_skills(new_keys, _labels_of(new_keys, labels)).select(*key, F.lit(1))
-            fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy(key).agg(summed))
+            gains = with_skills(new_keys, _labels_of(new_keys, labels)).select(*key, F.lit(1).alias("postings"))
+            fold_batch(self.counts, batch_id, lambda counts: counts.unionByName(gains).groupBy(key).agg(summed))
 
         return start_stateful(first_arrivals(arrivals.select(*STAGING_KEY)), count, self.folder, every)
 
@@ -65,6 +66,8 @@ class TopCompanies:
         self._top_n = top_n
 
     def start(self, arrivals: DataFrame, labels: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of staged rows."""
+
         def refresh(batch: DataFrame, batch_id: int) -> None:
             counts = fold_batch(self._counts, batch_id, lambda before: self._added(before, batch, labels))
             self.chart.replace(self._ranked(counts))

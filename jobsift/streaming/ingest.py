@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX
+from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX, base_name
 from jobsift.functions.text import has_text
 from jobsift.operators.gate import first_suppliers, not_staged, supplied_by
 from jobsift.operators.html import Selector
@@ -32,6 +32,18 @@ UNPARSED_PAGES = Layout(joined(_PAGE, struct(source_file=TEXT, reason=TEXT)))
 KEY_SUPPLIERS = Layout(struct(job_id=TEXT, ingestion_date=DATE, landing_path=TEXT))
 
 
+def watch_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files that a scraper saves in a folder, as pages dated by when they were saved."""
+    listed = "path string, modificationTime timestamp, length bigint, content binary"
+    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    return spark.readStream.load(literal_path(folder), "binaryFile", listed).select(
+        F.xxhash64("path").alias("page_id"),
+        saved_at.alias("run_at"),
+        base_name("path").alias("source_file"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("html"),
+    )
+
+
 class PageParser:
     """Parses pages as the scraper saves them, into `records` by scrape date and a side table `skipped`."""
 
@@ -41,6 +53,8 @@ class PageParser:
         self.skipped = Table(spark, f"{folder}/skipped", UNPARSED_PAGES).open()
 
     def start(self, pages: DataFrame, selectors: Sequence[Selector], every: str | None = None) -> StreamingQuery:
+        """Start on a stream of page_id, run_at, source_file and html."""
+
         def parse(batch: DataFrame, batch_id: int) -> None:
             cores = batch.sparkSession.sparkContext.defaultParallelism
             if batch.rdd.getNumPartitions() < cores:
@@ -84,9 +98,9 @@ def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the records of new files in a folder and its sub-folders, each with its landing_path.
 
     The parts of a folder named like a landing file are one file. So that they arrive in one batch, such a
-    folder should be written elsewhere and moved in.
+    folder must be moved in whole, as the parse job does. A file that was replaced in the meantime is passed over.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("ignoreMissingFiles", True)
     records = reader.parquet(literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}")
     landing_path = F.regexp_replace("_metadata.file_path", rf"(?<=\Q{LANDING_SUFFIX}\E)/part-[^/]*\z", "")
     return records.withColumn("landing_path", landing_path)
@@ -102,6 +116,7 @@ class FileLoader:
         self._prefix = prefix
 
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of records with their landing_path, in which each file arrives whole."""
         return start(landed, self._load, self.folder, every)
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:

@@ -62,6 +62,7 @@ def fold_batch(table: Table, batch_id: int, merge: Callable[[DataFrame], DataFra
 
     The table's version is the number of batches it has taken in, which tells a replayed batch from a new one.
     """
-    if table.open().version() > batch_id:
-        return table.read()
-    return table.replace(merge(table.read()))
+    taken_in = table.open().version()
+    if taken_in not in (batch_id, batch_id + 1):
+        raise RuntimeError(f"{table.path} holds {taken_in} batches, but the stream's checkpoint is at {batch_id}")
+    return table.replace(merge(table.read())) if taken_in == batch_id else table.read()

@@ -41,6 +41,7 @@ class FirstSightings:
         self.passed_on = Table(spark, f"{folder}/first_sightings", FIRST_SIGHTINGS).open()
 
     def start(self, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of card sightings. A card is passed on in the batch that holds its earliest."""
         stamped = sightings.where(F.col("job_id") != "").withColumn("batch_time", F.current_timestamp())
         first = F.min(F.struct(*_SIGHTING, "batch_time")).alias("first")
         cards = stamped.groupBy(*_CARD).agg(first).select(*_CARD, "first.*")
@@ -71,8 +72,11 @@ class ScrapeProgress:
         self.counts = Table(spark, f"{folder}/counts", HOURLY_PROGRESS).open()
 
     def start(self, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A sighting shows that it happened and that its search ran in this hour. Counting each of these
-        # facts when it is first seen makes both distinct counts plain sums.
+        """Start on a stream of card sightings.
+
+        A sighting shows that it happened and that its search ran in this hour. Counting each of these
+        facts when it is first seen makes both distinct counts plain sums.
+        """
         facts = """stack(2,
             true, sighting_id, coalesce(job_id, '') = '', page_num,
             false, search_id, false, CAST(NULL AS int)) AS (is_sighting, id, lacks_id, page_num)"""
@@ -83,9 +87,10 @@ class ScrapeProgress:
     def _count(self, facts: DataFrame, batch_id: int) -> None:
         is_sighting = F.col("is_sighting")
         counted = {"sightings": is_sighting, "without_id": F.col("lacks_id"), "searches": ~is_sighting}
-        gains = facts.select(*_HOUR, *(flag.cast("bigint") for flag in counted.values()), "page_num")
+        ones = (flag.cast("bigint").alias(name) for name, flag in counted.items())
+        gains = facts.select(*_HOUR, *ones, F.col("page_num").alias("deepest_page"))
         totals = [*(F.sum(name).alias(name) for name in counted), F.max("deepest_page").alias("deepest_page")]
-        fold_batch(self.counts, batch_id, lambda counts: counts.union(gains).groupBy(*_HOUR).agg(*totals))
+        fold_batch(self.counts, batch_id, lambda counts: counts.unionByName(gains).groupBy(*_HOUR).agg(*totals))
 
 
 def stream_scrape_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,25 @@
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from jobsift.cli import dataset_jobs, main
 from jobsift.sources.warehouse import Warehouse
 from tests.awkward import SELECTORS, page
+from tests.support import assert_rows
 
 
-def test_pages_become_dashboard_tables(spark, tmp_path):
-    def run(command):
-        return main([word.replace("@", f"{tmp_path}/") for word in command.split()])
-
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command in which '@' stands for a folder with one page, its selectors and a vocabulary."""
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "one.html").write_text(page("10000001", description="Ruby for 3+ years"))
     (tmp_path / "selectors.json").write_text(json.dumps([selector._asdict() for selector in SELECTORS]))
     (tmp_path / "words.json").write_text('[{"field": "general_purpose", "alias": "ruby", "canonical": "Ruby"}]')
+    return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+
 
+def test_pages_become_dashboard_tables(spark, tmp_path, run):
     assert run("parse @pages @landing --selectors @selectors.json --run-at 2025-03-01T06:00") == 0
     assert run("load @landing @warehouse") == 1
     assert run("setup @warehouse") == 0
@@ -35,6 +39,16 @@ def test_pages_become_dashboard_tables(spark, tmp_path):
     assert Warehouse(spark, tmp_path / "warehouse").snapshot.read().count() == 1
 
 
+def test_a_replaced_landing_file_is_picked_up_by_watch_and_then_adds_nothing(spark, tmp_path, run):
+    assert run("daily @pages @warehouse --selectors @selectors.json --dictionary @words.json --run-at 2025-03-01") == 0
+    (tmp_path / "pages" / "two.html").write_text(page("10000002"))
+    assert run("parse @pages @warehouse/landing --selectors @selectors.json --run-at 2025-03-01T18:00") == 0
+    staging = Warehouse(spark, tmp_path / "warehouse").staging
+    for command in ("watch", "backfill"):
+        assert run(f"{command} @warehouse/landing @warehouse") == 0
+        assert_rows(staging.read().select("job_id"), [("10000001",), ("10000002",)])
+
+
 def test_any_job_runs_by_name(spark, awkward_dir, tmp_path):
     assert {"dashboard_kpis", "stream_file_load"} <= dataset_jobs().keys()
     assert main(["run", "dashboard_kpis", awkward_dir, "--output", str(tmp_path / "out")]) == 0

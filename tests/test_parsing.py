@@ -14,7 +14,7 @@ from jobsift.plans.quality.scraping import selector_hit_rates
 from jobsift.schemas import RECORD_COLUMNS
 from tests import plain
 from tests.awkward import SELECTORS, page
-from tests.support import assert_rows, day, frame, table_rows
+from tests.support import assert_rows, day, frame, stopped_at, table_rows
 
 MORNING, EVENING = datetime(2025, 3, 1, 6), datetime(2025, 3, 1, 18)
 
@@ -138,6 +138,8 @@ def test_only_a_later_run_with_records_replaces_its_date(spark, tmp_path):
         return pq.read_table(tmp_path / "postings_2025-03-01.parquet")["job_id"].to_pylist()
 
     assert land((EVENING, page("10000002")), (MORNING, page("10000001"))) == ["10000002"]
+    with stopped_at("_replaced"):
+        land((EVENING, page("10000003")))
     assert land((EVENING, "sign in")) == ["10000002"]
     assert land((EVENING, page("10000003"))) == ["10000003"]
 

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -21,10 +22,12 @@ from jobsift.streaming.ingest import (
     stream_label_new_postings,
     stream_parse_pages,
     watch_landing_folder,
+    watch_page_folder,
 )
+from jobsift.streaming.runner import fold_batch
 from jobsift.streaming.scraping import FirstSightings, ScrapeProgress
 from tests import plain
-from tests.awkward import SELECTORS
+from tests.awkward import SELECTORS, page
 from tests.support import assert_matches_sql, assert_rows, day, frame, posting, stopped_at, table_rows, write_file
 
 
@@ -71,6 +74,11 @@ def test_scrape_progress(spark, awkward_dir, tmp_path, run_roughly):
     assert_matches_sql(job.counts.read(), awkward_dir, sql.HOURLY_PROGRESS_SQL)
 
 
+def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="holds 0 batches"):
+        fold_batch(ScrapeProgress(spark, tmp_path).counts, 5, lambda counts: counts)
+
+
 def test_daily_skill_demand(spark, awkward_dir, tmp_path, run_roughly):
     job, labels = DailySkillDemand(spark, tmp_path / "out"), read_table(spark, awkward_dir, "posting_labels")
     run_roughly("staged_postings", lambda stream: job.start(stream, labels), job.folder, "v00000002/_READY")
@@ -117,6 +125,16 @@ def test_page_parser_on_a_data_set(spark, data_dir):
     assert_rows(stream_parse_pages(spark, data_dir), page_outcomes(data_dir))
 
 
+def test_pages_are_parsed_from_a_watched_folder(spark, tmp_path):
+    saved, saved_at = tmp_path / "pages" / "é 1.html", datetime(2025, 3, 1, 23, 30, tzinfo=UTC).timestamp()
+    saved.parent.mkdir()
+    saved.write_text(page("10000001"))
+    os.utime(saved, (saved_at, saved_at))
+    job = PageParser(spark, tmp_path / "out")
+    job.start(watch_page_folder(spark, saved.parent), SELECTORS).awaitTermination()
+    assert_rows(job.records.read().select("job_id", "source_file", "scrape_date"), [("10000001", "é 1.html", day(1))])
+
+
 def label_outcomes(data_dir):
     answers = plain.newest_replies(table_rows(data_dir, "label_replies"))
     described = {row["job_id"] for row in table_rows(data_dir, "staged_postings") if plain.trim(row["job_description"])}
