@@ -15,7 +15,7 @@ from jobsift.functions.names import LANDING_PREFIX
 from jobsift.plans.dashboard.publish import publish_dashboard
 from jobsift.plans.documents.compile import compile_folder
 from jobsift.plans.ingest.daily import run_chain
-from jobsift.plans.ingest.loading import UndatedFileError, backfill, load_newest
+from jobsift.plans.ingest.loading import UndatedFileError, backfill, load_folder
 from jobsift.plans.ingest.parsing import parse_folder, read_page_folder, read_selectors
 from jobsift.plans.ingest.tables import create_tables, register_tables
 from jobsift.plans.labelling.job import label_in_waves, label_postings
@@ -84,8 +84,9 @@ def _parse(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load the newest landing file into the staging table."""
-    warehouse, zone = Warehouse(spark, options.warehouse), LandingFolder(spark, options.landing, options.prefix)
-    load_newest(zone, warehouse.staging, warehouse.rejected_records, options.create, options.overwrite)
+    warehouse = Warehouse(spark, options.warehouse)
+    tables = warehouse.staging.path, warehouse.rejected_records.path
+    load_folder(spark, options.landing, *tables, options.prefix, options.create, options.overwrite)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:

@@ -48,12 +48,9 @@ def newest_rows(staged: DataFrame) -> DataFrame:
 
 
 def loaded_dates(staged: DataFrame) -> DataFrame:
-    """Each ingestion_date with its `load_no`, from 0, and the `previous_date` that has rows."""
-    calendar = staged.select("ingestion_date").distinct()
-    dates = calendar.agg(F.sort_array(F.collect_list("ingestion_date")).alias("dates"))
-    numbered = dates.select("dates", F.posexplode("dates").alias("load_no", "ingestion_date"))
-    previous = F.get("dates", F.col("load_no") - 1)
-    return numbered.select("ingestion_date", "load_no", previous.alias("previous_date"))
+    """Each ingestion_date with its `load_no`, from 0 in date order."""
+    dates = staged.agg(F.sort_array(F.collect_set("ingestion_date")).alias("dates"))
+    return dates.select(F.posexplode("dates").alias("load_no", "ingestion_date"))
 
 
 def with_id(rows: DataFrame) -> DataFrame:

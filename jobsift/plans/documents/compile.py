@@ -7,8 +7,10 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from jobsift.functions.json import compact_json, document_verdict, json_type, members, with_document
+from jobsift.functions.text import text_array
 from jobsift.operators.parallel import spread, together
 from jobsift.sources.dataset import read_table
 from jobsift.sources.folders import read_text_files
@@ -83,6 +85,19 @@ def _key_types(records: DataFrame) -> dict[str, str]:
     return dict(sorted(keys))
 
 
+def _wide(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """source_file and a column per key. Keys may hold any character, so values are addressed by position."""
+    values = F.transform(text_array(types), lambda key: F.try_element_at("fields", key))
+    wide = (
+        records.withColumn("cells", F.transform(values, lambda value: F.when(~F.is_variant_null(value), value)))
+        .selectExpr("source_file", *(f"cells[{index}]::{kind}" for index, kind in enumerate(types.values())))
+        .toDF("source_file", *_column_names(types))
+    )
+    name, *columns = wide.schema
+    keyed = (StructField(field.name, field.dataType, metadata={"key": key}) for field, key in zip(columns, types))
+    return wide.to(StructType([name, *keyed]))
+
+
 def compile_files(files: DataFrame, folder: str) -> Compiled:
     """Write `compiled.parquet` and `skipped.parquet` into a folder; the first only if some file is kept.
 
@@ -95,12 +110,7 @@ def compile_files(files: DataFrame, folder: str) -> Compiled:
     skipped = checked.where(~kept).select("source_file", "reason")
     records = checked.where(kept)
     types = _key_types(records)
-
-    def column(key: str, name: str) -> Column:
-        value = F.try_element_at("fields", F.lit(key))
-        return F.when(~F.is_variant_null(value), value).cast(types[key]).alias(name, metadata={"key": key})
-
-    table = records.select("source_file", *map(column, types, _column_names(types)))
+    table = _wide(records, types)
     if types or not records.isEmpty():
         table, skipped = together(
             files.sparkSession,
@@ -122,14 +132,14 @@ def long_form(table: DataFrame) -> DataFrame:
     """A compiled table as one row per file and key, with the value's type and its text, number or size."""
     keys = [field.metadata["key"] for field in table.schema[1:]]
     numbered = table.toDF("source_file", *(f"value_{index}" for index in range(len(keys))))
-    values = F.array(*(F.col(name).cast("variant") for name in numbered.columns[1:])).cast("array<variant>")
-    cells = numbered.select("source_file", F.posexplode(values).alias("index", "value"))
+    values = ", ".join(f"{name}::variant" for name in numbered.columns[1:])
+    cells = numbered.selectExpr("source_file", f"posexplode(array({values})::array<variant>) AS (index, value)")
     value, kind = F.col("value"), F.col("value_type")
     items, entries = value.cast("array<variant>"), members(value)
     member_count = F.when(kind == "array", F.size(items)).when(kind == "object", F.size(entries))
     return cells.withColumn("value_type", json_type(value)).select(
         "source_file",
-        F.get(F.lit(keys).cast("array<string>"), "index").alias("key_name"),
+        F.get(text_array(keys), "index").alias("key_name"),
         (F.col("index") + 1).alias("key_order"),
         "value_type",
         F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
