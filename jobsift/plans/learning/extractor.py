@@ -17,6 +17,7 @@ from jobsift.operators.postings import current_descriptions, posting_ids
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import leaf_items, postings_per
 from jobsift.operators.template import as_answers
+from jobsift.plans.cleansing.work_model import REMOTE_STATUSES, SPECIFIED
 from jobsift.plans.labelling.labellers import without_errors
 from jobsift.plans.learning.cues import apply_cues, learn_cues
 from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
@@ -36,6 +37,7 @@ IMPLIED_FIELDS = [
     "flexibility",
     "experience_years_min",
     "experience_years_max",
+    "training_development",
     "paid_time_off_days",
 ]
 _VALUE = ["field", "item"]
@@ -72,6 +74,14 @@ def _learn_implied(descriptions: DataFrame, values: DataFrame) -> DataFrame:
     return learn_cues(materialise(with_phrases(descriptions.join(targets, "job_id"), "job_description"), "examples"))
 
 
+def _with_specification_level(candidates: DataFrame) -> DataFrame:
+    """Add the level that a place or a remote status implies."""
+    field, item = F.col("field"), F.col("item")
+    says_where = (field == "locations") | ((field == "remote_status") & item.isin(*REMOTE_STATUSES))
+    level = F.when(says_where, F.struct(F.lit("specification_level").alias("field"), F.lit(SPECIFIED).alias("item")))
+    return candidates.select("job_id", F.inline(F.array_compact(F.array(F.struct(field, item), level))), "confidence")
+
+
 class DistilledExtractor:
     """A saved extractor. It is a labeller, so the label job can use it in place of the large model."""
 
@@ -97,7 +107,7 @@ class DistilledExtractor:
         cued = apply_cues(with_phrases(descriptions, "job_description"), self.cues)
         implied = cued.select("job_id", "target.*", "confidence")
         slot = F.when(F.col("field").isin([field.name for field in LEAVES if field.is_list]), F.col("item"))
-        candidates = copied.union(implied).withColumn("slot", slot)
+        candidates = _with_specification_level(copied.union(implied)).withColumn("slot", slot)
         best = top_per_group(candidates, ["job_id", "field", "slot"], [F.desc("confidence"), "item"], 1, "choice")
         return best.select("job_id", *_VALUE)
 
