@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.sources.filesystem import FileSystem
+from jobsift.sources.filesystem import FileSystem, count_input_files, input_files
 
 MAX_CONCURRENT_ACTIONS = 8
 # An input within both of these limits is small: Spark, which sizes tasks by bytes, would leave cores idle.
@@ -21,12 +21,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 
     A large input has enough tasks already and is not shuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < count_input_files(rows) <= SMALL_INPUT_FILES:
+        return rows
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, files))
-    is_small = 0 < len(files) <= SMALL_INPUT_FILES and sum(sizes) < cores * SMALL_INPUT_BYTES_PER_CORE
+    size = sum(FileSystem(spark, path).size(path) for path in map(unquote, input_files(rows)))
     # By the key itself, Spark could reuse an earlier shuffle and then merge its small partitions again.
-    return rows.repartition(cores, F.xxhash64(key)) if is_small else rows
+    return rows.repartition(cores, F.xxhash64(key)) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,7 +4,7 @@ import re
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -19,6 +19,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files the rows are read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of those files in one transfer; `DataFrame.inputFiles` asks the JVM for each in turn."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\n", rows._jdf.inputFiles()).splitlines()
+
+
 class FileSystem:
     """The file system that holds `root`, with the session's credentials."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.names import base_name
 from jobsift.schemas import TEXT, struct
-from jobsift.sources.filesystem import FileSystem, literal_path
+from jobsift.sources.filesystem import FileSystem, input_files, literal_path
 from jobsift.sources.table import no_rows
 
 
@@ -33,7 +33,7 @@ def read_text_files(spark: SparkSession, folder: str, text: str) -> DataFrame:
         return direct.select(_decoded(base_name(uri)).alias("source_file"), *columns)
 
     # The scan passes over files that are empty or fail to read, so the listing says which files there are.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
     content = F.when(F.col("length").isNull(), "").otherwise(F.try_validate_utf8(F.col("content").cast("string")))
     return (
         in_folder(listing, "uri")
