@@ -52,7 +52,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def once(value: Column) -> Column:
-    """The value as a column of its own, whose expression Spark won't copy into later filters."""
+    """The value as a column of its own, whose expression Spark won't copy into later filters or Python calls."""
     return F.explode(F.array(value))
 
 

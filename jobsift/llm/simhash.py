@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.batches import flat_values
-from jobsift.llm.corpus import document_key, let, read_documents, shingles, unused_name, whole_text, words
+from jobsift.llm.corpus import document_key, let, once, read_documents, shingles, unused_name, whole_text, words
 from jobsift.operators.components import connected_components
 from jobsift.operators.parallel import lookup
 from jobsift.sources.workspace import materialise
@@ -32,8 +32,8 @@ QUARTERS = [range(first, first + 16) for first in range(0, 64, 16)]
 HASHES_PER_VOTE = 65_535
 
 
-def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The 64 bits that are set in over half of the XXH64 hashes of the text's shingles, repeats included.
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Per row, its `key` and `fingerprint`: the bits set in over half of its shingles' XXH64 hashes, repeats included.
 
     A–Z are lower-cased first. A text with fewer words than a shingle is one shingle, and one without words gives 0.
     """
@@ -43,7 +43,9 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         runs = F.when(is_short, F.array(F.array_join(items, " "))).otherwise(shingles(items, shingle_words))
         return F.transform(runs, lambda run: F.xxhash64(run))
 
-    return F.arrow_udf(_majority_bits, "long")(let(words(F.translate(text, ascii_uppercase, ascii_lowercase)), hashes))
+    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+    hashed = documents.select(document_key().alias("key"), once(let(words(lowered), hashes)).alias("hashes"))
+    return hashed.select("key", F.arrow_udf(_majority_bits, "long")("hashes").alias("fingerprint"))
 
 
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:
@@ -84,7 +86,7 @@ class _HalfBall:
     def open_parts(self) -> list[range]:
         return QUARTERS if self.radius % 2 else [range(0)]
 
-    def bundles(self, fingerprints: DataFrame) -> DataFrame:
+    def bundles(self, distinct: DataFrame) -> DataFrame:
         """`fingerprint`, the number of the open `part`, and a `variant` whose open bits are zero."""
         recipes = ", ".join(
             f"struct({part}Y AS part, {~_mask(bits)}L AS fixed, {flip}L AS flip)"
@@ -92,7 +94,7 @@ class _HalfBall:
             for flip in _flips([bit for bit in range(64) if bit not in bits], self.radius // 2)
         )
         variant = F.col("fingerprint").bitwiseXOR(F.col("flip")).bitwiseAND(F.col("fixed"))
-        emitted = fingerprints.select("fingerprint", F.inline(F.expr(f"array({recipes})")))
+        emitted = distinct.select("fingerprint", F.inline(F.expr(f"array({recipes})")))
         return emitted.select(variant.alias("variant"), "fingerprint", "part")
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,20 +135,19 @@ class _HalfBall:
         return np.concatenate(variants), np.concatenate(owners)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs `low`, `high` of distinct values of `fingerprint` within the distance.
 
     They connect the same groups as all such pairs would. A pair may be listed more than once.
     """
     ball = _HalfBall(max_distance)
-    bundles = ball.bundles(fingerprints).repartition("variant").sortWithinPartitions("variant")
+    bundles = ball.bundles(distinct).repartition("variant").sortWithinPartitions("variant")
     return bundles.mapInArrow(ball.links, "low long, high long")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per input row: its `key`, `fingerprint` and `group`, the smallest fingerprint that it is connected with."""
-    signed = documents.select(document_key().alias("key"), fingerprint(whole_text(), shingle_words).alias("fingerprint"))
-    signed = materialise(signed, "fingerprints")
+    signed = materialise(fingerprints(documents, shingle_words), "fingerprints")
     # The bundles are some two hundred times these rows, so adaptive execution must not merge their partitions.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = signed.select("fingerprint").distinct().repartition(partitions, F.xxhash64("fingerprint"))

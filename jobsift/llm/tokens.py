@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from jobsift.llm.batches import as_lists, as_strings, bounds_of, flat_values, utf8_bytes
+from jobsift.llm.shipping import ship
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
@@ -28,7 +29,7 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     with open(path, encoding="utf-8") as definition:
-        return spark.sparkContext.broadcast(Encoder(definition.read()))
+        return ship(spark, Encoder(definition.read()))
 
 
 def _word_leads(settings: dict) -> np.ndarray:
