@@ -35,7 +35,7 @@ def places_within(sizes: np.ndarray) -> np.ndarray:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the texts' bounds in them."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
@@ -55,3 +55,15 @@ def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of `flat_values`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists as bytes of little-endian 32-bit integers, which Spark moves and stores without visiting each number."""
+    buffers = [None, pa.array(4 * bounds, pa.int32()).buffers()[1], pa.py_buffer(values.astype("<i4"))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `packed`."""
+    data, bounds = utf8_bytes(lists)
+    return data.view("<i4"), bounds // 4

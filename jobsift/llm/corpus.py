@@ -1,6 +1,7 @@
 """The tables of a corpus, and the column expressions that several operators share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def whole_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where ids repeat or are null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -67,3 +68,15 @@ def shingles(items: Column, length: int) -> Column:
     return F.transform(
         first_words, lambda word, at: F.concat_ws(" ", word, *(items[at + step] for step in range(1, length)))
     )
+
+
+def span_list(spans: Column) -> Column:
+    """An array of spans as `kind:start:end`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
+    """A few rows of text as a constant of the plan. Unlike `createDataFrame`, this needs no Python in tasks."""
+    records = json.dumps([dict(zip(columns, row)) for row in rows])
+    fields = ", ".join(f"{column}: string" for column in columns)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))

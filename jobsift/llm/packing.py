@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import bounds_of, places_within, text_portions
+from jobsift.llm.batches import bounds_of, packed, places_within, text_portions
 from jobsift.llm.corpus import read_documents, whole_text
 from jobsift.llm.tokens import END_ID, broadcast_encoder
 from jobsift.sources.workspace import materialise
@@ -75,15 +75,13 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     owner, piece = np.repeat(np.arange(len(sizes)), counts), places_within(counts)
     end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    byte_bounds = pa.array(4 * bounds_of(end - start), pa.int32())
-    buffers = [None, byte_bounds.buffers()[1], pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "token_bytes": pa.Array.from_buffers(pa.binary(), len(owner), buffers),
+            "token_bytes": packed(ids, bounds_of(end - start)),
         }
     )
 
