@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -15,9 +16,8 @@ from jobsift.llm.shipping import ship
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 # A worker forgets the words it has encoded when they and their ids take more than this.
-WORD_CACHE_BYTES = 24 << 20
+WORD_CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 2048
-SPACE = 0x20
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -33,20 +33,21 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
 
 
 def _word_leads(settings: dict) -> np.ndarray:
-    """For each byte, whether a text can be cut before a space followed by it without changing any id.
+    """For each byte, whether it may follow a cut that changes no id, or follow the space after such a cut.
 
-    A byte-level tokenizer starts a new token at the space before a word. Nothing is assumed of other kinds.
+    A byte-level tokenizer starts a new token at the space before a word and at the punctuation after one. Nothing
+    is assumed of other kinds, whose texts stay whole.
     """
     splitter = settings.get("pre_tokenizer") or {}
     added = settings.get("added_tokens") or []
-    starts_words_at_spaces = (
+    splits_at_words = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(" .,") & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
     )
-    leads = np.full(256, starts_words_at_spaces)
+    leads = np.full(256, splits_at_words)
     leads[WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
     return leads
 
@@ -75,13 +76,7 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by `end_id` if one is given, and the texts' bounds."""
         data, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces] = self._word_leads[data[spaces + 1]]
-        # A space that ends a text doesn't stand before the next text's first word.
-        is_cut[text_bounds - 1] = False
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_bounds)
         ids, word_bounds = flat_values(self._look_up(as_strings(data, cuts)))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
@@ -95,16 +90,31 @@ class Encoder:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = self._word_leads[data[spaces + 1]]
+        # A space that ends a text doesn't stand before the next text's first word.
+        is_cut[text_bounds - 1] = False
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[stops] = self._word_leads[data[stops]] & (data[stops - 1] - ord("a") < 26)
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
             self._forget_words()
-        known = len(self._words)
-        # A dictionary lists values in order of first appearance, so the known words keep their places.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = range(known, len(coded.dictionary), WORDS_PER_CALL)
-        new_ids = [self._encode_words(coded.dictionary[at : at + WORDS_PER_CALL].to_pylist()) for at in new]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The known words probe a table of the present ones, which is far cheaper to build than the reverse.
+        present = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1)
+        entries[present.drop_null().to_numpy()] = pc.indices_nonzero(present.is_valid()).to_numpy()
+        new = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        calls = (new[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(new), WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(entries).take(coded.indices)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
