@@ -4,7 +4,9 @@ import re
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Entry(NamedTuple):
@@ -30,10 +32,24 @@ def input_files(rows: DataFrame) -> list[str]:
     return strings.join("\n", rows._jdf.inputFiles()).splitlines()
 
 
+def input_file_table(rows: DataFrame) -> DataFrame:
+    """The same as column `uri`, straight from Spark's own list of the files."""
+    spark = rows.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A URI, or a part of one, without its percent escapes."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 class FileSystem:
     """The file system that holds `root`, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -58,6 +74,26 @@ class FileSystem:
         """The same without the names that Spark takes for bookkeeping."""
         return [entry for entry in self.entries(folder) if not entry.name.startswith(("_", "."))]
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def hidden_files(self, folder: str) -> list[str]:
+        """The names of the files in the folder that Spark's readers pass over."""
+        matches = self._hadoop.globStatus(self._path(f"{literal_path(folder)}/[_.]*"))
+        return [match.getPath().getName() for match in matches if match.isFile()]
+
+    def parquet_layout(self, path: str) -> str | None:
+        """The schema in a Parquet file's footer as text, or None if the file is no Parquet file."""
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            with closing(readers.open(inputs.fromPath(self._path(path), self._hadoop.getConf()))) as reader:
+                return reader.getFileMetaData().getSchema().toString()
+        except Py4JJavaError as error:
+            if "is not a Parquet file" in str(error.java_exception):
+                return None
+            raise
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, making the target's folder if need be."""
         target_path = self._path(target)

@@ -1,43 +1,69 @@
 """Folders of small text files, such as saved pages and JSON documents, as one row per file."""
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.names import base_name
 from jobsift.schemas import TEXT, struct
-from jobsift.sources.filesystem import FileSystem, input_files, literal_path
+from jobsift.sources.filesystem import FileSystem, decoded_path, input_file_table, literal_path
 from jobsift.sources.table import no_rows
-
-
-def _decoded(uri: Column | str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+from jobsift.sources.workspace import materialise
 
 
 def read_text_files(spark: SparkSession, folder: str, text: str) -> DataFrame:
-    """`source_file` and, in column `text`, the whole content of each file directly in the folder.
+    """`source_file` and, in column `text`, the whole content of every file directly in the folder.
 
-    The content is null if it can't be read or isn't UTF-8. A missing folder is empty. Names that start
-    with '_' or '.' are hidden, as everywhere in Spark.
+    The content is null if it can't be read or isn't UTF-8. A missing folder is empty. Each file is read
+    once and no content is shuffled.
     """
-    folder = str(folder)
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
+    files = FileSystem(spark, str(folder))
+    if not files.exists(str(folder)):
         return no_rows(spark, struct(source_file=TEXT, **{text: TEXT}))
+    folder = files.qualified(str(folder))
+    contents = _visible_files(spark, folder)
+    if hidden := files.hidden_files(folder):
+        contents = contents.union(_hidden_files(spark, folder, hidden))
+    return contents.select("source_file", F.try_validate_utf8(F.col("content").cast("string")).alias(text))
+
+
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
     scan = spark.read.load(literal_path(folder), "binaryFile", **options)
-    depth = len([part for part in files.qualified(folder).split("/") if part]) + 1
+    depth = len([part for part in folder.split("/") if part]) + 1
 
-    def in_folder(rows: DataFrame, uri: str, *columns: Column | str) -> DataFrame:
+    def in_folder(rows: DataFrame, uri: str, *columns: str) -> DataFrame:
         direct = rows.where(F.size(F.split(uri, "/+")) == depth)
-        return direct.select(_decoded(base_name(uri)).alias("source_file"), *columns)
-
-    # The scan passes over files that are empty or fail to read, so the listing says which files there are.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(input_files(scan), pa.string())}))
-    content = F.when(F.col("length").isNull(), "").otherwise(F.try_validate_utf8(F.col("content").cast("string")))
-    return (
-        in_folder(listing, "uri")
-        .join(in_folder(scan, "_metadata.file_path", "length"), "source_file", "left")
-        .join(in_folder(scan, "_metadata.file_path", "content"), "source_file", "left")
-        .select("source_file", content.alias(text))
-    )
+        return direct.select(decoded_path(base_name(uri)).alias("source_file"), *columns)
+
+    read = materialise(in_folder(scan, "_metadata.file_path", "content"), "folder-contents")
+    # The scan passes over files that are empty or fail to read. Without their content it shows only the latter.
+    passed_over = in_folder(input_file_table(scan), "uri").join(read, "source_file", "left_anti")
+    sized = passed_over.join(in_folder(scan, "_metadata.file_path", "length"), "source_file", "left")
+    return read.union(sized.select("source_file", F.when(F.col("length").isNull(), F.lit(b""))))
+
+
+def _hidden_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """No Spark reader opens a name that starts with '_' or '.', so tasks open these through Arrow.
+
+    In a store that Arrow can't reach they count as unreadable.
+    """
+    store, path = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", re.sub("^s3a:", "s3:", folder)).groups()
+
+    def content(name: str) -> bytes | None:
+        try:
+            files, root = fs.FileSystem.from_uri(f"{store}/")
+            with files.open_input_file(f"{root.rstrip('/')}{path}/{name}") as file:
+                return file.read()
+        except (OSError, pa.ArrowException):
+            return None
+
+    @F.arrow_udf("binary")
+    def contents(column: pa.Array) -> pa.Array:
+        return pa.array(map(content, column.to_pylist()), pa.binary())
+
+    listing = spark.createDataFrame(pa.table({"source_file": names})).repartition(spark.sparkContext.defaultParallelism)
+    return listing.withColumn("content", contents("source_file"))

@@ -3,18 +3,19 @@
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX, is_landing_name, landing_date
 from jobsift.schemas import RECORD_COLUMNS, RECORD_SCHEMA, TEXT, struct
-from jobsift.sources.filesystem import FileSystem, literal_path
+from jobsift.sources.filesystem import FileSystem, decoded_path, literal_path
 from jobsift.sources.table import no_rows
 
 log = logging.getLogger(__name__)
@@ -29,22 +30,61 @@ def conform(rows: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, origin: st
     return rows.selectExpr(*(f"string({name if name in present else 'NULL'}) AS {name}" for name in columns))
 
 
+class FileLayout(NamedTuple):
+    """What files must share to be read in one scan. The schema is None for a file that isn't Parquet."""
+
+    is_folder: bool
+    schema: str | None
+
+
+def by_layout(spark: SparkSession, paths: Iterable[str]) -> dict[FileLayout, list[str]]:
+    """The files grouped by their footers, or that of their first part. Missing files and empty folders are left out."""
+    groups = defaultdict(list)
+    file_system = cache(partial(FileSystem, spark))
+    for path in map(str, paths):
+        files = file_system(path.rpartition("/")[0] or path)
+        if not files.exists(path):
+            log.warning("%s does not exist; it is read as empty", path)
+        elif not files.is_folder(path):
+            groups[FileLayout(False, files.parquet_layout(path))].append(path)
+        elif parts := files.visible_entries(path):
+            groups[FileLayout(True, files.parquet_layout(f"{path}/{parts[0].name}"))].append(path)
+    return groups
+
+
+def _read_alike(spark: SparkSession, layout: FileLayout, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    rows = spark.read.parquet(*map(literal_path, paths))
+    if len(paths) == 1:
+        return conform(rows, columns, paths[0]).withColumn("file_path", F.lit(paths[0]))
+
+    def without_scheme(uri: Column | str) -> Column:
+        return F.regexp_replace(uri, "^[^/]*/+", "")
+
+    located = {"file_path": paths, "place": list(map(FileSystem(spark, paths[0]).qualified, paths))}
+    names = spark.createDataFrame(pa.table(located)).withColumn("place", without_scheme("place"))
+    uri = F.regexp_replace("_metadata.file_path", "/[^/]*$", "") if layout.is_folder else "_metadata.file_path"
+    placed = conform(rows.withColumn("place", without_scheme(decoded_path(uri))), [*columns, "place"], paths[0])
+    # One row for each of the paths that were passed in.
+    return placed.join(F.broadcast(names), "place", "left").drop("place")
+
+
+def read_layouts(
+    spark: SparkSession, groups: Mapping[FileLayout, list[str]], columns: Sequence[str] = RECORD_COLUMNS
+) -> DataFrame:
+    """The files of `by_layout` as one table of text columns, each row with its `file_path`."""
+    none = no_rows(spark, struct(**dict.fromkeys([*columns, "file_path"], TEXT)))
+    return reduce(DataFrame.union, (_read_alike(spark, *group, columns) for group in groups.items()), none)
+
+
 def read_conformed(
     spark: SparkSession, paths: Iterable[str], columns: Sequence[str] = RECORD_COLUMNS
 ) -> DataFrame:
     """Parquet files with differing columns, order and types as one table, each row with its `file_path`.
 
-    Spark's schema merging fails on a column that is text in one file and a number in another, so each
-    file is read with its own schema. A missing path is empty.
+    Spark's schema merging fails on a column that is text in one file and a number in another, so there is
+    one scan for each distinct schema. A missing path is empty.
     """
-    parts = [no_rows(spark, struct(**dict.fromkeys([*columns, "file_path"], TEXT)))]
-    for path in map(str, paths):
-        if FileSystem(spark, path).exists(path):
-            rows = conform(spark.read.parquet(literal_path(path)), columns, path)
-            parts.append(rows.withColumn("file_path", F.lit(path)))
-        else:
-            log.warning("%s does not exist; it is read as empty", path)
-    return reduce(DataFrame.union, parts)
+    return read_layouts(spark, by_layout(spark, paths), columns)
 
 
 def land_file(records: DataFrame, path: str) -> None:
@@ -98,11 +138,15 @@ class LandingZone(ABC):
 
 
 class LandedTable(LandingZone):
-    """A landing zone whose files were gathered in one table with a landing_path column."""
+    """A landing zone whose files were gathered in one table with a landing_path column.
+
+    Where a file may be there more than once, a column `delivery` tells its copies apart.
+    """
 
     def __init__(self, landed: DataFrame, prefix: str = LANDING_PREFIX):
         self.prefix = prefix
-        self._landed = conform(landed, ["landing_path", *RECORD_COLUMNS], "The landed table")
+        delivery = ["delivery"] if "delivery" in landed.columns else []
+        self._landed = conform(landed, ["landing_path", *delivery, *RECORD_COLUMNS], "The landed table")
 
     def paths(self) -> DataFrame:
         return self._landed.select("landing_path").distinct()

@@ -37,6 +37,7 @@ class Layout:
 
     Each date of `partition_by` has a folder. Files are sorted by `cluster_by`, so that Parquet's
     statistics let a lookup skip most of each. A write with a null in a `required` column fails whole.
+    Rows are gathered by date before they are written, unless the job delivers them so: `prearranged`.
     """
 
     schema: StructType
@@ -44,6 +45,7 @@ class Layout:
     cluster_by: str | None = None
     required: tuple[str, ...] = ()
     description: str = ""
+    prearranged: bool = False
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -63,7 +65,7 @@ def write_laid_out(rows: DataFrame, path: str, layout: Layout, only_own_dates: b
 
     partitions = [layout.partition_by] if layout.partition_by else []
     rows = rows.selectExpr(*map(checked, layout.schema.names)).to(layout.schema)
-    if partitions:
+    if partitions and not layout.prearranged:
         rows = rows.hint("rebalance", *partitions)
     if layout.cluster_by:
         rows = rows.sortWithinPartitions(*partitions, layout.cluster_by)
@@ -80,13 +82,20 @@ class Table:
         self.layout = layout
         self._history = history
         self._files = FileSystem(spark, self.path)
+        self._version: int | None = None
 
     def version(self) -> int | None:
-        """0 for a new table and one more for each replacement; None if there is no table."""
-        for name, _ in reversed(self._files.entries(self.path)):
-            if re.fullmatch(r"v\d{8}", name) and self._files.exists(f"{self.path}/{name}/_READY"):
-                return int(name[1:])
-        return None
+        """0 for a new table and one more for each replacement; None if there is no table.
+
+        The versions are listed once. After that only the next one is looked for.
+        """
+        if self._version is None:
+            names = (name for name, _ in reversed(self._files.entries(self.path)) if re.fullmatch(r"v\d{8}", name))
+            self._version = next((int(name[1:]) for name in names if self._is_ready(int(name[1:]))), None)
+        version = self._version
+        while version is not None and self._is_ready(version + 1):
+            self._version = version = version + 1
+        return version
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -109,10 +118,16 @@ class Table:
         return self
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some dates without so much as listing the other folders."""
+        """All rows, or those of some dates without so much as listing the other folders.
+
+        An append whose files are not all in place yet is left out.
+        """
         location, column = self.location(), self.layout.partition_by
         folders = [location] if dates is None else [f"{location}/{column}={day}" for day in set(dates)]
+        unfinished = self._pending_files()
         rows = self._scan(location, [folder for folder in folders if self._files.exists(folder)])
+        if unfinished := unfinished | self._pending_files():
+            rows = rows.where(~F.substring_index(F.input_file_name(), "/", -1).isin(*unfinished))
         if self._history is not None and location == self._folder(0):
             rows = rows.unionByName(self._history.selectExpr(*self.layout.schema.names))
         return rows if dates is None else rows.where(F.col(column).isin(list(dates)))
@@ -126,13 +141,17 @@ class Table:
         """The tokens of all finished appends."""
         return {name for name, _ in self._files.entries(f"{self.path}/_appended")}
 
-    def has_appended(self, token: str) -> bool:
+    def has_appended(self, token: str = "") -> bool:
+        """Whether the append with this token is finished, or without a token, any append."""
         return self._files.exists(f"{self.path}/_appended/{token}")
 
-    def appended(self, token: str) -> DataFrame:
-        """The rows that one append added."""
-        folder, names = self._file_list(f"_appended/{token}")
-        return self._scan(folder, [f"{folder}/{name}" for name in names])
+    def appended(self, *tokens: str) -> DataFrame:
+        """The rows that some appends to one version added."""
+        folder, paths = self.path, []
+        for token in tokens:
+            folder, names = self._file_list(f"_appended/{token}")
+            paths += [f"{folder}/{name}" for name in names]
+        return self._scan(folder, paths)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add all the rows or none, and return them as stored. A token used before adds nothing."""
@@ -168,6 +187,14 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
 
+    def _is_ready(self, version: int) -> bool:
+        return self._files.exists(f"{self._folder(version)}/_READY")
+
+    def _pending_files(self) -> set[str]:
+        """The names, which no two writes share, of the files of unfinished appends."""
+        lists = (self._file_list(f"_pending/{token}")[1] for token, _ in self._files.entries(f"{self.path}/_pending"))
+        return {name.rpartition("/")[2] for names in lists for name in names}
+
     def _scan(self, location: str, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.layout.schema)

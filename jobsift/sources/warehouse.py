@@ -30,6 +30,12 @@ LABEL_ATTEMPTS = Layout(
     joined(struct(job_id=TEXT, status=TEXT, raw_head=TEXT, error=TEXT), LABEL_TEMPLATE),
     description="The outcome for every posting that was up for labelling",
 )
+LABEL_BACKLOG = Layout(
+    struct(job_id=TEXT, job_description=TEXT, wave=BIGINT),
+    partition_by="wave",
+    description="The postings that a run sends to a paid model, cut into waves",
+)
+STANDARD_LABELS = Layout(LABEL_SCHEMA, description="The labels with every controlled value under its standard name")
 SNAPSHOT = Layout(joined(STAGING_SCHEMA, LABEL_TEMPLATE), description="The newest day's labelled postings")
 SKIPPED_PAGES = Layout(
     struct(run_at=TIMESTAMP, source_file=TEXT, reason=TEXT), description="Saved files that are no pages"
@@ -71,6 +77,8 @@ class Warehouse:
         self.staging = Table(spark, f"{root}/staging", STAGING, staged_postings)
         self.labels = Table(spark, f"{root}/labels", LABELS, posting_labels)
         self.label_attempts = Table(spark, f"{root}/label_attempts", LABEL_ATTEMPTS)
+        self.label_backlog = Table(spark, f"{root}/label_backlog", LABEL_BACKLOG)
+        self.standard_labels = Table(spark, f"{root}/standard_labels", STANDARD_LABELS)
         self.snapshot = Table(spark, f"{root}/snapshot", SNAPSHOT)
         self.run_log = Table(spark, f"{root}/run_log", RUN_LOG)
         self.skipped_pages = Table(spark, f"{root}/quarantine/pages", SKIPPED_PAGES)

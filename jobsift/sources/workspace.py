@@ -29,16 +29,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/jobsift/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows in place of what the path held, and return them as read from there."""
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by, compression="snappy")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return stored.select(rows.columns) if partition_by else stored
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, the written table lets later steps prune columns and tells the planner its
     true size, so that it is broadcast only when it really is small.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, purpose))
+    return write_parquet(rows, new_folder(rows.sparkSession, purpose), partition_by)

@@ -1,10 +1,12 @@
 """Stored tables and the shared workspace."""
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from jobsift.sources.filesystem import FileSystem
 from jobsift.sources.table import MissingTableError, Table
 from jobsift.sources.warehouse import STAGING
 from jobsift.sources.workspace import shared_folder
@@ -53,6 +55,7 @@ def test_any_parquet_reader_sees_dated_sorted_files(table, rows):
 def test_stopped_append_counts_wholly_or_not_at_all(table, rows, path_part, occurrence, committed):
     with stopped_at(path_part, occurrence):
         table.append(rows, "one")
+    assert ids(table.read()) == ids(table.read([day(1)])) == []
     assert len(ids(table.open().read())) == (4 if committed else 0)
     table.append(rows, "one")
     assert ids(table.read()) == ["a", "a", "b", "c"]
@@ -80,6 +83,13 @@ def test_stopped_or_refused_replacement_leaves_the_old_rows(table, rows):
     assert table.superseded() == [old]
 
 
+def test_versions_are_listed_only_once(spark, table, rows):
+    table.version()
+    Table(spark, table.path, STAGING).replace(rows)
+    with mock.patch.object(FileSystem, "entries", side_effect=AssertionError):
+        assert table.version() == 1
+
+
 def test_history_counts_until_the_table_is_replaced(spark, tmp_path, rows):
     table = Table(spark, tmp_path, STAGING, history=rows).open()
     table.append(frame(spark, "staged_postings", [posting("d", 2)]))
