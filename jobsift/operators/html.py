@@ -1,15 +1,18 @@
 """Field extraction from HTML pages by CSS selectors.
 
-Spark has no HTML parser, so this step runs in Python on Arrow batches. A page is scanned once for all
+Spark has no HTML parser, so this step runs Python's on Arrow batches. A page is scanned once for all
 selectors, and no tree is built.
 """
 
+import logging
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,37 +22,30 @@ from pyspark.sql import DataFrame
 from jobsift.functions.text import WHITE_SPACE
 from jobsift.schemas import TEXT, TEXTS, joined, struct
 
+log = logging.getLogger(__name__)
+
 # Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Elements that never hold others: HTML's void elements, and those whose content is skipped.
-_CHILDLESS = frozenset("area base br col embed hr img input link meta param source track wbr script style".split())
-# The open elements that a start tag ends by implication.
-_ENDS = {
-    "p": ("p",),
-    "li": ("li", "p"),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "option": ("option",),
-    "tr": ("tr", "td", "th"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-}
-# Text, then what ends it: an end tag, a start tag (with a script's or style's content), a comment or the like.
-_TEXT_AND_MARKUP = re.compile(
-    r"""([^<]*+(?:<(?![A-Za-z!?/])[^<]*+)*+)
-      (?: </([A-Za-z][^\s/>]*+)[^>]*+>?
-        | <( (?:((?i:script|style))(?=[\s/>])|[A-Za-z]) [^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+>? )
-           (?(4).*?(?=</(?i:\4)[\s/>]|\Z))
-        | <!--(?:-?>|.*?(?:--!?>|\Z))
-        | <[^>]*+>? | \Z)""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose content is no markup: it is skipped in the first two, and plain text in the others.
+_SKIPPED, _PLAIN_TEXT = ("script", "style"), ("title", "textarea")
+_BLOCKS = (
+    "address article aside blockquote dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "li main nav ol p pre section table ul"
+).split()
+# The end tags that HTML implies: these start tags end the nearest of these elements, unless one of these lies between.
+_IMPLIED_ENDS = (
+    (["li"], ["li"], ["ul", "ol", "menu", "table"]),
+    (["dt", "dd"], ["dt", "dd"], ["dl", "table"]),
+    (["option"], ["option"], ["select"]),
+    (["td", "th", "tr"], ["td", "th"], ["table"]),
+    (["tr"], ["tr"], ["table"]),
+    (_BLOCKS, ["p"], ["button", "table"]),
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = re.compile(r"""(?:^[^=]*|[\s"'])/>\Z""")
-_ENTITY = re.compile(r"&#?\w{1,32};?")
-# In an attribute a name without its semicolon stays as written, as in '?a=1&copy=2'.
-_ATTRIBUTE_ENTITY = re.compile(r"&#\w{1,32};?|&\w{1,32};")
+_ENDS = {tag: [rule[1:] for rule in _IMPLIED_ENDS if tag in rule[0]] for starts, *_ in _IMPLIED_ENDS for tag in starts}
+# Not references, though Python would read them so: a parameter as in '?a=1&copy=2', and an endless number.
+_PLAIN_AMPERSAND = re.compile(r"&(?=[A-Za-z0-9]{1,32}=|#[0-9]{33})")
 _SELECTOR_PART = re.compile(
     r"""(?P<combinator>\s*>\s*|\s+) | (?P<tag>[\w-]+) | \.(?P<class>[\w-]+) | \#(?P<id>[\w-]+)
       | \[(?P<name>[\w:-]+)(?P<test>\*?=)(?P<quote>["']?)(?P<value>.*?)(?P=quote)\]
@@ -107,12 +103,22 @@ def _steps(selector: str) -> list[_Step]:
     return steps
 
 
-def _decoded(text: str, entity: re.Pattern = _ENTITY) -> str:
-    return entity.sub(lambda found: unescape(found[0]), text) if "&" in text else text
+class _Element(NamedTuple):
+    """An open element. Sets of steps are bit masks, in which a selector's steps are adjacent bits."""
+
+    tag: str
+    steps_for_descendants: int
+    steps_for_children: int
+    # Its children so far, counted by tag and in all ('').
+    children: dict[str, int]
+    # The lists that gather the text inside it.
+    gatherers: tuple[list[str], ...]
 
 
-class PageReader:
-    """Finds each selector's first match. Sets of steps are bit masks, a selector's steps adjacent bits."""
+class PageReader(HTMLParser):
+    """Finds each selector's first match, in time linear in the length of a page."""
+
+    CDATA_CONTENT_ELEMENTS = _SKIPPED + _PLAIN_TEXT
 
     def __init__(self, selectors: Sequence[Selector]):
         self.steps: dict[int, _Step] = {}
@@ -126,14 +132,70 @@ class PageReader:
         # Pages of one site repeat the same tags in the same places, so both of these are mostly lookups.
         self.inspect = lru_cache(maxsize=1 << 14)(self._inspect)
         self.advance = lru_cache(maxsize=1 << 14)(self._advance)
+        super().__init__()
+
+    def read(self, page: str) -> dict[str, str | None]:
+        """The value of every field whose selector matches an element."""
+        self.reset()
+        # The line break flushes the last text. Closing the parser would turn a cut-off tag into text too.
+        self.feed(_PLAIN_AMPERSAND.sub("&amp;", page) + "\n")
+        self._end_text()
+        return self._found | {each.field: _TEXT_JOINERS[each.read_as].join(parts) for each, parts in self._texts.items()}
+
+    def reset(self) -> None:
+        super().reset()
+        self._open = [_Element("", self.first_steps, 0, {}, ())]
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._found: dict[str, str | None] = {}
+        self._texts: dict[Selector, list[str]] = {}
+        self._text: list[str] = []
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Line numbers aren't needed, and counting them is costly."""
+        return end
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_text()
+        for ended, barriers in _ENDS.get(tag, ()):
+            if (depth := self._innermost(ended)) and depth > self._innermost(barriers):
+                self._close(depth)
+        parent = self._open[-1]
+        child_no = parent.children[""] = parent.children.get("", 0) + 1
+        no_of_type = parent.children[tag] = parent.children.get(tag, 0) + 1
+        values, fits = self.inspect(tag, *attrs)
+        for_descendants, for_children, gatherers = 0, 0, parent.gatherers
+        if candidates := fits & (parent.steps_for_descendants | parent.steps_for_children):
+            completed, for_descendants, for_children = self.advance(candidates, child_no, no_of_type)
+            for selector in completed:
+                if selector.field not in self._found:
+                    self._found[selector.field] = values.get(selector.read_as)
+                    if selector.read_as in _TEXT_JOINERS:
+                        gatherers += (self._texts.setdefault(selector, []),)
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            self._open.append(_Element(tag, parent.steps_for_descendants | for_descendants, for_children, {}, gatherers))
 
-    def _inspect(self, start_tag: str) -> tuple[str, dict[str, str], int, bool]:
-        """A start tag's name and attributes, the steps it fits wherever it stands, and if it stays open."""
-        (tag, *_), *attributes = _ATTRIBUTE.findall(start_tag[:-1])
-        tag = tag.lower()
-        values = {name.lower(): _decoded("".join(value), _ATTRIBUTE_ENTITY) for name, *value in reversed(attributes)}
-        fits = sum(bit for bit, step in self.steps.items() if step.tag in (None, tag) and step.accepts(values))
-        return tag, values, fits, tag not in _CHILDLESS and not _SELF_CLOSING.search(start_tag)
+    def handle_endtag(self, tag: str) -> None:
+        self._end_text()
+        if depth := self._depths[tag][-1]:
+            self._close(depth)
+
+    def handle_data(self, data: str) -> None:
+        element = self._open[-1]
+        if element.gatherers and element.tag not in _SKIPPED:
+            self._text.append(unescape(data) if element.tag in _PLAIN_TEXT else data)
+
+    def handle_comment(self, data: str) -> None:
+        self._end_text()
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip `<![…>` as browsers do; some Python versions raise an error on it."""
+        return self.parse_bogus_comment(start, report)
+
+    def _inspect(self, tag: str, *attributes: tuple[str, str | None]) -> tuple[dict[str, str], int]:
+        """An element's attributes, and the steps that it fits wherever it stands."""
+        values = {name: value or "" for name, value in reversed(attributes)}
+        return values, sum(bit for bit, step in self.steps.items() if step.tag in (None, tag) and step.accepts(values))
 
     def _advance(self, candidates: int, child_no: int, no_of_type: int) -> tuple[list[Selector], int, int]:
         """The selectors that an element completes, and the steps it opens to descendants and to children."""
@@ -149,41 +211,28 @@ class PageReader:
                     for_descendants |= bit << 1
         return completed, for_descendants, for_children
 
-    def read(self, page: str) -> dict[str, str | None]:
-        """The value of every field whose selector matches an element."""
-        found, texts, ancestors = {}, {}, []
-        # The innermost open element: its tag, the steps open to its descendants and to its children alone,
-        # its children so far, counted by tag and in all (''), and the lists that gather the text inside it.
-        parent, for_descendants, for_children, children, gatherers = "", self.first_steps, 0, {}, ()
-        for text, end_tag, start_tag, _ in _TEXT_AND_MARKUP.findall(page):
-            if gatherers and text and (text := _decoded(text).strip(WHITE_SPACE)):
-                for pieces in gatherers:
-                    pieces.append(text)
-            if end_tag:
-                end_tag = end_tag.lower()
-                if parent == end_tag or any(ancestor[0] == end_tag for ancestor in ancestors):
-                    while parent != end_tag:
-                        parent = ancestors.pop()[0]
-                    parent, for_descendants, for_children, children, gatherers = ancestors.pop()
-            elif start_tag.endswith(">"):
-                tag, values, fits, stays_open = self.inspect(start_tag)
-                while tag in _ENDS and parent in _ENDS[tag]:
-                    parent, for_descendants, for_children, children, gatherers = ancestors.pop()
-                child_no = children[""] = children.get("", 0) + 1
-                no_of_type = children[tag] = children.get(tag, 0) + 1
-                opens_below, opens_next, inside = 0, 0, gatherers
-                if candidates := fits & (for_descendants | for_children):
-                    completed, opens_below, opens_next = self.advance(candidates, child_no, no_of_type)
-                    for selector in completed:
-                        if selector.field not in found:
-                            found[selector.field] = values.get(selector.read_as)
-                            if selector.read_as in _TEXT_JOINERS:
-                                inside += (texts.setdefault(selector, []),)
-                if stays_open:
-                    ancestors.append((parent, for_descendants, for_children, children, gatherers))
-                    parent, for_children, children, gatherers = tag, opens_next, {}, inside
-                    for_descendants |= opens_below
-        return found | {each.field: _TEXT_JOINERS[each.read_as].join(pieces) for each, pieces in texts.items()}
+    def _innermost(self, tags: Sequence[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max([self._depths[tag][-1] for tag in tags])
+
+    def _close(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
+
+    def _end_text(self) -> None:
+        if self._text:
+            if text := "".join(self._text).strip(WHITE_SPACE):
+                for parts in self._open[-1].gatherers:
+                    parts.append(text)
+            self._text = []
+
+
+def _read_or_report(reader: PageReader, page: str) -> dict[str, str | None] | None:
+    try:
+        return reader.read(page)
+    except Exception:
+        log.exception("A page of %d characters could not be read", len(page))
+        return None
 
 
 def extract_fields(pages: DataFrame, selectors: Sequence[Selector], html: str = "html") -> DataFrame:
@@ -192,6 +241,7 @@ def extract_fields(pages: DataFrame, selectors: Sequence[Selector], html: str =
     Each field comes from the first matching element. Its text is the text nodes below it, each decoded and
     trimmed. Comments, scripts and styles hold neither text nor elements, and whatever is still open ends
     with the page. A null page matches nothing. An unsupported selector fails here, before any job runs.
+    If reading a page fails, its fields and `matched` are null and the other pages go on.
     """
     PageReader(selectors)
     fields = [selector.field for selector in selectors]
@@ -200,11 +250,12 @@ def extract_fields(pages: DataFrame, selectors: Sequence[Selector], html: str =
         reader = PageReader(selectors)
         for batch in batches:
             text = batch.schema.field(html).type
-            records = [reader.read(page.as_py() or "") for page in batch[html]]
+            records = [_read_or_report(reader, page.as_py() or "") for page in batch[html]]
             result = batch.drop_columns(html)
             for name in fields:
-                result = result.append_column(name, pa.array([record.get(name) for record in records], text))
-            yield result.append_column("matched", pa.array(map(list, records), pa.list_(text)))
+                result = result.append_column(name, pa.array([(record or {}).get(name) for record in records], text))
+            matched = [None if record is None else list(record) for record in records]
+            yield result.append_column("matched", pa.array(matched, pa.list_(text)))
 
     added = struct(**dict.fromkeys(fields, TEXT), matched=TEXTS)
     return pages.mapInArrow(extract, joined(pages.drop(html).schema, added))

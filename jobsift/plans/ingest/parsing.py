@@ -42,6 +42,7 @@ def parse_pages(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     """Replace html by the record columns and `reason`, which is null unless the file had to be skipped.
 
     A record column without a selector stays null. Fields of further selectors follow the record columns.
+    A page on which the reader fails is skipped as 'unparsable'.
     """
     kept = [name for name in pages.columns if name not in ("html", "source_file")]
     extras = [selector.field for selector in selectors if selector.field not in RECORD_COLUMNS]
@@ -49,7 +50,8 @@ def parse_pages(pages: DataFrame, selectors: Sequence[Selector]) -> DataFrame:
     fields = extract_fields(pages.withColumn("reason", skip_reason()).withColumn("html", usable_html), selectors)
     absent = {name: F.lit(None).cast("string") for name in RECORD_COLUMNS if name not in fields.columns}
     records = fields.withColumns(absent).withColumn("job_id", link_id("job_link"))
-    return records.select(*kept, *RECORD_COLUMNS, *extras, "reason")
+    reason = F.when(F.col("matched").isNull(), "unparsable").otherwise(F.col("reason"))
+    return records.select(*kept, *RECORD_COLUMNS, *extras, reason.alias("reason"))
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,8 @@ def parse_and_land(
     pages: DataFrame, selectors: Sequence[Selector], landing_folder: str, keep_without_id: bool = True
 ) -> ParseResult:
     """Parse rows of run_at, source_file and html once, whatever the number of runs, and land the records."""
-    return land_records(materialise(parse_pages(pages, selectors), "parsed-pages"), landing_folder, keep_without_id)
+    parsed = materialise(parse_pages(pages, selectors), "parsed-pages", partition_by="run_at")
+    return land_records(parsed, landing_folder, keep_without_id)
 
 
 def read_page_folder(spark: SparkSession, folder: str, run_at: datetime | None = None) -> DataFrame:

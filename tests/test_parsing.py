@@ -1,6 +1,8 @@
 """Saved pages: field extraction, the parse job and the raw zone."""
 
+import time
 from datetime import datetime, timedelta, timezone
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobsift.operators.html import PageReader, Selector
-from jobsift.plans.ingest.parsing import parse_and_land, parse_folder, parse_pages_to_records
+from jobsift.plans.ingest.parsing import parse_and_land, parse_folder, parse_pages, parse_pages_to_records
 from jobsift.plans.ingest.raw_zone import file_pages
 from jobsift.plans.quality.scraping import selector_hit_rates
 from jobsift.schemas import RECORD_COLUMNS
@@ -83,13 +85,39 @@ def test_any_selector_finds_what_a_tree_parser_finds(pieces, first, further):
         ("<div><svg><path d='1'/><g/></svg><b>bold</b></div>", "div > b", "bold"),
         ("<p>1 < 2 &#" + "9" * 5000 + "<", "i", None),
         ("<scripted>text</scripted>", "scripted", "text"),
+        ("<title><h1>no</h1></title><textarea><h1>no</h1></textarea><h1>yes</h1>", "h1", "yes"),
+        ("<title>a <b> &amp; c</title>", "title", "a <b> & c"),
+        ("<div id=d><p>intro<div class=m>text", "#d > div.m", "text"),
+        ("<ul><li><b>a<li>b</ul>", "ul > li:nth-child(2)", "b"),
+        ("<ul><li>a<ol><li>b<li>c</ol></ul>", "ul > li", "a\nb\nc"),
+        ("<p>a<![odd]>b &c", "p", "a\nb &c"),
     ],
-    ids=range(10),
+    ids=range(16),
 )
 def test_broken_markup(html, selector, expected):
     assert PageReader([Selector("field", selector, "lines")]).read(html).get("field") == expected
 
 
+def test_stray_end_tags_take_linear_time():
+    started = time.process_time()
+    PageReader(SELECTORS).read("<b>" * 16_000 + "</i>" * 16_000)
+    assert time.process_time() - started < 1
+
+
+def test_a_page_that_breaks_the_reader_is_skipped(spark):
+    read = PageReader.read
+
+    def fragile(reader, html):
+        if "fatal" in html:
+            raise RuntimeError("made-up failure")
+        return read(reader, html)
+
+    pages = [{"source_file": f"{title}.html", "html": page("10000001", title)} for title in ("fine", "fatal")]
+    with mock.patch.object(PageReader, "read", fragile):
+        parsed = parse_pages(frame(spark, "job_pages", pages), SELECTORS)
+    assert_rows(parsed.select("job_title", "reason"), [("fine", None), (None, "unparsable")])
+
+
 def test_unsupported_selector_is_refused():
     with pytest.raises(ValueError, match="Unsupported"):
         PageReader([Selector("field", "a + b", "text")])
@@ -102,6 +130,7 @@ def test_folder_is_parsed_and_bad_files_are_reported(spark, tmp_path):
     (pages / "a b+%20é.html").write_text(page("10000001", title="Ingénieur"))
     (pages / "no_id.htm").write_text(page(None))
     (pages / "empty.html").write_text("")
+    (pages / ".hidden.html").write_text("sign in")
     (pages / "notes.txt").write_text(page("10000002"))
     # Made-up damage: a wrong encoding, and a checksum that doesn't match its file.
     (pages / "latin.html").write_bytes("<html>é".encode("latin-1"))
@@ -113,6 +142,7 @@ def test_folder_is_parsed_and_bad_files_are_reported(spark, tmp_path):
 
     assert dict(result.skipped.select("source_file", "reason").collect()) == {
         "empty.html": "empty",
+        ".hidden.html": "not_html",
         "notes.txt": "other_file",
         "latin.html": "unreadable",
         "damaged.html": "unreadable",
