@@ -12,6 +12,9 @@ def with_document(rows: DataFrame, text: str, objects_only: bool = False) -> Dat
     Of repeated keys the last counts, which this switches on for the session's VARIANT parser.
     That parser stops after the first value and would accept trailing prose. The text is therefore
     parsed as `[<text>,<its hash>]`: only a lone value leaves the hash in second place.
+
+    RFC 8259 lets a parser set limits. This one takes 999 levels of nesting, numbers of 1,000 digits and
+    keys of 50,000 characters; a text beyond them has no document.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)

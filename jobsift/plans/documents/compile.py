@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from jobsift.functions.json import compact_json, document_verdict, json_type, members, with_document
 from jobsift.functions.text import text_array
-from jobsift.operators.parallel import spread, together
+from jobsift.operators.parallel import never_broadcast, spread, together
 from jobsift.sources.dataset import read_table
 from jobsift.sources.folders import read_text_files
 from jobsift.sources.workspace import materialise, new_folder, write_parquet
@@ -19,8 +19,11 @@ from jobsift.sources.workspace import materialise, new_folder, write_parquet
 log = logging.getLogger(__name__)
 
 PREVIEW_RECORDS = 5
-# More keys than this can't be the columns of one table; `key_profile` describes such a folder.
-MAX_KEYS = 20_000
+# More keys than this can't be the columns of one table. The commonest then are, and column REST holds the others.
+MAX_COLUMNS = 20_000
+COMMONEST_KEYS = 500
+REST = "other_keys"
+_INEXACT_NUMBER = r"[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]++[eE])"
 
 # Keys whose values all have one of these types get a plain column; any other key gets a VARIANT column.
 _PLAIN_TYPES = ("STRING", "BOOLEAN", "BIGINT")
@@ -49,10 +52,11 @@ def json_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Compiled:
-    """The compiled table, the skipped files with their reasons, and the first records as JSON."""
+    """The compiled table, the skipped files with their reasons, some files' own text, and the first records."""
 
     table: DataFrame
     skipped: DataFrame
+    originals: DataFrame
     preview: list[str]
 
 
@@ -74,53 +78,59 @@ def _column_names(keys: Iterable[str]) -> Iterator[str]:
         yield name
 
 
-def _key_types(records: DataFrame) -> dict[str, str]:
-    """Every key, in code-point order, with the narrowest type that loses none of its values."""
+def _key_types(records: DataFrame) -> tuple[dict[str, str], bool]:
+    """The keys that get a column, in code-point order, with the narrowest type for their values; and if any is left."""
     entries = records.select(F.explode("fields")).withColumn("type", F.schema_of_variant("value"))
     always = {name: F.bool_and(F.col("type").isin(name, "VOID")) for name in _PLAIN_TYPES}
     column_type = F.coalesce(*(F.when(holds, name) for name, holds in always.items()), F.lit("VARIANT"))
-    keys = entries.groupBy("key").agg(column_type).take(MAX_KEYS + 1)
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"The files have more than {MAX_KEYS} different keys, too many for one table")
-    return dict(sorted(keys))
+    counted = entries.groupBy("key").agg(column_type.alias("type"), F.count("*").alias("files"))
+    keys = counted.orderBy(F.desc("files"), "key").select("key", "type").take(MAX_COLUMNS + 1)
+    has_rest = len(keys) > MAX_COLUMNS
+    return dict(sorted(keys[:COMMONEST_KEYS] if has_rest else keys)), has_rest
 
 
-def _wide(records: DataFrame, types: dict[str, str]) -> DataFrame:
+def _wide(records: DataFrame, types: dict[str, str], has_rest: bool) -> DataFrame:
     """source_file and a column per key. Keys may hold any character, so values are addressed by position."""
     values = F.transform(text_array(types), lambda key: F.try_element_at("fields", key))
+    cells = [f"cells[{index}]::{kind}" for index, kind in enumerate(types.values())]
     wide = (
         records.withColumn("cells", F.transform(values, lambda value: F.when(~F.is_variant_null(value), value)))
-        .selectExpr("source_file", *(f"cells[{index}]::{kind}" for index, kind in enumerate(types.values())))
-        .toDF("source_file", *_column_names(types))
+        .withColumn(REST, F.map_filter("fields", lambda key, _: ~F.array_contains(text_array(types), key)))
+        .selectExpr("source_file", *cells, *[REST] * has_rest)
+        .toDF("source_file", *_column_names([*types, *[REST] * has_rest]))
     )
     name, *columns = wide.schema
     keyed = (StructField(field.name, field.dataType, metadata={"key": key}) for field, key in zip(columns, types))
-    return wide.to(StructType([name, *keyed]))
+    return wide.to(StructType([name, *keyed, *columns[len(types) :]]))
 
 
 def compile_files(files: DataFrame, folder: str) -> Compiled:
-    """Write `compiled.parquet` and `skipped.parquet` into a folder; the first only if some file is kept.
+    """Write `compiled.parquet`, `skipped.parquet` and `originals.parquet` into a folder, if some file is kept.
 
     The table has source_file and then one column per key, null where a file lacks it. Each column's
-    metadata holds its exact key.
+    metadata holds its exact key. With more keys than a table can have columns, the commonest get one and a
+    last column maps all others to their values. Numbers with an exponent or over 38 digits become doubles,
+    so the text of every file that may have one is kept among the originals.
     """
     kept = F.col("reason").isNull()
-    checked = check_files(files).select("source_file", "reason", F.when(kept, _top_level()).alias("fields"))
+    original = F.when(kept & F.col("body").rlike(_INEXACT_NUMBER), F.col("body")).alias("body")
+    checked = check_files(files).select("source_file", "reason", F.when(kept, _top_level()).alias("fields"), original)
     checked = materialise(checked, "json-documents")
-    skipped = checked.where(~kept).select("source_file", "reason")
     records = checked.where(kept)
-    types = _key_types(records)
-    table = _wide(records, types)
+    types, has_rest = _key_types(records)
+    tables = {
+        "compiled": _wide(records, types, has_rest),
+        "skipped": checked.where(~kept).select("source_file", "reason"),
+        "originals": checked.select("source_file", "body").dropna(subset="body"),
+    }
+    table, skipped, originals = tables.values()
     if types or not records.isEmpty():
-        table, skipped = together(
-            files.sparkSession,
-            partial(write_parquet, table, f"{folder}/compiled.parquet"),
-            partial(write_parquet, skipped, f"{folder}/skipped.parquet"),
-        )
+        writes = (partial(write_parquet, rows, f"{folder}/{name}.parquet") for name, rows in tables.items())
+        table, skipped, originals = together(files.sparkSession, *writes)
     first = table.orderBy("source_file").limit(PREVIEW_RECORDS).select(compact_json(F.struct("*")))
     preview = [record for (record,) in first.collect()]
-    log.info("Compiled %d keys. The first records:\n%s", len(types), "\n".join(preview))
-    return Compiled(table, skipped, preview)
+    log.info("Compiled %d columns. The first records:\n%s", len(types), "\n".join(preview))
+    return Compiled(table, skipped, originals, preview)
 
 
 def compile_folder(spark: SparkSession, json_folder: str, output_folder: str) -> Compiled:
@@ -128,19 +138,31 @@ def compile_folder(spark: SparkSession, json_folder: str, output_folder: str) ->
     return compile_files(read_text_files(spark, json_folder, "body"), output_folder)
 
 
+def _cells(table: DataFrame) -> DataFrame:
+    """source_file, key_name, key_order and value for every file and every key of a compiled table."""
+    keys = [field.metadata["key"] for field in table.schema if "key" in field.metadata]
+    numbered = table.toDF("source_file", *(f"value_{index}" for index in range(len(table.columns) - 1)))
+    values = ", ".join(f"value_{index}::variant" for index in range(len(keys)))
+    cells = numbered.selectExpr("source_file", f"posexplode(array({values})::array<variant>) AS (index, value)")
+    cells = cells.withColumn("key_name", F.get(text_array(keys), "index"))
+    if len(table.columns) > len(keys) + 1:
+        rest = numbered.select("source_file", F.explode(numbered.columns[-1]).alias("key_name", "value"))
+        held = cells.drop("index").unionByName(rest)
+        all_keys = held.agg(F.sort_array(F.collect_set("key_name"))).scalar().alias("keys")
+        grid = table.select("source_file", all_keys).select("source_file", F.posexplode("keys").alias("index", "key_name"))
+        cells = grid.join(never_broadcast(held), ["source_file", "key_name"], "left")
+    return cells.withColumn("key_order", F.col("index") + 1)
+
+
 def long_form(table: DataFrame) -> DataFrame:
     """A compiled table as one row per file and key, with the value's type and its text, number or size."""
-    keys = [field.metadata["key"] for field in table.schema[1:]]
-    numbered = table.toDF("source_file", *(f"value_{index}" for index in range(len(keys))))
-    values = ", ".join(f"{name}::variant" for name in numbered.columns[1:])
-    cells = numbered.selectExpr("source_file", f"posexplode(array({values})::array<variant>) AS (index, value)")
     value, kind = F.col("value"), F.col("value_type")
     items, entries = value.cast("array<variant>"), members(value)
     member_count = F.when(kind == "array", F.size(items)).when(kind == "object", F.size(entries))
-    return cells.withColumn("value_type", json_type(value)).select(
+    return _cells(table).withColumn("value_type", json_type(value)).select(
         "source_file",
-        F.get(text_array(keys), "index").alias("key_name"),
-        (F.col("index") + 1).alias("key_order"),
+        "key_name",
+        "key_order",
         "value_type",
         F.when(kind.isin("string", "boolean"), value.cast("string")).alias("text_value"),
         F.when(kind == "number", value.cast("double")).alias("number_value"),

@@ -3,12 +3,12 @@
 import json
 from collections import Counter
 
-from jobsift.plans.documents.compile import compile_folder, compile_json_folder
+from jobsift.plans.documents.compile import compile_files, compile_folder, compile_json_folder, long_form, skipped_files
 from jobsift.plans.documents.export import export_labels, restore_labels
 from jobsift.plans.documents.profile import json_key_profile
 from jobsift.sources.dataset import read_table
 from tests import plain
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, frame, table_rows
 
 TYPE_NAMES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
 
@@ -78,6 +78,48 @@ def test_folder_becomes_a_wide_table_without_loss(spark, tmp_path):
     assert_rows(stored.where("N = 'upper'"), [("z.json", "upper", None, None, "taken", "inner")])
 
 
+def test_names_that_spark_hides_are_compiled_or_reported(spark, tmp_path):
+    folder = tmp_path / "a folder [1] é%41"
+    (folder / "_folder.json").mkdir(parents=True)
+    for name, body in {"a.json": '{"n": 1}', "_b %20.json": '{"n": 2}', ".c.json": '{"n": 3}', "_d.json": ""}.items():
+        (folder / name).write_text(body)
+    compiled = compile_folder(spark, folder, str(tmp_path / "out"))
+    assert_rows(compiled.table, [("a.json", 1), ("_b %20.json", 2), (".c.json", 3)])
+    assert_rows(compiled.skipped, [("_d.json", "invalid_json")])
+
+
+def json_files(spark, **bodies):
+    return frame(spark, "json_files", [{"source_file": f"{name}.json", "body": body} for name, body in bodies.items()])
+
+
+def test_more_keys_than_columns_lose_no_value(spark, tmp_path):
+    documents = {"many": {f"k{number:05d}": number for number in range(20_001)} | {"z": 1}, "few": {"z": "text"}}
+    files = json_files(spark, **{name: json.dumps(document) for name, document in documents.items()})
+    table = compile_files(files, str(tmp_path)).table
+    assert table.columns[-2:] == ["z", "other_keys"]
+    expected = [
+        (f"{name}.json", key, order, *described(document.get(key)))
+        for name, document in documents.items()
+        for order, key in enumerate(documents["many"], start=1)
+    ]
+    assert_rows(long_form(table), expected)
+
+
+def test_numbers_beyond_a_decimal_keep_their_source_text(spark, tmp_path):
+    inexact = {"long": '{"n": 1234567890123456789012345678901234567890123}', "huge": '{"n": [1, 1e400]}'}
+    compiled = compile_files(json_files(spark, exact='{"n": 1.25}', **inexact), str(tmp_path))
+    assert_rows(compiled.originals, [(f"{name}.json", body) for name, body in inexact.items()])
+
+
+def test_the_parsers_limits(spark):
+    def bodies(depth, digits, key_chars):
+        return ['{"a":' * depth + "1" + "}" * depth, f'{{"a": {"1" * digits}}}', f'{{"{"k" * key_chars}": 1}}']
+
+    within, beyond = (dict(zip("abc", bodies(*limits))) for limits in [(999, 1000, 50_000), (1000, 1001, 50_001)])
+    assert skipped_files(json_files(spark, **within)).count() == 0
+    assert_rows(skipped_files(json_files(spark, **beyond)).select("reason"), [("invalid_json",)] * 3)
+
+
 def test_nothing_is_written_without_a_kept_file(spark, tmp_path):
     (tmp_path / "cut.json").write_text('{"a": ')
     assert compile_folder(spark, tmp_path, str(tmp_path / "out")).skipped.count() == 1
