@@ -1,13 +1,15 @@
 """The load gate: which landed records may enter the staging table.
 
-Records are rows with a landing_path, the record columns and their file's ingestion_date.
+Records are rows with a landing_path, the record columns and their file's ingestion_date. If a file may have
+been sent more than once, they also have a `delivery` that tells its copies apart.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, narrowed_to
 from jobsift.schemas import STAGING_KEY
+from jobsift.sources.table import Table
 
 _KEY = list(STAGING_KEY)
 
@@ -33,15 +35,28 @@ def not_staged(records: DataFrame, staged: DataFrame) -> DataFrame:
     return lookup(records, staged.select(_KEY).distinct(), _KEY, "left_anti")
 
 
+def not_yet_in(quarantine: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The rows that the quarantine doesn't hold already. Only its rows with one of their keys are compared."""
+    if not quarantine.has_appended():
+        return rows
+    whole_row = F.struct(*quarantine.layout.schema.names).alias("row")
+    known = narrowed_to(quarantine.read(), rows.select(key).distinct(), key).select(whole_row).distinct()
+    return lookup(rows.select(whole_row), known, "row", "left_anti").select("row.*")
+
+
+def _origin(records: DataFrame) -> list[str]:
+    return [name for name in ("landing_path", "delivery") if name in records.columns]
+
+
 def first_suppliers(records: DataFrame, staged: DataFrame) -> DataFrame:
-    """Each key that staging lacks, with the first landing_path in path order that holds it.
+    """Each key that staging lacks, with the first landing_path in path order that holds it, and its first delivery.
 
     Letting only that file supply the key gives in one pass what loading the files one by one would.
     """
-    suppliers = keyed(records).groupBy(_KEY).agg(F.min("landing_path").alias("landing_path"))
-    return not_staged(suppliers, staged)
+    first = F.min(F.struct(*_origin(records))).alias("first")
+    return not_staged(keyed(records).groupBy(_KEY).agg(first).select(*_KEY, "first.*"), staged)
 
 
 def supplied_by(records: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The records that come from their key's supplier, repeats included."""
-    return lookup(records, suppliers, [*_KEY, "landing_path"], "left_semi")
+    return lookup(records, suppliers, [*_KEY, *_origin(records)], "left_semi")

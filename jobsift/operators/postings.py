@@ -6,7 +6,7 @@ All of them aggregate before they shuffle, so a posting with very many rows cost
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.parallel import lookup, spread
+from jobsift.operators.parallel import lookup, narrowed_to, spread
 
 
 def current_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:
@@ -78,6 +78,16 @@ def unlabelled(postings: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(postings, posting_ids(labels), "job_id", "left_anti")
 
 
+def labels_of(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Only the labels of these postings, so that work on a day or a batch never aggregates the whole label table."""
+    return narrowed_to(labels, posting_ids(postings), "job_id")
+
+
+def unlabelled_among(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Like `unlabelled`, for far fewer postings than there are labels."""
+    return unlabelled(postings, labels_of(postings, labels.select("job_id")))
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows as a scalar subquery."""
     return rows.agg(F.count("*")).scalar()

@@ -16,8 +16,9 @@ from jobsift.operators.html import Selector
 from jobsift.operators.parallel import spread, together
 from jobsift.plans.dashboard.snapshot import publish_snapshot
 from jobsift.plans.ingest.parsing import ParseResult, land_records, parse_pages, read_selectors
-from jobsift.plans.labelling.job import label_postings
+from jobsift.plans.labelling.job import LabelReport, label_postings
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
+from jobsift.plans.labelling.prompts import unlabelled_rows
 from jobsift.sources.dataset import read_tables
 from jobsift.sources.landing import read_conformed
 from jobsift.sources.warehouse import Warehouse
@@ -31,39 +32,51 @@ def _token(run_at: datetime) -> str:
 def run_chain(warehouse: Warehouse, pages: DataFrame, selectors: Sequence[Selector], labeller: Labeller) -> DataFrame:
     """Take every unfinished scrape run among the pages through all stages, oldest first; return the run log.
 
-    Parsing doesn't depend on earlier runs, so it is done for all of them in one pass.
+    Parsing doesn't depend on earlier runs, so it is done for all of them in one pass. Staging is searched for
+    unlabelled postings once; each run then adds its own rows to those candidates.
     """
     run_log = warehouse.run_log.open()
     runs = sorted(run_at for (run_at,) in pages.select("run_at").distinct().collect())
     if waiting := [run_at for run_at in runs if not run_log.has_appended(_token(run_at))]:
         pages = pages.where(F.col("run_at").isin(*map(moment, waiting))).select("run_at", "source_file", "html")
-        parsed = materialise(parse_pages(pages, selectors), "parsed-pages")
+        staged, labels = warehouse.staging.open().read(), warehouse.labels.open().read()
+        parsed, candidates = together(
+            warehouse.spark,
+            lambda: materialise(parse_pages(pages, selectors), "parsed-pages", partition_by="run_at"),
+            lambda: materialise(unlabelled_rows(staged, labels), "label-candidates"),
+        )
         for run_at in waiting:
             landed = land_records(parsed.where(F.col("run_at") == moment(run_at)), warehouse.landing_folder)
-            run_log.append(_load_label_and_publish(warehouse, landed, labeller, run_at), _token(run_at))
+            appended = _load(warehouse, landed, run_at)
+            candidates = candidates.union(appended.select(candidates.columns))
+            labelling = label_postings(warehouse, labeller, _token(run_at), among=candidates)
+            run_log.append(_publish(warehouse, run_at, landed, appended, labelling), _token(run_at))
     return run_log.read()
 
 
-def _load_label_and_publish(
-    warehouse: Warehouse, parsed: ParseResult, labeller: Labeller, run_at: datetime
-) -> DataFrame:
-    token = _token(run_at)
+def _load(warehouse: Warehouse, parsed: ParseResult, run_at: datetime) -> DataFrame:
+    token, staging = _token(run_at), warehouse.staging
     landed = read_conformed(warehouse.spark, parsed.landed_files.values())
     records = landed.withColumnRenamed("file_path", "landing_path").withColumn("ingestion_date", F.lit(run_at.date()))
-    staging = warehouse.staging.open()
     appended, *_ = together(
         warehouse.spark,
-        lambda: staging.append(not_staged(keyed(records), staging.read([run_at.date()])), token).count(),
+        lambda: staging.append(not_staged(keyed(records), staging.read([run_at.date()])), token),
         lambda: warehouse.rejected_records.open().append(keyless(records), token),
         lambda: warehouse.skipped_pages.open().append(parsed.skipped, token),
     )
-    labelling = label_postings(warehouse, labeller, token)
-    published = publish_snapshot(staging.read(), warehouse.labels.read(), warehouse.snapshot)
+    return appended
+
+
+def _publish(
+    warehouse: Warehouse, run_at: datetime, parsed: ParseResult, appended: DataFrame, labelling: LabelReport
+) -> DataFrame:
+    """Refresh the snapshot, and return the run's row for the log."""
+    published = publish_snapshot(warehouse.staging.read(), warehouse.labels.read(), warehouse.snapshot)
     return published.rows.agg(
         moment(run_at).alias("run_at"),
         F.lit(parsed.page_count).alias("pages"),
         F.lit(parsed.record_count).alias("records"),
-        F.lit(appended).alias("appended"),
+        F.lit(appended.count()).alias("appended"),
         F.lit(labelling.loaded).alias("labelled"),
         F.count("*").alias("total_jobs"),
         F.count_distinct("company_name").alias("unique_companies"),

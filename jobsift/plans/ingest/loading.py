@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.names import LANDING_PREFIX
-from jobsift.operators.gate import first_suppliers, keyed, keyless, not_staged, supplied_by
+from jobsift.operators.gate import first_suppliers, keyed, keyless, not_staged, not_yet_in, supplied_by
 from jobsift.operators.parallel import lookup, together
 from jobsift.schemas import STAGING_SCHEMA
 from jobsift.sources.dataset import read_table
@@ -37,13 +37,13 @@ class LoadReport:
 
 
 def set_aside(records: DataFrame, quarantine: Table) -> None:
-    """Quarantine the records without a key, unless an earlier load of their file did so already."""
+    """Quarantine the records without a key, unless an earlier load or delivery of their file did so already."""
     rejected = keyless(records)
-    if quarantine.open().tokens():
-        record = F.struct(*quarantine.layout.schema.names).alias("record")
-        known = quarantine.read().select(record).distinct()
-        rejected = lookup(rejected.select(record), known, "record", "left_anti").select("record.*")
-    quarantine.append(rejected)
+    if "delivery" in records.columns:
+        rejected = rejected.withColumn("record", F.struct(*quarantine.layout.schema.names))
+        first = rejected.groupBy("record").agg(F.min("delivery").alias("delivery"))
+        rejected = lookup(rejected, first, ["record", "delivery"], "left_semi")
+    quarantine.open().append(not_yet_in(quarantine, rejected, "landing_path"))
 
 
 def load_newest(

@@ -1,6 +1,5 @@
 """Setting up the staging and label tables, moving history into them, and naming them in the catalog."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,10 @@ from jobsift.sources.table import Table
 from jobsift.sources.warehouse import Warehouse
 from jobsift.sources.workspace import new_folder
 
+# The catalog database that names the warehouse last made from a data set.
+DATA_SET_DATABASE = "jobsift_data_set"
+_REGISTERED_FOR = "registered_for"
+
 
 def create_tables(warehouse: Warehouse, staged: DataFrame | None = None, labels: DataFrame | None = None) -> None:
     """Create the two tables where they are absent, and copy existing history into them exactly once.
@@ -35,19 +38,21 @@ def _quoted(text: str) -> str:
 def register(table: Table, name: str) -> None:
     """Make the table's current rows available to SQL under a catalog name, descriptions included.
 
-    The entry is created only if it is absent. Call this again after a write to bring it up to date.
+    The entry is created if it is absent, and one that was made here earlier is pointed at the current rows.
+    Call this again after a write to bring it up to date.
     """
-    spark, layout, files = table.spark, table.layout, FileSystem(table.spark, table.path)
+    spark, layout = table.spark, table.layout
+    location = FileSystem(spark, table.path).qualified(table.location())
     if spark.catalog.tableExists(name):
-        details = spark.sql(f"DESCRIBE EXTENDED {name}").where(F.col("col_name") == "Location")
-        if details.first().data_type in map(files.qualified, table.superseded()):
-            # This forgets an entry for a replaced version. It is external, so its files stay.
+        if dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_REGISTERED_FOR, location) != location:
+            # The entry is external, so its files stay.
             spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({layout.partition_by})" if layout.partition_by else ""
-    clustering = f"TBLPROPERTIES ('clustered_by' = '{layout.cluster_by}')" if layout.cluster_by else ""
+    clustering = f", 'clustered_by' = '{layout.cluster_by}'" if layout.cluster_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) USING parquet {partitioning} {clustering} "
-        f"LOCATION {_quoted(files.qualified(table.location()))} COMMENT {_quoted(layout.description)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) USING parquet {partitioning} "
+        f"TBLPROPERTIES ('{_REGISTERED_FOR}' = {_quoted(location)}{clustering}) "
+        f"LOCATION {_quoted(location)} COMMENT {_quoted(layout.description)}"
     )
     if layout.partition_by:
         spark.catalog.recoverPartitions(name)
@@ -78,5 +83,5 @@ def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the data set's staged postings and labels into a new warehouse, and count what arrived."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     create_tables(warehouse, *read_tables(spark, data_dir, "staged_postings", "posting_labels"))
-    register_tables(warehouse, f"jobsift_{uuid.uuid4().hex}")
+    register_tables(warehouse, DATA_SET_DATABASE)
     return table_sizes(warehouse)

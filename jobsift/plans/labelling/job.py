@@ -8,23 +8,24 @@ import logging
 import uuid
 from collections import Counter
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.json import document_verdict, with_document
 from jobsift.functions.text import has_text
+from jobsift.operators.gate import not_yet_in
 from jobsift.operators.parallel import spread, together
+from jobsift.operators.postings import current_rows, unlabelled_among
+from jobsift.operators.ranking import number_rows
 from jobsift.operators.skills import leaf
 from jobsift.operators.template import fits_template, with_filled_label
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
-from jobsift.plans.labelling.prompts import unlabelled_descriptions
+from jobsift.plans.labelling.prompts import unlabelled_rows
 from jobsift.plans.labelling.replies import raw_head
 from jobsift.schemas import SKILL_LISTS
 from jobsift.sources.dataset import read_table
 from jobsift.sources.warehouse import Warehouse
-from jobsift.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +66,8 @@ def finish_interrupted(warehouse: Warehouse) -> None:
         _deliver(warehouse, warehouse.label_attempts.appended(token), token)
 
 
-def store_outcomes(warehouse: Warehouse, outcomes: DataFrame, token: str | None = None) -> DataFrame:
-    """Record checked answers, then add the labels to the label table and the failures to the quarantine."""
-    token = token or uuid.uuid4().hex
+def store_outcomes(warehouse: Warehouse, outcomes: DataFrame, token: str) -> DataFrame:
+    """Record checked answers, then add the labels to the label table and new failures to the quarantine."""
     attempts = warehouse.label_attempts.append(outcomes, token)
     _deliver(warehouse, attempts, token)
     return attempts
@@ -78,42 +78,55 @@ def _deliver(warehouse: Warehouse, attempts: DataFrame, token: str) -> None:
     together(
         warehouse.spark,
         lambda: warehouse.labels.append(attempts.where(F.col("status") == LOADED), token),
-        lambda: warehouse.failed_labels.append(failures, token),
+        lambda: warehouse.failed_labels.append(not_yet_in(warehouse.failed_labels, failures, "job_id"), token),
     )
 
 
-def _label(warehouse: Warehouse, labeller: Labeller, pending: DataFrame, token: str | None = None) -> LabelReport:
-    requests = pending.withColumn("job_description", F.when(has_text("job_description"), F.col("job_description")))
-    attempts = store_outcomes(warehouse, check_answers(spread(labeller(requests), "job_id")), token)
-    tally = Counter(dict(attempts.groupBy("status").count().collect()))
-    counts = (tally.total(), tally[LOADED], tally[SKIPPED], sum(tally[status] for status in FAILURES))
-    log.info("%d new postings: %d loaded, %d skipped, %d failed", *counts)
-    return LabelReport(*counts, attempts)
-
-
-def _pending(warehouse: Warehouse) -> DataFrame:
-    finish_interrupted(warehouse)
-    return unlabelled_descriptions(warehouse.staging.read(), warehouse.labels.read())
+def ask_and_store(warehouse: Warehouse, labeller: Labeller, postings: DataFrame, token: str | None = None) -> DataFrame:
+    """Get and store an outcome for each job_id and job_description; return the new rows of the attempts table.
 
-
-def label_postings(warehouse: Warehouse, labeller: Labeller, token: str | None = None) -> LabelReport:
+    A labeller with a `wave_size` gets that many postings at a time, and each wave is stored before the next is
+    sent. Under a rate limit a backlog takes days; this way a stop or a lost executor costs one wave's answers.
+    """
+    token = token or uuid.uuid4().hex
+    description = F.when(has_text("job_description"), F.col("job_description"))
+    requests = postings.select("job_id", description.alias("job_description"))
+
+    def ask(wave: DataFrame, wave_token: str) -> DataFrame:
+        return store_outcomes(warehouse, check_answers(spread(labeller(wave), "job_id")), wave_token)
+
+    wave_size = getattr(labeller, "wave_size", None)
+    if not wave_size:
+        return ask(requests, token)
+    numbered = number_rows(requests, order=["job_id"]).withColumn("wave", F.ceil(F.col("row_no") / wave_size))
+    # Stored under the token, the waves are the same when a stopped run is repeated.
+    backlog = warehouse.label_backlog.open().append(numbered, token)
+    tokens = {wave: f"{token}-{wave}" for wave in range(1, backlog.agg(F.zeroifnull(F.max("wave"))).first()[0] + 1)}
+    for wave, wave_token in tokens.items():
+        if not warehouse.label_attempts.has_appended(wave_token):
+            ask(backlog.where(F.col("wave") == wave).drop("wave"), wave_token)
+    return warehouse.label_attempts.appended(*tokens.values())
+
+
+def label_postings(
+    warehouse: Warehouse, labeller: Labeller, token: str | None = None, among: DataFrame | None = None
+) -> LabelReport:
     """Label the staged postings that the label table lacks. Blank descriptions are skipped, not sent.
 
     A missing label table counts as empty; any other read error fails the job. A posting whose answer
-    failed is tried again by the next run. Repeating a `token` reports that run again and asks nothing.
-    """
-    return _label(warehouse, labeller, _pending(warehouse), token)
-
-
-def label_in_waves(warehouse: Warehouse, labeller: Labeller, wave_size: int) -> list[LabelReport]:
-    """The same in waves of about `wave_size` postings, each stored before the next is sent.
-
-    Under a rate limit a backlog takes days. This way a lost executor or a stop costs one wave's answers.
+    failed is tried again by the next run. Repeating a `token` reports that run again and asks only what
+    it had not stored. A caller that knows the few staged rows `among` which all candidates are can pass those.
     """
-    pending = materialise(_pending(warehouse), "label-backlog")
-    waves = ceil(pending.count() / wave_size)
-    wave = F.pmod(F.xxhash64("job_id"), waves)
-    return [_label(warehouse, labeller, pending.where(wave == number)) for number in range(waves)]
+    finish_interrupted(warehouse)
+    if among is None:
+        pending = unlabelled_rows(warehouse.staging.read(), warehouse.labels.read())
+    else:
+        pending = unlabelled_among(current_rows(among, "job_description"), warehouse.labels.read())
+    attempts = ask_and_store(warehouse, labeller, pending, token)
+    tally = Counter(dict(attempts.groupBy("status").count().collect()))
+    counts = (tally.total(), tally[LOADED], tally[SKIPPED], sum(tally[status] for status in FAILURES))
+    log.info("%d new postings: %d loaded, %d skipped, %d failed", *counts)
+    return LabelReport(*counts, attempts)
 
 
 def label_new_postings(spark: SparkSession, data_dir: str, labeller: Labeller | None = None) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 class Labeller(Protocol):
-    """A source of answers. See also `RemoteLabeller`, `DictionaryLabeller` and `DistilledExtractor`."""
+    """A source of answers. See also `RemoteLabeller`, `DictionaryLabeller` and `LexiconExtractor`.
+
+    One whose answers are costly also has a `wave_size`: how many the job may ask for before it stores them.
+    """
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         """Add raw_json and error to rows of job_id and job_description, one per posting.

@@ -10,14 +10,16 @@ from jobsift.functions.postings import LONG_DESCRIPTION
 from jobsift.functions.text import has_text
 from jobsift.operators.postings import current_rows, unlabelled
 from jobsift.operators.ranking import number_rows
-from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAVES, TEXT, TEXTS
-from jobsift.sources.dataset import read_tables, settings_rows
+from jobsift.plans.labelling.fields import FIELD_MEANINGS
+from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, STAGING_KEY, TEXT, TEXTS
+from jobsift.sources.dataset import read_tables
 from jobsift.sources.workspace import materialise
 
 INSTRUCTION = "Parse the job description into JSON."
 PREAMBLE = INSTRUCTION + "\n"
 # The least time between two calls that the model's rate limit allows.
 PAUSE_SECONDS = 5.1
+LISTED_NAMES = 300
 
 _JSON_TYPES = {TEXT: "string", BIGINT: "integer", BOOLEAN: "boolean"}
 
@@ -28,43 +30,50 @@ def prompt(description: Column | str, preamble: str = PREAMBLE) -> Column:
 
 
 def guided_preamble(vocabulary: DataFrame) -> str:
-    """A preamble that also tells the model each field's standard names, so that it keeps to them."""
-    names = sorted(settings_rows(vocabulary.select("field", "canonical").distinct()))
+    """A preamble that also tells the model each field's standard names, so that it keeps to them.
+
+    A field with more names than a prompt should list is left open; its values can be standardised afterwards.
+    """
+    names = vocabulary.where(F.col("field").isin(*LEAF_BY_NAME)).select("field", "canonical").distinct()
+    short_lists = names.groupBy("field").count().where(F.col("count") <= LISTED_NAMES)
+    listed = sorted(names.join(short_lists, "field", "left_semi").collect())
     lines = [INSTRUCTION, "Give null or [] where the text says nothing. Where one of these names fits, use it:"]
     for leaf in LEAVES:
-        if allowed := [canonical for field, canonical in names if field == leaf.name]:
+        if allowed := [canonical for field, canonical in listed if field == leaf.name]:
             lines.append(f"{leaf.path}: {json.dumps(allowed, ensure_ascii=False)}")
     return "\n".join([*lines, "", "The description:", ""])
 
 
 def response_schema(part: DataType = LABEL_TEMPLATE) -> dict:
-    """The label template as a JSON Schema, for models that can be held to one."""
+    """The label template as a JSON Schema that explains every field, for models that can be held to one."""
     if isinstance(part, StructType):
-        properties = {field.name: response_schema(field.dataType) for field in part}
+        properties = {
+            field.name: {"description": FIELD_MEANINGS[field.name], **response_schema(field.dataType)} for field in part
+        }
         return {"type": "object", "properties": properties, "required": part.names, "additionalProperties": False}
     if part == TEXTS:
         return {"type": "array", "items": {"type": "string"}}
     return {"type": [_JSON_TYPES[part], "null"]}
 
 
-def unlabelled_descriptions(staged: DataFrame, labels: DataFrame) -> DataFrame:
-    """job_id and current job_description of each posting without a label.
+def unlabelled_rows(staged: DataFrame, labels: DataFrame) -> DataFrame:
+    """The key, source_file and job_description of the current row of each posting without a label.
 
-    These are few in a large table, so they are found by their keys alone. Descriptions are then read only
-    for their dates and shuffled only for their rows.
+    These are few in a large table, so they are found by their ids and dates alone. Descriptions are then
+    read only for those dates and sorted only for those rows.
     """
-    row_key = ["job_id", "ingestion_date", "source_file"]
-    wanted = materialise(unlabelled(current_rows(staged), labels).select(row_key), "unlabelled-postings")
+    last_seen = staged.groupBy("job_id").agg(F.max("ingestion_date").alias("ingestion_date"))
+    wanted = materialise(unlabelled(last_seen, labels), "unlabelled-postings")
     on_their_dates = F.array_contains(wanted.agg(F.collect_set("ingestion_date")).scalar(), F.col("ingestion_date"))
-    copies = staged.where(on_their_dates).join(wanted, row_key, "left_semi")
-    return copies.groupBy("job_id").agg(F.max("job_description").alias("job_description"))
+    copies = staged.where(on_their_dates).join(wanted, list(STAGING_KEY), "left_semi")
+    return current_rows(copies, "job_description").drop("first_seen")
 
 
 def request_queue(
     staged: DataFrame, labels: DataFrame, preamble: str = PREAMBLE, pause_seconds: float = PAUSE_SECONDS
 ) -> DataFrame:
     """The prompts still to send, in id order, each with a warning if it is long and its earliest time."""
-    waiting = unlabelled_descriptions(staged, labels).where(has_text("job_description"))
+    waiting = unlabelled_rows(staged, labels).select("job_id", "job_description").where(has_text("job_description"))
     chars = F.length("job_description").cast("bigint")
     return number_rows(waiting, order=["job_id"]).select(
         "job_id",

@@ -20,6 +20,8 @@ from jobsift.schemas import TEXT, joined, struct
 # Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WAVE_SIZE = 100
+
 # A model takes a prompt and the JSON Schema of the answer, and returns the answer's text.
 Model = Callable[[str, dict], str | None]
 
@@ -28,6 +30,10 @@ class RequestRefused(Exception):
     """The model will never answer this request, so asking again would only use up the rate limit."""
 
 
+class AccessDenied(Exception):
+    """The key or the address is wrong. No request would succeed, so the job fails rather than the postings."""
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A model behind the widely used chat-completions HTTP protocol.
@@ -49,11 +55,15 @@ class ChatEndpoint:
         }
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.key_variable:
+            if not os.environ.get(self.key_variable):
+                raise AccessDenied(f"The executors have no environment variable {self.key_variable}")
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                 return json.load(response)["choices"][0]["message"]["content"]
         except urllib.error.HTTPError as error:
+            if error.code in (401, 402, 403, 404):
+                raise AccessDenied(f"HTTP {error.code}") from error
             if error.code < 500 and error.code not in (408, 429):
                 raise RequestRefused(f"HTTP {error.code}") from error
             raise
@@ -81,6 +91,8 @@ class CallPolicy:
             time.sleep(self.seconds_until_turn(time.time(), lane, lanes))
             try:
                 return call(), None
+            except AccessDenied:
+                raise
             except Exception as error:
                 problem = f"{type(error).__name__}: {error}"
                 if isinstance(error, RequestRefused):
@@ -93,13 +105,15 @@ class RemoteLabeller:
     """A labeller that calls a model from `lanes` tasks at once, by default one per core.
 
     The tasks share the rate limit without talking to each other, since each calls only on its own turns.
-    A posting whose calls all fail has no answer and carries the error; the others go on.
+    A posting whose calls all fail has no answer and carries the error; the others go on. Jobs store the
+    answers after every `wave_size` postings, which at the default pause is every eight or nine minutes.
     """
 
     model: Model
     policy: CallPolicy = CallPolicy()
     lanes: int | None = None
     preamble: str = PREAMBLE
+    wave_size: int = WAVE_SIZE
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         lanes = self.lanes or requests.sparkSession.sparkContext.defaultParallelism

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobsift.operators.skills import leaf
-from jobsift.plans.labelling.job import check_answers, label_in_waves, label_new_postings, label_postings
+from jobsift.plans.labelling.job import check_answers, label_new_postings, label_postings
 from jobsift.plans.labelling.labellers import RecordedReplies
 from jobsift.plans.labelling.prompts import guided_preamble, response_schema
-from jobsift.plans.labelling.remote import CallPolicy, ChatEndpoint, RemoteLabeller, RequestRefused
+from jobsift.plans.labelling.remote import AccessDenied, CallPolicy, ChatEndpoint, RemoteLabeller, RequestRefused
 from jobsift.plans.labelling.replies import (
     REJECTED_REPLIES,
     label_template_fill,
@@ -138,6 +138,15 @@ def test_job_creates_the_table_quarantines_failures_and_retries_them(spark, ware
     report = label_postings(warehouse, RecordedReplies(replies(spark, good="{}", bad="{}")))
     assert (report.new, report.loaded) == (3, 1)
     assert_rows(titles(warehouse.labels), [("good", "Engineer"), ("bad", None)])
+    assert warehouse.failed_labels.read().count() == 2
+
+
+def test_a_missing_key_fails_the_job_and_settles_no_posting(warehouse):
+    # The address and the variable are made up; nothing is sent.
+    endpoint = ChatEndpoint("https://model.example", "small", "UNSET_MODEL_KEY")
+    with pytest.raises(Exception, match="no environment variable UNSET_MODEL_KEY"):
+        label_postings(warehouse, RemoteLabeller(endpoint, CallPolicy(pause_seconds=0), lanes=1))
+    assert warehouse.label_attempts.read().count() == warehouse.failed_labels.read().count() == 0
 
 
 def test_restart_keeps_the_answers_that_were_already_given(spark, warehouse):
@@ -148,11 +157,22 @@ def test_restart_keeps_the_answers_that_were_already_given(spark, warehouse):
 
 
 def test_waves_cover_every_posting_once(spark, warehouse):
-    reports = label_in_waves(warehouse, RecordedReplies(replies(spark, good=ANSWER)), wave_size=2)
-    assert len(reports) == 2
+    labeller = RecordedReplies(replies(spark, good=ANSWER))
+    labeller.wave_size = 2
+    assert label_postings(warehouse, labeller).new == 4
+    assert len(warehouse.label_attempts.tokens()) == 2
     assert_rows(warehouse.label_attempts.read().select("job_id"), [("good",), ("bad",), ("silent",), (" ",)])
 
 
+def test_every_field_of_the_response_schema_is_explained():
+    def descriptions(node):
+        for child in node.get("properties", {}).values():
+            yield child["description"]
+            yield from descriptions(child)
+
+    assert len(set(descriptions(response_schema()))) == 60
+
+
 def test_preamble_names_each_fields_standard_values(spark, awkward_dir):
     preamble = guided_preamble(read_table(spark, awkward_dir, "label_vocabulary"))
     assert 'job_summary.role_seniority: ["Junior", "Senior"]' in preamble.splitlines()
@@ -234,7 +254,8 @@ def test_chat_endpoint_sends_prompt_schema_and_key(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("code", "raised"), [(400, RequestRefused), (429, urllib.error.HTTPError), (503, urllib.error.HTTPError)]
+    ("code", "raised"),
+    [(400, RequestRefused), (401, AccessDenied), (429, urllib.error.HTTPError), (503, urllib.error.HTTPError)],
 )
 def test_chat_endpoint_tells_final_errors_from_passing_ones(code, raised):
     error = urllib.error.HTTPError("https://model.example", code, "made up", {}, None)
