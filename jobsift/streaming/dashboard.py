@@ -5,28 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.functions.numbers import total
-from jobsift.operators.parallel import lookup, narrowed_to
-from jobsift.operators.postings import posting_ids, rows_per_posting
+from jobsift.operators.parallel import lookup
+from jobsift.operators.postings import labels_of, rows_per_posting
 from jobsift.operators.ranking import top_per_group
-from jobsift.operators.skills import with_skills
+from jobsift.operators.skills import postings_per, with_skills
 from jobsift.schemas import BIGINT, DATE, INT, STAGING_KEY, TEXT, struct
 from jobsift.sources.dataset import read_table, stream_table
 from jobsift.sources.table import Layout, Table
 from jobsift.sources.workspace import new_folder
-from jobsift.streaming.runner import first_arrivals, fold_batch, start, start_stateful
+from jobsift.streaming.runner import first_arrivals, fold_batch, fold_into_partitions, start, start_stateful
 
-DAILY_DEMAND = Layout(struct(ingestion_date=DATE, skill=TEXT, postings=BIGINT))
+DAILY_DEMAND = Layout(struct(ingestion_date=DATE, skill=TEXT, postings=BIGINT), partition_by="ingestion_date")
 COMPANY_COUNTS = Layout(struct(ingestion_date=DATE, company_name=TEXT, frequency=BIGINT))
 COMPANY_CHART = Layout(
     struct(item_rank=INT, ingestion_date=DATE, company_name=TEXT, frequency=BIGINT, total_jobs=BIGINT)
 )
 
 
-def _labels_of(batch: DataFrame, labels: DataFrame) -> DataFrame:
-    """Only the labels that a batch needs, so that a small batch never shuffles the whole label table."""
-    return narrowed_to(labels, posting_ids(batch), "job_id")
-
-
 class DailySkillDemand:
     """Keeps the number of distinct postings per date and skill in table `counts`."""
 
@@ -39,8 +34,8 @@ class DailySkillDemand:
         key, summed = ["ingestion_date", "skill"], F.sum("postings").alias("postings")
 
         def count(new_keys: DataFrame, batch_id: int) -> None:
-            gains = with_skills(new_keys, _labels_of(new_keys, labels)).select(*key, F.lit(1).alias("postings"))
-            fold_batch(self.counts, batch_id, lambda counts: counts.unionByName(gains).groupBy(key).agg(summed))
+            gains = postings_per(with_skills(new_keys, labels_of(new_keys, labels)), *key)
+            fold_into_partitions(self.counts, batch_id, gains, lambda counts: counts.groupBy(key).agg(summed))
 
         return start_stateful(first_arrivals(arrivals.select(*STAGING_KEY)), count, self.folder, every)
 
@@ -79,7 +74,7 @@ class TopCompanies:
         dates = counts.select("ingestion_date").union(batch.select("ingestion_date"))
         is_newest = F.col("ingestion_date") == F.lit(dates.agg(F.max("ingestion_date")).first()[0])
         rows = batch.where(is_newest)
-        weighted = lookup(rows, rows_per_posting(_labels_of(rows, labels), "frequency"), "job_id", "left")
+        weighted = lookup(rows, rows_per_posting(labels_of(rows, labels), "frequency"), "job_id", "left")
         return (
             counts.where(is_newest)
             .unionByName(weighted.drop("job_id"))

@@ -2,46 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.functions.names import LANDING_PREFIX, LANDING_SUFFIX, base_name
 from jobsift.functions.text import has_text
-from jobsift.operators.gate import first_suppliers, not_staged, supplied_by
+from jobsift.operators.gate import first_suppliers, not_staged, not_yet_in, supplied_by
 from jobsift.operators.html import Selector
-from jobsift.operators.parallel import together
-from jobsift.operators.postings import current_rows, rows_per_posting, unlabelled
+from jobsift.operators.parallel import narrowed_to, together
+from jobsift.operators.postings import current_rows, posting_ids, rows_per_posting, unlabelled_among
 from jobsift.operators.skills import leaf
 from jobsift.plans.ingest.loading import set_aside
-from jobsift.plans.ingest.parsing import parse_pages, read_selectors
-from jobsift.plans.labelling.job import LOADED, SKIPPED, check_answers, finish_interrupted, store_outcomes
+from jobsift.plans.ingest.parsing import parse_pages, read_selectors, skip_reason
+from jobsift.plans.labelling.job import LOADED, SKIPPED, ask_and_store, finish_interrupted
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
 from jobsift.schemas import BIGINT, DATE, RECORD_SCHEMA, STAGING_KEY, TEXT, joined, struct
 from jobsift.sources.dataset import read_table, stream_table
-from jobsift.sources.filesystem import literal_path
-from jobsift.sources.landing import LandedTable
+from jobsift.sources.filesystem import decoded_path, literal_path
+from jobsift.sources.landing import LandedTable, by_layout, read_layouts
 from jobsift.sources.table import Layout, Table
 from jobsift.sources.warehouse import Warehouse
-from jobsift.sources.workspace import new_folder
-from jobsift.streaming.runner import batch_token, start
+from jobsift.sources.workspace import materialise, new_folder
+from jobsift.streaming.runner import batch_token, files_of_batch, start
 
 _PAGE = struct(page_id=BIGINT, scrape_date=DATE)
 PARSED_RECORDS = Layout(joined(_PAGE, RECORD_SCHEMA), partition_by="scrape_date")
 UNPARSED_PAGES = Layout(joined(_PAGE, struct(source_file=TEXT, reason=TEXT)))
-KEY_SUPPLIERS = Layout(struct(job_id=TEXT, ingestion_date=DATE, landing_path=TEXT))
+KEY_SUPPLIERS = Layout(struct(job_id=TEXT, ingestion_date=DATE, landing_path=TEXT, delivery=TEXT))
+_LISTED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _saved_page(uri: str, modified: str, html: Column) -> list[Column]:
+    name = decoded_path(base_name(uri))
+    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col(modified).cast("timestamp_ntz"))
+    return [F.xxhash64(name).alias("page_id"), saved_at.alias("run_at"), name.alias("source_file"), html.alias("html")]
 
 
 def watch_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the files that a scraper saves in a folder, as pages dated by when they were saved."""
-    listed = "path string, modificationTime timestamp, length bigint, content binary"
-    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return spark.readStream.load(literal_path(folder), "binaryFile", listed).select(
-        F.xxhash64("path").alias("page_id"),
-        saved_at.alias("run_at"),
-        base_name("path").alias("source_file"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("html"),
-    )
+    """A stream of the files that a scraper saves in a folder, as pages dated by when they were saved, with their `uri`.
+
+    A name that starts with '_' or '.' is taken for a file that is still being written.
+    """
+    files = spark.readStream.load(literal_path(folder), "binaryFile", _LISTED_FILE)
+    page = _saved_page("uri", "modificationTime", F.try_validate_utf8(F.col("content").cast("string")))
+    return files.withColumn("uri", F.col("_metadata.file_path")).select(*page, "uri")
 
 
 class PageParser:
@@ -53,20 +58,26 @@ class PageParser:
         self.skipped = Table(spark, f"{folder}/skipped", UNPARSED_PAGES).open()
 
     def start(self, pages: DataFrame, selectors: Sequence[Selector], every: str | None = None) -> StreamingQuery:
-        """Start on a stream of page_id, run_at, source_file and html."""
+        """Start on a stream of page_id, run_at, source_file and html, or on that of `watch_page_folder`."""
+        scrape_date = F.col("run_at").cast("date").alias("scrape_date")
 
         def parse(batch: DataFrame, batch_id: int) -> None:
             cores = batch.sparkSession.sparkContext.defaultParallelism
             if batch.rdd.getNumPartitions() < cores:
                 batch = batch.repartition(cores, "page_id")
             parsed = parse_pages(batch, selectors).persist()
+            skipped = parsed.where(F.col("reason").isNotNull()).select(UNPARSED_PAGES.schema.names)
+            if "uri" in pages.columns:
+                # Spark takes a file of no bytes into a batch, but gives no row for it.
+                files = files_of_batch(batch.sparkSession, self.folder, batch_id)
+                empty = files.select(_saved_page("uri", "modified", F.lit(""))).join(parsed, "page_id", "left_anti")
+                skipped = skipped.union(empty.select("page_id", scrape_date, "source_file", skip_reason()))
             try:
                 self.records.append(parsed.where(F.col("reason").isNull()), batch_token(batch_id))
-                self.skipped.append(parsed.where(F.col("reason").isNotNull()), batch_token(batch_id))
+                self.skipped.append(skipped, batch_token(batch_id))
             finally:
                 parsed.unpersist()
 
-        scrape_date = F.col("run_at").cast("date").alias("scrape_date")
         return start(pages.select("page_id", scrape_date, "source_file", "html"), parse, self.folder, every)
 
     def outcomes(self) -> DataFrame:
@@ -95,15 +106,14 @@ def stream_parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the records of new files in a folder and its sub-folders, each with its landing_path.
+    """A stream of the landing_path of new files in a folder and its sub-folders.
 
     The parts of a folder named like a landing file are one file. So that they arrive in one batch, such a
-    folder must be moved in whole, as the parse job does. A file that was replaced in the meantime is passed over.
+    folder must be moved in whole, as the parse job does.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("ignoreMissingFiles", True)
-    records = reader.parquet(literal_path(folder), recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}")
-    landing_path = F.regexp_replace("_metadata.file_path", rf"(?<=\Q{LANDING_SUFFIX}\E)/part-[^/]*\z", "")
-    return records.withColumn("landing_path", landing_path)
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LANDING_SUFFIX}", "ignoreMissingFiles": True}
+    files = spark.readStream.load(literal_path(folder), "binaryFile", _LISTED_FILE, **options)
+    return files.select(F.regexp_replace("path", rf"(?<=\Q{LANDING_SUFFIX}\E)/part-[^/]*\z", "").alias("landing_path"))
 
 
 class FileLoader:
@@ -116,8 +126,25 @@ class FileLoader:
         self._prefix = prefix
 
     def start(self, landed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of records with their landing_path, in which each file arrives whole."""
-        return start(landed, self._load, self.folder, every)
+        """Start on a stream of records with their landing_path, or on that of `watch_landing_folder`.
+
+        A file's records must arrive whole, in one file of the stream. If they come in another one too, that
+        is a second delivery.
+        """
+        if landed.columns == ["landing_path"]:
+            return start(landed, lambda paths, batch_id: self._load(self._read(paths), batch_id), self.folder, every)
+        return start(landed.withColumn("delivery", F.input_file_name()), self._load, self.folder, every)
+
+    def _read(self, paths: DataFrame) -> DataFrame:
+        """The records of files of any layout. A file that isn't Parquet is named in the quarantine."""
+        spark, quarantine = self._warehouse.spark, self._warehouse.rejected_records.open()
+        groups = by_layout(spark, sorted(path for (path,) in paths.distinct().collect()))
+        if broken := [path for layout in groups if not layout.schema for path in groups[layout]]:
+            named = paths.where(F.col("landing_path").isin(broken)).distinct()
+            rejected = named.withColumn("reason", F.lit("not_parquet")).to(quarantine.layout.schema)
+            quarantine.append(not_yet_in(quarantine, rejected, "landing_path"))
+        records = read_layouts(spark, {layout: groups[layout] for layout in groups if layout.schema})
+        return records.withColumnRenamed("file_path", "landing_path").withColumn("delivery", F.lit(""))
 
     def _load(self, batch: DataFrame, batch_id: int) -> None:
         zone = LandedTable(batch, self._prefix)
@@ -139,7 +166,7 @@ class FileLoader:
 
     def added_keys(self) -> DataFrame:
         """Every key that the stream added, with the file that supplied it and its rows in staging."""
-        suppliers = self.suppliers.read()
+        suppliers = self.suppliers.read().drop("delivery")
         dates = [day for (day,) in suppliers.select("ingestion_date").distinct().collect()]
         staged = rows_per_posting(self._warehouse.staging.read(dates), "row_count", "ingestion_date")
         return suppliers.join(staged, list(STAGING_KEY))
@@ -157,16 +184,16 @@ def start_labelling(
 ) -> StreamingQuery:
     """Label postings as their staged rows arrive. Each is sent once, when it first has a description.
 
-    The pause between calls is the labeller's: `RemoteLabeller` keeps one, and recorded replies need none.
+    The pause between calls and the size of a wave are the labeller's: `RemoteLabeller` has both, and recorded
+    replies need neither.
     """
 
     def label(batch: DataFrame, _: int) -> None:
-        finish_interrupted(warehouse)
         attempts = warehouse.label_attempts.read().where(F.col("status") != SKIPPED)
         settled = warehouse.labels.read().select("job_id").union(attempts.select("job_id"))
-        described = current_rows(batch.where(has_text("job_description")), "job_description")
-        requests = unlabelled(described, settled).select("job_id", "job_description")
-        store_outcomes(warehouse, check_answers(labeller(requests)))
+        described = batch.where(has_text("job_description"))
+        new_ids = unlabelled_among(materialise(posting_ids(described), "arrived-ids"), settled)
+        ask_and_store(warehouse, labeller, current_rows(narrowed_to(described, new_ids, "job_id"), "job_description"))
 
     finish_interrupted(warehouse)
     needed = arrivals.select(*STAGING_KEY, "source_file", "job_description")

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsift.sources.filesystem import literal_path
-from jobsift.sources.table import Table
+from jobsift.sources.table import Layout, Table, write_laid_out
+from jobsift.sources.workspace import materialise
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,6 +47,14 @@ def start_stateful(stream: DataFrame, handle: BatchHandler, folder: str, every:
         settings.unset(_STATE_STORE)
 
 
+def files_of_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """`uri` and `modified` of the files that a file stream took for a batch, as its checkpoint lists them."""
+    log = f"{literal_path(folder)}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = spark.read.schema("path string, timestamp long, batchId long").json(log)
+    own = entries.where(F.col("batchId") == batch_id)
+    return own.select(F.col("path").alias("uri"), F.timestamp_millis("timestamp").alias("modified"))
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first holds it.
 
@@ -66,3 +75,19 @@ def fold_batch(table: Table, batch_id: int, merge: Callable[[DataFrame], DataFra
     if taken_in not in (batch_id, batch_id + 1):
         raise RuntimeError(f"{table.path} holds {taken_in} batches, but the stream's checkpoint is at {batch_id}")
     return table.replace(merge(table.read())) if taken_in == batch_id else table.read()
+
+
+def fold_into_partitions(table: Table, batch_id: int, gains: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch's rows exactly once into the partitions that they belong to, and leave the others alone.
+
+    `merge` reduces those partitions' rows together with the gains. Its result is kept beside the table
+    before it takes their place, so a replayed batch only repeats that last step.
+    """
+
+    def merged(_: DataFrame) -> DataFrame:
+        stored = materialise(gains, "batch-gains")
+        touched = [value for (value,) in stored.select(table.layout.partition_by).distinct().collect()]
+        return merge(table.read(touched).unionByName(stored))
+
+    changes = Table(table.spark, f"{table.path}_changes", Layout(table.layout.schema))
+    write_laid_out(fold_batch(changes, batch_id, merged), table.location(), table.layout, only_own_dates=True)

@@ -4,18 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobsift.schemas import BIGINT, INT, TEXT, TIMESTAMP, struct
+from jobsift.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, joined, struct
 from jobsift.sources.dataset import stream_table
 from jobsift.sources.table import Layout, Table
 from jobsift.sources.workspace import new_folder
-from jobsift.streaming.runner import batch_token, first_arrivals, fold_batch, start_stateful
+from jobsift.streaming.runner import first_arrivals, fold_into_partitions, start_stateful
 
 _CARD = ("search_id", "job_id")
 _SIGHTING = ("seen_at", "sighting_id", "page_num", "scroll_pass")
 _HOUR = ("hour_start", "search_location")
 
+# Searches are stored in blocks of neighbouring ids, so that a batch of recent searches touches few of them.
+SEARCHES_PER_BLOCK, SEARCH_BLOCKS = 1024, 4096
+
 FIRST_SIGHTINGS = Layout(
-    struct(search_id=BIGINT, job_id=TEXT, sighting_id=BIGINT, seen_at=TIMESTAMP, page_num=INT, scroll_pass=INT)
+    joined(
+        struct(search_id=BIGINT, job_id=TEXT, sighting_id=BIGINT, seen_at=TIMESTAMP, page_num=INT, scroll_pass=INT),
+        struct(search_block=BIGINT),
+    ),
+    partition_by="search_block",
 )
 HOURLY_PROGRESS = Layout(
     struct(
@@ -25,15 +32,17 @@ HOURLY_PROGRESS = Layout(
         without_id=BIGINT,
         searches=BIGINT,
         deepest_page=INT,
-    )
+        day=DATE,
+    ),
+    partition_by="day",
 )
 
 
 class FirstSightings:
     """Passes each card of a search on once, into table `passed_on`.
 
-    A card gets a further row there only as a correction, when an earlier sighting of it arrives late. A
-    batch thus writes just what it changed, however many cards came before.
+    An earlier sighting that arrives late takes its card's place there. A batch rewrites only the blocks
+    of the searches that it changed, however many came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,12 +58,17 @@ class FirstSightings:
         return start_stateful(changed, self._store, self.folder, every)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self.passed_on.append(batch, batch_token(batch_id))
+        def earliest(cards: DataFrame) -> DataFrame:
+            first = F.min(F.struct(*_SIGHTING, "search_block")).alias("first")
+            return cards.groupBy(*_CARD).agg(first).select(*_CARD, "first.*")
+
+        block = F.pmod(F.expr(f"search_id DIV {SEARCHES_PER_BLOCK}"), SEARCH_BLOCKS)
+        changed = batch.drop("batch_time").withColumn("search_block", block)
+        fold_into_partitions(self.passed_on, batch_id, changed, earliest)
 
     def read(self) -> DataFrame:
-        """One row per search and card, corrections applied."""
-        cards = self.passed_on.read().groupBy(*_CARD).agg(F.min(F.struct(*_SIGHTING)).alias("first"))
-        return cards.select(*_CARD, "first.*").select(*FIRST_SIGHTINGS.schema.names)
+        """One row per search and card."""
+        return self.passed_on.read().drop("search_block")
 
 
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +104,19 @@ class ScrapeProgress:
         ones = (flag.cast("bigint").alias(name) for name, flag in counted.items())
         gains = facts.select(*_HOUR, *ones, F.col("page_num").alias("deepest_page"))
         totals = [*(F.sum(name).alias(name) for name in counted), F.max("deepest_page").alias("deepest_page")]
-        fold_batch(self.counts, batch_id, lambda counts: counts.unionByName(gains).groupBy(*_HOUR).agg(*totals))
+
+        def per_hour(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(*_HOUR).agg(*totals).withColumn("day", F.col("hour_start").cast("date"))
+
+        fold_into_partitions(self.counts, batch_id, per_hour(gains), per_hour)
+
+    def read(self) -> DataFrame:
+        """One row per hour and location."""
+        return self.counts.read().drop("day")
 
 
 def stream_scrape_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the data set's card sightings as a stream, and return the hourly counts."""
     progress = ScrapeProgress(spark, new_folder(spark, "progress-stream"))
     progress.start(stream_table(spark, data_dir, "card_sightings")).awaitTermination()
-    return progress.counts.read()
+    return progress.read()

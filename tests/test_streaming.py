@@ -10,7 +10,7 @@ import pytest
 
 from jobsift.operators.skills import leaf
 from jobsift.plans.labelling.labellers import RecordedReplies
-from jobsift.schemas import RECORD_SCHEMA
+from jobsift.schemas import BIGINT, RECORD_SCHEMA, struct
 from jobsift.sources.dataset import read_table, stream_table
 from jobsift.sources.warehouse import Warehouse
 from jobsift.streaming import sql
@@ -28,7 +28,17 @@ from jobsift.streaming.runner import fold_batch
 from jobsift.streaming.scraping import FirstSightings, ScrapeProgress
 from tests import plain
 from tests.awkward import SELECTORS, page
-from tests.support import assert_matches_sql, assert_rows, day, frame, posting, stopped_at, table_rows, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    frame,
+    label,
+    posting,
+    stopped_at,
+    table_rows,
+    write_file,
+)
 
 
 def replay_last_batch(folder):
@@ -62,16 +72,16 @@ def run_roughly(spark, awkward_dir, tmp_path):
 
 def test_first_sightings(spark, awkward_dir, tmp_path, run_roughly):
     job = FirstSightings(spark, tmp_path / "out")
-    run_roughly("card_sightings", job.start, job.folder, "_appended", 2)
+    run_roughly("card_sightings", job.start, job.folder, "v00000002/_READY")
     assert_matches_sql(job.read(), awkward_dir, sql.FIRST_SIGHTINGS_SQL)
-    passed_on = job.passed_on.read().collect()
+    passed_on = job.passed_on.read().select("search_id", "job_id").collect()
     assert len(passed_on) == len(set(passed_on))
 
 
 def test_scrape_progress(spark, awkward_dir, tmp_path, run_roughly):
     job = ScrapeProgress(spark, tmp_path / "out")
     run_roughly("card_sightings", job.start, job.folder, "v00000002/_READY")
-    assert_matches_sql(job.counts.read(), awkward_dir, sql.HOURLY_PROGRESS_SQL)
+    assert_matches_sql(job.read(), awkward_dir, sql.HOURLY_PROGRESS_SQL)
 
 
 def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, tmp_path):
@@ -85,6 +95,19 @@ def test_daily_skill_demand(spark, awkward_dir, tmp_path, run_roughly):
     assert_matches_sql(job.counts.read(), awkward_dir, sql.DAILY_DEMAND_SQL)
 
 
+def test_a_batch_rewrites_only_its_own_dates(spark, tmp_path):
+    job = DailySkillDemand(spark, tmp_path / "out")
+    labels = frame(spark, "posting_labels", [label(job_id, query=["q"]) for job_id in "ab"])
+
+    def first_days_files_after(number, *rows):
+        write_file(tmp_path / "staged_postings.parquet" / f"{number}.parquet", "staged_postings", rows)
+        job.start(stream_table(spark, str(tmp_path), "staged_postings"), labels).awaitTermination()
+        return job.counts.read([day(1)]).inputFiles()
+
+    assert first_days_files_after(1, posting("a", 1), posting("a", 2)) == first_days_files_after(2, posting("b", 2))
+    assert_rows(job.counts.read(), [(day(1), "q", 1), (day(2), "q", 2)])
+
+
 def test_top_companies(spark, awkward_dir, tmp_path, run_roughly):
     job, labels = TopCompanies(spark, tmp_path / "out"), read_table(spark, awkward_dir, "posting_labels")
     run_roughly("staged_postings", lambda stream: job.start(stream, labels), job.folder, "chart/v00000002")
@@ -130,9 +153,11 @@ def test_pages_are_parsed_from_a_watched_folder(spark, tmp_path):
     saved.parent.mkdir()
     saved.write_text(page("10000001"))
     os.utime(saved, (saved_at, saved_at))
+    saved.with_name("no bytes%.html").touch()
     job = PageParser(spark, tmp_path / "out")
     job.start(watch_page_folder(spark, saved.parent), SELECTORS).awaitTermination()
     assert_rows(job.records.read().select("job_id", "source_file", "scrape_date"), [("10000001", "é 1.html", day(1))])
+    assert_rows(job.skipped.read().select("source_file", "reason"), [("no bytes%.html", "empty")])
 
 
 def label_outcomes(data_dir):
@@ -197,3 +222,26 @@ def test_watched_folder_loads_each_key_once(spark, tmp_path):
     )
     assert warehouse.staging.read().count() == 6
     assert_rows(warehouse.rejected_records.read().select("reason"), [("no_job_id",), ("no_date",)])
+
+
+def test_a_file_delivered_twice_in_one_batch_counts_once(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "out")
+    warehouse.staging.open()
+    records = [{"landing_path": "postings_2025-03-01.parquet", "job_id": job_id} for job_id in ("a", "b", "b", None)]
+    for delivery in range(2):
+        write_file(tmp_path / "landed_records.parquet" / f"{delivery}.parquet", "landed_records", records)
+    loader = FileLoader(warehouse)
+    loader.start(stream_table(spark, str(tmp_path), "landed_records")).awaitTermination()
+    assert_rows(loader.added_keys().select("job_id", "row_count"), [("a", 1), ("b", 2)])
+    assert warehouse.rejected_records.read().count() == 1
+
+
+def test_odd_files_do_not_stop_the_watcher(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "a b")
+    warehouse.staging.open()
+    write_file(f"{warehouse.landing_folder}/postings_2025-03-01.parquet", struct(job_id=BIGINT), [{"job_id": 7}])
+    write_file(f"{warehouse.landing_folder}/postings_2025-03-02.parquet", RECORD_SCHEMA, [{"job_id": "08"}])
+    (tmp_path / "a b" / "landing" / "postings_2025-03-03.parquet").write_text("made-up damage, no Parquet")
+    FileLoader(warehouse).start(watch_landing_folder(spark, warehouse.landing_folder)).awaitTermination()
+    assert_rows(warehouse.staging.read().select("job_id"), [("7",), ("08",)])
+    assert_rows(warehouse.rejected_records.read().select("reason"), [("not_parquet",)])
