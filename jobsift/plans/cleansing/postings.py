@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import posted_date
 from jobsift.functions.postings import experience_phrase, experience_years
 from jobsift.functions.text import folded, normalised
-from jobsift.operators.postings import current_rows, daily_rows
+from jobsift.operators.postings import current_rows
 from jobsift.schemas import BIGINT, DATE, STAGING_KEY, TEXT, struct
 from jobsift.sources.dataset import read_table
 from jobsift.sources.table import Layout, Table
-from jobsift.sources.workspace import new_folder
+from jobsift.sources.workspace import materialise, new_folder
 
 CLEANED_COLUMNS = ("job_title", "company_name", "location", "employment_type", "workplace_type", "job_description")
 CLEAN_POSTINGS = Layout(
@@ -18,7 +18,9 @@ CLEAN_POSTINGS = Layout(
     partition_by="ingestion_date",
     required=STAGING_KEY,
     description="One row per posting and day, with normalised text",
+    prearranged=True,
 )
+CROWDED_KEY_ROWS = 10_000
 
 
 def require_unique_key(rows: DataFrame) -> None:
@@ -28,9 +30,29 @@ def require_unique_key(rows: DataFrame) -> None:
         raise ValueError(f"The key is not unique, for example: {repeated}")
 
 
+def one_row_per_key(staged: DataFrame) -> DataFrame:
+    """For each posting and date, the row of the greatest source_file and the number of `merged_rows`.
+
+    Text is shuffled once, into ranges of date and id, which serve both the merge and the write by date. Keys
+    too crowded for one task are found from the key columns alone, and only their rows are merged beforehand.
+    """
+    key, content = ["ingestion_date", "job_id"], ["source_file", *CLEANED_COLUMNS]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        totals = F.max(F.struct(*content)).alias("last"), F.sum("merged_rows").alias("merged_rows")
+        return rows.groupBy(key).agg(*totals).select(*key, "last.*", "merged_rows")
+
+    rows = staged.select(*key, *content, F.lit(1).alias("merged_rows"))
+    crowded = staged.groupBy(key).count().where(F.col("count") > CROWDED_KEY_ROWS).select(key)
+    if not crowded.isEmpty():
+        crowded = materialise(crowded, "crowded-keys")
+        rows = rows.join(crowded, key, "left_anti").union(merged(rows.join(crowded, key, "left_semi")))
+    return merged(rows.repartitionByRange(*key))
+
+
 def cleanse(staged: DataFrame, table_path: str) -> DataFrame:
     """Replace the clean table by one normalised row per key. It is published only if the key holds."""
-    rows = daily_rows(staged, *CLEANED_COLUMNS).withColumns({name: normalised(name) for name in CLEANED_COLUMNS})
+    rows = one_row_per_key(staged).withColumns({name: normalised(name) for name in CLEANED_COLUMNS})
     return Table(staged.sparkSession, table_path, CLEAN_POSTINGS).replace(rows, check=require_unique_key)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import week_start
 from jobsift.functions.text import capitalised
 from jobsift.operators.parallel import lookup, never_broadcast
-from jobsift.operators.postings import labelled, newest_rows, rows_per_posting, with_id
+from jobsift.operators.postings import labelled, labels_of, newest_rows, rows_per_posting, with_id
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import as_texts, list_name, numbered_items, postings_per
 from jobsift.schemas import LEAVES, STAGING_COLUMNS, Leaf
@@ -79,7 +79,7 @@ def placed(catalogue: DataFrame) -> DataFrame:
 def _weighted_items(staged: DataFrame, labels: DataFrame, charts: Charts) -> DataFrame:
     """The snapshot's items, each with the number of pairs of row and label that it stands for."""
     newest = newest_rows(staged)
-    posting_side = lookup(newest, rows_per_posting(labels, "weight"), "job_id")
+    posting_side = lookup(newest, rows_per_posting(labels_of(newest, labels), "weight"), "job_id")
     label_side = lookup(labels, rows_per_posting(newest, "weight"), "job_id")
     return charts.posting_items(posting_side, "weight").union(charts.label_items(label_side, "weight"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.numbers import exact, to_one_decimal, total
 from jobsift.functions.postings import is_remote
 from jobsift.operators.parallel import lookup
-from jobsift.operators.postings import newest_rows, rows_per_posting, with_id
+from jobsift.operators.postings import labels_of, newest_rows, rows_per_posting, with_id
 from jobsift.operators.ranking import commonest
 from jobsift.operators.skills import leaf
 from jobsift.plans.dashboard.views import NOT_AVAILABLE
@@ -87,7 +87,8 @@ def headline_figures(staged: DataFrame, labels: DataFrame) -> DataFrame:
     """Exactly one row with the newest date's figures. Without data the counts are 0 and the rest null."""
     counts = ("total_jobs", "unique_companies")
     others = ("avg_min_exp", "common_role", "common_location", "remote_percentage")
-    return figures_per_date(newest_rows(staged), labels).agg(
+    newest = newest_rows(staged)
+    return figures_per_date(newest, labels_of(newest, labels)).agg(
         *(total(name).alias(name) for name in counts),
         *(F.max(name).alias(name) for name in others),
         F.max("ingestion_date").cast("string").alias("latest_ingestion_date"),

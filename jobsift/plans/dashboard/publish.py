@@ -10,6 +10,7 @@ from jobsift.plans.dashboard.charts import bar_series, layout, top_items
 from jobsift.plans.dashboard.figures import figure_cards, headline_figures
 from jobsift.plans.dashboard.snapshot import publish_snapshot
 from jobsift.plans.dashboard.views import detail_sheets, posting_list
+from jobsift.plans.vocabulary.labels import refresh_standard_labels
 from jobsift.schemas import LEAF_BY_NAME, SKILL_LISTS
 from jobsift.sources.dataset import SCHEMAS
 from jobsift.sources.table import Layout, Table
@@ -35,9 +36,15 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(charts), SCHEMAS["chart_catalogue"])
 
 
-def publish_dashboard(warehouse: Warehouse, catalogue: DataFrame | None = None) -> dict[str, Table]:
-    """Replace the snapshot and the tables under `<warehouse>/dashboard`, and return those by name."""
-    spark, staged, labels = warehouse.spark, warehouse.staging.read(), warehouse.labels.read()
+def publish_dashboard(
+    warehouse: Warehouse, catalogue: DataFrame | None = None, vocabulary: DataFrame | None = None
+) -> dict[str, Table]:
+    """Replace the snapshot and the tables under `<warehouse>/dashboard`, and return those by name.
+
+    With a vocabulary they are built from the standard labels, so that each thing is counted under one name.
+    """
+    spark, staged = warehouse.spark, warehouse.staging.read()
+    labels = warehouse.labels.read() if vocabulary is None else refresh_standard_labels(warehouse, vocabulary)
     catalogue = standard_catalogue(spark) if catalogue is None else catalogue
     snapshot = publish_snapshot(staged, labels, warehouse.snapshot).rows
     contents = {

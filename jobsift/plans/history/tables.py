@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import fingerprint
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, narrowed_to
 from jobsift.operators.postings import daily_rows, posting_ids
 from jobsift.schemas import BIGINT, DATE, INT, RECORD_COLUMNS, RECORD_SCHEMA, TEXT, joined, struct
 from jobsift.sources.dataset import read_table
 from jobsift.sources.table import Layout, Table
-from jobsift.sources.workspace import new_folder, write_parquet
+from jobsift.sources.workspace import materialise, new_folder, write_parquet
 
 _VERSIONED = ("job_title", "company_name", "location", "workplace_type")
 _EXTRACTED = ("job_id", "ingestion_date", "source_file", "job_title", "company_name", "job_description")
@@ -41,12 +41,14 @@ def rows_after(staged: DataFrame, last_processed: date) -> DataFrame:
 def extract_new_rows(staged: DataFrame, folder: str, last_processed: date | None = None) -> DataFrame:
     """Write the rows after a date, by default the stored mark, and only then move the mark; return them.
 
-    The first run without a date extracts everything. Each extract is named after the mark it starts from.
+    The first run without a date extracts everything, and one with a date leaves at least that date as the
+    mark. Each extract is named after the mark it starts from.
     """
     marks = Table(staged.sparkSession, f"{folder}/mark", EXTRACT_MARK).open()
-    mark = last_processed or marks.read().agg(F.max("last_processed")).first()[0] or date.min
+    (stored,) = marks.read().agg(F.max("last_processed")).first()
+    mark = last_processed or stored or date.min
     extract = write_parquet(rows_after(staged, mark), f"{folder}/extract_after_{mark}")
-    (newest,) = extract.agg(F.max("ingestion_date")).first()
+    newest = extract.agg(F.max("ingestion_date")).first()[0] or (None if stored else last_processed)
     if newest:
         marks.replace(staged.sparkSession.range(1, numPartitions=1).select(F.lit(newest).alias("last_processed")))
     return extract
@@ -61,15 +63,19 @@ def incremental_extract(spark: SparkSession, data_dir: str, last_processed: date
 def merge_load(load: DataFrame, table_path: str) -> DataFrame:
     """Upsert staged rows into the table of current postings, and return the stored table.
 
-    The newer row always wins, so loads may come late, in any order or twice.
+    The newer row always wins, so loads may come late, in any order or twice. Only the load's postings are
+    merged; the others are copied into the new version as they are.
     """
     table = Table(load.sparkSession, table_path, CURRENT_POSTINGS).open()
     seen = F.col("ingestion_date")
     arrivals = load.select(*RECORD_COLUMNS, seen.alias("first_seen"), seen.alias("last_seen"))
     content = [name for name in RECORD_COLUMNS if name not in ("job_id", "source_file")]
     newest = F.max(F.struct("last_seen", "source_file", *content)).alias("newest")
-    merged = table.read().unionByName(arrivals).groupBy("job_id").agg(newest, F.min("first_seen").alias("first_seen"))
-    return table.replace(merged.select("job_id", "newest.*", "first_seen"))
+    stored, loaded_ids = table.read(), materialise(posting_ids(load), "loaded-ids")
+    contenders = narrowed_to(stored, loaded_ids, "job_id").unionByName(arrivals)
+    merged = contenders.groupBy("job_id").agg(newest, F.min("first_seen").alias("first_seen"))
+    untouched = stored.join(loaded_ids, "job_id", "left_anti")
+    return table.replace(untouched.unionByName(merged.select("job_id", "newest.*", "first_seen")))
 
 
 def versions(staged: DataFrame) -> DataFrame:

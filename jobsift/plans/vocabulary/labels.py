@@ -1,45 +1,62 @@
 """Whole labels rewritten with standard names, so that charts and training sets count each thing once."""
 
-import json
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from jobsift.functions.json import compact_json
 from jobsift.functions.text import folded, trimmed, without_blanks
-from jobsift.operators.skills import as_texts
+from jobsift.operators.parallel import lookup, never_broadcast
+from jobsift.operators.skills import as_texts, list_name, numbered_items
 from jobsift.plans.vocabulary.conformance import controlled_leaves
-from jobsift.plans.vocabulary.names import final_names
-from jobsift.schemas import LABEL_SECTIONS, LABEL_TEMPLATE
-from jobsift.sources.dataset import read_tables, settings_rows
+from jobsift.plans.vocabulary.names import TERM, final_names
+from jobsift.schemas import LABEL_SECTIONS, LABEL_TEMPLATE, Leaf
+from jobsift.sources.dataset import read_table
+from jobsift.sources.warehouse import Warehouse
 
 # A version at the end of a folded name, as in 'name3', 'name 3.x' or 'name v2.1'.
 _VERSION = r"(?: v| )?[0-9]+(?:\.[0-9x]+)*\z"
 
 
-def _standard_names(items: Column, names: Column) -> Column:
+def _terms(item: Column) -> list[Column]:
+    """What an item is looked up under, in order."""
+    return [folded(item), F.regexp_replace(folded(item), _VERSION, "")]
+
+
+def _standard_names(items: Column, list_no: Column) -> Column:
     def standard(item: Column) -> Column:
-        term = folded(item)
-        known = (F.try_element_at(names, key) for key in (term, F.regexp_replace(term, _VERSION, "")))
+        known = (F.try_element_at("names", F.concat_ws(" ", list_no, term)) for term in _terms(item))
         return F.coalesce(*known, trimmed(item))
 
     return F.array_distinct(F.transform(without_blanks(items), standard))
 
 
+def _with_their_names(labels: DataFrame, leaves: list[Leaf], vocabulary: DataFrame) -> DataFrame:
+    """Add the leaves' `lists`, and `names`, which maps a list's number and a term in it to today's name.
+
+    Labels are matched with their names by a hash of their values, so the map stays as small as one label.
+    """
+    lists = F.array(*map(as_texts, leaves)).cast("array<array<string>>")
+    # Behind a generator, the optimizer doesn't derive join conditions from every combination of the leaves.
+    hashed = labels.withColumn("lists", F.explode(F.array(lists))).withColumn("content", F.xxhash64("lists"))
+    terms = (
+        hashed.select("content", F.posexplode("lists").alias("list_no", "items"))
+        .withColumns({"field": list_name(field.name for field in leaves), "item": F.explode("items")})
+        .withColumn("term", F.explode(F.array(*_terms(F.col("item")))))
+    )
+    entry = F.struct(F.concat_ws(" ", "list_no", "term"), "final_name")
+    named = lookup(terms, final_names(vocabulary), TERM)
+    names = named.groupBy("content").agg(F.map_from_entries(F.collect_set(entry)).alias("names"))
+    return lookup(hashed, never_broadcast(names), "content", "left")
+
+
 def with_standard_names(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The labels, in their own schema, with every value of a controlled field under today's name.
 
     Renamings are followed to their end, and a version is ignored unless the vocabulary lists it. Unknown
-    values are only trimmed. Blank values go, and so do repeats in a list. The vocabulary travels in the
-    plan as a constant, so the labels are not shuffled.
+    values are only trimmed. Blank values go, and so do repeats in a list. The vocabulary may be of any size.
     """
-    leaves, names = controlled_leaves(vocabulary), defaultdict(dict)
-    for field, term, final_name, _ in settings_rows(final_names(vocabulary)):
-        names[field][term] = final_name
-    by_leaf = F.from_json(F.lit(json.dumps([names[field.name] for field in leaves])), "array<map<string,string>>")
-    standard = F.zip_with(F.array(*map(as_texts, leaves)).cast("array<array<string>>"), by_leaf, _standard_names)
+    leaves = controlled_leaves(vocabulary)
     replacements = {
         field.path: f"standard[{index}]" if field.is_list else f"get(standard[{index}], 0)"
         for index, field in enumerate(leaves)
@@ -52,10 +69,17 @@ def with_standard_names(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
         return f"if({path} IS NULL, NULL, struct({parts})) AS {field.name}"
 
     sections = (rewritten(section.name, section) for section in LABEL_TEMPLATE)
-    return labels.withColumn("standard", standard).selectExpr("job_id", *sections)
+    named = _with_their_names(labels, leaves, vocabulary)
+    return named.withColumn("standard", F.transform("lists", _standard_names)).selectExpr("job_id", *sections)
+
+
+def refresh_standard_labels(warehouse: Warehouse, vocabulary: DataFrame) -> DataFrame:
+    """Replace the warehouse's table of standard labels, from which charts and training sets can be built."""
+    return warehouse.standard_labels.replace(with_standard_names(warehouse.labels.read(), vocabulary))
 
 
 def standardise_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite each of the data set's labels with standard names, and return it as JSON."""
-    labels = with_standard_names(*read_tables(spark, data_dir, "posting_labels", "label_vocabulary"))
+    """Store the data set's labels with standard names, and return each as JSON."""
+    warehouse = Warehouse.on_top_of(spark, data_dir, "posting_labels")
+    labels = refresh_standard_labels(warehouse, read_table(spark, data_dir, "label_vocabulary"))
     return labels.select("job_id", compact_json(F.struct(*LABEL_SECTIONS)).alias("label_json"))

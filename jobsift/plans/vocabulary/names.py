@@ -1,10 +1,10 @@
 """From the many spellings of a technology to one standard name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import folded
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, never_broadcast
 from jobsift.operators.postings import with_id
 from jobsift.operators.skills import leaf_items, skill_terms
 from jobsift.schemas import BIGINT, BOOLEAN, SKILL_LISTS, TEXT, struct
@@ -47,24 +47,41 @@ def _postings_per_term(terms: DataFrame) -> DataFrame:
     return terms.groupBy(TERM).agg(F.count_distinct("job_id").alias("postings"))
 
 
-def unknown_terms(labels: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
-    """The skill names that the vocabulary lacks, each with the canonical of the nearest alias, if one is near.
+def _segment(text: str, chars: Column, number: Column, shift: Column | int, segments: int) -> Column:
+    """Where an alias of so many characters has its segment of this number, the text's characters, shifted."""
+    start, end = (F.floor(chars * cut / segments).cast("int") for cut in (number, number + 1))
+    return F.concat_ws(":", chars, number, F.substr(text, start + shift + 1, end - start))
+
 
-    A term meets only its own field's aliases of nearly its length, so the work grows with the terms alone.
+def _near_aliases(terms: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """Each term with the canonicals of its field's aliases within the edits, some of them more than once.
+
+    If an alias is cut into one segment more than there are edits, one segment is intact in the term and has
+    hardly moved. Only such pairs are compared; see Li et al., "Pass-Join" (2011).
     """
-    known = spellings(vocabulary)
-    unknown = _postings_per_term(lookup(skill_terms(labels), known, TERM, "left_anti"))
-    near_lengths = F.sequence(F.length("term") - max_edits, F.length("term") + max_edits)
-    aliases = known.withColumn("chars", F.explode(near_lengths)).toDF("field", "alias", "suggestion", "chars")
-    edits = F.levenshtein("term", "alias")
-    candidate = F.when(edits <= max_edits, F.struct(edits.alias("edit_distance"), "suggestion"))
-    return (
-        unknown.withColumn("chars", F.length("term"))
-        .join(aliases, ["field", "chars"], "left")
-        .groupBy(*TERM, "postings")
-        .agg(F.min(candidate).alias("nearest"))
-        .select(*TERM, "postings", "nearest.suggestion", "nearest.edit_distance")
+    segments, chars, number = max_edits + 1, F.col("chars"), F.col("number")
+    each_segment = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
+    aliases = known.toDF("field", "alias", "suggestion").withColumn("number", each_segment)
+    aliases = aliases.withColumn("segment", _segment("alias", F.length("alias"), number, 0, segments)).drop("number")
+    grown, later_edits = F.length("term") - chars, max_edits - number
+    probes = (
+        terms.withColumn("chars", F.explode(F.sequence(F.length("term") - max_edits, F.length("term") + max_edits)))
+        .withColumn("number", each_segment)
+        .withColumn("shift", F.explode(F.sequence(-number, number)))
+        .where(F.abs(grown - F.col("shift")) <= later_edits)
+        .select(*TERM, _segment("term", chars, number, F.col("shift"), segments).alias("segment"))
     )
+    pairs = never_broadcast(probes).join(aliases, ["field", "segment"])
+    return pairs.withColumn("edit_distance", F.levenshtein("term", "alias", max_edits)).where("edit_distance >= 0")
+
+
+def unknown_terms(labels: DataFrame, vocabulary: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The skill names that the vocabulary lacks, each with the canonical of the nearest alias, if one is near."""
+    known = spellings(vocabulary)
+    unknown = materialise(_postings_per_term(lookup(skill_terms(labels), known, TERM, "left_anti")), "unknown-terms")
+    closest = F.min(F.struct("edit_distance", "suggestion")).alias("nearest")
+    nearest = _near_aliases(unknown, known, max_edits).groupBy(TERM).agg(closest)
+    return unknown.join(nearest, TERM, "left").select(*TERM, "postings", "nearest.suggestion", "nearest.edit_distance")
 
 
 def unknown_term_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

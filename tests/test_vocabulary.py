@@ -1,11 +1,13 @@
 """Suggestions, chains of former names, standard labels and the dictionary labeller."""
 
 import json
+import random
 from collections import Counter, defaultdict
 
 from jobsift.operators.skills import leaf
+from jobsift.plans.labelling.prompts import guided_preamble
 from jobsift.plans.vocabulary.labels import standardise_labels, with_standard_names
-from jobsift.plans.vocabulary.names import final_names, unknown_term_suggestions
+from jobsift.plans.vocabulary.names import final_names, unknown_term_suggestions, unknown_terms
 from jobsift.plans.vocabulary.sql import DICTIONARY_TAGS_SQL
 from jobsift.plans.vocabulary.tagging import DictionaryLabeller, dictionary_labelling
 from jobsift.schemas import SKILL_LISTS
@@ -64,6 +66,23 @@ def test_labels_are_rewritten_with_todays_names(spark):
     )
 
 
+def test_a_vocabulary_may_be_large(spark):
+    words = vocabulary(spark, "query", *((f"alias {number}x", f"Name{number}") for number in range(50_000)))
+    labels = frame(spark, "posting_labels", [label("1", query=["Alias 49999x", "alias 7x"])])
+    assert_rows(with_standard_names(labels, words).select(leaf("query")), [(["Name49999", "Name7"],)])
+    assert "Name7" not in guided_preamble(words)
+
+
+def test_no_near_alias_is_missed_however_short(spark):
+    draw = random.Random(1)
+    aliases, terms = ({"".join(draw.choices("abcd", k=draw.randint(1, 8))) for _ in range(n)} for n in (40, 1500))
+    labels = frame(spark, "posting_labels", [label("1", query=list(terms))])
+    found = unknown_terms(labels, vocabulary(spark, "query", *zip(aliases, aliases)))
+    nearest = {term: min((edit_distance(term, alias), alias) for alias in aliases) for term in terms - aliases}
+    expected = [(term, *(best if best[0] <= 2 else (None, None))) for term, best in nearest.items()]
+    assert_rows(found.select("term", "edit_distance", "suggestion"), expected)
+
+
 def test_standard_labels_stay_as_they_are(spark, sample_dir, tmp_path):
     once = standardise_labels(spark, sample_dir).collect()
     assert len(once) == len(table_rows(sample_dir, "posting_labels"))
