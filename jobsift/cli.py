@@ -18,11 +18,11 @@ from jobsift.plans.ingest.daily import run_chain
 from jobsift.plans.ingest.loading import UndatedFileError, backfill, load_folder
 from jobsift.plans.ingest.parsing import parse_folder, read_page_folder, read_selectors
 from jobsift.plans.ingest.tables import create_tables, register_tables
-from jobsift.plans.labelling.job import label_in_waves, label_postings
+from jobsift.plans.labelling.job import label_postings
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
 from jobsift.plans.labelling.prompts import PAUSE_SECONDS, PREAMBLE, guided_preamble
-from jobsift.plans.labelling.remote import CallPolicy, ChatEndpoint, RemoteLabeller
-from jobsift.plans.learning.extractor import DistilledExtractor
+from jobsift.plans.labelling.remote import WAVE_SIZE, CallPolicy, ChatEndpoint, RemoteLabeller
+from jobsift.plans.learning.extractor import LexiconExtractor
 from jobsift.plans.vocabulary.tagging import DictionaryLabeller
 from jobsift.session import build_session
 from jobsift.sources.dataset import SCHEMAS, read_tables
@@ -60,10 +60,10 @@ def _labeller(spark: SparkSession, options: Options) -> Labeller:
     if options.dictionary:
         return DictionaryLabeller(_read(spark, options.dictionary, "label_vocabulary"))
     if options.extractor:
-        return DistilledExtractor(spark, options.extractor)
+        return LexiconExtractor(spark, options.extractor)
     preamble = guided_preamble(_read(spark, options.guide, "label_vocabulary")) if options.guide else PREAMBLE
     model = ChatEndpoint(*options.endpoint, options.key_variable)
-    return RemoteLabeller(model, CallPolicy(options.pause), options.lanes, preamble)
+    return RemoteLabeller(model, CallPolicy(options.pause), options.lanes, preamble, options.wave_size)
 
 
 def _setup(spark: SparkSession, options: Options) -> None:
@@ -103,17 +103,14 @@ def _watch(spark: SparkSession, options: Options) -> None:
 
 def _label(spark: SparkSession, options: Options) -> None:
     """Label the staged postings that have no label yet."""
-    warehouse, labeller = Warehouse(spark, options.warehouse), _labeller(spark, options)
-    if options.wave_size:
-        label_in_waves(warehouse, labeller, options.wave_size)
-    else:
-        label_postings(warehouse, labeller)
+    label_postings(Warehouse(spark, options.warehouse), _labeller(spark, options))
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh the dashboard's tables."""
     catalogue = _read(spark, options.charts, "chart_catalogue") if options.charts else None
-    for name, table in publish_dashboard(Warehouse(spark, options.warehouse), catalogue).items():
+    vocabulary = _read(spark, options.vocabulary, "label_vocabulary") if options.vocabulary else None
+    for name, table in publish_dashboard(Warehouse(spark, options.warehouse), catalogue, vocabulary).items():
         log.info("Published %s at %s", name, table.location())
 
 
@@ -163,12 +160,13 @@ def _parser() -> argparse.ArgumentParser:
     source = labelling.add_mutually_exclusive_group(required=True)
     source.add_argument("--replies", help="answer from this table of recorded replies")
     source.add_argument("--dictionary", help="answer by looking this vocabulary up")
-    source.add_argument("--extractor", help="answer with the distilled extractor in this folder")
+    source.add_argument("--extractor", help="answer with the lexicon extractor in this folder")
     source.add_argument("--endpoint", nargs=2, metavar=("URL", "MODEL"), help="ask a chat-completions endpoint")
     labelling.add_argument("--key-variable", help="the executors' environment variable with the endpoint's key")
     labelling.add_argument("--guide", help="a vocabulary whose names the prompt lists")
     labelling.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between calls, cluster-wide")
     labelling.add_argument("--lanes", type=int, help="how many tasks call the endpoint")
+    labelling.add_argument("--wave-size", type=int, default=WAVE_SIZE, help="store the answers after this many calls")
 
     setup = command(_setup, "warehouse")
     setup.add_argument("--history", help="a data set whose staged postings and labels are moved in")
@@ -181,9 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "landing", "warehouse", parents=[naming])
     watch = command(_watch, "landing", "warehouse", parents=[naming])
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    label = command(_label, "warehouse", parents=[labelling])
-    label.add_argument("--wave-size", type=int, help="store the answers after about this many postings")
-    command(_dashboard, "warehouse").add_argument("--charts", help="a chart catalogue in place of the standard one")
+    command(_label, "warehouse", parents=[labelling])
+    dashboard = command(_dashboard, "warehouse")
+    dashboard.add_argument("--charts", help="a chart catalogue in place of the standard one")
+    dashboard.add_argument("--vocabulary", help="count the labels' values under this vocabulary's standard names")
     command(_daily, "pages", "warehouse", parents=[parsing, labelling])
     command(_compile_json, "folder", "output")
 

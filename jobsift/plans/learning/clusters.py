@@ -4,7 +4,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +15,8 @@ from jobsift.sources.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-# The centres span this many of the commonest skills; rarer ones are too scattered to pull a centre.
-CENTRE_SKILLS = 1 << 14
+# Every skill is hashed to one of this many dimensions, which bounds the centres however many skills there are.
+SKILL_DIMENSIONS = 1 << 16
 
 
 class Cluster(NamedTuple):
@@ -27,13 +27,18 @@ class Cluster(NamedTuple):
     skills: list[str]
 
 
+def skill_vectors(postings: DataFrame) -> DataFrame:
+    """Add `features`: the unit vector that weighs all of a posting's `skills` equally, however rare they are."""
+    counts = HashingTF(inputCol="skills", outputCol="counts", numFeatures=SKILL_DIMENSIONS).transform(postings)
+    return Normalizer(inputCol="counts", outputCol="features").transform(counts)
+
+
 def cluster_postings(labels: DataFrame, clusters: int = 12, seed: int = 1) -> DataFrame:
     """job_id, skills and cluster_id of each posting with a skill, by k-means on unit-length skill vectors."""
     postings = materialise(skill_sets(labels), "skill-sets")
     if postings.isEmpty():
         return postings.withColumn("cluster_id", F.lit(0))
-    counts = CountVectorizer(inputCol="skills", outputCol="counts", vocabSize=CENTRE_SKILLS).fit(postings)
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts.transform(postings))
+    vectors = skill_vectors(postings)
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(vectors)
     return model.transform(vectors).select("job_id", "skills", "cluster_id")
 

@@ -1,6 +1,6 @@
 """What the models share: the split into training and test postings, and text as terms."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 @dataclass(frozen=True)
 class Scored:
-    """A prediction for every posting, with the held-out score and that of ignoring the text."""
+    """A prediction for every posting, with the held-out score, that of ignoring the text, and any scores by field."""
 
     predictions: DataFrame
     score: float | None = None
     baseline: float | None = None
+    field_scores: dict[str, float] = field(default_factory=dict)
 
 
 def split_postings(postings: DataFrame, has_label: Column) -> DataFrame:

@@ -1,8 +1,9 @@
-"""A whole-label extractor distilled from the large model's labels. It needs no GPU and no further calls.
+"""A label extractor that is learnt from the large model's labels, and needs no GPU and no further calls.
 
 It has two parts, both learnt by counting. Most values stand in the description word for word: a lexicon
 holds those that the large model usually copies when they appear. Fields with a few possible values, which
-the text only implies, are decided by cue phrases.
+the text only implies, are decided by cue phrases. It is no language model and finds little for fields that are
+written freely; its scores by field show which ones can be relied on.
 """
 
 import logging
@@ -17,7 +18,7 @@ from jobsift.operators.postings import current_descriptions, posting_ids
 from jobsift.operators.ranking import top_per_group
 from jobsift.operators.skills import leaf_items, postings_per
 from jobsift.operators.template import as_answers
-from jobsift.plans.cleansing.work_model import REMOTE_STATUSES, SPECIFIED
+from jobsift.plans.cleansing.work_model import NOT_SPECIFIED, REMOTE_STATUSES, SPECIFIED
 from jobsift.plans.labelling.labellers import without_errors
 from jobsift.plans.learning.cues import apply_cues, learn_cues
 from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, with_phrases
@@ -74,15 +75,16 @@ def _learn_implied(descriptions: DataFrame, values: DataFrame) -> DataFrame:
     return learn_cues(materialise(with_phrases(descriptions.join(targets, "job_id"), "job_description"), "examples"))
 
 
-def _with_specification_level(candidates: DataFrame) -> DataFrame:
-    """Add the level that a place or a remote status implies."""
-    field, item = F.col("field"), F.col("item")
+def _with_specification_level(candidates: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """Add the level that a place or a remote status implies, and for every posting the level that holds without."""
+    field, item, level_field = F.col("field"), F.col("item"), F.lit("specification_level").alias("field")
     says_where = (field == "locations") | ((field == "remote_status") & item.isin(*REMOTE_STATUSES))
-    level = F.when(says_where, F.struct(F.lit("specification_level").alias("field"), F.lit(SPECIFIED).alias("item")))
-    return candidates.select("job_id", F.inline(F.array_compact(F.array(F.struct(field, item), level))), "confidence")
+    level = F.when(says_where, F.struct(level_field, F.lit(SPECIFIED).alias("item")))
+    implied = candidates.select("job_id", F.inline(F.array_compact(F.array(F.struct(field, item), level))), "confidence")
+    return implied.union(descriptions.select("job_id", level_field, F.lit(NOT_SPECIFIED), F.lit(0.0)))
 
 
-class DistilledExtractor:
+class LexiconExtractor:
     """A saved extractor. It is a labeller, so the label job can use it in place of the large model."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,7 +92,7 @@ class DistilledExtractor:
         self.cues = spark.read.parquet(literal_path(f"{folder}/cues"))
 
     @classmethod
-    def train(cls, descriptions: DataFrame, labels: DataFrame, folder: str) -> "DistilledExtractor":
+    def train(cls, descriptions: DataFrame, labels: DataFrame, folder: str) -> "LexiconExtractor":
         """Learn from rows of job_id and job_description and their labels, save the result and load it."""
         values = materialise(_label_values(labels, descriptions), "label-values")
         implied = F.col("field").isin(IMPLIED_FIELDS)
@@ -107,7 +109,7 @@ class DistilledExtractor:
         cued = apply_cues(with_phrases(descriptions, "job_description"), self.cues)
         implied = cued.select("job_id", "target.*", "confidence")
         slot = F.when(F.col("field").isin([field.name for field in LEAVES if field.is_list]), F.col("item"))
-        candidates = _with_specification_level(copied.union(implied)).withColumn("slot", slot)
+        candidates = _with_specification_level(copied.union(implied), descriptions).withColumn("slot", slot)
         best = top_per_group(candidates, ["job_id", "field", "slot"], [F.desc("confidence"), "item"], 1, "choice")
         return best.select("job_id", *_VALUE)
 
@@ -115,24 +117,26 @@ class DistilledExtractor:
         return without_errors(as_answers(requests, self.values(requests)))
 
 
-def distil(staged: DataFrame, labels: DataFrame, model_folder: str) -> Scored:
+def learn_extractor(staged: DataFrame, labels: DataFrame, model_folder: str) -> Scored:
     """Train an extractor and give every posting a label_json. The score is the F1 score over all values."""
     has_label = posting_ids(labels).withColumn("has_label", F.lit(True))
     postings = current_descriptions(staged).join(has_label, "job_id", "left")
     examples = split_postings(postings, F.col("has_label").isNotNull())
-    extractor = DistilledExtractor.train(part(examples, TRAIN), labels, model_folder)
+    extractor = LexiconExtractor.train(part(examples, TRAIN), labels, model_folder)
     extracted = materialise(extractor.values(examples), "extracted-values")
 
     held_out = part(examples, TEST)
     both_sides = extracted.join(held_out, "job_id", "left_semi").union(_label_values(labels, held_out))
     sides = postings_per(both_sides, "job_id", *_VALUE, name="sides")
-    (score,) = sides.agg(2 * F.count_if(F.col("sides") == 2) / F.sum("sides")).first()
-    log.info("Held-out F1 score over all label values: %s", score)
+    tallies = sides.groupBy("field").agg(2 * F.count_if(F.col("sides") == 2), F.sum("sides")).collect()
+    field_scores = {field: agreed / values for field, agreed, values in sorted(tallies)}
+    score = sum(row[1] for row in tallies) / sum(row[2] for row in tallies) if tallies else None
+    log.info("Held-out F1 score over all label values: %s; by field: %s", score, field_scores)
     answers = as_answers(examples.select("job_id", "split"), extracted)
-    return Scored(answers.withColumnRenamed("raw_json", "label_json"), score)
+    return Scored(answers.withColumnRenamed("raw_json", "label_json"), score, field_scores=field_scores)
 
 
-def distilled_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distil the data set's labels into a small extractor, and label every posting with it."""
+def lexicon_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a lexicon and cue phrases from the data set's labels, and label every posting with them."""
     tables = read_tables(spark, data_dir, "staged_postings", "posting_labels")
-    return distil(*tables, new_folder(spark, "extractor")).predictions
+    return learn_extractor(*tables, new_folder(spark, "extractor")).predictions

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from jobsift.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# The models weigh this many of the commonest terms, which bounds their size whatever the data's.
-MODEL_TERMS = 1 << 15
+# Every term is hashed to one of this many weights, which bounds a model's size without leaving a term out.
+TERM_DIMENSIONS = 1 << 16
 # Terms are not scaled to equal variance, so that the penalty holds rare ones back the most.
 _FIT = {"standardization": False, "maxIter": 30}
 
@@ -41,7 +41,7 @@ def _fit_and_predict(
     examples: DataFrame, train: DataFrame, stages: Sequence[Estimator | Transformer], folder: str
 ) -> DataFrame:
     """Fit the stages on term vectors, save the pipeline, and apply the saved one to all examples."""
-    vectors = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MODEL_TERMS, binary=True)
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_DIMENSIONS, binary=True)
     Pipeline(stages=[vectors, *stages]).fit(train).write().overwrite().save(f"{folder}/model")
     return load_model(folder).transform(examples)
 

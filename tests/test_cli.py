@@ -27,7 +27,7 @@ def test_pages_become_dashboard_tables(spark, tmp_path, run):
     assert run("setup @warehouse") == 0
     assert run("load @landing @warehouse") == 0
     assert run("label @warehouse --dictionary @words.json") == 0
-    assert run("dashboard @warehouse") == 0
+    assert run("dashboard @warehouse --vocabulary @words.json") == 0
 
     cards = pq.read_table(tmp_path / "warehouse/dashboard/cards/v00000001").sort_by("card_order")
     assert cards["shown_value"].to_pylist() == ["1", "1", "3.0 Years", "N/A", "N/A", "0.0%"]

@@ -7,8 +7,8 @@ from statistics import mean
 import pytest
 
 from jobsift.plans.labelling.job import label_new_postings
-from jobsift.plans.learning.clusters import career_path_clusters
-from jobsift.plans.learning.extractor import DistilledExtractor, distil, distilled_extractor
+from jobsift.plans.learning.clusters import career_path_clusters, describe_clusters, skill_vectors
+from jobsift.plans.learning.extractor import LexiconExtractor, learn_extractor, lexicon_extractor
 from jobsift.plans.learning.linear import (
     classify_seniority,
     estimate_experience,
@@ -85,16 +85,37 @@ def test_clusters_are_tight_and_decided_by_skills(spark, data_dir):
         assert sum(map(squared_distances, clusters.values())) <= 0.88 * squared_distances(skills.values())
 
 
+def test_every_skill_counts_however_many_there_are(spark):
+    postings = spark.range(40_000).selectExpr("array('common', 'rare ' || id) AS skills")
+    assert mean(len(row.features.indices) for row in skill_vectors(postings).select("features").collect()) > 1.999
+
+
+def test_clusters_are_reported_with_their_sizes_and_commonest_skills(spark):
+    rows = [(0, ["a", "c"]), (0, ["b", "c"]), (0, ["c", "d"]), (3, ["x"])]
+    clustered = spark.createDataFrame(rows, "cluster_id int, skills array<string>")
+    assert describe_clusters(clustered, top_n=2) == [(0, 3, ["c", "a"]), (3, 1, ["x"])]
+
+
+def test_a_rare_term_reaches_the_model_among_very_many_common_ones(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(33_000))
+    texts = {"1": f"{common} junior novice", "2": f"{common} veteran expert", "3": common}
+    staged = frame(spark, "staged_postings", [posting(job_id, job_description=text) for job_id, text in texts.items()])
+    labels = frame(spark, "posting_labels", [label(job_id, experience_years_min=n) for job_id, n in zip(texts, (0, 10, 5))])
+    years = dict(estimate_experience(staged, labels, str(tmp_path)).predictions.select("job_id", "predicted_years").collect())
+    assert years["2"] - years["1"] > 5
+
+
 def test_extractor_reproduces_labels_and_serves_the_label_job(spark, sample_dir, tables, tmp_path):
-    scored = distil(*tables, str(tmp_path))
+    scored = learn_extractor(*tables, str(tmp_path))
     assert scored.score >= 0.6
+    assert min(scored.field_scores["general_purpose"], scored.field_scores["specification_level"]) >= 0.6
     assert {plain.answer_status(row.label_json) for row in scored.predictions.collect()} == {"loaded"}
-    outcomes = label_new_postings(spark, sample_dir, DistilledExtractor(spark, str(tmp_path))).collect()
+    outcomes = label_new_postings(spark, sample_dir, LexiconExtractor(spark, str(tmp_path))).collect()
     assert {row.status for row in outcomes} == {"loaded", "blank_text"}
     assert mean(row.skill_items for row in outcomes if row.status == "loaded") > 3
 
 
-@pytest.mark.parametrize("job", [seniority_classifier, experience_regressor, learned_skill_tagger, distilled_extractor])
+@pytest.mark.parametrize("job", [seniority_classifier, experience_regressor, learned_skill_tagger, lexicon_extractor])
 @pytest.mark.parametrize("trained", [False, True])
 def test_models_cope_with_one_textless_example_or_none(spark, tmp_path, job, trained):
     known = {"role_seniority": "Senior", "experience_years_min": 4, "query": ["x"]}
@@ -112,8 +133,9 @@ def test_models_cope_with_one_textless_example_or_none(spark, tmp_path, job, tra
         experience_regressor: [4.0 if trained else None],
         learned_skill_tagger: [False] * trained,
     }
-    if job is distilled_extractor:
-        assert [plain.filled(json.loads(text)) for text in held_out] == [plain.filled({})]
+    if job is lexicon_extractor:
+        unplaced = {"location_and_work_model": {"specification_level": "Not Specified"}}
+        assert [plain.filled(json.loads(text)) for text in held_out] == [plain.filled(unplaced)]
     else:
         assert held_out == expected[job]
 
