@@ -1,7 +1,8 @@
 """A small table of made-up pages whose main text is known, from which the default block classifier learns.
 
-The classifier sees only the shape of a page, so the words are numbered placeholders. Pages come in three styles:
-with HTML5's sectioning elements, with telling class names, and with markup that tells nothing.
+The classifier sees only the shape of a page, so the words are numbered placeholders. Pages come in four styles:
+with HTML5's sectioning elements, with telling class names, with nameless boxes, and with no box around the article,
+where only the words and links of a block and its neighbours show where it ends.
 """
 
 import itertools
@@ -10,7 +11,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 
 LABELLED_PAGES = 600
-STYLES = ("elements", "classes", "bare")
+STYLES = ("elements", "classes", "bare", "flat")
 
 
 class _PageWriter:
@@ -20,13 +21,16 @@ class _PageWriter:
         self.main_blocks: list[str] = []
         self._random = random.Random(seed)
         self._style = STYLES[seed % len(STYLES)]
+        self._names_parts = self._style in ("elements", "classes")
         self._clutter = self._random.choice([0.1, 0.4, 0.7, 0.9])
         self._serial = itertools.count()
 
     def page(self) -> str:
+        if self._chance(0.06):
+            return self._main("body", 50, 300)
         above = self._some(self._notice, self._masthead, self._menu, self._advert)
         below = self._some(self._comments, self._form, self._advert)
-        article = self._article() if self._chance(0.95) else ""
+        article = self._article() if self._chance(0.97) else ""
         columns = [self._maybe_boxed(article + below), self._some(self._sidebar)]
         self._random.shuffle(columns)
         body = above + self._maybe_boxed("".join(columns)) + self._some(self._footer, self._notice)
@@ -45,7 +49,7 @@ class _PageWriter:
         return " ".join(f"w{next(self._serial)}" for _ in range(self._random.randint(least, most)))
 
     def _remark(self, least: int, most: int) -> str:
-        """Text outside the article. Now and then it is longer than any paragraph within."""
+        """Text outside the article. Now and then it is as long as the longest paragraphs within."""
         return self._text(least, 8 * most if self._chance(0.12) else most)
 
     def _link(self, most: int = 3) -> str:
@@ -56,14 +60,14 @@ class _PageWriter:
         return f"<ul>{items}</ul>"
 
     def _maybe_boxed(self, content: str) -> str:
-        return f"<div>{content}</div>" if self._chance(0.5) else content
+        return f"<div>{content}</div>" if self._style != "flat" and self._chance(0.5) else content
 
     def _maybe_prose(self, content: str) -> str:
         return f"<p>{content}</p>" if self._chance(0.5) else content
 
     def _part(self, tag: str, name: str, content: str) -> str:
         """A part of the page in the page's style. Even pages that name their parts leave some unnamed."""
-        if self._style == "bare" or tag == "div" and self._chance(0.25):
+        if not self._names_parts or tag == "div" and self._chance(0.25):
             return f"<div>{content}</div>"
         tag = tag if self._style == "elements" else "div"
         return f"<{tag} class='{name}'>{content}</{tag}>"
@@ -100,7 +104,8 @@ class _PageWriter:
         return self._part("div", "comments", f"<h3>{self._text(0, 3)}</h3>{self._several(comment, 1, 5)}")
 
     def _footer(self) -> str:
-        return self._part("footer", "footer", self._some(lambda: self._links(2)) + self._maybe_prose(self._remark(3, 30)))
+        links = self._some(lambda: self._links(2))
+        return self._part("footer", "footer", links + self._maybe_prose(self._remark(3, 30)))
 
     def _main(self, tag: str, least: int, most: int) -> str:
         words = self._text(least, most).split()
@@ -114,12 +119,14 @@ class _PageWriter:
         writers = {
             lambda: self._main(paragraph, 15, 140): 12,
             lambda: self._main(paragraph, 1, 14): 5,
+            lambda: self._main(paragraph, 140, 700): 1.5,
             lambda: self._main("h2", 1, 8) + self._main(paragraph, 10, 90): 2,
             lambda: f"<ul>{self._several(lambda: self._main('li', 1, 18), 2, 4)}</ul>": 1,
             lambda: f"<table><tr>{self._several(lambda: self._main('td', 1, 6), 2, 4)}</tr></table>": 0.5,
             lambda: self._main("blockquote", 4, 40): 1,
             lambda: self._main("p", 2, 12).replace("<p>", "<p><a href='/'>").replace("</p>", "</a></p>"): 0.5,
-            lambda: f"<div class='ad'>{self._pitch()}</div>": 1.5,
+            lambda: f"<div class='ad'>{self._pitch()}</div>": 1,
+            lambda: f"<p class='promo'>{self._random.choice([self._text(3, 30), self._link(12)])}</p>": 1,
         }
         return self._random.choices(list(writers), list(writers.values()))[0]()
 
@@ -132,11 +139,12 @@ class _PageWriter:
             text = self._main(paragraph, 1 if headline and paragraph == "p" else 60, 120)
             text += self._several(lambda: self._passage(paragraph), 2, 12)
         related = f"<div>{self._links(8)}</div>" if self._chance(0.25) else ""
-        inset = self._some(self._sidebar, self._footer, self._form) if self._style != "bare" and self._chance(0.3) else ""
+        has_inset = self._names_parts and self._chance(0.3)
+        inset = self._some(self._sidebar, self._footer, self._form) if has_inset else ""
         content = headline + (f"<div>{text}</div>" if self._chance(0.3) else text) + related + inset
         if self._style == "elements":
             return f"<article>{content}</article>"
-        return f"<div>{content}</div>" if self._chance(0.85) else content
+        return content if self._style == "flat" else f"<div>{content}</div>"
 
 
 def made_up_page(seed: int) -> tuple[str, list[str]]:

@@ -1,6 +1,6 @@
 """The main text of web pages: a decision tree keeps or drops each of their flat text blocks.
 
-Spark ML trains the tree on a small table of labelled pages. Its few hundred nodes then travel to the tasks, which
+Spark ML trains the tree on a small table of labelled pages. Its few dozen nodes then travel to the tasks, which
 cut, classify and rejoin each page where it is read, so neither pages nor blocks are shuffled.
 """
 
@@ -23,8 +23,9 @@ from jobsift.operators.parallel import spread
 from jobsift.sources.filesystem import literal_path
 from jobsift.sources.workspace import materialise, new_folder
 
-TREE_DEPTH = 10
-LEAST_BLOCKS_PER_LEAF = 15
+# The least gain keeps nearly pure leaves from being split on chance. With so many bins Spark takes thresholds from
+# all rows of a table of up to 65,536 blocks, not from a sample, so the tree doesn't depend on the cluster's size.
+TREE_SETTINGS = {"maxDepth": 10, "minInstancesPerNode": 10, "minInfoGain": 0.005, "maxBins": 256, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,12 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
     return pages.select("html", "main_blocks").mapInArrow(cut, "features array<double>, label double")
 
 
-def train_block_tree(pages: DataFrame, path: str | None = None, depth: int = TREE_DEPTH) -> BlockTree:
+def train_block_tree(pages: DataFrame, path: str | None = None) -> BlockTree:
     """Train on all blocks of the labelled pages, and save the model to the path or to a new shared folder."""
     spark = pages.sparkSession
     path = path or new_folder(spark, "block-tree")
     blocks = materialise(labelled_blocks(pages), "labelled-blocks").withColumn("features", array_to_vector("features"))
-    DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=LEAST_BLOCKS_PER_LEAF, seed=0).fit(blocks).save(path)
+    DecisionTreeClassifier(**TREE_SETTINGS).fit(blocks).save(path)
     return load_block_tree(spark, path)
 
 

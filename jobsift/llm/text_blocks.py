@@ -15,7 +15,7 @@ import numpy as np
 FEATURES = (
     "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
     "is_heading", "is_prose", "is_list_item", "in_furniture", "in_article", "beside_article", "in_densest_box",
-    "has_headline", "before_headline", "in_core", "nested_in_core", "core_is_long",
+    "has_headline", "before_headline", "in_core", "nested_in_core", "core_is_body", "core_is_long",
 )
 # Features of a whole page are flags, since a count would let the tree memorise its few training pages.
 LONG_CORE_WORDS = 50
@@ -26,7 +26,9 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = frozenset("p li blockquote pre dd dt".split())
 BOXES = frozenset("article aside body center div footer form header main nav section td".split())
@@ -41,6 +43,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo recommended related replies reply share sharing side sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# A header is furniture too, unless its name has one of these words.
+ARTICLE_WORDS = frozenset("article content entry post section story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Unicode's white space, unless it is a single plain space already. Python's \s also takes in four control characters.
@@ -162,7 +166,8 @@ def _names_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     if not attrs or tag in ("html", "body", "main"):
         return False
     names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
+    words = set(map(str.lower, NAME_WORD.findall(names)))
+    return bool(words & FURNITURE_WORDS) or "header" in words and not words & ARTICLE_WORDS
 
 
 def _covered(elements: list[_Element], n_blocks: int) -> np.ndarray:
@@ -189,12 +194,19 @@ def _furniture(blocks: list[_Block], elements: list[_Element]) -> np.ndarray:
         if outside:
             wrappers.add(element)
         element = element.parent
-    marked = _covered([element for element in elements if element.is_furniture and element not in wrappers], len(blocks))
+    marked = _covered([each for each in elements if each.is_furniture and each not in wrappers], len(blocks))
     if title is not None:
         marked[title] = False
     return marked
 
 
+def _headline(blocks: list[_Block], is_plain: np.ndarray, densest: _Element) -> int | None:
+    """The last plain <h1> above the densest box's text, since an earlier one names the site; else the first."""
+    titles = [at for at, block in enumerate(blocks) if block.element.kind == "h1" and is_plain[at]]
+    text_start = next(at for at, block in enumerate(blocks) if block.element.box is densest)
+    return max((at for at in titles if at <= text_start), default=min(titles, default=None))
+
+
 def _headline_box(blocks: list[_Block], headline: int, is_text: np.ndarray) -> _Element:
     """The smallest box that holds the headline and the first running text after it."""
     following = headline + int(np.argmax(is_text[headline:]))
@@ -227,7 +239,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     for block, weight in zip(blocks, (words[1:-1] * is_plain).tolist()):
         weights[block.element.box] += weight
     densest = max(weights, key=weights.get)
-    headline = next((at for at, kind in enumerate(kinds) if kind == "h1" and is_plain[at]), None)
+    headline = _headline(blocks, is_plain, densest)
     core = densest if headline is None else _headline_box(blocks, headline, is_plain & (is_prose | (words[1:-1] > 20)))
     core = next((article for article in articles if article.first <= core.first and core.end <= article.end), core)
     in_core = _covered([core], count)
@@ -249,6 +261,7 @@ def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
         "before_headline": np.arange(count) < (headline or 0),
         "in_core": in_core,
         "nested_in_core": in_core & [block.element.box is not core for block in blocks],
+        "core_is_body": np.full(count, core.tag in ("body", "")),
         "core_is_long": np.full(count, words[1:-1] @ (in_core & is_plain) >= LONG_CORE_WORDS),
     }
     return [block.text for block in blocks], np.array([columns[name] for name in FEATURES], float).T

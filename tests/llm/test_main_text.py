@@ -27,7 +27,10 @@ LAYOUTS = {
         <div class=comment><div class=content><p>{OTHER * 5}</p></div></div><div id=footer>Made by us</div>""",
     "bare": f"""<div>{LINKS}</div><div>Buy our things today and save a lot</div><div>{STORY}</div>
         <div><div><a href=/u>reader</a></div><p>{OTHER}</p></div><div>All text is ours. Write to us.</div>""",
-    "wrapped": f"<body class=has-sidebar><form><div class=with-sidebar><nav>{LINKS}</nav><article>{STORY}</article></div></form>",
+    "wrapped": f"""<body class=has-sidebar><form><div class=with-sidebar><nav>{LINKS}</nav>
+        <article>{STORY}</article></div></form>""",
+    "site name": f"<div><h1>Our site</h1></div><div class=site-header>{OTHER}</div><div>{STORY}</div>",
+    "long menu": f"<div>{LINKS * 100}</div><article>{STORY}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Made by us</table>",
 }
 
@@ -84,9 +87,17 @@ def test_hostile_markup_takes_linear_time(piece):
 
 def test_odd_rows(spark, tree):
     long_article = " ".join(LONG_TEXT.split())
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (FIRST, FIRST), (f"<article><p>{LONG_TEXT}<a hre", long_article)]
+    cases = [
+        (None, ""),
+        ("", ""),
+        (f"<nav>{LINKS}</nav>", ""),
+        (FIRST, FIRST),
+        (f"<article><p>{LONG_TEXT}<a hre", long_article),
+    ]
     rows = [(None, page, "old", 1) for page, _ in cases] * 2
-    result = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string, features int"), tree)
+    result = extract_main_text(
+        spark.createDataFrame(rows, "page_id long, html string, text string, features int"), tree
+    )
     assert "Exchange" not in plan(result)
     assert_rows(result, [(None, text, 1) for _, text in cases] * 2)
 
