@@ -54,7 +54,7 @@ FULL_NAME = (
 
 
 def has_personal_data(text: Column) -> Column:
-    """Whether the text has any mention. Most texts have no digit or @, and are spared the costlier pattern."""
+    """Whether the text may have a mention. Most texts have no digit or @, and are spared the costlier pattern."""
     return text.rlike("[0-9@]") & text.rlike(f"{BEGINS}(?:{FORMATTED}){ENDS}") | text.rlike(FULL_NAME)
 
 

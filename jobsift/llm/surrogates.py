@@ -7,7 +7,6 @@ different. Given names are too few for that; they are permuted within their list
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,9 +87,11 @@ def _iban(value: Column, seed: Column, extra: int) -> Column:
     """Keeps the country and has valid check digits."""
     country = F.left(value, F.lit(2))
 
+    def carried(rest: Column, symbol: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
     def completed(account: Column) -> Column:
-        numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda symbol: F.conv(symbol, 36, 10))
-        rest = F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest.cast("string"), number).cast("int") % 97)
+        rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carried)
         return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
     return let(_scrambled(F.substr(value, F.lit(5)), seed, extra), completed)
@@ -187,13 +188,15 @@ def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     written = lookup(mentions, surrogates, ["identity", "kind"]).withColumn("text", text)
     end = F.sum(F.col("gap_chars") + F.length("text")).over(Window.partitionBy("row_id").orderBy("at"))
     entry = F.struct((F.col("end") - F.length("text")).alias("start"), "end", "kind", "text")
-    return written.withColumn("end", end).groupBy("row_id").agg(F.sort_array(F.collect_list(entry)).alias("replacements"))
+    in_order = F.sort_array(F.collect_list(entry)).alias("replacements")
+    return written.withColumn("end", end).groupBy("row_id").agg(in_order)
 
 
 def _reassembled(affected: DataFrame, spans_column: str) -> DataFrame:
     """The documents' own columns, with the replacements between the gaps as their text."""
-    parts = F.zip_with("gaps", "replacements.text", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
-    spans = F.transform("replacements", lambda new: F.struct(*(new[name].alias(name) for name in ("kind", "start", "end"))))
+    entries = F.coalesce("replacements", F.array())
+    parts = F.zip_with("gaps", entries, lambda gap, new: F.concat_ws("", gap, new["text"]))
+    spans = F.transform(entries, lambda new: F.struct(*(new[name].alias(name) for name in ("kind", "start", "end"))))
     result = F.struct(F.array_join(parts, "").alias("text"), spans.alias("spans"))
     documents = affected.select(once(F.col("document").withField(spans_column, result)).alias("row")).select("row.*")
     return with_text(documents, F.col(spans_column)["text"]).withColumn(spans_column, F.col(spans_column)["spans"])
@@ -213,7 +216,7 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, spans_co
     mentions = materialise(_mentions(affected), "mentions")
     identities = materialise(mentions.select("kind", "identity").distinct(), "identities")
     surrogates = assign_surrogates(identities, _key_from(identities) if key is None else key)
-    replaced = _reassembled(affected.join(_replacements(mentions, surrogates), "row_id"), spans_column)
+    replaced = _reassembled(affected.join(_replacements(mentions, surrogates), "row_id", "left"), spans_column)
     untouched = documents.where(~has_personal_data(whole_text()))
     return replaced.union(untouched.withColumn(spans_column, F.array().cast(replaced.schema[spans_column].dataType)))
 

@@ -17,6 +17,7 @@ TEXTS = {
     "card": "4111 1111 1111 1111 is 4111111111111111",
     "others": "From 192.0.2.17 to DE00 1234 5678 9012 3456 78 for 000-12-3456",
     "again": LONG_TEXT + " jo.doe7@mail.example.com",
+    "titles": "Dear Dr. Prof",
     "clean": "Version 1.2.3.4.5 of 2024-01-15 cost 1,204 dollars. Mary had a lamb in New York.",
 }
 CORPUS_PATTERN = r"[\w.]+@[\w.]+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b(?:\d+\.){3}\d+\b"
@@ -63,7 +64,11 @@ def test_one_identity_has_one_surrogate_in_every_layout_and_document(result):
     assert result["again"].text == f"{LONG_TEXT} {second}"
     with_code, without, other = (re.sub(r"\D", "", number) for number in surrogates(result["phone"]))
     assert with_code == "1" + without and other != without
-    assert result["clean"].text == TEXTS["clean"]
+
+
+@pytest.mark.parametrize("name", ["titles", "clean"])
+def test_look_alikes_stay(result, name):
+    assert (result[name].text, result[name].surrogates) == (TEXTS[name], [])
 
 
 def test_surrogates_are_valid_values_of_their_kind(result):
