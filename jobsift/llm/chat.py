@@ -77,6 +77,10 @@ class _Node:
     def end(self) -> int:
         return self.start + len(self.ids)
 
+    @property
+    def positions(self) -> np.ndarray:
+        return self.position + np.arange(len(self.ids), dtype=np.int32)
+
     def hang_under(self, parent: "_Node") -> None:
         self.parent, self.position = parent.number, parent.position + len(parent.ids)
         if parent.ancestors and parent.ancestors[-1][1] == parent.start:
@@ -115,7 +119,7 @@ class _Tree:
     def as_row(self) -> dict:
         return {
             "token_ids": np.concatenate([node.ids for node in self.nodes]),
-            "position_ids": np.concatenate([node.position + np.arange(len(node.ids), dtype=np.int32) for node in self.nodes]),
+            "position_ids": np.concatenate([node.positions for node in self.nodes]),
             "loss_mask": np.concatenate([node.loss for node in self.nodes]),
             "nodes": [{name: getattr(node, name) for name in NODE} for node in self.nodes],
         }

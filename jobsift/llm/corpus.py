@@ -72,7 +72,8 @@ def shingles(items: Column, length: int) -> Column:
 
 def span_list(spans: Column) -> Column:
     """An array of spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:

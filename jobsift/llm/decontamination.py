@@ -26,6 +26,7 @@ from jobsift.llm.overlap import LeakRules, measure_overlap
 from jobsift.llm.passages import FIRST_TERM, PASSAGE_WORDS, Passages, split_words, term_numbers
 from jobsift.llm.shipping import ship
 from jobsift.operators.parallel import lookup
+from jobsift.sources.table import no_rows
 from jobsift.sources.workspace import materialise
 
 # An item without an answer of its own is taken to end in one of so many words.
@@ -143,7 +144,8 @@ def _search_block(texts: DataFrame, block: _Block, settings: SearchSettings) ->
 
     @F.arrow_udf("binary")
     def as_terms(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([packed(*term_numbers(column[rows], vocabulary.value)) for rows in text_portions(column)])
+        parts = [packed(*term_numbers(column[rows], vocabulary.value)) for rows in text_portions(column)]
+        return pa.concat_arrays(parts)
 
     corpus = materialise(texts.select("key", as_terms("text").alias("terms")), "terms")
     space = fit_latent_space(corpus, block.passages, FIRST_TERM + len(block.vocabulary), settings.rank)
@@ -166,10 +168,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: SearchSetti
     texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
     blocks = (block for block in _blocks(benchmark, settings.block_chars) if len(block.passages.terms))
     found = [_search_block(texts, block, settings) for block in blocks]
-    return reduce(DataFrame.union, found) if found else documents.sparkSession.createDataFrame(LEAK_SCHEMA.empty_table())
+    return reduce(DataFrame.union, found, no_rows(documents.sparkSession, from_arrow_schema(LEAK_SCHEMA)))
 
 
-def flag_contaminated(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def flag_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, `n_items`, and the closest item, the smallest id on a tie."""
     evidence = ["item_id", "verdict", "cosine", "subsequence_share", "longest_run", "answer_found"]
     closest = F.min(F.struct((-F.col("subsequence_share")).alias("order"), *evidence)).alias("closest")
@@ -183,7 +187,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Sear
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """The rows without a leak, unchanged."""
     key = unused_name(documents, "key")
     leaking = find_leaks(documents, benchmark, settings).select(F.col("key").alias(key)).distinct()

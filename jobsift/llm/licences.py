@@ -47,7 +47,7 @@ HEADING = r"^(?:(?:the)?(?:mit|isc|bsd[23]clause)license(?:mit)?)?(?:allrightsre
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in lower case and standard spelling, without copyright statements, list numbers, punctuation or spaces."""
+    """The text in lower case and one spelling, without copyright statements, list numbers, punctuation or spaces."""
     bare = F.regexp_replace(F.lower(text), f"{MARGIN}(?:{COPYRIGHT}|{LIST_NUMBER})", "")
     joined = F.replace(F.replace(bare, F.lit("&"), F.lit("and")), F.lit(" "))
     letters = F.regexp_replace(joined, r"[^\p{L}\p{N}\n]+", "")

@@ -122,7 +122,8 @@ class Passages:
         by_term = np.sort(self.terms.ravel()[entries].astype(np.int64) << 32 | entries)
         entries = by_term & 0xFFFFFFFF
         rows, cells = _in_rows(np.bincount(by_term >> 32, minlength=n_terms))
-        picks, weights = _filled(rows, cells, entries // PASSAGE_WORDS), _filled(rows, cells, self.values.ravel()[entries])
+        picks = _filled(rows, cells, entries // PASSAGE_WORDS)
+        weights = _filled(rows, cells, self.values.ravel()[entries])
         product = np.zeros((n_terms, dense.shape[1]), np.float32)
         product[rows > 0] = np.add.reduceat(_weighted_sums(picks, weights, dense), bounds_of(rows)[:-1][rows > 0])
         return product

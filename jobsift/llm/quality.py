@@ -3,7 +3,7 @@
 Texts are read once, to take their measurements and to set one bit for every rule they fail. Everything after that
 works on the stored ledger: a policy is a mask, and ablations are sums over the distinct bit patterns. Most limits
 follow Rae et al., "Scaling Language Models" (2021), and Raffel et al., "Exploring the Limits of Transfer Learning"
-(2020). No rule depends on a document's language being English.
+(2020). Only the rule on abusive words, which the standard policy leaves out, assumes English.
 """
 
 import operator
@@ -83,7 +83,7 @@ def _repeated_words(items: Column) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    windows = F.transform(shingles(items, WINDOW_WORDS), lambda text, at: F.struct(text.alias("window"), at.alias("at")))
+    windows = F.transform(shingles(items, WINDOW_WORDS), lambda run, at: F.struct(run.alias("window"), at.alias("at")))
     starts = let(F.sort_array(windows), repeated)["at"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))))
 
@@ -109,7 +109,7 @@ def _measurements(text: Column, items: Column, lines: Column) -> Column:
         "n_capitals": count(r"\p{Lu}"),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•‣◦"))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(r"(\.{3}|…)\s*$"))),
-        "n_broken_chars": count(r"[\x00-\x08�]"),
+        "n_broken_chars": count(r"[\x00-\x08\uFFFD]"),
         "n_abusive_words": F.size(F.filter(items, lambda word: word.isin(*ABUSIVE_WORDS))),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))

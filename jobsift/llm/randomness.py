@@ -124,8 +124,8 @@ class Battery:
         verdicts = {}
         for (encoding, length), strings in alike.items():
             alphabet, band = ENCODINGS[encoding], LENGTH_BANDS[bisect_right(LENGTH_BANDS, length) - 1]
-            places = "".join(strings).encode().translate(bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet)))))
-            codes = np.frombuffer(places, np.uint8).reshape(-1, length)
+            places = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
+            codes = np.frombuffer("".join(strings).encode().translate(places), np.uint8).reshape(-1, length)
             as_close = np.searchsorted(self._departures(encoding, band), departure(codes, alphabet), side="right")
             for string, count in zip(strings, as_close.tolist()):
                 verdicts[string] = Verdict(encoding, band, (count + 1) / (ORDINARY_SAMPLES + 1))

@@ -12,8 +12,10 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from jobsift.llm.batches import text_portions
 from jobsift.llm.corpus import read_documents, span_list, whole_text, with_text
@@ -35,10 +37,10 @@ LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 LONG_WORD = re.compile(f"[A-Za-z0-9]{{{LENGTH_BANDS[0]},}}")
 
-SPANS_DDL = "array<struct<kind: string, start: long, end: long>>"
 SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-VERDICTS_DDL = "encoding string, band int, p_value double, digest binary"
-VERDICTS_SCHEMA = pa.schema({"encoding": pa.string(), "band": pa.int32(), "p_value": pa.float64(), "digest": pa.binary()})
+VERDICTS_SCHEMA = pa.schema(
+    {"encoding": pa.string(), "band": pa.int32(), "p_value": pa.float64(), "digest": pa.binary()}
+)
 
 
 class Span(NamedTuple):
@@ -131,7 +133,8 @@ def candidate_verdicts(documents: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_pylist(verdicts, VERDICTS_SCHEMA)
 
-    return documents.select(whole_text().alias("text")).mapInArrow(judge, VERDICTS_DDL).distinct()
+    texts = documents.select(whole_text().alias("text"))
+    return texts.mapInArrow(judge, from_arrow_schema(VERDICTS_SCHEMA)).distinct()
 
 
 def discovery_limits(verdicts: DataFrame, false_discovery_rate: float) -> dict[tuple[str, int], float]:
@@ -147,7 +150,7 @@ def discovery_limits(verdicts: DataFrame, false_discovery_rate: float) -> dict[t
     return {(encoding, band): limit for encoding, band, limit in limits.collect()}
 
 
-def _calibrated_scanner(documents: DataFrame, false_discovery_rate: float):
+def _calibrated_scanner(documents: DataFrame, false_discovery_rate: float) -> Broadcast:
     return ship(documents.sparkSession, _Scanner(discovery_limits(candidate_verdicts(documents), false_discovery_rate)))
 
 
@@ -159,7 +162,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCO
     """
     scanner = _calibrated_scanner(documents, false_discovery_rate)
 
-    @F.arrow_udf(SPANS_DDL)
+    @F.arrow_udf(from_arrow_type(SPANS_TYPE))
     def secret_spans(texts: pa.Array) -> pa.Array:
         return scanner.value.spans(texts)
 

@@ -173,7 +173,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: that with the smallest id, null ids last, ties by a hash of the text."""
+    """Exactly one row of each group, unchanged: that with the smallest id, null ids last, ties by the text's hash."""
     rows = _grouped(documents, shingle_words, max_distance).groupBy("group", "key").agg(F.count("*").alias("copies"))
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "copies")).alias("first")
     keepers = materialise(rows.groupBy("group").agg(first).select("first.key", "first.copies"), "keepers")

@@ -39,7 +39,7 @@ ODD_ROWS = [
     (7, prose(77, 70)),
     (None, prose(8, 60)),
     (None, None),
-    (-9, "Ünï çödé 漢字 🙂 no break line <|endoftext|> it's  \n\n <|endoftext|>\x00 ends in a space "),
+    (-9, "Ünï çödé 漢字 🙂 no\u00a0break\u2028line <|endoftext|> it's  \n\n <|endoftext|>\x00 ends in a space "),
     (2**62, LONG_TEXT),
 ]
 
@@ -50,7 +50,8 @@ def documents(spark, rows, extra=()):
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
     }
-    return spark.createDataFrame(pa.table(columns | {name: pa.array([name] * len(rows), pa.string()) for name in extra}))
+    columns |= {name: pa.array([name] * len(rows), pa.string()) for name in extra}
+    return spark.createDataFrame(pa.table(columns))
 
 
 @cache

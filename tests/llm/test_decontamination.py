@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobsift.llm.batches import packed
-from jobsift.llm.decontamination import SearchSettings, contamination_report, drop_contaminated, find_leaks, flag_contaminated
+from jobsift.llm.decontamination import (
+    SearchSettings,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from jobsift.llm.latent import fit_latent_space
 from jobsift.llm.overlap import longest_common_run, longest_common_subsequence
 from jobsift.llm.passages import FIRST_TERM, Passages, split_words, term_numbers
@@ -52,7 +58,8 @@ def test_words_ignore_case_and_punctuation():
 
 
 def test_distributed_svd_matches_a_dense_one(spark):
-    queries, texts = pa.array([prose(seed, 20) for seed in range(3)]), pa.array([prose(seed, 150) for seed in range(40)])
+    queries = pa.array([prose(seed, 20) for seed in range(3)])
+    texts = pa.array([prose(seed, 150) for seed in range(40)])
     vocabulary = split_words(queries)[0].unique()
     n_terms, counted = FIRST_TERM + len(vocabulary), Passages.cut(*term_numbers(queries, vocabulary))
     corpus = spark.createDataFrame(pa.table({"terms": packed(*term_numbers(texts, vocabulary))})).repartition(3)
@@ -87,7 +94,8 @@ def test_copies_and_paraphrases_are_found_among_far_more_items_than_dimensions(s
     changes = [str.upper, lambda text: reworded(text, "1110"), lambda text: text.replace(", ", ", well, ")]
     leaks = [(item_id, surrounded(item_id, changes[item_id % 3](text))) for item_id, text in items[:600]]
     clean = [(-seed, prose(f"clean {seed}", 300)) for seed in range(1, 400)]
-    found = find_leaks(documents(spark, leaks + clean), benchmark(spark, items)).select("key.doc_id", "item_id").collect()
+    rows = documents(spark, leaks + clean)
+    found = find_leaks(rows, benchmark(spark, items)).select("key.doc_id", "item_id").collect()
     assert all(doc_id == item_id for doc_id, item_id in found)
     assert {item_id for _, item_id in found} >= set(range(0, 600, 3))
     assert len(found) >= 0.98 * len(leaks)
@@ -119,7 +127,9 @@ def test_odd_rows_and_an_item_leaked_by_most_documents(spark):
     assert_rows(drop_contaminated(rows, benchmark(spark, items)), expected)
 
 
-@pytest.mark.parametrize("rows, items", [([], [(1, "some words")]), ([(1, "some words")], []), ([(1, None)], [(1, "a")])])
+@pytest.mark.parametrize(
+    "rows, items", [([], [(1, "some words")]), ([(1, "some words")], []), ([(1, None)], [(1, "a")])]
+)
 def test_nothing_leaks_when_a_side_has_no_words(spark, rows, items):
     flags = flag_contaminated(documents(spark, rows), benchmark(spark, items))
     assert_rows(flags.select("doc_id", "contaminated", "n_items"), [(doc_id, False, 0) for doc_id, _ in rows])

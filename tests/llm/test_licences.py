@@ -12,9 +12,17 @@ BSD_3 = "\n\n".join([known.BSD_CONDITIONS, known.BSD_ENDORSEMENT, known.BSD_DISC
 CASES = [
     (f"The MIT License (MIT)\n\nCopyright (c) 2021 Example Ltd.\n\n{known.MIT}\n", "MIT", "text"),
     (textwrap.fill(known.MIT.upper().replace('"', "”").replace("SUBLICENSE", "sub-licence"), 40), "MIT", "text"),
-    (f"© Example\r\nAll rights reserved.\r\n{BSD_3}".replace("HOLDER", "OWNER").replace("\n2.", "\n *"), "BSD-3-Clause", "text"),
+    (
+        f"© Example\r\nAll rights reserved.\r\n{BSD_3}".replace("HOLDER", "OWNER").replace("\n2.", "\n *"),
+        "BSD-3-Clause",
+        "text",
+    ),
     (f"{known.BSD_CONDITIONS}\n{known.BSD_DISCLAIMER}".replace(" and ", " & "), "BSD-2-Clause", "text"),
-    (textwrap.indent(f"Copyright 2020 Example\n\n{known.APACHE_HEADER}", "# ") + "\n\nimport os", "Apache-2.0", "paragraph"),
+    (
+        textwrap.indent(f"Copyright 2020 Example\n\n{known.APACHE_HEADER}", "# ") + "\n\nimport os",
+        "Apache-2.0",
+        "paragraph",
+    ),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main;", "GPL-2.0-or-later", "line"),
     ("Copyright 2020 Example. Released under the MIT licence.", "MIT", "text"),
     (f"All rights reserved.\n{LONG_TEXT}\nLicensed under CC BY-SA 4.0", "CC-BY-SA-4.0", "line"),
@@ -54,7 +62,9 @@ def test_corpus_notices_match_a_search_by_line(spark, sample_dir):
 
 
 def test_odd_rows_with_an_own_table_of_licences(spark):
-    own = spark.createDataFrame([("House-1", prose(77, 70)), ("Blank", ""), ("Absent", None)], "licence string, text string")
+    own = spark.createDataFrame(
+        [("House-1", prose(77, 70)), ("Blank", ""), ("Absent", None)], "licence string, text string"
+    )
     found = scan_licences(documents(spark, ODD_ROWS, CLASHING), built_in_licences(spark).union(own))
     expected = [(doc_id, "House-1" if text == prose(77, 70) else None) for doc_id, text in set(ODD_ROWS)]
     assert_rows(found.select("doc_id", "licence"), expected)

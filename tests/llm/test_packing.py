@@ -44,7 +44,8 @@ def test_corpus_is_packed_whole_and_as_tightly_as_in_sequence(spark, sample_dir)
     rows = table_rows(sample_dir, "documents")
     expected = [piece for row in rows for piece in pieces_of(row["doc_id"], row["text"], 2048)]
     assert_rows(result.drop("sequence_id", "offset"), expected)
-    assert count_valid_sequences(result.collect(), 2048) <= 1.01 * best_fit_decreasing([row[3] for row in expected], 2048)
+    lengths = [piece[3] for piece in expected]
+    assert count_valid_sequences(result.collect(), 2048) <= 1.01 * best_fit_decreasing(lengths, 2048)
 
 
 def test_odd_rows_reach_the_sequences(spark):
@@ -62,7 +63,12 @@ def test_odd_rows_reach_the_sequences(spark):
 
 @pytest.mark.parametrize(
     "lengths",
-    [[1] * 5000, [51] * 300 + [1], [60, 70, 80, 20, 30, 40], [34] * 1000 + random.Random(1).choices(range(1, 101), k=2000)],
+    [
+        [1] * 5000,
+        [51] * 300 + [1],
+        [60, 70, 80, 20, 30, 40],
+        [34] * 1000 + random.Random(1).choices(range(1, 101), k=2000),
+    ],
     ids=["tiny", "over half", "exact fits", "one common length"],
 )
 def test_ties_and_extremes(spark, lengths):

@@ -19,7 +19,12 @@ def write_corpus(spark, folder, rows):
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, [*ODD_ROWS, (50, prose(50, 80).upper()), COPY, LEAK, WITH_SECRET])
-    expected = [[*CLEAN, CLEAN[0], COPY, LEAK, WITH_SECRET], [*CLEAN, LEAK, WITH_SECRET], [*CLEAN, WITH_SECRET], [*CLEAN, REDACTED]]
+    expected = [
+        [*CLEAN, CLEAN[0], COPY, LEAK, WITH_SECRET],
+        [*CLEAN, LEAK, WITH_SECRET],
+        [*CLEAN, WITH_SECRET],
+        [*CLEAN, REDACTED],
+    ]
     *filters, (_, pack) = corpus_pipeline.STAGES
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for (name, stage), rows in zip(filters, expected, strict=True):

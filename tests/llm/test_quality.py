@@ -3,7 +3,17 @@
 import re
 from collections import Counter
 
-from jobsift.llm.quality import BASE, RULES, STANDARD, STRICT, ablations, apply_policy, build_ledger, keep_accepted, quality_verdicts
+from jobsift.llm.quality import (
+    BASE,
+    RULES,
+    STANDARD,
+    STRICT,
+    ablations,
+    apply_policy,
+    build_ledger,
+    keep_accepted,
+    quality_verdicts,
+)
 from tests.llm.support import CLASHING, LONG_TEXT, ODD_ROWS, assert_no_python, documents, plan, prose
 from tests.support import assert_rows, table_rows
 
@@ -20,7 +30,7 @@ SPOILT = {
     "shouting": CLEAN.upper(),
     "bullet_list": "• " + CLEAN.replace("\n", "\n• "),
     "cut_off_lines": CLEAN.replace(".\n", "...\n"),
-    "broken_encoding": CLEAN.replace("é", "�"),
+    "broken_encoding": CLEAN.replace("é", "\ufffd"),
     "abusive": CLEAN + " you stupid worthless pathetic clown",
 }
 

@@ -11,7 +11,12 @@ from jobsift.llm.simhash import drop_near_duplicates, fingerprint_links, near_du
 from tests.llm.support import CLASHING, LONG_TEXT, ODD_ROWS, documents
 from tests.support import assert_rows, table_rows
 
-ROWS = [*ODD_ROWS, (30, LONG_TEXT.replace(" ", "  ").replace("ba", "BA") + " more"), (31, "two words"), (32, "x " * 70_000)]
+ROWS = [
+    *ODD_ROWS,
+    (30, LONG_TEXT.replace(" ", "  ").replace("ba", "BA") + " more"),
+    (31, "two words"),
+    (32, "x " * 70_000),
+]
 
 
 def plain_fingerprint(text):
@@ -30,7 +35,8 @@ def groups_of(values, links):
 
 
 def close_pairs(values, radius):
-    return [(left, right) for left, right in combinations(sorted(set(values)), 2) if ((left ^ right) % 2**64).bit_count() <= radius]
+    pairs = combinations(sorted(set(values)), 2)
+    return [(left, right) for left, right in pairs if ((left ^ right) % 2**64).bit_count() <= radius]
 
 
 def plain_groups(rows):

@@ -17,7 +17,10 @@ from jobsift.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.llm.support import CLASHING, ODD_ROWS, crc32, documents, prose, token_ids, tokenizer
 from tests.support import assert_rows, table_rows
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "\x1f", "a", "the", "'s", "'", ".", ",", "7", "é", "🙂", "<|endoftext|>", "<"]
+FRAGMENTS = [
+    " ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1f", "a", "the",
+    "'s", "'", ".", ",", "7", "é", "🙂", "<|endoftext|>", "<",
+]
 
 
 def load(name):
