@@ -140,7 +140,8 @@ class PageReader(HTMLParser):
         # The line break flushes the last text. Closing the parser would turn a cut-off tag into text too.
         self.feed(_PLAIN_AMPERSAND.sub("&amp;", page) + "\n")
         self._end_text()
-        return self._found | {each.field: _TEXT_JOINERS[each.read_as].join(parts) for each, parts in self._texts.items()}
+        texts = {each.field: _TEXT_JOINERS[each.read_as].join(parts) for each, parts in self._texts.items()}
+        return self._found | texts
 
     def reset(self) -> None:
         super().reset()
@@ -173,7 +174,8 @@ class PageReader(HTMLParser):
                         gatherers += (self._texts.setdefault(selector, []),)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
-            self._open.append(_Element(tag, parent.steps_for_descendants | for_descendants, for_children, {}, gatherers))
+            for_descendants |= parent.steps_for_descendants
+            self._open.append(_Element(tag, for_descendants, for_children, {}, gatherers))
 
     def handle_endtag(self, tag: str) -> None:
         self._end_text()

@@ -22,9 +22,23 @@ def current_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def last_seen(staged: DataFrame) -> DataFrame:
+    """Each job_id with its greatest ingestion_date."""
+    return staged.groupBy("job_id").agg(F.max("ingestion_date").alias("ingestion_date"))
+
+
+def current_texts(staged: DataFrame, *columns: str) -> DataFrame:
+    """job_id and long columns of each posting's newest row.
+
+    The newest dates are found from the key columns alone, so the text of older rows reaches no aggregation.
+    """
+    newest = lookup(staged, last_seen(staged), ["job_id", "ingestion_date"], "left_semi")
+    return current_rows(newest, *columns).select("job_id", *columns)
+
+
 def current_descriptions(staged: DataFrame) -> DataFrame:
     """job_id and current job_description, spread over the cores for work on the text."""
-    return spread(current_rows(staged, "job_description").select("job_id", "job_description"), "job_id")
+    return spread(current_texts(staged, "job_description"), "job_id")
 
 
 def daily_rows(staged: DataFrame, *columns: Column | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.dates import posted_date
 from jobsift.functions.postings import experience_phrase, experience_years
 from jobsift.functions.text import folded, normalised
-from jobsift.operators.postings import current_rows
+from jobsift.operators.postings import current_texts
 from jobsift.schemas import BIGINT, DATE, STAGING_KEY, TEXT, struct
 from jobsift.sources.dataset import read_table
 from jobsift.sources.table import Layout, Table
@@ -86,4 +86,4 @@ def required_years(descriptions: DataFrame) -> DataFrame:
 
 def experience_years_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the required years from the current description of each of the data set's postings."""
-    return required_years(current_rows(read_table(spark, data_dir, "staged_postings"), "job_description"))
+    return required_years(current_texts(read_table(spark, data_dir, "staged_postings"), "job_description"))

@@ -149,7 +149,8 @@ def _cells(table: DataFrame) -> DataFrame:
         rest = numbered.select("source_file", F.explode(numbered.columns[-1]).alias("key_name", "value"))
         held = cells.drop("index").unionByName(rest)
         all_keys = held.agg(F.sort_array(F.collect_set("key_name"))).scalar().alias("keys")
-        grid = table.select("source_file", all_keys).select("source_file", F.posexplode("keys").alias("index", "key_name"))
+        each_key = F.posexplode("keys").alias("index", "key_name")
+        grid = table.select("source_file", all_keys).select("source_file", each_key)
         cells = grid.join(never_broadcast(held), ["source_file", "key_name"], "left")
     return cells.withColumn("key_order", F.col("index") + 1)
 

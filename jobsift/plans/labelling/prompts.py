@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from jobsift.functions.postings import LONG_DESCRIPTION
 from jobsift.functions.text import has_text
-from jobsift.operators.postings import current_rows, unlabelled
+from jobsift.operators.postings import current_rows, last_seen, unlabelled
 from jobsift.operators.ranking import number_rows
 from jobsift.plans.labelling.fields import FIELD_MEANINGS
 from jobsift.schemas import BIGINT, BOOLEAN, LABEL_TEMPLATE, LEAF_BY_NAME, LEAVES, STAGING_KEY, TEXT, TEXTS
@@ -62,8 +62,7 @@ def unlabelled_rows(staged: DataFrame, labels: DataFrame) -> DataFrame:
     These are few in a large table, so they are found by their ids and dates alone. Descriptions are then
     read only for those dates and sorted only for those rows.
     """
-    last_seen = staged.groupBy("job_id").agg(F.max("ingestion_date").alias("ingestion_date"))
-    wanted = materialise(unlabelled(last_seen, labels), "unlabelled-postings")
+    wanted = materialise(unlabelled(last_seen(staged), labels), "unlabelled-postings")
     on_their_dates = F.array_contains(wanted.agg(F.collect_set("ingestion_date")).scalar(), F.col("ingestion_date"))
     copies = staged.where(on_their_dates).join(wanted, list(STAGING_KEY), "left_semi")
     return current_rows(copies, "job_description").drop("first_seen")

@@ -80,7 +80,8 @@ def _with_specification_level(candidates: DataFrame, descriptions: DataFrame) ->
     field, item, level_field = F.col("field"), F.col("item"), F.lit("specification_level").alias("field")
     says_where = (field == "locations") | ((field == "remote_status") & item.isin(*REMOTE_STATUSES))
     level = F.when(says_where, F.struct(level_field, F.lit(SPECIFIED).alias("item")))
-    implied = candidates.select("job_id", F.inline(F.array_compact(F.array(F.struct(field, item), level))), "confidence")
+    with_level = F.inline(F.array_compact(F.array(F.struct(field, item), level)))
+    implied = candidates.select("job_id", with_level, "confidence")
     return implied.union(descriptions.select("job_id", level_field, F.lit(NOT_SPECIFIED), F.lit(0.0)))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.postings import experience_phrase, experience_years
-from jobsift.operators.postings import current_rows, with_id
+from jobsift.operators.postings import current_texts, with_id
 from jobsift.operators.skills import leaf
 from jobsift.plans.learning.examples import TEST, TRAIN, Scored, part, split_postings, words
 from jobsift.sources.dataset import read_tables
@@ -33,7 +33,7 @@ def posting_terms(staged: DataFrame) -> DataFrame:
         words("job_description"),
         F.array(F.format_string("years:%s", years)),
     )
-    current = current_rows(staged, "job_title", "job_description")
+    current = current_texts(staged, "job_title", "job_description")
     return current.select("job_id", F.array_distinct(terms).alias("terms"))
 
 

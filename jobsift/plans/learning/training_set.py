@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.json import compact_json
 from jobsift.functions.text import has_text
 from jobsift.operators.parallel import lookup
-from jobsift.operators.postings import current_rows
+from jobsift.operators.postings import current_texts
 from jobsift.plans.labelling.prompts import INSTRUCTION
 from jobsift.schemas import LABEL_SECTIONS
 from jobsift.sources.dataset import read_tables
@@ -55,7 +55,7 @@ def write_training_set(
     request = F.concat(F.lit(USER_OPENING), "job_description", F.lit(USER_CLOSING))
     example = chatml(system=F.lit(system_text), user=request, assistant=F.col("answer"))
     examples = (
-        lookup(answers, current_rows(staged, "job_description"), "job_id")
+        lookup(answers, current_texts(staged, "job_description"), "job_id")
         .withColumn("example", example)
         .withColumn("approx_tokens", F.ceil(F.length("example") / CHARS_PER_TOKEN))
     )

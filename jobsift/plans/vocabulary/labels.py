@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from jobsift.functions.json import compact_json
 from jobsift.functions.text import folded, trimmed, without_blanks
 from jobsift.operators.parallel import lookup, never_broadcast
-from jobsift.operators.skills import as_texts, list_name, numbered_items
+from jobsift.operators.skills import as_texts, list_name
 from jobsift.plans.vocabulary.conformance import controlled_leaves
 from jobsift.plans.vocabulary.names import TERM, final_names
 from jobsift.schemas import LABEL_SECTIONS, LABEL_TEMPLATE, Leaf

@@ -77,7 +77,9 @@ def fold_batch(table: Table, batch_id: int, merge: Callable[[DataFrame], DataFra
     return table.replace(merge(table.read())) if taken_in == batch_id else table.read()
 
 
-def fold_into_partitions(table: Table, batch_id: int, gains: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+def fold_into_partitions(
+    table: Table, batch_id: int, gains: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
     """Merge a batch's rows exactly once into the partitions that they belong to, and leave the others alone.
 
     `merge` reduces those partitions' rows together with the gains. Its result is kept beside the table

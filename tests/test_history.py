@@ -31,7 +31,9 @@ def test_an_empty_first_extract_keeps_its_date_as_the_mark(spark, tmp_path):
 def test_a_crowded_key_is_merged_like_any_other(spark, tmp_path):
     crowd = [posting("a", 1, f"{number:05d}.html", job_title=str(number)) for number in range(12_000)]
     clean = cleanse(frame(spark, "staged_postings", [*crowd, posting("a", 2), posting("b")]), str(tmp_path))
-    assert_rows(clean.select("job_id", "job_title", "merged_rows"), [("a", "11999", 12_000), ("a", None, 1), ("b", None, 1)])
+    assert_rows(
+        clean.select("job_id", "job_title", "merged_rows"), [("a", "11999", 12_000), ("a", None, 1), ("b", None, 1)]
+    )
 
 
 def test_current_postings_ignore_the_order_and_repeats_of_loads(spark, tmp_path):

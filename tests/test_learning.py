@@ -100,8 +100,11 @@ def test_a_rare_term_reaches_the_model_among_very_many_common_ones(spark, tmp_pa
     common = " ".join(f"w{number}" for number in range(33_000))
     texts = {"1": f"{common} junior novice", "2": f"{common} veteran expert", "3": common}
     staged = frame(spark, "staged_postings", [posting(job_id, job_description=text) for job_id, text in texts.items()])
-    labels = frame(spark, "posting_labels", [label(job_id, experience_years_min=n) for job_id, n in zip(texts, (0, 10, 5))])
-    years = dict(estimate_experience(staged, labels, str(tmp_path)).predictions.select("job_id", "predicted_years").collect())
+    labels = frame(
+        spark, "posting_labels", [label(job_id, experience_years_min=n) for job_id, n in zip(texts, (0, 10, 5))]
+    )
+    predictions = estimate_experience(staged, labels, str(tmp_path)).predictions
+    years = dict(predictions.select("job_id", "predicted_years").collect())
     assert years["2"] - years["1"] > 5
 
 

@@ -18,8 +18,14 @@ def run(spark, tmp_path):
 
 
 def test_detail_sheet_shows_only_filled_fields(run):
-    known = label("a", locations=["Oslo", " ", None, "Oslo"], visa_sponsorship=False, experience_years_min=0, company_type="")
-    staged = [posting("a", 2, company_name=" Firm"), posting("a", 1, company_name="Old"), posting("b", 2, company_name="B")]
+    known = label(
+        "a", locations=["Oslo", " ", None, "Oslo"], visa_sponsorship=False, experience_years_min=0, company_type=""
+    )
+    staged = [
+        posting("a", 2, company_name=" Firm"),
+        posting("a", 1, company_name="Old"),
+        posting("b", 2, company_name="B"),
+    ]
     assert_rows(
         run("job_detail_view", staged_postings=staged, posting_labels=[known]).drop("job_id", "source_file"),
         [
@@ -36,11 +42,22 @@ def test_routes_are_answered_from_the_newest_labelled_row(run):
     answers = run(
         "job_detail_lookup",
         detail_requests=[{"request_id": number, "pathname": route} for number, route in enumerate(routes)],
-        staged_postings=[posting("a", 1, "2.html", job_title="Second"), posting("a", 1, "1.html", location="Oslo"), posting("b")],
+        staged_postings=[
+            posting("a", 1, "2.html", job_title="Second"),
+            posting("a", 1, "1.html", location="Oslo"),
+            posting("b"),
+        ],
         posting_labels=[label("a"), label("a")],
     )
     found, nothing = ("Job Details", "N/A", "Oslo", "No description available.", None), [None] * 5
-    assert_rows(answers, [(0, "a", "found", *found), (1, "b", "not_found", *nothing), *((n, None, "no_id", *nothing) for n in (2, 3, 4))])
+    assert_rows(
+        answers,
+        [
+            (0, "a", "found", *found),
+            (1, "b", "not_found", *nothing),
+            *((n, None, "no_id", *nothing) for n in (2, 3, 4)),
+        ],
+    )
 
 
 def test_chart_movers_know_last_weeks_rank_below_the_chart(run, caplog):
@@ -50,9 +67,17 @@ def test_chart_movers_know_last_weeks_rank_below_the_chart(run, caplog):
         "weekly_chart_movers",
         staged_postings=last_week + this_week,
         posting_labels=list(map(label, "123456")),
-        chart_catalogue=[{"chart_path": path, "chart_group": "general", "top_n": 2} for path in ("company_name", "salary")],
+        chart_catalogue=[
+            {"chart_path": path, "chart_group": "general", "top_n": 2}
+            for path in ("company_name", "salary")
+        ],
     )
-    expected = [(day(3), 1, "A", 2, None), (day(3), 2, "B", 1, None), (day(10), 1, "C", 2, 3), (day(10), 2, "D", 1, None)]
+    expected = [
+        (day(3), 1, "A", 2, None),
+        (day(3), 2, "B", 1, None),
+        (day(10), 1, "C", 2, 3),
+        (day(10), 2, "D", 1, None),
+    ]
     assert_rows(movers.drop("chart_path"), expected)
     assert "Chart salary names neither" in caplog.text
 
@@ -66,7 +91,9 @@ def test_years_of_experience(run):
         "2.5 years or 4 yearly": ("none", None, None),
     }
     staged = [posting(text, job_description=text) for text in readings]
-    assert_rows(run("experience_years_from_text", staged_postings=staged), [(text, *row) for text, row in readings.items()])
+    assert_rows(
+        run("experience_years_from_text", staged_postings=staged), [(text, *row) for text, row in readings.items()]
+    )
 
 
 def test_posted_dates(run):
@@ -82,11 +109,20 @@ def test_work_models(run):
         label(None, specification_level="Not Specified"),
     ]
     placed = ("a", ["Berlin", "New York"], "Not Specified", "Specific Location / Remote Status Identified", True)
-    assert_rows(run("standardise_work_model", posting_labels=labels), [placed, (None, [], "Not Specified", "Not Specified", False)])
+    assert_rows(
+        run("standardise_work_model", posting_labels=labels),
+        [placed, (None, [], "Not Specified", "Not Specified", False)],
+    )
 
 
 def test_applicants_gained_per_day(run):
-    counts = [("a", 1, "Over 100 applicants"), ("a", 1, "7"), ("a", 5, "1,204 applicants"), ("b", 1, "3"), ("c", 1, "many")]
+    counts = [
+        ("a", 1, "Over 100 applicants"),
+        ("a", 1, "7"),
+        ("a", 5, "1,204 applicants"),
+        ("b", 1, "3"),
+        ("c", 1, "many"),
+    ]
     staged = [posting(job_id, on, applicant_count=text) for job_id, on, text in counts]
     expected = [("a", 2, day(1), 100, day(5), 1204, 276.0), ("b", 1, day(1), 3, day(1), 3, None)]
     assert_rows(run("applicant_growth", staged_postings=staged), expected)
@@ -112,21 +148,33 @@ def test_churn(run):
 def test_pairing_audit_also_counts_labels_without_id(run, caplog):
     labels = list(map(label, ["a", "a", "c", "x", None, None]))
     audit = run("one_to_one_audit", staged_postings=[*PRESENCE, posting("c")], posting_labels=labels)
-    expected = [("a", 4, 3, 2, "repeated_label"), ("b", 2, 2, 0, "unlabelled"), ("c", 1, 1, 1, "ok"), ("x", 0, 0, 1, "orphan_label")]
+    expected = [
+        ("a", 4, 3, 2, "repeated_label"),
+        ("b", 2, 2, 0, "unlabelled"),
+        ("c", 1, 1, 1, "ok"),
+        ("x", 0, 0, 1, "orphan_label"),
+    ]
     assert_rows(audit, expected)
     assert "2 label rows have no job_id" in caplog.text
 
 
 def test_column_profile(run):
-    staged = [posting("a", job_title=title) for title in (None, " ", "nan", "nan", "😀 dev")]
+    staged = [posting("a", job_title=title) for title in (None, "\u00a0", "nan", "nan", "😀 dev")]
     profile = run("staging_column_profile", staged_postings=staged).where("column_name IN ('job_title', 'location')")
     assert_rows(profile, [(day(1), "job_title", 5, 1, 1, 2, 3, 5), (day(1), "location", 5, 5, 0, 0, 0, None)])
 
 
 def test_field_coverage(run):
-    labels = [label(None), label("a", locations=[" ", None]), label("a", locations=["x"]), label("b", paid_time_off_days=0)]
+    labels = [
+        label(None),
+        label("a", locations=[" ", None]),
+        label("a", locations=["x"]),
+        label("b", paid_time_off_days=0),
+    ]
     coverage = run("label_field_coverage", posting_labels=labels).where("leaf_path RLIKE '(locations|_days)$'")
-    assert_rows(coverage, [("location_and_work_model.locations", 2, 1, 1, 0.25), ("benefits.paid_time_off_days", 3, 0, 1, 0.25)])
+    assert_rows(
+        coverage, [("location_and_work_model.locations", 2, 1, 1, 0.25), ("benefits.paid_time_off_days", 3, 0, 1, 0.25)]
+    )
 
 
 def test_agreement_of_repeated_labels(run):
@@ -142,7 +190,11 @@ def test_agreement_of_repeated_labels(run):
 
 
 def test_crosscheck_of_board_and_model(run):
-    staged = [posting("a", 1, workplace_type="Hybrid"), posting("a", 2, workplace_type="Remote "), posting("b", workplace_type="remote")]
+    staged = [
+        posting("a", 1, workplace_type="Hybrid"),
+        posting("a", 2, workplace_type="Remote "),
+        posting("b", workplace_type="remote"),
+    ]
     labels = [label("a", remote_status="Fully Remote")] * 2 + [label("b", remote_status="None")]
     assert_rows(
         run("board_label_crosscheck", staged_postings=staged, posting_labels=labels),
@@ -177,7 +229,10 @@ def test_link_rules_and_stale_captures(run):
 
 def test_funnel_from_sighting_to_label(run):
     search = {"search_id": 1, "seen_at": MORNING, "keywords": "data", "search_location": "Oslo"}
-    cards = [{**search, "sighting_id": number, "job_id": job_id} for number, job_id in enumerate(["a", "a", "b", "c", "", None])]
+    cards = [
+        {**search, "sighting_id": number, "job_id": job_id}
+        for number, job_id in enumerate(["a", "a", "b", "c", "", None])
+    ]
     funnel = run(
         "scrape_funnel",
         card_sightings=cards + cards[:1],
