@@ -43,7 +43,11 @@ _IMPLIED_ENDS = (
     (["tr"], ["tr"], ["table"]),
     (_BLOCKS, ["p"], ["button", "table"]),
 )
-_ENDS = {tag: [rule[1:] for rule in _IMPLIED_ENDS if tag in rule[0]] for starts, *_ in _IMPLIED_ENDS for tag in starts}
+_ENDS = {
+    tag: [(ended, barriers) for starts, ends, barriers in _IMPLIED_ENDS if tag in starts for ended in ends]
+    for rule in _IMPLIED_ENDS
+    for tag in rule[0]
+}
 # Not references, though Python would read them so: a parameter as in '?a=1&copy=2', and an endless number.
 _PLAIN_AMPERSAND = re.compile(r"&(?=[A-Za-z0-9]{1,32}=|#[0-9]{33})")
 _SELECTOR_PART = re.compile(
@@ -52,6 +56,7 @@ _SELECTOR_PART = re.compile(
       | :(?:first|nth)-(?P<among>child|of-type)(?:\((?P<place>\d+)\))?""",
     re.VERBOSE,
 )
+_REMEMBERED = 1 << 14
 _TEXT_JOINERS = {"text": "", "lines": "\n"}
 _PASSES = {
     "=": lambda value, wanted: value == wanted,
@@ -103,6 +108,14 @@ def _steps(selector: str) -> list[_Step]:
     return steps
 
 
+class _StartTag(NamedTuple):
+    """A tag's name and attributes, and the steps that it fits wherever it stands."""
+
+    tag: str
+    values: dict[str, str]
+    fits: int
+
+
 class _Element(NamedTuple):
     """An open element. Sets of steps are bit masks, in which a selector's steps are adjacent bits."""
 
@@ -129,9 +142,10 @@ class PageReader(HTMLParser):
             for step in _steps(selector.selector):
                 self.steps[1 << len(self.steps)] = step
             self.selector_ending_at[max(self.steps)] = selector
-        # Pages of one site repeat the same tags in the same places, so both of these are mostly lookups.
-        self.inspect = lru_cache(maxsize=1 << 14)(self._inspect)
-        self.advance = lru_cache(maxsize=1 << 14)(self._advance)
+        # Pages of one site repeat the same tags in the same places, so most of the work is lookups.
+        self._known_starts: dict[str, _StartTag] = {}
+        self._known_ends: dict[str, str] = {}
+        self.advance = lru_cache(_REMEMBERED)(self._advance)
         super().__init__()
 
     def read(self, page: str) -> dict[str, str | None]:
@@ -155,27 +169,29 @@ class PageReader(HTMLParser):
         """Line numbers aren't needed, and counting them is costly."""
         return end
 
+    def parse_starttag(self, start: int) -> int:
+        end = self.rawdata.find(">", start) + 1
+        if known := self._known_starts.get(self.rawdata[start:end]):
+            self._begin(*known)
+            return end
+        return super().parse_starttag(start)
+
+    def parse_endtag(self, start: int) -> int:
+        end = self.rawdata.find(">", start) + 1
+        if tag := self._known_ends.get(self.rawdata[start:end]):
+            self.handle_endtag(tag)
+            return end
+        return super().parse_endtag(start)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._end_text()
-        for ended, barriers in _ENDS.get(tag, ()):
-            if (depth := self._innermost(ended)) and depth > self._innermost(barriers):
-                self._close(depth)
-        parent = self._open[-1]
-        child_no = parent.children[""] = parent.children.get("", 0) + 1
-        no_of_type = parent.children[tag] = parent.children.get(tag, 0) + 1
-        values, fits = self.inspect(tag, *attrs)
-        for_descendants, for_children, gatherers = 0, 0, parent.gatherers
-        if candidates := fits & (parent.steps_for_descendants | parent.steps_for_children):
-            completed, for_descendants, for_children = self.advance(candidates, child_no, no_of_type)
-            for selector in completed:
-                if selector.field not in self._found:
-                    self._found[selector.field] = values.get(selector.read_as)
-                    if selector.read_as in _TEXT_JOINERS:
-                        gatherers += (self._texts.setdefault(selector, []),)
-        if tag not in _VOID:
-            self._depths[tag].append(len(self._open))
-            for_descendants |= parent.steps_for_descendants
-            self._open.append(_Element(tag, for_descendants, for_children, {}, gatherers))
+        values = {name: value or "" for name, value in reversed(attrs)}
+        fits = sum(bit for bit, step in self.steps.items() if step.tag in (None, tag) and step.accepts(values))
+        if len(self._known_starts) >= _REMEMBERED:
+            self._known_starts, self._known_ends = {}, {}
+        if tag not in self.CDATA_CONTENT_ELEMENTS and not self.get_starttag_text().endswith("/>"):
+            self._known_starts[self.get_starttag_text()] = _StartTag(tag, values, fits)
+            self._known_ends[f"</{tag}>"] = tag
+        self._begin(tag, values, fits)
 
     def handle_endtag(self, tag: str) -> None:
         self._end_text()
@@ -194,10 +210,26 @@ class PageReader(HTMLParser):
         """Skip `<![…>` as browsers do; some Python versions raise an error on it."""
         return self.parse_bogus_comment(start, report)
 
-    def _inspect(self, tag: str, *attributes: tuple[str, str | None]) -> tuple[dict[str, str], int]:
-        """An element's attributes, and the steps that it fits wherever it stands."""
-        values = {name: value or "" for name, value in reversed(attributes)}
-        return values, sum(bit for bit, step in self.steps.items() if step.tag in (None, tag) and step.accepts(values))
+    def _begin(self, tag: str, values: dict[str, str], fits: int) -> None:
+        self._end_text()
+        for ended, barriers in _ENDS.get(tag, ()):
+            if (depth := self._depths[ended][-1]) and all(depth > self._depths[other][-1] for other in barriers):
+                self._close(depth)
+        parent = self._open[-1]
+        child_no = parent.children[""] = parent.children.get("", 0) + 1
+        no_of_type = parent.children[tag] = parent.children.get(tag, 0) + 1
+        for_descendants, for_children, gatherers = 0, 0, parent.gatherers
+        if candidates := fits & (parent.steps_for_descendants | parent.steps_for_children):
+            completed, for_descendants, for_children = self.advance(candidates, child_no, no_of_type)
+            for selector in completed:
+                if selector.field not in self._found:
+                    self._found[selector.field] = values.get(selector.read_as)
+                    if selector.read_as in _TEXT_JOINERS:
+                        gatherers += (self._texts.setdefault(selector, []),)
+        if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
+            for_descendants |= parent.steps_for_descendants
+            self._open.append(_Element(tag, for_descendants, for_children, {}, gatherers))
 
     def _advance(self, candidates: int, child_no: int, no_of_type: int) -> tuple[list[Selector], int, int]:
         """The selectors that an element completes, and the steps it opens to descendants and to children."""
@@ -213,10 +245,6 @@ class PageReader(HTMLParser):
                     for_descendants |= bit << 1
         return completed, for_descendants, for_children
 
-    def _innermost(self, tags: Sequence[str]) -> int:
-        """The depth of the innermost open element with one of these tags, or 0."""
-        return max([self._depths[tag][-1] for tag in tags])
-
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
