@@ -6,6 +6,7 @@ follow Rae et al., "Scaling Language Models" (2021), and Raffel et al., "Explori
 (2020). Only the rule on abusive words, which the standard policy leaves out, assumes English.
 """
 
+import logging
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from jobsift.llm.corpus import let, once, read_documents, shingles, whole_text, words
 from jobsift.sources.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 WINDOW_WORDS = 3
 # Common English insults.
 ABUSIVE_WORDS = (
@@ -170,8 +173,10 @@ def keep_accepted(documents: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the corpus's ledger, and give every document's measurements with the base and standard verdicts."""
+    """Store the corpus's ledger, log what each rule costs, and give every document's measurements and verdicts."""
     ledger = materialise(build_ledger(read_documents(spark, data_dir)), "quality-ledger")
+    for rule, _, *counts in ablations(ledger).collect():
+        log.info("Rule %s fails %d documents; %d are kept with it and %d without", rule, *counts)
     return apply_policy(ledger).select(
         "doc_id",
         "n_words",
