@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from jobsift.llm.batches import as_lists, as_strings, bounds_of, flat_values, utf8_bytes
 from jobsift.llm.shipping import ship
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-# A worker forgets the words it has encoded when they and their ids take more than this.
+# A worker forgets some of the words it has encoded when they and their ids take more than this.
 WORD_CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 2048
 # The bytes with which a white-space character can begin in UTF-8.
@@ -32,38 +33,54 @@ def broadcast_encoder(spark: SparkSession, tokenizer_file: str | None = None) ->
         return ship(spark, Encoder(definition.read()))
 
 
-def _word_leads(settings: dict) -> np.ndarray:
-    """For each byte, whether it may follow a cut that changes no id, or follow the space after such a cut.
-
-    A byte-level tokenizer starts a new token at the space before a word and at the punctuation after one. Nothing
-    is assumed of other kinds, whose texts stay whole.
-    """
-    splitter = settings.get("pre_tokenizer") or {}
-    added = settings.get("added_tokens") or []
-    splits_at_words = (
+def _splits_at_words(settings: dict) -> bool:
+    """Whether this is plain byte-level BPE, which starts a token at the space before a word and the stop after it."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(set(" .,") & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(
+            set(" .,") & set(token["content"]) or token["lstrip"] or token["rstrip"]
+            for token in settings["added_tokens"]
+        )
     )
-    leads = np.full(256, splits_at_words)
-    leads[WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
+
+
+def _word_leads(settings: dict) -> np.ndarray:
+    """For each byte, whether a text can be cut before a space that this byte follows."""
+    leads = np.ones(256, bool)
+    leads[WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
     return leads
 
 
+def _token_sizes(settings: dict) -> np.ndarray:
+    """By id, how many bytes of text a token stands for."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
     Most words of a corpus are repeats. Texts are cut into words where the tokenizer would cut them anyway, only
-    words not seen before go to the library, and the rest is an array lookup.
+    words not seen before go to the library, and the rest is an array lookup. Of other kinds of tokenizer
+    than byte-level BPE nothing is assumed; they get whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._word_leads = _word_leads(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_words = _splits_at_words(settings)
+        if self._by_words:
+            self._word_leads, self._token_sizes = _word_leads(settings), _token_sizes(settings)
         self._tokenizer = None
-        self._forget_words()
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -75,10 +92,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by `end_id` if one is given, and the texts' bounds."""
-        data, text_bounds = utf8_bytes(texts)
-        cuts = self._cuts(data, text_bounds)
-        ids, word_bounds = flat_values(self._look_up(as_strings(data, cuts)))
-        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
+        ids, bounds = self._encode_by_words(texts) if self._by_words else self._encode_whole(texts)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -86,9 +100,15 @@ class Encoder:
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        return flat_values(pa.array(ids, pa.list_(pa.int32())))
+
+    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = utf8_bytes(texts)
+        cuts = self._cuts(data, text_bounds)
+        ids, word_bounds = flat_values(self._look_up(as_strings(data, cuts)))
+        return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -97,13 +117,14 @@ class Encoder:
         # A space that ends a text doesn't stand before the next text's first word.
         is_cut[text_bounds - 1] = False
         stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        is_cut[stops] = self._word_leads[data[stops]] & (data[stops - 1] - ord("a") < 26)
+        is_cut[stops] = data[stops - 1] - ord("a") < 26
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > WORD_CACHE_BYTES:
-            self._forget_words()
+            # Common words are met early, so the first half is the one worth keeping.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         coded = words.dictionary_encode()
         # The known words probe a table of the present ones, which is far cheaper to build than the reverse.
         present = pc.index_in(self._words, coded.dictionary)
@@ -111,12 +132,13 @@ class Encoder:
         entries[present.drop_null().to_numpy()] = pc.indices_nonzero(present.is_valid()).to_numpy()
         new = coded.dictionary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(new), WORDS_PER_CALL))
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(entries).take(coded.indices)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoding.ids, np.int32), bounds_of(sizes))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The library's fast call doesn't say where a word's ids end, but their sizes in bytes do."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        ids = np.array(self.tokenizer.encode_batch_fast([words.to_pylist()], **options)[0].ids, np.int32)
+        return as_lists(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), utf8_bytes(words)[1]))
