@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift import plans, streaming
 from jobsift.functions.names import LANDING_PREFIX
-from jobsift.plans.dashboard.publish import publish_dashboard
+from jobsift.plans.cleansing.refresh import refresh_warehouse, training_folder
+from jobsift.plans.dashboard.publish import publish_dashboard, standard_catalogue
 from jobsift.plans.documents.compile import compile_folder
 from jobsift.plans.ingest.daily import run_chain
 from jobsift.plans.ingest.loading import UndatedFileError, backfill, load_folder
 from jobsift.plans.ingest.parsing import parse_folder, read_page_folder, read_selectors
 from jobsift.plans.ingest.tables import create_tables, register_tables
+from jobsift.plans.labelling.answer_store import work_off_backlog
 from jobsift.plans.labelling.job import label_postings
 from jobsift.plans.labelling.labellers import Labeller, RecordedReplies
 from jobsift.plans.labelling.prompts import PAUSE_SECONDS, PREAMBLE, guided_preamble
@@ -106,6 +108,19 @@ def _label(spark: SparkSession, options: Options) -> None:
     label_postings(Warehouse(spark, options.warehouse), _labeller(spark, options))
 
 
+def _label_backlog(spark: SparkSession, options: Options) -> None:
+    """Label them with one request per description, keeping every answer for later runs."""
+    work_off_backlog(Warehouse(spark, options.warehouse), _labeller(spark, options))
+
+
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Cleanse postings and labels, and rebuild the charts and the training set from them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    catalogue = _read(spark, options.charts, "chart_catalogue") if options.charts else standard_catalogue(spark)
+    refresh_warehouse(warehouse, _read(spark, options.vocabulary, "label_vocabulary"), catalogue)
+    log.info("Published charts at %s and examples at %s", warehouse.clean_charts.location(), training_folder(warehouse))
+
+
 def _dashboard(spark: SparkSession, options: Options) -> None:
     """Refresh the dashboard's tables."""
     catalogue = _read(spark, options.charts, "chart_catalogue") if options.charts else None
@@ -180,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, "landing", "warehouse", parents=[naming])
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command(_label, "warehouse", parents=[labelling])
+    command(_label_backlog, "warehouse", parents=[labelling])
+    refresh = command(_refresh, "warehouse")
+    refresh.add_argument("--vocabulary", required=True, help="the standard names of the labels' values")
+    refresh.add_argument("--charts", help="a chart catalogue in place of the standard one")
     dashboard = command(_dashboard, "warehouse")
     dashboard.add_argument("--charts", help="a chart catalogue in place of the standard one")
     dashboard.add_argument("--vocabulary", help="count the labels' values under this vocabulary's standard names")

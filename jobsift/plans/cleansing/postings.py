@@ -1,5 +1,7 @@
 """The analytics-ready postings table, and plain values read out of the board's wording."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ CLEAN_POSTINGS = Layout(
 CROWDED_KEY_ROWS = 10_000
 
 
-def require_unique_key(rows: DataFrame) -> None:
-    """Fail if any job_id and ingestion_date occur together more than once."""
-    repeated = rows.groupBy(*STAGING_KEY).count().where(F.col("count") > 1).first()
+def require_unique_key(rows: DataFrame, key: Sequence[str] = STAGING_KEY) -> None:
+    """Fail if any values of the key columns occur together more than once."""
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"The key is not unique, for example: {repeated}")
 

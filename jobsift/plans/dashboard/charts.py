@@ -1,6 +1,7 @@
 """The frequency tables behind the charts. All charts of the catalogue are counted in one pass per table."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,10 @@ class Charts(NamedTuple):
         return counts.withColumn("chart_path", paths).drop("list_no")
 
 
-def resolve(catalogue: DataFrame) -> Charts:
+def resolve(catalogue: DataFrame, posting_columns: Sequence[str] = STAGING_COLUMNS) -> Charts:
     """Find each chart's column or leaf. A path that is neither is reported and otherwise ignored."""
     top_n = dict(settings_rows(catalogue.select("chart_path", "top_n")))
-    columns = [name for name in STAGING_COLUMNS if name in top_n]
+    columns = [name for name in posting_columns if name in top_n]
     leaves = [field for field in LEAVES if field.path in top_n]
     unknown = sorted(top_n.keys() - {*columns, *(field.path for field in leaves)})
     for path in unknown:
@@ -89,9 +90,9 @@ def _leading(counts: DataFrame, count: str, groups: list[str], catalogue: DataFr
     return ranked.join(catalogue, "chart_path").where(F.col("item_rank") <= F.col("top_n"))
 
 
-def top_items(staged: DataFrame, labels: DataFrame, catalogue: DataFrame) -> DataFrame:
+def top_items(staged: DataFrame, labels: DataFrame, catalogue: DataFrame, charts: Charts | None = None) -> DataFrame:
     """Each chart's most frequent items on the newest date, ties in alphabetical order, with its placing."""
-    charts = resolve(catalogue)
+    charts = charts or resolve(catalogue)
     items = _weighted_items(staged, labels, charts)
     counts = charts.with_paths(items.groupBy("list_no", "item").agg(F.sum("weight").alias("frequency")))
     return _leading(counts, "frequency", ["chart_path"], placed(catalogue), charts.depth)

@@ -7,6 +7,7 @@ that stops afterwards is completed from there without asking again.
 import logging
 import uuid
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,30 +83,33 @@ def _deliver(warehouse: Warehouse, attempts: DataFrame, token: str) -> None:
     )
 
 
-def ask_and_store(warehouse: Warehouse, labeller: Labeller, postings: DataFrame, token: str | None = None) -> DataFrame:
-    """Get and store an outcome for each job_id and job_description; return the new rows of the attempts table.
+def waves(warehouse: Warehouse, labeller: Labeller, requests: DataFrame, token: str) -> Iterator[tuple[str, DataFrame]]:
+    """The requests in portions of the labeller's `wave_size`, or all at once if it has none, each with a token.
 
-    A labeller with a `wave_size` gets that many postings at a time, and each wave is stored before the next is
-    sent. Under a rate limit a backlog takes days; this way a stop or a lost executor costs one wave's answers.
+    Under a rate limit a backlog takes days. If each wave is stored before the next is sent, a stop or a lost
+    executor costs one wave's answers.
     """
-    token = token or uuid.uuid4().hex
-    description = F.when(has_text("job_description"), F.col("job_description"))
-    requests = postings.select("job_id", description.alias("job_description"))
-
-    def ask(wave: DataFrame, wave_token: str) -> DataFrame:
-        return store_outcomes(warehouse, check_answers(spread(labeller(wave), "job_id")), wave_token)
-
     wave_size = getattr(labeller, "wave_size", None)
     if not wave_size:
-        return ask(requests, token)
+        yield token, requests
+        return
     numbered = number_rows(requests, order=["job_id"]).withColumn("wave", F.ceil(F.col("row_no") / wave_size))
     # Stored under the token, the waves are the same when a stopped run is repeated.
     backlog = warehouse.label_backlog.open().append(numbered, token)
-    tokens = {wave: f"{token}-{wave}" for wave in range(1, backlog.agg(F.zeroifnull(F.max("wave"))).first()[0] + 1)}
-    for wave, wave_token in tokens.items():
+    for wave in range(1, backlog.agg(F.zeroifnull(F.max("wave"))).first()[0] + 1):
+        yield f"{token}-{wave}", backlog.where(F.col("wave") == wave).drop("wave")
+
+
+def ask_and_store(warehouse: Warehouse, labeller: Labeller, postings: DataFrame, token: str | None = None) -> DataFrame:
+    """Get and store an outcome for each job_id and job_description, wave by wave; return the new attempts."""
+    description = F.when(has_text("job_description"), F.col("job_description"))
+    requests = postings.select("job_id", description.alias("job_description"))
+    tokens = []
+    for wave_token, wave in waves(warehouse, labeller, requests, token or uuid.uuid4().hex):
+        tokens.append(wave_token)
         if not warehouse.label_attempts.has_appended(wave_token):
-            ask(backlog.where(F.col("wave") == wave).drop("wave"), wave_token)
-    return warehouse.label_attempts.appended(*tokens.values())
+            store_outcomes(warehouse, check_answers(spread(labeller(wave), "job_id")), wave_token)
+    return warehouse.label_attempts.appended(*tokens)
 
 
 def label_postings(

@@ -44,7 +44,14 @@ def chatml(**turns: Column) -> Column:
 def write_training_set(
     staged: DataFrame, labels: DataFrame, folder: str, system_text: str = INSTRUCTION, token_limit: int = TOKEN_LIMIT
 ) -> TrainingSet:
-    """Write `examples.jsonl` into a folder: one example per distinct label of a staged posting.
+    """Write the examples of the staged postings, each with its current description."""
+    return write_examples(current_texts(staged, "job_description"), labels, folder, system_text, token_limit)
+
+
+def write_examples(
+    postings: DataFrame, labels: DataFrame, folder: str, system_text: str = INSTRUCTION, token_limit: int = TOKEN_LIMIT
+) -> TrainingSet:
+    """Write `examples.jsonl` into a folder: one example per distinct label of each job_id and job_description.
 
     Examples without a description or without any label section, and those above the limit, are dropped
     whole; none is cut.
@@ -55,7 +62,7 @@ def write_training_set(
     request = F.concat(F.lit(USER_OPENING), "job_description", F.lit(USER_CLOSING))
     example = chatml(system=F.lit(system_text), user=request, assistant=F.col("answer"))
     examples = (
-        lookup(answers, current_texts(staged, "job_description"), "job_id")
+        lookup(answers, postings, "job_id")
         .withColumn("example", example)
         .withColumn("approx_tokens", F.ceil(F.length("example") / CHARS_PER_TOKEN))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.schemas import (
     BIGINT,
+    INT,
     LABEL_SCHEMA,
     LABEL_TEMPLATE,
     RECORD_SCHEMA,
@@ -35,7 +36,18 @@ LABEL_BACKLOG = Layout(
     partition_by="wave",
     description="The postings that a run sends to a paid model, cut into waves",
 )
+MODEL_ANSWERS = Layout(
+    struct(description_sha256=TEXT, asked_for=TEXT, answer=TEXT),
+    cluster_by="description_sha256",
+    required=("description_sha256", "answer"),
+    description="The model's unchanged answer to each description that it was asked about",
+)
 STANDARD_LABELS = Layout(LABEL_SCHEMA, description="The labels with every controlled value under its standard name")
+CLEAN_LABELS = Layout(LABEL_SCHEMA, required=("job_id",), description="Each posting's standard labels merged into one")
+CLEAN_CHARTS = Layout(
+    struct(tab=TEXT, chart_path=TEXT, item_rank=INT, item=TEXT, frequency=BIGINT, examples=BIGINT),
+    description="The charts of the clean tables, with the number of training examples that have each item",
+)
 SNAPSHOT = Layout(joined(STAGING_SCHEMA, LABEL_TEMPLATE), description="The newest day's labelled postings")
 SKIPPED_PAGES = Layout(
     struct(run_at=TIMESTAMP, source_file=TEXT, reason=TEXT), description="Saved files that are no pages"
@@ -78,7 +90,10 @@ class Warehouse:
         self.labels = Table(spark, f"{root}/labels", LABELS, posting_labels)
         self.label_attempts = Table(spark, f"{root}/label_attempts", LABEL_ATTEMPTS)
         self.label_backlog = Table(spark, f"{root}/label_backlog", LABEL_BACKLOG)
+        self.model_answers = Table(spark, f"{root}/model_answers", MODEL_ANSWERS)
         self.standard_labels = Table(spark, f"{root}/standard_labels", STANDARD_LABELS)
+        self.clean_labels = Table(spark, f"{root}/clean_labels", CLEAN_LABELS)
+        self.clean_charts = Table(spark, f"{root}/clean_charts", CLEAN_CHARTS)
         self.snapshot = Table(spark, f"{root}/snapshot", SNAPSHOT)
         self.run_log = Table(spark, f"{root}/run_log", RUN_LOG)
         self.skipped_pages = Table(spark, f"{root}/quarantine/pages", SKIPPED_PAGES)
