@@ -6,6 +6,7 @@ and every turn lists the intervals of its ancestors, to which it may attend besi
 
 Sorting the conversations by their turns puts them in depth-first order, so trees are built in one streaming pass.
 The sort splits a very common opening over many tasks. Trees are bounded; each repeats the turns its branches share.
+A conversation whose opening no other has is a tree by itself, and bypasses the sort.
 """
 
 from collections.abc import Iterator
@@ -15,13 +16,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobsift.llm.batches import PORTION_BYTES, bounds_of, portions
 from jobsift.llm.corpus import whole_text
 from jobsift.llm.tokens import Encoder, broadcast_encoder
+from jobsift.operators.parallel import lookup
 from jobsift.sources.workspace import materialise
 
 TREE_TOKENS = 8192
@@ -139,8 +141,23 @@ def _encoded(conversations: pa.Array, encoder: Encoder) -> Iterator[list[_Node]]
         yield nodes[first:last]
 
 
-def _in_depth_first_order(rows: DataFrame) -> DataFrame:
-    """Per conversation: `conv_id`, its formatted `turns`, and their `size` in bytes."""
+def _conversation_key() -> Column:
+    """The id in a struct, so that a null one joins like any other."""
+    return F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+
+
+def _with_shared_opening(rows: DataFrame) -> DataFrame:
+    """The `key` of each conversation that may begin like another, from hashes alone. Tied first rows all count."""
+    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn").alias("place")
+    turns = rows.select(_conversation_key(), place, F.xxhash64(whole_text("role"), whole_text()).alias("opening"))
+    firsts = turns.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy("place"))).where("rank = 1")
+    firsts = materialise(firsts.select("key", "opening"), "openings")
+    shared = firsts.groupBy("opening").count().where(F.col("count") > 1).select("opening")
+    return materialise(lookup(firsts, shared, "opening", "left_semi").select("key"), "shared-openings")
+
+
+def _lone_and_merging(rows: DataFrame) -> list[DataFrame]:
+    """`conv_id`, formatted `turns` and their `size` in bytes: of lone conversations, and depth-first of the others."""
     said = F.struct(F.col("turn").isNull(), F.col("turn"), whole_text("role").alias("role"), whole_text().alias("text"))
 
     def formatted(turn: Column) -> Column:
@@ -150,11 +167,14 @@ def _in_depth_first_order(rows: DataFrame) -> DataFrame:
             (turn["role"] == TRAINED_ROLE).alias("trained"),
         )
 
-    conversations = rows.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
+    conversations = rows.groupBy(_conversation_key()).agg(
         F.transform(F.sort_array(F.collect_list(said)), formatted).alias("turns"),
         F.sum(F.octet_length(whole_text()) + len(OPENING + SEPARATOR + CLOSING)).alias("size"),
     )
-    return conversations.orderBy(F.transform("turns", lambda turn: F.xxhash64(turn)), "conv_id")
+    shared = _with_shared_opening(rows)
+    lone, merging = (conversations.join(shared, "key", how) for how in ("left_anti", "left_semi"))
+    merging = merging.orderBy(F.transform("turns", lambda turn: F.xxhash64(turn)), "key")
+    return [part.select("key.conv_id", "turns", "size") for part in (lone, merging)]
 
 
 def prefix_trees(rows: DataFrame, max_tokens: int = TREE_TOKENS, tokenizer_file: str | None = None) -> DataFrame:
@@ -184,7 +204,8 @@ def prefix_trees(rows: DataFrame, max_tokens: int = TREE_TOKENS, tokenizer_file:
         if tree.nodes:
             yield pa.RecordBatch.from_pylist([tree.as_row()], TREE_SCHEMA)
 
-    return _in_depth_first_order(rows).mapInArrow(grow, from_arrow_schema(TREE_SCHEMA))
+    lone, merged = (part.mapInArrow(grow, from_arrow_schema(TREE_SCHEMA)) for part in _lone_and_merging(rows))
+    return lone.union(merged)
 
 
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -79,6 +79,21 @@ def test_a_common_opening_is_cut_into_bounded_trees(spark):
     assert_rows(read_conversations(trees).select("conv_id", "turns"), conversations.items())
 
 
+def test_openings_are_shared_whatever_their_numbers_ties_and_ids(spark):
+    rows = [
+        (1, 0, "user", "a"),
+        (1, 0, "user", "b"),
+        (2, 7, "user", "a"),
+        (None, None, "user", "a"),
+        (3, 0, "user", "b"),
+        (4, 0, "system", "a"),
+        (4, 1, "user", "a"),
+    ]
+    trees = prefix_trees(spark.createDataFrame(rows, SCHEMA)).collect()
+    members = {frozenset(conv_id for node in tree.nodes for conv_id in node.conv_ids) for tree in trees}
+    assert members == set(map(frozenset, [{1, 2, None}, {3}, {4}]))
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, "assistant", "last"),
