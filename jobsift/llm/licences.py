@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.corpus import document_key, let, literal_table, read_documents, whole_text
 from jobsift.llm.licence_texts import RESERVED, known_texts
+from jobsift.sources.filesystem import decoded_path, literal_path
 
 SCOPES = ("text", "paragraph", "line")
 # A shorter paragraph of a licence, such as a heading or an address, doesn't identify it.
@@ -94,6 +95,13 @@ def built_in_licences(spark: SparkSession) -> DataFrame:
     return literal_table(spark, ["licence", "text"], known_texts())
 
 
+def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`licence` and `text` of each file in a folder such as the SPDX list's, named like its file without `.txt`."""
+    name = F.regexp_replace(decoded_path(F.col("_metadata.file_name")), r"\.txt$", "")
+    texts = spark.read.text(literal_path(str(folder)), wholetext=True)
+    return texts.select(name.alias("licence"), F.col("value").alias("text"))
+
+
 def scan_licences(documents: DataFrame, licences: DataFrame | None = None) -> DataFrame:
     """Per document: `doc_id`, its `licence` and the `scope` it was found in, all `licences`, and its `text_digest`.
 

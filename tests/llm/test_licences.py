@@ -4,7 +4,7 @@ import textwrap
 
 from jobsift.llm import licence_texts as known
 from jobsift.llm.licence_texts import RESERVED
-from jobsift.llm.licences import built_in_licences, licence_report, scan_licences
+from jobsift.llm.licences import built_in_licences, licence_report, read_licence_folder, scan_licences
 from tests.llm.support import CLASHING, LONG_TEXT, ODD_ROWS, assert_no_python, documents, plan, prose
 from tests.support import assert_rows, table_rows
 
@@ -72,3 +72,14 @@ def test_odd_rows_with_an_own_table_of_licences(spark):
 
 def test_no_documents(spark):
     assert scan_licences(documents(spark, [])).collect() == []
+
+
+def test_long_licences_can_be_added_from_a_folder(spark, tmp_path):
+    terms = "\n\n".join(prose(section, 200) for section in range(30))
+    (tmp_path / "House 1.0+.txt").write_text(f"Copyright (c) <year> <owner>\n\n{terms}\n", "utf-8")
+    licences = built_in_licences(spark).union(read_licence_folder(spark, tmp_path))
+    texts = [f"© 2020 Example\n{terms.upper()}", known.MIT, prose("other", 200)]
+    assert_rows(
+        scan_licences(documents(spark, list(enumerate(texts))), licences).select("doc_id", "licence", "scope"),
+        [(0, "House 1.0+", "text"), (1, "MIT", "text"), (2, None, None)],
+    )
