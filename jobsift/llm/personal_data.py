@@ -4,6 +4,7 @@ A *mention* is a stretch of text. Its *identity* is what remains without case an
 with one identity name the same thing.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,8 +27,9 @@ GIVEN_NAMES = {
     "greek female": "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     "greek male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
+HEX = "[0-9A-Fa-f]"
+HEX_GROUP = f"(?::{HEX}{{1,4}})"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # How each kind is written, in the order in which they are tried.
 PATTERNS = {
@@ -35,6 +37,9 @@ PATTERNS = {
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,5}(?: ?\d{1,3})?",
     "card": r"\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
     "ip": rf"(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)",
+    # Global and local addresses, told from names in source code such as `face::add` by their first group.
+    "ipv6": rf"(?:[23]{HEX}{{3}}|[Ff][C-Ec-e]\d{HEX})(?:{HEX_GROUP}{{7}}|{HEX_GROUP}{{0,5}}:{HEX_GROUP}{{1,6}})",
+    "mac": rf"(?<!\b{HEX}{{2}}:){HEX}{{2}}(?::{HEX}{{2}}){{5}}(?!:{HEX})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
 }
@@ -46,30 +51,43 @@ BEGINS, ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 FORMATTED = "|".join(PATTERNS.values())
 TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora)"
 FAMILY_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
-# A capitalised word is taken for a name only after a title or a known given name.
-FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){BEGINS}(?:(?:{TITLE}|{'|'.join(ALL_GIVEN_NAMES)}) ){{1,4}}"
-    rf"(?:\p{{Lu}}\. )?{FAMILY_NAME}{ENDS}"
-)
 
 
-def has_personal_data(text: Column) -> Column:
+def listed_names(pools: Mapping[str, str]) -> list[str]:
+    """All names of lists like `GIVEN_NAMES`. It fails unless each name can be exchanged within one list."""
+    names = [name for listed in pools.values() for name in listed.split()]
+    if not pools or any(len(listed.split()) < 2 for listed in pools.values()) or len(set(names)) < len(names):
+        raise ValueError("Each list needs two given names or more, and no name may be listed twice")
+    if odd := [name for name in names if not (name.isalpha() and name.istitle() and len(name) > 1)]:
+        raise ValueError(f"A given name must be one capitalised word, unlike {odd[0]!r}")
+    return names
+
+
+def _full_name(given_names: Sequence[str]) -> str:
+    """A capitalised word is taken for a name only after a title or a known given name."""
+    return (
+        rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){BEGINS}(?:(?:{TITLE}|{'|'.join(given_names)}) ){{1,4}}"
+        rf"(?:\p{{Lu}}\. )?{FAMILY_NAME}{ENDS}"
+    )
+
+
+def has_personal_data(text: Column, given_names: Sequence[str]) -> Column:
     """Whether the text may have a mention. Most texts have no digit or @, and are spared the costlier pattern."""
-    return text.rlike("[0-9@]") & text.rlike(f"{BEGINS}(?:{FORMATTED}){ENDS}") | text.rlike(FULL_NAME)
+    return text.rlike("[0-9@]") & text.rlike(f"{BEGINS}(?:{FORMATTED}){ENDS}") | text.rlike(_full_name(given_names))
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     """The pattern of this text's mentions. Each word of a full name counts wherever it stands, also on its own."""
-    name_words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(FULL_NAME), 0), " "), " ")
+    name_words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(_full_name(given_names)), 0), " "), " ")
     names = F.filter(F.array_distinct(name_words), lambda word: ~word.rlike(rf"^(?:{TITLE}|\p{{Lu}}\.|)$"))
     # In descending order a double name is tried before its first half.
     choices = F.concat_ws("|", F.lit(FORMATTED), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{BEGINS}(?:"), choices, F.lit(f"){ENDS}"))
 
 
-def kind_of(mention: Column) -> Column:
+def kind_of(mention: Column, given_names: Sequence[str]) -> Column:
     """A key of `PATTERNS`, 'given_name' or 'family_name'."""
-    given = F.when(mention.isin(ALL_GIVEN_NAMES), "given_name")
+    given = F.when(mention.isin(*given_names), "given_name")
     kinds = reduce(lambda case, kind: case.when(mention.rlike(f"^(?:{PATTERNS[kind]})$"), kind), PATTERNS, given)
     return kinds.otherwise("family_name")
 

@@ -6,7 +6,7 @@ against each other and against all real values of their kind, and losers draw ag
 different. Given names are too few for that; they are permuted within their list.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from jobsift.llm.personal_data import (
     has_personal_data,
     identity_of,
     kind_of,
+    listed_names,
     mention_pattern,
     written_like,
 )
@@ -45,6 +46,7 @@ POOLS = {
     r"\p{IsDevanagari}": "कखगचजटडतदनपबमयरलवसह",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+HEX_POOLS = {"[0-9]": "0123456789", "[a-f]": "abcdef"}
 # Endings of family names that show the bearer's gender.
 GENDERED_ENDING = r"(?<=..)(?:[oe]va?|ová|sk[ia]|dóttir|son|[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς|[αά]ς)$"
 
@@ -53,11 +55,11 @@ def _keyed(key: str, *values: Column) -> Column:
     return F.sha2(F.concat(F.lit(key), F.sha2(F.concat_ws("\x00", *values), 256)), 256)
 
 
-def _scrambled(value: Column, seed: Column, extra: int) -> Column:
+def _scrambled(value: Column, seed: Column, extra: int, pools: Mapping[str, str] = POOLS) -> Column:
     """Every letter and digit drawn anew from its pool, with `extra` more of the first one's kind."""
 
     def drawn(symbol: Column, at: Column) -> Column:
-        pool = F.coalesce(*(F.when(symbol.rlike(members), pool) for members, pool in POOLS.items()), symbol)
+        pool = F.coalesce(*(F.when(symbol.rlike(members), pool) for members, pool in pools.items()), symbol)
         return let(pool, lambda bound: F.substr(bound, F.pmod(F.hash(seed, at), F.length(bound)) + 1, F.lit(1)))
 
     widened = F.concat(F.repeat(F.left(value, F.lit(1)), extra), value)
@@ -107,12 +109,21 @@ def _ip_address(value: Column, seed: Column, extra: int) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), drawn).cast("array<string>"), ".")
 
 
+def _hex_address(value: Column, seed: Column, extra: int) -> Column:
+    """Keeps the first group, which gives the scope. Digits and letters keep their places until that is crowded."""
+    scope = F.substring_index(value, ":", 1)
+    pools = {"[0-9a-f]": "".join(HEX_POOLS.values())} if extra else HEX_POOLS
+    return F.concat(scope, _scrambled(F.substr(value, F.length(scope) + 1), seed, 0, pools))
+
+
 DRAWS = {
     "email": _keeping_end(r"\.\p{L}+$"),
     "family_name": _keeping_end(GENDERED_ENDING),
     "card": _card,
     "iban": _iban,
     "ip": _ip_address,
+    "ipv6": _hex_address,
+    "mac": _hex_address,
 }
 
 
@@ -125,22 +136,22 @@ def _bids(identities: DataFrame, key: str, attempt: int) -> DataFrame:
     return seeded.select(kind, identity, F.coalesce(*special, _scrambled(identity, seed, extra)).alias("surrogate"))
 
 
-def _given_name_surrogates(spark: SparkSession, key: str) -> DataFrame:
+def _given_name_surrogates(spark: SparkSession, key: str, given_names: Mapping[str, str]) -> DataFrame:
     """Each given name takes the next of its list in a keyed cyclic order, so none keeps or shares its name."""
-    names = [(pool, name.lower()) for pool, listed in GIVEN_NAMES.items() for name in listed.split()]
+    names = [(pool, name.lower()) for pool, listed in given_names.items() for name in listed.split()]
     cycle = Window.partitionBy("pool").orderBy(_keyed(key, F.col("identity")))
     following = F.coalesce(F.lead("identity").over(cycle), F.first("identity").over(cycle))
     listed = literal_table(spark, ["pool", "identity"], names)
     return listed.select(F.lit("given_name").alias("kind"), "identity", following.alias("surrogate"))
 
 
-def assign_surrogates(identities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(identities: DataFrame, key: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> DataFrame:
     """`kind`, `identity` and `surrogate` for distinct identities, and for all known given names.
 
     Where several draw the same surrogate, the smallest identity gets it.
     """
     waiting = identities.where(F.col("kind") != "given_name")
-    assigned = _given_name_surrogates(identities.sparkSession, key)
+    assigned = _given_name_surrogates(identities.sparkSession, key, given_names)
     real = identities.select("kind", F.col("identity").alias("surrogate"))
     rivals = Window.partitionBy("kind", "surrogate")
     for attempt in range(MAX_DRAWS):
@@ -162,9 +173,10 @@ def _key_from(identities: DataFrame) -> str:
     return ":".join(map(str, identities.agg(*lanes).first()))
 
 
-def _cut_at_mentions(documents: DataFrame) -> DataFrame:
+def _cut_at_mentions(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per row: a `row_id`, the text's `mentions` and the `gaps` around them, and the other columns as `document`."""
-    rows = documents.select(F.struct("*").alias("document"), once(mention_pattern(whole_text())).alias("pattern"))
+    pattern = once(mention_pattern(whole_text(), names)).alias("pattern")
+    rows = documents.select(F.struct("*").alias("document"), pattern)
     return rows.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.regexp_extract_all("document.text", F.col("pattern"), 0).alias("mentions"),
@@ -173,12 +185,12 @@ def _cut_at_mentions(documents: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(affected: DataFrame) -> DataFrame:
+def _mentions(affected: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per mention: its `row_id`, number `at`, text, `kind`, `identity`, and the length of the gap before it."""
     gaps = F.transform(F.slice("gaps", 1, F.size("mentions")), lambda gap: F.length(gap))
     pairs = F.arrays_zip(F.col("mentions").alias("mention"), gaps.alias("gap_chars"))
     single = affected.select("row_id", F.posexplode(pairs).alias("at", "pair")).select("row_id", "at", "pair.*")
-    single = single.withColumn("kind", once(kind_of(F.col("mention"))))
+    single = single.withColumn("kind", once(kind_of(F.col("mention"), names)))
     return single.withColumn("identity", identity_of(F.col("kind"), F.col("mention")))
 
 
@@ -202,22 +214,30 @@ def _reassembled(affected: DataFrame, spans_column: str) -> DataFrame:
     return with_text(documents, F.col(spans_column)["text"]).withColumn(spans_column, F.col(spans_column)["spans"])
 
 
-def replace_personal_data(documents: DataFrame, key: str | None = None, spans_column: str = "surrogates") -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame,
+    key: str | None = None,
+    spans_column: str = "surrogates",
+    given_names: Mapping[str, str] = GIVEN_NAMES,
+) -> DataFrame:
     """All rows and columns with personal data replaced, and in `spans_column` each surrogate's kind, start and end.
 
-    It finds e-mail and IPv4 addresses, phone, card, IBAN and social security numbers, and names that follow a title
-    or a common given name. The same key and corpus give the same result; without a key, one is derived from all the
-    corpus's identities. The key shows in query plans, and the stored steps hold real values: guard both like the input.
+    It finds e-mail, IP and MAC addresses, phone, card, IBAN and social security numbers, and names that follow a
+    title or one of `given_names`. Those are listed by script and gender, and stand in for each other within a list.
+    The same key and corpus give the same result; without a key, one is derived from all the corpus's identities.
+    The key shows in query plans, and the stored steps hold real values: guard both like the input.
 
     Texts without a mention, null and empty ones too, are returned as they are and never shuffled. Ids play no part,
     and repeated rows stay repeated. A column named like `spans_column` is replaced. No documents give no rows.
     """
-    affected = materialise(_cut_at_mentions(documents.where(has_personal_data(whole_text()))), "personal-data")
-    mentions = materialise(_mentions(affected), "mentions")
+    names = listed_names(given_names)
+    is_affected = has_personal_data(whole_text(), names)
+    affected = materialise(_cut_at_mentions(documents.where(is_affected), names), "personal-data")
+    mentions = materialise(_mentions(affected, names), "mentions")
     identities = materialise(mentions.select("kind", "identity").distinct(), "identities")
-    surrogates = assign_surrogates(identities, _key_from(identities) if key is None else key)
+    surrogates = assign_surrogates(identities, _key_from(identities) if key is None else key, given_names)
     replaced = _reassembled(affected.join(_replacements(mentions, surrogates), "row_id", "left"), spans_column)
-    untouched = documents.where(~has_personal_data(whole_text()))
+    untouched = documents.where(~is_affected)
     return replaced.union(untouched.withColumn(spans_column, F.array().cast(replaced.schema[spans_column].dataType)))
 
 

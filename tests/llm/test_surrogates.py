@@ -1,5 +1,6 @@
 """Surrogates for personal data. All people, addresses, numbers and keys here are made up for the test."""
 
+import ipaddress
 import re
 
 import pytest
@@ -16,8 +17,10 @@ TEXTS = {
     "phone": "Call +1 (202) 555-0143, 202.555.0143 or 202.555.0144.",
     "card": "4111 1111 1111 1111 is 4111111111111111",
     "others": "From 192.0.2.17 to DE00 1234 5678 9012 3456 78 for 000-12-3456",
+    "network": "Host 2001:db8::8a2e:7334 (2001:DB8::8A2E:7334), 2001:db8:0:1:2:3:4:5c and MAC:00:00:5e:00:53:af.",
     "again": LONG_TEXT + " jo.doe7@mail.example.com",
     "titles": "Dear Dr. Prof",
+    "code": "At 12:30:45 face::add printed the digest 16:27:ac:a5:76:28:2d:36.",
     "clean": "Version 1.2.3.4.5 of 2024-01-15 cost 1,204 dollars. Mary had a lamb in New York.",
 }
 CORPUS_PATTERN = r"[\w.]+@[\w.]+\.com|\(\d{3}\) \d{3}-\d{4}|\b\d{16}\b|\b(?:\d+\.){3}\d+\b"
@@ -52,7 +55,7 @@ def test_names_keep_gender_script_and_coreference(result):
     assert re.fullmatch("[А-Я][а-я]{5}ова", her_name) and re.fullmatch("[А-Я][а-я]{5}ов", his_name)
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "others"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "others", "network"])
 def test_formats_stay_and_values_go(result, name):
     assert shape(result[name].text) == shape(TEXTS[name])
     assert len(result[name].surrogates) > 1 and not any(value in TEXTS[name] for value in surrogates(result[name]))
@@ -66,7 +69,7 @@ def test_one_identity_has_one_surrogate_in_every_layout_and_document(result):
     assert with_code == "1" + without and other != without
 
 
-@pytest.mark.parametrize("name", ["titles", "clean"])
+@pytest.mark.parametrize("name", ["titles", "code", "clean"])
 def test_look_alikes_stay(result, name):
     assert (result[name].text, result[name].surrogates) == (TEXTS[name], [])
 
@@ -82,6 +85,25 @@ def test_surrogates_are_valid_values_of_their_kind(result):
     assert account[:2] == "DE" and int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
 
 
+def test_network_addresses_stay_valid_and_distinct(result):
+    short, in_capitals, full, hardware = surrogates(result["network"])
+    assert ipaddress.IPv6Address(short) == ipaddress.IPv6Address(in_capitals) != ipaddress.IPv6Address(full)
+    assert re.fullmatch("00(:[0-9a-f]{2}){5}", hardware)
+
+
+def test_own_lists_of_given_names(spark):
+    names = {"finnish female": "Aino Päivi", "finnish male": "Eero Väinö"}
+    rows = documents(spark, [(1, "Aino Esimerkki and Väinö Esimerkki")])
+    woman, her_name, man, his_name = surrogates(replace_personal_data(rows, "test key", given_names=names).first())
+    assert (woman, man) == ("Päivi", "Eero") and her_name == his_name != "Esimerkki"
+
+
+@pytest.mark.parametrize("names", [{}, {"a": "Aino"}, {"a": "Aino Kim", "b": "Eero Kim"}, {"a": "Aino .*"}])
+def test_unusable_lists_of_given_names_are_refused(spark, names):
+    with pytest.raises(ValueError, match="given name"):
+        replace_personal_data(documents(spark, []), given_names=names)
+
+
 def test_the_key_decides(spark, result):
     assert replaced(spark, "test key") == result
     assert surrogates(replaced(spark, "another key")["card"]) != surrogates(result["card"])
