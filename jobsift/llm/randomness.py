@@ -36,6 +36,8 @@ ORDINARY_SAMPLES = 4095
 # Occurrences per thousand of a to z in English prose, and of 0 to 9 in written numbers.
 LETTER_RATES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
 DIGIT_RATES = (240, 200, 150, 80, 65, 70, 50, 45, 50, 50)
+VOWELS = "aeiou"
+RARE_LETTERS = "".join(letter for letter, rate in zip(ascii_lowercase, LETTER_RATES) if rate <= 10)
 # The make-up of identifiers: capitals and digits for each small letter, and each sign per thousand of them.
 CAPITALS_PER_LETTER, DIGITS_PER_LETTER, SIGN_RATE = 0.17, 0.08, 10
 # How often an identifier's next character is of the same case, or again a digit, whatever chance would give.
@@ -54,9 +56,12 @@ def infer_encoding(candidate: str) -> str:
     return next(name for name, alphabet in ENCODINGS.items() if not candidate.strip(alphabet))
 
 
-def _classes(alphabet: str, vowels: str = "") -> np.ndarray:
-    """A class number for each symbol: digits, capitals, small letters and signs, with any vowels set apart."""
-    traits = [(symbol.isdigit(), symbol.isupper(), symbol.islower(), symbol.lower() in vowels) for symbol in alphabet]
+def _classes(alphabet: str, *set_apart: str) -> np.ndarray:
+    """A class number for each symbol: digits, capitals, small letters and signs, and any groups of letters."""
+    traits = [
+        (symbol.isdigit(), symbol.isupper(), symbol.islower(), *(symbol.lower() in group for group in set_apart))
+        for symbol in alphabet
+    ]
     return np.unique(traits, axis=0, return_inverse=True)[1]
 
 
@@ -86,7 +91,7 @@ def departure(codes: np.ndarray, alphabet: str) -> np.ndarray:
     symbols = len(alphabet)
     uniformity = (chi_squared(codes, np.full(symbols, 1 / symbols)) - (symbols - 1)) / np.sqrt(2 * (symbols - 1))
     # A short string fills few cells of a large alphabet, so uniformity is also tested on classes of symbols.
-    sounds, cases = _classes(alphabet, "aeiou"), _classes(alphabet)
+    sounds, cases = _classes(alphabet, VOWELS, RARE_LETTERS), _classes(alphabet)
     pooled = chi_squared(sounds[codes], np.bincount(sounds) / symbols)
     sides = cases if cases.any() else 2 * np.arange(symbols) // symbols
     runs = runs_score(sides[codes], np.bincount(sides) / symbols)
