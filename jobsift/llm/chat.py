@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobsift.llm.batches import PORTION_BYTES, bounds_of, portions
+from jobsift.llm.batches import PORTION_BYTES, bounds_of, flat_values, portions
 from jobsift.llm.corpus import whole_text
 from jobsift.llm.tokens import Encoder, broadcast_encoder
 from jobsift.operators.parallel import lookup
@@ -48,18 +48,23 @@ PATH_SCHEMA = pa.schema({"conv_ids": pa.list_(pa.int64()), "formatted": pa.strin
 
 def escaped(text: Column) -> Column:
     """The text with every backslash doubled and every control string broken by one, as in `<\\/turn>`."""
-    return F.regexp_replace(text, NEEDS_ESCAPE, r"$0\\")
+    may_need_it = text.contains("<") | text.contains("\\")
+    return F.when(may_need_it, F.regexp_replace(text, NEEDS_ESCAPE, r"$0\\")).otherwise(text)
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\(.)", "$1")
+    return F.when(text.contains("\\"), F.regexp_replace(text, r"\\(.)", "$1")).otherwise(text)
 
 
 def parsed_turns(formatted: Column) -> Column:
     """The `role` and `text` of each turn of a formatted conversation."""
-    turn = f"(?s){OPENING}(.*?){SEPARATOR}(.*?){CLOSING}"
-    roles, texts = (F.transform(F.regexp_extract_all(formatted, F.lit(turn), group), unescaped) for group in (1, 2))
-    return F.arrays_zip(roles, texts).cast("array<struct<role: string, text: string>>")
+
+    def parsed(turn: Column) -> Column:
+        head, text = (F.substring_index(turn, SEPARATOR, side) for side in (1, -1))
+        return F.struct(unescaped(F.substring_index(head, OPENING, -1)), unescaped(text))
+
+    turns = F.array_remove(F.split(formatted, CLOSING), "")
+    return F.transform(turns, parsed).cast("array<struct<role: string, text: string>>")
 
 
 @dataclass
@@ -208,22 +213,31 @@ def prefix_trees(rows: DataFrame, max_tokens: int = TREE_TOKENS, tokenizer_file:
     return lone.union(merged)
 
 
+def _paths(trees: pa.RecordBatch, encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """The texts up to each turn where conversations end. They come in portions, as paths far outgrow their tree."""
+    ids, tree_bounds = flat_values(trees["token_ids"])
+    loss, nodes = trees["loss_mask"].flatten().to_numpy(zero_copy_only=False), trees["nodes"].flatten()
+    is_last = pc.list_value_length(nodes.field("conv_ids")).to_numpy() > 0
+    shifts = np.repeat(tree_bounds[:-1], pc.list_value_length(trees["nodes"]).to_numpy())[is_last]
+    last = nodes.filter(is_last)
+    paths = [[(part["start"], part["end"]) for part in [*node["ancestors"], node]] for node in last.to_pylist()]
+    sizes = np.array([sum(end - start for start, end in path) for path in paths])
+    for portion in portions(4 * sizes, PORTION_BYTES):
+        seen = np.concatenate([np.arange(*interval) for path in paths[portion] for interval in path])
+        seen += np.repeat(shifts[portion], sizes[portion])
+        bounds, is_trained = bounds_of(sizes[portion]), loss[seen]
+        texts = encoder.decode(ids[seen], bounds), encoder.decode(ids[seen[is_trained]], bounds_of(is_trained)[bounds])
+        yield pa.record_batch([last.field("conv_ids")[portion], *texts], schema=PATH_SCHEMA)
+
+
 def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Decode what each conversation's last turn attends to: `conv_id`, `formatted`, `turns` and `loss_text`."""
     encoder = broadcast_encoder(trees.sparkSession, tokenizer_file)
 
-    def paths(batch: pa.RecordBatch) -> Iterator[dict]:
-        for ids, loss, nodes in zip(batch["token_ids"], batch["loss_mask"], batch["nodes"].to_pylist()):
-            ids, loss = ids.values.to_numpy(), loss.values.to_numpy(zero_copy_only=False)
-            for node in (node for node in nodes if node["conv_ids"]):
-                seen = np.concatenate([np.arange(part["start"], part["end"]) for part in [*node["ancestors"], node]])
-                formatted, under_loss = encoder.value.decode(ids[seen]), encoder.value.decode(ids[seen][loss[seen]])
-                yield {"conv_ids": node["conv_ids"], "formatted": formatted, "under_loss": under_loss}
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(4 * pc.list_value_length(batch["token_ids"]).to_numpy(), PORTION_BYTES):
-                yield pa.RecordBatch.from_pylist(list(paths(batch[portion])), PATH_SCHEMA)
+                yield from _paths(batch[portion], encoder.value)
 
     decoded = trees.select("token_ids", "loss_mask", "nodes").mapInArrow(decode, from_arrow_schema(PATH_SCHEMA))
     return decoded.select(

@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +59,17 @@ def _word_leads(settings: dict) -> np.ndarray:
     return leads
 
 
-def _token_sizes(settings: dict) -> np.ndarray:
-    """By id, how many bytes of text a token stands for."""
-    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
+def _token_bytes(settings: dict) -> pa.Array:
+    """By id, the bytes of text that a token stands for.
+
+    A byte-level vocabulary writes a printable byte as itself, and the others in order as characters from U+0100.
+    """
+    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+    to_bytes = dict(enumerate(unprintable, 0x100))
+    texts = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+    for token, number in settings["model"]["vocab"].items():
+        texts.setdefault(number, token.translate(to_bytes).encode("latin-1", "replace"))
+    return pa.array([texts.get(number, b"") for number in range(max(texts) + 1)], pa.large_binary())
 
 
 class Encoder:
@@ -78,7 +85,8 @@ class Encoder:
         settings = json.loads(definition)
         self._by_words = _splits_at_words(settings)
         if self._by_words:
-            self._word_leads, self._token_sizes = _word_leads(settings), _token_sizes(settings)
+            self._word_leads, self._token_bytes = _word_leads(settings), _token_bytes(settings)
+            self._token_sizes = pc.binary_length(self._token_bytes).to_numpy().astype(np.int32)
         self._tokenizer = None
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
@@ -97,8 +105,13 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The inverse of `encode`. It fails if a text's ids end in the middle of a character."""
+        if self._by_words:
+            data, token_bounds = utf8_bytes(self._token_bytes.take(ids))
+            return as_strings(data, token_bounds[bounds]).cast(pa.large_binary()).cast(pa.string())
+        lists = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+        return pa.array(self.tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids = [self.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]

@@ -43,6 +43,18 @@ def test_cutting_into_words_changes_no_id(encoder, texts):
     assert encoded(encoder, texts, end_id=0) == list(map(token_ids, texts))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
+def test_decoding_gives_the_texts_back(encoder, texts):
+    assert encoder.decode(*encoder.encode(pa.array(texts, pa.string()))).to_pylist() == texts
+
+
+def test_ids_that_end_within_a_character_are_refused(encoder):
+    ids, _ = encoder.encode(pa.array(["🙂"]))
+    with pytest.raises(pa.ArrowInvalid):
+        encoder.decode(ids, np.array([0, 1, len(ids)]))
+
+
 def test_ids_stay_right_when_the_cache_overflows(encoder, monkeypatch):
     monkeypatch.setattr(tokens, "WORD_CACHE_BYTES", 5000)
     for text in (prose(seed, 100) for seed in range(8)):
