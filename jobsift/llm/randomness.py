@@ -3,6 +3,11 @@
 A string is read in the narrowest encoding that has all its characters. The battery measures how far it departs from
 uniform draws over that alphabet. Since a *random* string is the finding, its p-value is the share of ordinary
 strings of that encoding and length that depart as little; those strings are simulated with a fixed seed.
+
+A simulation can't show a share below one in its size, and a key among many ordinary strings needs a far smaller one.
+So a string that the battery singles out is also given its likelihood ratio, ordinary to random. By Markov's inequality
+that bounds the share of ordinary strings with so low a ratio, and it shrinks with every further character of a key.
+It is the p-value wherever it lies below the simulation's reach.
 """
 
 from bisect import bisect_right
@@ -32,6 +37,10 @@ ENCODINGS = {
 # The least length of each band. Short strings pass for random more easily, so bands are judged apart.
 LENGTH_BANDS = (20, 24, 32, 40, 64, 128)
 ORDINARY_SAMPLES = 4095
+# The battery singles out strings up to this share. The ratio alone would take any odd string, like 'zqzq', for a key.
+TAIL_SHARE = 0.01
+# Ratios are rounded up to so many steps per halving, which keeps the distinct p-values few.
+STEPS_PER_HALVING = 4
 
 # Occurrences per thousand of a to z in English prose, and of 0 to 9 in written numbers.
 LETTER_RATES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
@@ -98,13 +107,18 @@ def departure(codes: np.ndarray, alphabet: str) -> np.ndarray:
     return np.maximum(uniformity, 0) ** 2 + pooled + runs**2 + serial_score(codes, symbols) ** 2
 
 
-def _ordinary_strings(alphabet: str, length: int) -> np.ndarray:
-    """Rows of places in the alphabet, with the frequencies and the runs of words and identifiers."""
+def _ordinary_weights(alphabet: str) -> np.ndarray:
+    """The relative frequency of each symbol in words and identifiers."""
     capitals = CAPITALS_PER_LETTER if "a" in alphabet else 1
     rates = dict.fromkeys("+/-_", SIGN_RATE) | dict(zip(ascii_lowercase, LETTER_RATES))
     rates |= {symbol: rate * capitals for symbol, rate in zip(ascii_uppercase, LETTER_RATES)}
     rates |= {symbol: rate * DIGITS_PER_LETTER for symbol, rate in zip(digits, DIGIT_RATES)}
-    weights, cases = np.array([rates[symbol] for symbol in alphabet], float), _classes(alphabet)
+    return np.array([rates[symbol] for symbol in alphabet], float)
+
+
+def _ordinary_strings(alphabet: str, length: int) -> np.ndarray:
+    """Rows of places in the alphabet, with the frequencies and the runs of words and identifiers."""
+    weights, cases = _ordinary_weights(alphabet), _classes(alphabet)
     random, shape = np.random.default_rng(length), (ORDINARY_SAMPLES, length)
     codes = random.choice(len(alphabet), shape, p=weights / weights.sum())
     last_free = np.maximum.accumulate(np.where(random.random(shape) < STICKINESS, 0, np.arange(length)), axis=1)
@@ -115,6 +129,16 @@ def _ordinary_strings(alphabet: str, length: int) -> np.ndarray:
     return codes
 
 
+def likelihood_ratio(codes: np.ndarray, alphabet: str) -> np.ndarray:
+    """Each row's chance as an ordinary string over its chance as uniform draws, rounded up and at most 1."""
+    weights, cases = _ordinary_weights(alphabet), _classes(alphabet)
+    free, within_case = weights / weights.sum(), weights / np.bincount(cases, weights)[cases]
+    following = (1 - STICKINESS) * free + STICKINESS * within_case * (cases[:, None] == cases)
+    first, later = np.log2(free * len(alphabet)), np.log2(following * len(alphabet))
+    exponents = first[codes[:, 0]] + later[codes[:, :-1], codes[:, 1:]].sum(axis=1)
+    return np.exp2(np.ceil(np.minimum(exponents, 0) * STEPS_PER_HALVING) / STEPS_PER_HALVING)
+
+
 class Battery:
     """Gives p-values, and keeps the simulated departures of the families it has met."""
 
@@ -132,8 +156,10 @@ class Battery:
             places = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
             codes = np.frombuffer("".join(strings).encode().translate(places), np.uint8).reshape(-1, length)
             as_close = np.searchsorted(self._departures(encoding, band), departure(codes, alphabet), side="right")
-            for string, count in zip(strings, as_close.tolist()):
-                verdicts[string] = Verdict(encoding, band, (count + 1) / (ORDINARY_SAMPLES + 1))
+            shares, ratios = (as_close + 1) / (ORDINARY_SAMPLES + 1), likelihood_ratio(codes, alphabet)
+            beyond_reach = (shares <= TAIL_SHARE) & (ratios < 1 / (ORDINARY_SAMPLES + 1))
+            for string, p_value in zip(strings, np.where(beyond_reach, ratios, shares).tolist()):
+                verdicts[string] = Verdict(encoding, band, p_value)
         return verdicts
 
     def _departures(self, encoding: str, band: int) -> np.ndarray:

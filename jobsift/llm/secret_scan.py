@@ -140,7 +140,7 @@ def candidate_verdicts(documents: DataFrame) -> DataFrame:
 def discovery_limits(verdicts: DataFrame, false_discovery_rate: float) -> dict[tuple[str, int], float]:
     """The Benjamini–Hochberg limit of each encoding and band that has a discovery.
 
-    P-values take a few thousand values, so a family is that many counted rows however large the corpus is.
+    P-values take under ten thousand values, so a family is that many counted rows however large the corpus is.
     """
     family = Window.partitionBy("encoding", "band")
     counts = verdicts.groupBy("encoding", "band", "p_value").agg(F.count("*").alias("strings"))
