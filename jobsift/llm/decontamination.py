@@ -3,6 +3,7 @@
 1. Every document is stored once as term numbers of the benchmark's vocabulary.
 2. A randomised SVD of all TF-IDF passages gives a space of few dimensions.
 3. There, every half-overlapping passage of the corpus is scored against the benchmark's passages by cosine.
+   A short excerpt can fall below any useful cosine, so every run of words that long is also looked up exactly.
 4. Around each candidate, the longest common subsequence and the item's answer decide.
 
 The benchmark is the query set. It is taken in blocks of bounded size, which also bounds the vocabulary and all that
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from jobsift.llm.batches import packed, text_portions
 from jobsift.llm.corpus import document_key, read_corpus_table, read_documents, unused_name, whole_text
 from jobsift.llm.latent import LatentSpace, fit_latent_space, term_portions
-from jobsift.llm.overlap import LeakRules, measure_overlap
+from jobsift.llm.overlap import LeakRules, RunIndex, measure_overlap
 from jobsift.llm.passages import FIRST_TERM, PASSAGE_WORDS, Passages, split_words, term_numbers
 from jobsift.llm.shipping import ship
 from jobsift.operators.parallel import lookup
@@ -84,6 +85,7 @@ class _Searcher:
         # Truncation shortens a query. Scaled so, its product with an embedded passage is again 1 for a copy of it.
         embedded = self._queries.times(space.basis)
         self._probes = (embedded / np.maximum((embedded**2).sum(axis=1, keepdims=True), 1e-9)).T.copy()
+        self._runs = RunIndex(block.items, settings.rules.excerpt_words)
 
     def leaks(self, keys: pa.Array, terms: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
         """The closest confirmed match of each document and item."""
@@ -111,8 +113,18 @@ class _Searcher:
                 near = cosines >= self._least_cosines[queries]
                 for candidate, cosine in zip(map(tuple, where[near].tolist()), cosines[near].tolist()):
                     best[candidate] = max(cosine, best.get(candidate, 0))
+        for text, item, in_text, in_item in self._runs.matches(terms, bounds):
+            if (candidate := (text, item, (in_text - in_item) // PASSAGE_WORDS)) not in best:
+                passage = terms[bounds[text] : bounds[text + 1]][in_text : in_text + PASSAGE_WORDS]
+                best[candidate] = self._best_cosine(passage, item)
         return best
 
+    def _best_cosine(self, passage: np.ndarray, item: int) -> float:
+        """The greatest cosine of one passage's terms with a passage of the item."""
+        vector = Passages.cut(passage, np.array([0, len(passage)])).weighted(self._space.idf)
+        queries = np.arange(*np.searchsorted(self._queries.text, [item, item + 1]))
+        return float(vector.cosines(np.zeros_like(queries), self._queries, queries).max())
+
     def _near_in_latent_space(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         embedded, n_queries = passages.times(self._space.basis), self._probes.shape[1]
         step = max(SCORES_PER_STEP // n_queries, 1)

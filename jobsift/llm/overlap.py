@@ -1,11 +1,16 @@
 """The checks that decide whether a stretch of a document repeats or rewords a benchmark item."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from jobsift.llm.batches import bounds_of
+from jobsift.llm.passages import UNKNOWN
+
+RUN_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Overlap(NamedTuple):
     """What a stretch of a document has in common with an item."""
@@ -40,6 +45,40 @@ class LeakRules:
         return "paraphrase" if telling and confirmed and overlap.subsequence_share >= self.least_subsequence else None
 
 
+def _hashed_runs(terms: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the text and the first word of every run of so many words of the vocabulary."""
+    unknown = bounds_of(terms == UNKNOWN)
+    starts = np.flatnonzero(unknown[length:] == unknown[:-length])
+    starts = starts[starts + length <= bounds[np.searchsorted(bounds, starts, side="right")]]
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(length):
+        hashes = hashes * RUN_HASH_FACTOR + terms[starts + step].astype(np.uint64)
+    texts = np.searchsorted(bounds, starts, side="right") - 1
+    return hashes, texts, starts - bounds[texts]
+
+
+class RunIndex:
+    """Every run of `length` words in some items, by its hash."""
+
+    def __init__(self, items: Sequence[np.ndarray], length: int):
+        self._length = length
+        runs = _hashed_runs(np.concatenate(items), bounds_of([len(item) for item in items]), length)
+        order = np.argsort(runs[0], kind="stable")
+        hashes, owners, first_words = (column[order] for column in runs)
+        # One place per run and item is enough, and keeps the matches of repetitive texts from multiplying.
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+        self._hashes, self._places = hashes[is_first], np.column_stack([owners, first_words])[is_first]
+
+    def matches(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """For each run of a text and each item with that hash: the text, the item, and the run's first word in both."""
+        hashes, texts, first_words = _hashed_runs(terms, bounds, self._length)
+        lows, highs = (np.searchsorted(self._hashes, hashes, side=side) for side in ("left", "right"))
+        for run in np.flatnonzero(lows < highs):
+            for item, in_item in self._places[lows[run] : highs[run]].tolist():
+                yield int(texts[run]), item, int(first_words[run]), in_item
+
+
 def _match_masks(item: Sequence[int], stretch: Sequence[int]) -> list[int]:
     """For each word of the stretch, the places where the item has it, as bits."""
     places: dict[int, int] = {}

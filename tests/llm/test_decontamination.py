@@ -101,6 +101,20 @@ def test_copies_and_paraphrases_are_found_among_far_more_items_than_dimensions(s
     assert len(found) >= 0.98 * len(leaks)
 
 
+def test_every_excerpt_is_found_however_common_its_words_and_wherever_it_lies(spark):
+    # Made up for the test: items of rare words with 13 common ones at every place, among texts of the common words.
+    draw, common = random.Random(1), [f"common{number}" for number in range(30)]
+    excerpts = [draw.sample(common, 13) for _ in range(116)]
+    rare = [[f"item{at}word{number}" for number in range(115)] for at in range(116)]
+    items = [(at, " ".join(rare[at][:at] + excerpt + rare[at][at:])) for at, excerpt in enumerate(excerpts)]
+    texts = [surrounded(at, " ".join(words)) if at % 2 else " ".join(words) for at, words in enumerate(excerpts)]
+    texts += [" ".join(part) for words in excerpts for part in (words[:12], words[12:])]
+    texts += [" ".join(draw.choices(common, k=300)) for _ in range(300)]
+    found = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    evidence = found.selectExpr("key.doc_id", "item_id", "verdict", "longest_run", "cosine > 0 AND cosine < 1")
+    assert_rows(evidence, [(at, at, "excerpt", 13, True) for at in range(116)])
+
+
 def test_each_check_decides_its_own_case_across_blocks(spark):
     question, long_item = prose("question", 40), prose("long item", 300)
     items = [(1, question, "forty two apples"), (2, long_item, None), (3, "Whom did Zorvath betray?", None)]
