@@ -65,9 +65,10 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _derived_anew(lookup(rows, wanted, key, "left_semi"), key)
 
 
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Mark a join side that was exploded from lists or texts.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side whose size Spark underrates. The next join then shuffles both of its sides.
 
-    Spark's size estimate takes every list for one item, and would broadcast a hundred times its limit.
+    Spark's size estimate starts from compressed files and takes every list for one item and every text for
+    20 bytes, so it would broadcast a hundred times its limit.
     """
-    return exploded.hint("merge")
+    return rows.hint("merge")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.json import compact_json
 from jobsift.functions.text import has_text
-from jobsift.operators.parallel import lookup
+from jobsift.operators.parallel import lookup, never_broadcast
 from jobsift.operators.postings import current_texts
 from jobsift.plans.labelling.prompts import INSTRUCTION
 from jobsift.schemas import LABEL_SECTIONS
@@ -54,7 +54,7 @@ def write_examples(
     """Write `examples.jsonl` into a folder: one example per distinct label of each job_id and job_description.
 
     Examples without a description or without any label section, and those above the limit, are dropped
-    whole; none is cut.
+    whole; none is cut. Answers and descriptions meet in a shuffle, so neither passes through the driver.
     """
     has_section = F.expr(" OR ".join(f"{section} IS NOT NULL" for section in LABEL_SECTIONS))
     answer = compact_json(F.struct(*LABEL_SECTIONS))
@@ -62,7 +62,7 @@ def write_examples(
     request = F.concat(F.lit(USER_OPENING), "job_description", F.lit(USER_CLOSING))
     example = chatml(system=F.lit(system_text), user=request, assistant=F.col("answer"))
     examples = (
-        lookup(answers, postings, "job_id")
+        lookup(never_broadcast(answers), postings, "job_id")
         .withColumn("example", example)
         .withColumn("approx_tokens", F.ceil(F.length("example") / CHARS_PER_TOKEN))
     )
