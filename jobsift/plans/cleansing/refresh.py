@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators.parallel import together
+from jobsift.operators.parallel import never_broadcast, together
 from jobsift.operators.postings import last_seen
 from jobsift.plans.cleansing.labels import one_label_per_posting
 from jobsift.plans.cleansing.postings import cleanse, require_unique_key
@@ -40,7 +40,7 @@ def _cleanse_labels(warehouse: Warehouse, vocabulary: DataFrame) -> DataFrame:
 
 def _examples_per_item(examples: DataFrame, postings: DataFrame, labels: DataFrame, charts: Charts) -> DataFrame:
     """For each chart_path and item, how many examples have it. All three tables have one row per posting."""
-    kept = materialise(examples.select("job_id"), "example-ids")
+    kept = never_broadcast(materialise(examples.select("job_id"), "example-ids"))
     postings, labels = (rows.join(kept, "job_id", "left_semi") for rows in (postings, labels))
     items = charts.posting_items(postings).union(charts.label_items(labels))
     return charts.with_paths(items.groupBy("list_no", "item").agg(F.count("*").alias("examples")))
@@ -63,7 +63,8 @@ def refresh_warehouse(warehouse: Warehouse, vocabulary: DataFrame, catalogue: Da
 
     charts = resolve(catalogue, postings.columns)
     covered = _examples_per_item(training_set.examples, newest, labels, charts)
-    items = top_items(postings, labels, catalogue, charts).join(covered, ["chart_path", "item"], "left")
+    leaders = top_items(never_broadcast(postings), never_broadcast(labels), catalogue, charts)
+    items = leaders.join(never_broadcast(covered), ["chart_path", "item"], "left")
     return Refresh(warehouse.clean_charts.replace(items.fillna({"examples": 0})), training_set, charts.unknown)
 
 

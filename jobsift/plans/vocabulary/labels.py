@@ -42,10 +42,11 @@ def _with_their_names(labels: DataFrame, leaves: list[Leaf], vocabulary: DataFra
     terms = (
         hashed.select("content", F.posexplode("lists").alias("list_no", "items"))
         .withColumns({"field": list_name(field.name for field in leaves), "item": F.explode("items")})
-        .withColumn("term", F.explode(F.array(*_terms(F.col("item")))))
+        .withColumn("term", F.explode(F.array_distinct(F.array(*_terms(F.col("item"))))))
     )
-    entry = F.struct(F.concat_ws(" ", "list_no", "term"), "final_name")
-    named = lookup(terms, final_names(vocabulary), TERM)
+    entry = F.when(F.col("final_name").isNotNull(), F.struct(F.concat_ws(" ", "list_no", "term"), "final_name"))
+    # In a left join Spark can broadcast a small vocabulary, but never the terms, whose size it underrates.
+    named = lookup(terms, final_names(vocabulary), TERM, "left")
     names = named.groupBy("content").agg(F.map_from_entries(F.collect_set(entry)).alias("names"))
     return lookup(hashed, never_broadcast(names), "content", "left")
 

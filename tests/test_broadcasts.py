@@ -4,11 +4,18 @@ from unittest import mock
 
 import pytest
 
+from jobsift.plans.cleansing.refresh import warehouse_refresh
 from jobsift.plans.learning import training_set
-from tests.support import label, posting, write_dataset
+from jobsift.schemas import LEAF_BY_NAME
+from jobsift.sources import table
+from tests.support import assert_rows, label, posting, write_dataset
 from tests.test_plans import steps
 
-NEWEST_DATES = ("job_id", "ingestion_date")
+NEWEST_DATES = ("ingestion_date", "job_id")
+RELABELLED_IDS = ("job_id",)
+VOCABULARY = ("field", "final_name", "term")
+CATALOGUE = ("chart_group", "chart_path", "tab", "tab_id", "title", "top_n")
+ROLES = LEAF_BY_NAME["role_title"].path
 
 
 @pytest.fixture
@@ -18,6 +25,11 @@ def small_dir(tmp_path):
         tmp_path,
         staged_postings=[posting(job_id, company_name="Firm", job_description="Text") for job_id in "12"],
         posting_labels=[label(job_id, role_title="Role 1") for job_id in "12"],
+        # Larger on disk than the labels, so that Spark takes their terms for the smaller side.
+        label_vocabulary=[{"field": "role_title", "alias": f"Role {n}", "canonical": f"Name {n}"} for n in range(5000)],
+        chart_catalogue=[
+            {"chart_path": path, "chart_group": "general", "top_n": 1} for path in ("company_name", ROLES)
+        ],
     )
 
 
@@ -28,7 +40,7 @@ def watched(module, writer):
 def broadcast_columns(writer):
     """For each call of a watched writer, the columns of everything that is broadcast to compute its rows."""
     return [
-        {tuple(node.schema().fieldNames()) for node in steps(call.args[0], "BroadcastExchange")}
+        {tuple(sorted(node.schema().fieldNames())) for node in steps(call.args[0], "BroadcastExchange")}
         for call in writer.call_args_list
     ]
 
@@ -37,3 +49,13 @@ def test_training_set_broadcasts_neither_answers_nor_descriptions(spark, small_d
     with watched(training_set, "write_json_lines") as examples:
         assert training_set.build_training_set(spark, small_dir).count() == 2
     assert broadcast_columns(examples) == [{NEWEST_DATES}]
+
+
+def test_refresh_broadcasts_no_postings_labels_or_items(spark, small_dir):
+    with watched(table, "write_laid_out") as tables, watched(training_set, "write_json_lines") as examples:
+        charts = warehouse_refresh(spark, small_dir)
+    assert_rows(charts, [("General", "company_name", 1, "firm", 2, 2), ("General", ROLES, 1, "Name 1", 2, 2)])
+    assert broadcast_columns(examples) == [{NEWEST_DATES}]
+    *for_cleansing, for_charts = broadcast_columns(tables)
+    assert for_charts == {NEWEST_DATES, CATALOGUE}
+    assert set().union(*for_cleansing) == {VOCABULARY, RELABELLED_IDS}
